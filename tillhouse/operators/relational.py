@@ -1,0 +1,66 @@
+"""Projection, grouping, deduplication and null-safe joins over SQL expression text."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[str]:
+    """Select-list items that give each expression its name."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def project(rows: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
+    """Select the columns, followed by the named expressions."""
+    return rows.selectExpr(*columns, *named(**expressions))
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per key with the named aggregates; a single row if there are no keys."""
+    return rows.groupBy(*keys).agg(*map(F.expr, named(**measures)))
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The smallest row of each key: by `order`, then by the other columns; nulls come first.
+
+    Being an aggregate, it thins out a key with many copies on the map side, before the shuffle.
+    Every column takes part in the order, so a retried task picks the same row.
+    """
+    return _keep_extreme("min", rows, keys, order)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The greatest row of each key, in the order of `keep_first`."""
+    return _keep_extreme("max", rows, keys, order)
+
+
+def _keep_extreme(
+    function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    columns = rows.columns
+    compared = [*order, *(name for name in columns if name not in (*keys, *order))]
+    winners = aggregate(rows, keys, kept=f"{function}(struct({', '.join(compared)}))")
+    return winners.selectExpr(*(name if name in keys else f"kept.{name}" for name in columns))
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named keys, null matching null. The left side's keys are kept."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    return joined.drop(*aliases.values())
+
+
+def with_overall(rows: DataFrame, source: DataFrame, /, **measures: str) -> DataFrame:
+    """Add aggregates over the whole of `source` to every row, through one scalar subquery."""
+    overall = source.selectExpr(f"struct({', '.join(named(**measures))})").scalar()
+    return rows.withColumn("_overall", overall).selectExpr(*rows.columns, "_overall.*")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right), parts)
