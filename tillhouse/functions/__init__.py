@@ -1,5 +1 @@
-"""Column-level rules.
-
-Every function here takes and returns Spark SQL expression text. A catalog view can only be stored
-as SQL, so text lets one rule serve both the DataFrame jobs and the published views.
-"""
+"""Column-level rules: reading raw text, calendar arithmetic, exact ratios and the KPIs."""

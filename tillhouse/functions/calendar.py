@@ -1,11 +1,11 @@
 """Booked months, storage periods, and UTC days that ignore the session's time zone."""
 
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
 # The columns that name the month a row is booked to. Either may be null or impossible.
 MONTH = ("year", "month_num")
-IS_REAL_MONTH = "(year IS NOT NULL AND month_num BETWEEN 1 AND 12)"
-
-# Consecutive calendar months have consecutive indexes.
-MONTH_INDEX = "(year * 12L + month_num - 1)"
+IS_REAL_MONTH = "year IS NOT NULL AND month_num BETWEEN 1 AND 12"
 
 # Stored tables are partitioned by period: yyyymm within these years, OTHER_PERIOD for the rest.
 # However dirty the data, a table therefore has at most 1,561 partitions.
@@ -16,45 +16,61 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
-def year_of(month_index: str) -> str:
-    """The year of a month index."""
-    return f"cast(floor(({month_index}) / 12) AS int)"
+def _months_since_year_zero(year: Column, month_num: Column) -> Column:
+    return year.cast("bigint") * 12 + month_num - 1
+
+
+def month_index() -> Column:
+    """The booked month as a number; consecutive calendar months have consecutive numbers."""
+    return _months_since_year_zero(F.col("year"), F.col("month_num"))
+
+
+def month_index_of_day(day: Column) -> Column:
+    """The month index of a date."""
+    return _months_since_year_zero(F.year(day), F.month(day))
 
 
-def month_num_of(month_index: str) -> str:
-    """The month, 1 to 12, of a month index."""
-    return f"cast(pmod({month_index}, 12) + 1 AS int)"
+def month_columns(index: Column, prefix: str = "") -> list[Column]:
+    """The year and month_num columns of a month index."""
+    return [
+        F.floor(index / 12).cast("int").alias(f"{prefix}year"),
+        (F.pmod(index, F.lit(12)) + 1).cast("int").alias(f"{prefix}month_num"),
+    ]
 
 
-def period(year: str = "year", month_num: str = "month_num") -> str:
-    """The storage period of a month."""
-    in_range = f"{year} BETWEEN {FIRST_PERIOD_YEAR} AND {LAST_PERIOD_YEAR}"
-    regular = f"{in_range} AND {month_num} BETWEEN 1 AND 12"
-    return f"if({regular}, {year} * 100 + {month_num}, {OTHER_PERIOD})"
+def in_other_month(value: Column, months_later: int, *group: str) -> Column:
+    """The value in the group's row so many calendar months later; null if there is no such row."""
+    timeline = Window.partitionBy(*group).orderBy(month_index())
+    return F.max(value).over(timeline.rangeBetween(months_later, months_later))
 
 
-def period_of_day(day: str) -> str:
+def _period(year: Column, month_num: Column) -> Column:
+    regular = year.between(FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR) & month_num.between(1, 12)
+    return F.when(regular, year * 100 + month_num).otherwise(OTHER_PERIOD)
+
+
+def booked_period() -> Column:
+    """The storage period of the booked month."""
+    return _period(F.col("year"), F.col("month_num"))
+
+
+def period_of_day(day: Column) -> Column:
     """The storage period of a date."""
-    return period(f"year({day})", f"month({day})")
+    return _period(F.year(day), F.month(day))
 
 
-def utc_day(moment: str) -> str:
+def utc_day(moment: Column) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(cast(floor(unix_seconds({moment}) / {SECONDS_PER_DAY}) AS int))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(moment: str) -> str:
+def utc_hour(moment: Column) -> Column:
     """The start of the UTC clock hour of a timestamp."""
-    seconds = f"unix_seconds({moment})"
-    return f"timestamp_seconds({seconds} - pmod({seconds}, {SECONDS_PER_HOUR}))"
-
-
-def utc_midnight(day: str) -> str:
-    """The timestamp at which a date begins in UTC."""
-    return f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)"
+    seconds = F.unix_seconds(moment)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
 
 
-def first_full_day(moment: str) -> str:
+def first_full_day(moment: Column) -> Column:
     """The first date that begins, in UTC, at or after a timestamp."""
-    just_before = f"timestamp_micros(unix_micros({moment}) - 1)"
-    return f"date_add({utc_day(just_before)}, 1)"
+    just_before = F.timestamp_micros(F.unix_micros(moment) - 1)
+    return F.date_add(utc_day(just_before), 1)

@@ -1,43 +1,56 @@
-"""Exact two-decimal arithmetic for amounts, rates and means."""
+"""Exact two-decimal arithmetic for amounts, rates and means.
 
-AMOUNT = "decimal(20,2)"
-
-
-def amount(value: str) -> str:
-    """The value rounded half away from zero to the type of all reported figures."""
-    return f"cast({value} AS {AMOUNT})"
+Operands are column names or SQL expressions. A catalog view can only be stored as SQL, so each rule
+is written once as text (`*_sql`) and wrapped as a column for the DataFrame jobs.
+"""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def amount_or_zero(value: str) -> str:
-    """Like `amount`, with 0 in place of null."""
-    return amount(f"coalesce({value}, 0)")
+# The type of all reported figures. Casting to it rounds half away from zero.
+AMOUNT = "decimal(20,2)"
 
 
-def ratio(numerator: str, denominator: str, factor: int = 1) -> str:
+def ratio_sql(numerator: str, denominator: str, factor: int = 1) -> str:
     """factor * numerator / denominator to two decimals; null for a null operand or zero divisor.
 
     Decimal division rounds once at its own scale and the cast would round again. Truncating at the
-    third decimal keeps the digit that decides the rounding, so the result is exact at any size.
+    third decimal keeps the digit that decides the rounding, so the result is exact.
     """
     thousandths = f"({numerator}) * {1000 * factor}L div nullif({denominator}, 0)"
-    return amount(f"({thousandths}) * 0.001")
+    return f"cast(({thousandths}) * 0.001 AS {AMOUNT})"
 
 
-def percent(part: str, whole: str) -> str:
+def percent_sql(part: str, whole: str) -> str:
     """100 * part / whole to two decimals; null for a null operand or zero divisor."""
-    return ratio(part, whole, factor=100)
+    return ratio_sql(part, whole, factor=100)
+
+
+def mean_sql(value: str) -> str:
+    """Aggregate: the unweighted mean of the non-null values, to two decimals."""
+    return ratio_sql(f"sum({value})", f"count({value})")
+
+
+def ratio(numerator: str, denominator: str) -> Column:
+    """`ratio_sql` as a column."""
+    return F.expr(ratio_sql(numerator, denominator))
 
 
-def percent_or_zero(part: str, whole: str) -> str:
-    """Like `percent`, with 0 in place of null."""
-    return amount_or_zero(percent(part, whole))
+def percent(part: str, whole: str) -> Column:
+    """`percent_sql` as a column."""
+    return F.expr(percent_sql(part, whole))
 
 
-def percent_of_positive(part: str, whole: str) -> str:
+def percent_of_positive(part: str, whole: str) -> Column:
     """Like `percent`, but null unless the whole is positive."""
     return percent(part, f"greatest({whole}, 0)")
 
 
-def mean(value: str) -> str:
-    """Aggregate: the unweighted mean of the non-null values, to two decimals."""
-    return ratio(f"sum({value})", f"count({value})")
+def mean(value: str) -> Column:
+    """`mean_sql` as a column."""
+    return F.expr(mean_sql(value))
+
+
+def amount_or_zero(value: Column) -> Column:
+    """The value as an amount, with 0 in place of null."""
+    return F.coalesce(value, F.lit(0)).cast(AMOUNT)

@@ -4,81 +4,89 @@ Spark's casts are more lenient than the warehouse wants (they accept tabs, expon
 digits missing), so each cast is guarded by a pattern.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Spellings of "yes" in the protection_eligible column.
 YES_WORDS = ("YES", "Y", "1", "TRUE")
 
 # Fragments of misspelt departments and the department each stands for; the first match counts.
 DEPARTMENT_REPAIRS = {"APLL": "APPLIANCES", "MOBL": "MOBILE"}
 
+# What stands in for a missing position or hourly rate.
+NOT_AVAILABLE = "N/A"
+
 _WHOLE_NUMBER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def _spelled_as(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^ *{pattern} *\z'"
+def _spelled_as(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A *{pattern} *\z")
 
 
-def whole_number(text: str, data_type: str = "int") -> str:
+def whole_number(text: Column, data_type: str = "int") -> Column:
     """An optional sign and digits, if the value fits the type."""
-    return f"if({_spelled_as(text, _WHOLE_NUMBER)}, try_cast({text} AS {data_type}), NULL)"
+    return F.when(_spelled_as(text, _WHOLE_NUMBER), text.try_cast(data_type))
 
 
-def identifier(text: str) -> str:
+def identifier(text: Column) -> Column:
     """A whole number of 64 bits."""
     return whole_number(text, "bigint")
 
 
-def small_count(text: str) -> str:
+def small_count(text: Column) -> Column:
     """A whole number that is nearly always 0 or 1; those two skip the pattern match."""
-    return f"CASE {text} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {whole_number(text)} END"
+    return F.when(text == "0", 0).when(text == "1", 1).otherwise(whole_number(text))
 
 
-def decimal(text: str, precision: int = 10) -> str:
+def decimal(text: Column, precision: int = 10) -> Column:
     """A plain decimal, rounded half away from zero to two places, if it fits the precision."""
-    return f"if({_spelled_as(text, _DECIMAL)}, try_cast({text} AS decimal({precision},2)), NULL)"
+    return F.when(_spelled_as(text, _DECIMAL), text.try_cast(f"decimal({precision},2)"))
 
 
-def date(text: str, day_first_separator: str) -> str:
+def date(text: Column, day_first_separator: str) -> Column:
     """A real day, written year first (a time of day is dropped) or day first."""
     year_first = _spelled_as(text, rf"{_YEAR}-\d\d-\d\d(?: {_CLOCK})?")
     day_first = _spelled_as(text, day_first_separator.join([r"\d\d", r"\d\d", _YEAR]))
-    parts = f"substr(trim({text}), 7, 4), substr(trim({text}), 4, 2), substr(trim({text}), 1, 2)"
-    iso = f"CASE WHEN {year_first} THEN {text} WHEN {day_first} THEN concat_ws('-', {parts}) END"
-    return f"try_cast({iso} AS date)"
+    bare = F.trim(text)
+    turned = F.concat_ws("-", bare.substr(7, 4), bare.substr(4, 2), bare.substr(1, 2))
+    return F.when(year_first, text).when(day_first, turned).try_cast("date")
 
 
-def standard(text: str) -> str:
+def standard(text: Column) -> Column:
     """Text without surrounding spaces, in upper case."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
+
+
+def or_not_available(text: Column) -> Column:
+    """The text as it is, or a placeholder if it is null."""
+    return F.coalesce(text, F.lit(NOT_AVAILABLE))
 
 
-def without_carriage_returns(text: str) -> str:
+def without_carriage_returns(text: Column) -> Column:
     """Text without the carriage returns that CR LF files leave in their last column."""
-    return f"replace({text}, char(13), '')"
+    return F.replace(text, F.lit("\r"))
 
 
-def store_name(text: str) -> str:
+def store_name(text: Column) -> Column:
     """The form in which store names are compared."""
     return standard(without_carriage_returns(text))
 
 
-def yes_or_no(text: str) -> str:
+def yes_or_no(text: Column) -> Column:
     """'YES' for any accepted spelling of yes, otherwise 'NO', also for null."""
-    words = ", ".join(f"'{word}'" for word in YES_WORDS)
-    return f"if({standard(text)} IN ({words}), 'YES', 'NO')"
+    return F.when(standard(text).isin(*YES_WORDS), "YES").otherwise("NO")
 
 
-def repaired_department(text: str) -> str:
+def repaired_department(text: Column) -> Column:
     """The department that a known misspelling stands for; null if no repair applies."""
-    repairs = " ".join(
-        f"WHEN contains({standard(text)}, '{fragment}') THEN '{name}'"
-        for fragment, name in DEPARTMENT_REPAIRS.items()
-    )
-    return f"CASE {repairs} END"
+    spelling = standard(text)
+    repairs = DEPARTMENT_REPAIRS.items()
+    return F.coalesce(*(F.when(spelling.contains(fragment), name) for fragment, name in repairs))
 
 
-def department(text: str) -> str:
+def department(text: Column) -> Column:
     """The standard form of a department name."""
-    return f"coalesce({repaired_department(text)}, {standard(text)})"
+    return F.coalesce(repaired_department(text), standard(text))

@@ -2,15 +2,12 @@
 
 Spark's CSV reader drops empty lines and carriage returns and pads or cuts ragged rows. The raw
 layer has to keep every character and account for every line, so lines are split with string
-functions instead. All of this is per row and works on streams as well.
+functions instead.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tillhouse.operators.relational import project
 from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout
 
 IS_DATA_LINE = "line_no <> 1"
@@ -22,81 +19,87 @@ REJECTED_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
 class Dialect:
-    """How a line is written.
+    """Every comma separates; quotes and carriage returns are ordinary characters."""
+
+    def content(self, line: Column) -> Column:
+        """The part of a line that holds its fields."""
+        return line
+
+    def field_pattern(self, repeat: str) -> str:
+        """The pattern of one field, given the quantifier for its characters."""
+        return f"[^,]{repeat}+"
 
-    text: SQL for the part of the line that holds the fields.
-    field_pattern: the pattern of one field, given the quantifier for its characters.
-    split: SQL for the array of fields, as written, in a text.
-    value: SQL for the value of a field as written.
-    """
+    def fields(self, line: Column) -> Column:
+        """The fields of a line as they are written."""
+        return F.split(line, ",")
 
-    text: str
-    field_pattern: Callable[[str], str]
-    split: Callable[[str], str]
-    value: Callable[[str], str]
+    def value(self, field: Column) -> Column:
+        """What a written field stands for."""
+        return field
 
-    def fits(self, layout: Layout) -> str:
-        """SQL: the line has exactly the layout's fields, none of them too long."""
+    def fits(self, line: Column, layout: Layout) -> Column:
+        """Whether the line has exactly the layout's fields, none of them too long."""
         fields = ",".join(self.field_pattern(f"{{0,{width}}}") for width in layout.widths.values())
-        return rf"{self.text} RLIKE r'^{fields}\z'"
+        return self.content(line).rlike(rf"\A{fields}\z")
 
-    def is_well_formed(self) -> str:
-        """SQL: the line is a sequence of fields, whatever their number and length."""
+    def is_well_formed(self, line: Column) -> Column:
+        """Whether the line is a sequence of fields, whatever their number and length."""
         field = self.field_pattern("*")
-        return rf"{self.text} RLIKE r'^{field}(?:,{field})*+\z'"
+        return self.content(line).rlike(rf"\A{field}(?:,{field})*+\z")
 
 
-def _quotable_field(repeat: str) -> str:
-    return f'(?:"(?:[^"]|""){repeat}+"|(?!")[^,]{repeat}+)'
+class QuotedDialect(Dialect):
+    """A field that starts with a quote may hold commas and doubled quotes; CR LF may end a line."""
 
+    def content(self, line: Column) -> Column:
+        return F.regexp_replace(line, r"\r\z", "")
 
-def _unquoted(field: str) -> str:
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+    def field_pattern(self, repeat: str) -> str:
+        return f'(?:"(?:[^"]|""){repeat}+"|(?!")[^,]{repeat}+)'
 
+    def fields(self, line: Column) -> Column:
+        terminated = F.concat(self.content(line), F.lit(","))
+        return F.regexp_extract_all(terminated, F.lit(f"({self.field_pattern('*')}),"), 1)
 
-# Every comma separates; quotes and carriage returns are ordinary characters.
-PLAIN = Dialect(
-    text="line",
-    field_pattern=lambda repeat: f"[^,]{repeat}+",
-    split=lambda text: f"split({text}, ',', -1)",
-    value=lambda field: field,
-)
+    def value(self, field: Column) -> Column:
+        inside = F.substr(field, F.lit(2), F.length(field) - 2)
+        unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-# A field that starts with a quote may hold commas and doubled quotes; lines may end in CR LF.
-QUOTED = Dialect(
-    text=r"regexp_replace(line, r'\r\z', '')",
-    field_pattern=_quotable_field,
-    split=lambda text: f"regexp_extract_all({text} || ',', r'({_quotable_field('*')}),', 1)",
-    value=_unquoted,
-)
+
+PLAIN = Dialect()
+QUOTED = QuotedDialect()
 
 
 def accepted_rows(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
     """The place and the fields of each data line that fits the layout. Empty fields are null."""
-    fitting = lines.where(f"{IS_DATA_LINE} AND {dialect.fits(layout)}")
-    split = project(fitting, "file_name", "line_no", fields=dialect.split(dialect.text))
-    values = {
-        name: f"nullif({dialect.value(f'fields[{position}]')}, '')"
+    line, fields, empty = F.col("line"), F.col("fields"), F.lit("")
+    values = [
+        F.nullif(dialect.value(fields[position]), empty).alias(name)
         for position, name in enumerate(layout.columns)
-    }
-    return project(split, "file_name", "line_no", **values)
+    ]
+    return (
+        lines.where(IS_DATA_LINE)
+        .where(dialect.fits(line, layout))
+        .withColumn("fields", dialect.fields(line))
+        .select("file_name", "line_no", *values)
+    )
 
 
 def rejected_lines(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
     """Each data line that does not fit the layout, unchanged, with the reason."""
-    expected = len(layout.columns)
-    counted = project(
-        lines.where(f"{IS_DATA_LINE} AND NOT {dialect.fits(layout)}"),
-        f"'{layout.raw_name}' AS table_name",
-        *CSV_LINE_COLUMNS,
-        field_count=f"size({dialect.split(dialect.text)})",
+    line, field_count = F.col("line"), F.col("field_count")
+    reason = (
+        F.when(~dialect.is_well_formed(line), "bad_quoting")
+        .when(field_count < len(layout.columns), "too_few_fields")
+        .when(field_count > len(layout.columns), "too_many_fields")
+        .otherwise("too_long")
+    )
+    return (
+        lines.where(IS_DATA_LINE)
+        .where(~dialect.fits(line, layout))
+        .withColumn("field_count", F.size(dialect.fields(line)))
+        .withColumns({"table_name": F.lit(layout.raw_name), "reason": reason})
+        .select(*REJECTED_COLUMNS)
     )
-    reason = f"""
-        CASE WHEN NOT {dialect.is_well_formed()} THEN 'bad_quoting'
-             WHEN field_count < {expected} THEN 'too_few_fields'
-             WHEN field_count > {expected} THEN 'too_many_fields'
-             ELSE 'too_long' END"""
-    return project(counted, "*", reason=reason)

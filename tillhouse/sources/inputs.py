@@ -1,55 +1,66 @@
-"""Reading an input folder, in which each source is a Parquet file or folder `<name>.parquet`."""
+"""An input folder, in which each source is a Parquet file or folder `<name>.parquet`.
+
+CSV deliveries may instead be a plain folder `<name>/` of the files themselves.
+"""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout, ddl
-from tillhouse.sources.text_files import read_numbered_lines
+from tillhouse.sources.text_files import number_lines, scan_lines, with_serials
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.scratch import materialize
 
 
-def _read(spark: SparkSession, input_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{input_dir}/{name}.parquet")
-
-
-def read_raw(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """An already loaded raw table."""
-    return _read(spark, input_dir, layout.raw_name, layout.columns)
+@dataclass(frozen=True)
+class InputFolder:
+    """Readers for the sources under `location`, all with declared schemas."""
 
+    spark: SparkSession
+    location: str
 
-def read_feed(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """All messages that a feed has delivered so far."""
-    return _read(spark, input_dir, layout.feed_name, layout.feed_columns)
+    def raw(self, layout: Layout) -> DataFrame:
+        """An already loaded raw table."""
+        return self._read(layout.raw_name, layout.columns)
 
+    def feed(self, layout: Layout) -> DataFrame:
+        """All messages that a feed has delivered so far."""
+        return self._read(layout.feed_name, layout.feed_columns)
 
-def read_csv_lines(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """The lines of the delivered CSV files, with file name and line number.
+    def has_csv_files(self, layout: Layout) -> bool:
+        """Whether the delivery consists of CSV files rather than a table of their lines."""
+        return SharedPath(self.spark, self._csv_folder(layout)).exists()
 
-    A delivery is either a table of such lines or a plain folder `<name>/` of the files themselves.
-    """
-    if SharedPath(spark, f"{input_dir}/{layout.csv_name}.parquet").exists():
-        return _read(spark, input_dir, layout.csv_name, CSV_LINE_COLUMNS)
-    return read_numbered_lines(spark, f"{input_dir}/{layout.csv_name}")
+    def csv_lines(self, layout: Layout) -> DataFrame:
+        """The lines of the delivered CSV files, with file name and line number."""
+        if not self.has_csv_files(layout):
+            return self._read(layout.csv_name, CSV_LINE_COLUMNS)
+        scanned = scan_lines(self.spark.read, self._csv_folder(layout))
+        return number_lines(materialize(with_serials(scanned)))
 
+    def feed_stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
+        """A feed's messages as a stream."""
+        return self._stream(layout.feed_name, layout.feed_columns, files_per_batch)
 
-def _stream(
-    spark: SparkSession, input_dir: str, name: str, columns: Mapping[str, str], files_per_batch: int
-) -> DataFrame:
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern, which may match a single file as well as a folder.
-    return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
+    def csv_stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
+        """The delivered lines as a stream. Lines read from files have yet to be numbered."""
+        if not self.has_csv_files(layout):
+            return self._stream(layout.csv_name, CSV_LINE_COLUMNS, files_per_batch)
+        return scan_lines(self._stream_reader(files_per_batch), self._csv_folder(layout))
 
+    def _csv_folder(self, layout: Layout) -> str:
+        return f"{self.location}/{layout.csv_name}"
 
-def stream_feed(
-    spark: SparkSession, input_dir: str, layout: Layout, files_per_batch: int = 1000
-) -> DataFrame:
-    """A feed's messages as a stream."""
-    return _stream(spark, input_dir, layout.feed_name, layout.feed_columns, files_per_batch)
+    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
 
+    def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
+        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
-def stream_csv_lines(
-    spark: SparkSession, input_dir: str, layout: Layout, files_per_batch: int = 1000
-) -> DataFrame:
-    """A table of delivered CSV lines as a stream."""
-    return _stream(spark, input_dir, layout.csv_name, CSV_LINE_COLUMNS, files_per_batch)
+    def _stream(self, name: str, columns: Mapping[str, str], files_per_batch: int) -> DataFrame:
+        reader = self._stream_reader(files_per_batch).schema(ddl(columns))
+        # The braces make the path a pattern, which may match a single file as well as a folder.
+        return reader.parquet(f"{self.location}/{{{name}.parquet}}")

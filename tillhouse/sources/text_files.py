@@ -1,29 +1,34 @@
 """Reading text files as numbered lines, with large files split over many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.operators.relational import aggregate, project
-from tillhouse.storage.scratch import materialize
 
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every line under `path`, with its file and the start of the block that holds it.
+
+    Lines end at line feeds only, so a carriage return stays part of its line.
+    """
+    return reader.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+    )
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under `path` as (file_name, line_no, line), numbered from 1 within its file.
 
-    Lines end at line feeds only, so a carriage return stays part of its line. Each task numbers
-    the block that it reads; the line counts of the blocks then turn that into a place in the file.
-    The blocks are stored in between, because a second scan might cut the files differently.
+def with_serials(scanned: DataFrame) -> DataFrame:
+    """Let each task count the lines that it reads. Store the result before numbering it, because
+    a second scan might cut the files differently.
     """
-    lines = materialize(
-        project(
-            spark.read.text(path, lineSep="\n"),
-            file_name="_metadata.file_path",
-            block="_metadata.file_block_start",
-            serial="monotonically_increasing_id()",
-            line="value",
-        )
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Turn serials into (file_name, line_no, line), numbered from 1 within each file."""
+    blocks = stored.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last_serial")
+    )
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    return stored.join(shifts, ["file_name", "block"]).selectExpr(
+        "file_name", "serial + shift AS line_no", "line"
     )
-    blocks = aggregate(lines, ["file_name", "block"], size="count(*)", last_serial="max(serial)")
-    last_line_no = "sum(size) OVER (PARTITION BY file_name ORDER BY block)"
-    shifts = project(blocks, "file_name", "block", shift=f"{last_line_no} - last_serial")
-    numbered = lines.join(shifts, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")

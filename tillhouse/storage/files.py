@@ -1,7 +1,5 @@
 """Marker files and folders on whatever file system the cluster uses."""
 
-from __future__ import annotations
-
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,47 +9,29 @@ class SharedPath:
     """A path on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __str__(self) -> str:
-        return self._location
-
-    def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
-
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def children(self) -> list[SharedPath]:
-        """The entries of this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return [self / entry.getPath().getName() for entry in entries]
-
-    def touch(self) -> None:
-        self._file_system.create(self._path).close()
-
     def read_text(self) -> str:
+        """The content of a small file; empty if there is no such file."""
+        if not self.exists():
+            return ""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file in such a way that readers see all of it or nothing."""
-        draft = self._path.suffix(".draft")
-        stream = self._file_system.create(draft)
+    def write_text(self, text: str) -> None:
+        stream = self._file_system.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path):
-            raise OSError(f"could not create {self}")
 
 
 class OwnFolder(SharedPath):

@@ -5,13 +5,12 @@ rows, so later joins are broadcast exactly when that is safe.
 """
 
 import tempfile
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.relational import named
 from tillhouse.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,26 +28,38 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_location(spark: SparkSession) -> str:
-    """An unused location that lasts until the Spark application ends."""
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     if parent not in _run_folders:
         folder = OwnFolder(spark, parent, "tillhouse")
         folder.remove_at_exit()
-        _run_folders[parent] = str(folder)
-    return f"{_run_folders[parent]}/{uuid4().hex}"
+        _run_folders[parent] = folder.location
+    return _run_folders[parent]
+
+
+def scratch_location(spark: SparkSession) -> str:
+    """An unused location that lasts until the Spark application ends."""
+    return f"{_run_folder(spark)}/{uuid4().hex}"
+
+
+def _store(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location, mode="append")
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from a scratch table."""
-    spark = rows.sparkSession
-    location = scratch_location(spark)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows.sparkSession, rows, scratch_location(rows.sparkSession))
+
 
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, so that an endless stream leaves nothing.
 
-def materialize_with_totals(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also returning aggregates that are gathered during the same write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *map(F.expr, named(**measures))))
-    return stored, observation.get
+    The rows are read back through `spark`, which frees a micro-batch of its stream's settings.
+    """
+    folder = OwnFolder(spark, _run_folder(spark), "temporary")
+    try:
+        yield _store(spark, rows, folder.location)
+    finally:
+        folder.remove()

@@ -1,40 +1,72 @@
 """Declarations of stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import project
+from tillhouse.functions.calendar import booked_period, period_of_day, utc_day
 
-PERIOD = "period"
+
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer partition column, and how a row's value is computed from its other columns."""
+
+    column: str
+    value: Callable[[], Column]
+
+    def values_in(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows belong to."""
+        return distinct_partitions(rows, self.value())
+
+
+BY_BOOKED_MONTH = Partitioning("period", booked_period)
+BY_SALE_MONTH = Partitioning("period", lambda: period_of_day(F.col("sale_date")))
+
+
+def by_utc_month(moment: str) -> Partitioning:
+    """Partitioning by the month of a timestamp column."""
+    return Partitioning("period", lambda: period_of_day(utc_day(F.col(moment))))
+
+
+def distinct_partitions(rows: DataFrame, partition: Column) -> list[int]:
+    """The non-null values of a partition expression. The calendar of periods bounds the list."""
+    found = rows.select(partition).dropna().distinct()
+    return sorted(value for (value,) in found.collect())
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. `period` is the SQL that assigns a row to its partition, if it has any."""
+    """A Parquet table. `sorted_by` orders each partition's files, so that scans can skip pages."""
 
     layer: str
     name: str
     columns: Mapping[str, str]
-    period: str | None = None
+    partitioning: Partitioning | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partitioning.column] if self.partitioning else []
+
     @property
     def stored_columns(self) -> dict[str, str]:
         """The declared columns and the partition column."""
-        return {**self.columns, PERIOD: "int"} if self.period else dict(self.columns)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the declared columns and types."""
-        casts = {name: f"cast({name} AS {data_type})" for name, data_type in self.columns.items()}
-        return project(rows, **casts)
-
+        return {**self.columns, **dict.fromkeys(self.partition_columns, "int")}
 
-def periods_of(rows: DataFrame, *periods: str) -> list[int]:
-    """The values that the period expressions take. The calendar of periods bounds their number."""
-    found = rows.selectExpr(f"explode(array({', '.join(periods)}))").distinct()
-    return sorted(period for (period,) in found.collect())
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with the declared types, gathered into well-sized files for each partition."""
+        typed = [F.expr(f"cast({name} AS {kind}) AS {name}") for name, kind in self.columns.items()]
+        if not self.partitioning:
+            return rows.select(*typed)
+        partition = self.partitioning.column
+        return (
+            rows.select(*typed, self.partitioning.value().alias(partition))
+            .hint("rebalance", partition)
+            .sortWithinPartitions(partition, *self.sorted_by)
+        )

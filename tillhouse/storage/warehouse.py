@@ -1,17 +1,169 @@
 """A folder of Parquet tables, published by name in the Spark catalog."""
 
-from __future__ import annotations
-
 import json
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillhouse.operators.relational import join_null_safe, project
 from tillhouse.sources.layouts import ddl
 from tillhouse.storage.files import OwnFolder, SharedPath
 from tillhouse.storage.scratch import scratch_location
-from tillhouse.storage.tables import PERIOD, Table, periods_of
+from tillhouse.storage.tables import Table
+
+log = logging.getLogger(__name__)
+
+# Told the new rows of a rewrite and their partitions, before the table itself changes.
+Follower = Callable[[DataFrame, Sequence[int]], None]
+
+
+class Warehouse:
+    """The tables under `location`, one folder `<layer>/<name>` each. Use one writer at a time.
+
+    Without a location, the warehouse is a new scratch folder that lasts as long as the Spark
+    application. Tables are stamped with `run_id`, by which a restarted job knows its earlier work.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, run_id: str | None = None):
+        self.spark = spark
+        self.location = location or scratch_location(spark)
+        self.run_id = run_id or uuid4().hex
+        self._registered: set[str] = set()
+
+    def folder(self, table: Table) -> str:
+        return f"{self.location}/{table.layer}/{table.name}"
+
+    def holds(self, table: Table) -> bool:
+        """Whether a full load of the table has finished."""
+        return bool(self._stamp(table).read_text())
+
+    def finished_in_this_run(self, table: Table) -> bool:
+        return self._stamp(table).read_text() == self.run_id
+
+    def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The table or some of its partitions; empty if nothing has been written."""
+        return self._scan(table, self.folder(table), partitions).select(*table.columns)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole table. After a stop, the table counts as missing."""
+        self._overwrite_table(table, table.arrange(rows))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table without partitions."""
+        table.arrange(rows).write.parquet(self.folder(table), mode="append")
+        self.register(table)
+
+    def write_partition(self, table: Table, rows: DataFrame, partition: int) -> None:
+        """Replace one partition with rows that the caller can produce again after a stop."""
+        self._overwrite_partitions(table, table.arrange(rows), [partition])
+
+    def rewrite(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence[int] | None = None,
+        follower: Follower | None = None,
+    ) -> None:
+        """Replace some partitions, or the whole table, with rows that may be read from the table.
+
+        An overwrite that stops halfway loses rows. So the new rows are first stored beside the
+        table and noted as pending, and `finish_rewrite` can repeat the overwrite from there.
+        """
+        staging = OwnFolder(self.spark, f"{self.location}/pending", table.full_name)
+        self._writer(table, table.arrange(rows)).parquet(staging.location, mode="append")
+        if follower:
+            follower(self._scan(table, staging.location), partitions)
+        self._pending(table).write_text(json.dumps([staging.location, partitions]))
+        self.finish_rewrite(table)
+        staging.remove()
+
+    def finish_rewrite(self, table: Table) -> None:
+        """Carry out the table's pending rewrite, if any. Call this before changing a table."""
+        pending = self._pending(table)
+        if not (note := pending.read_text()):
+            return
+        staging, partitions = json.loads(note)
+        rows = self.spark.read.schema(ddl(table.stored_columns)).parquet(staging)
+        if partitions is None:
+            self._overwrite_table(table, rows)
+            return
+        self._overwrite_partitions(table, rows, partitions)
+        filled = self._partition_folders(table, staging, partitions)
+        emptied = [partition for partition in partitions if partition not in filled]
+        for folder in self._partition_folders(table, self.folder(table), emptied).values():
+            rows.select(*table.columns).limit(0).write.parquet(folder, mode="overwrite")
+        pending.write_text("")
+
+    def register(self, table: Table) -> None:
+        """Make the table's name in the catalog stand for its current files in this warehouse."""
+        if table.full_name in self._registered:
+            self.spark.catalog.refreshTable(table.full_name)
+            return
+        self.create_schema(table.layer)
+        partitioned = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table.full_name}")
+        self.spark.sql(
+            f"CREATE TABLE {table.full_name} ({ddl(table.stored_columns)}) "
+            f"USING parquet {partitioned} LOCATION :folder",
+            args={"folder": self.folder(table)},
+        )
+        if table.partitioning:
+            self.spark.catalog.recoverPartitions(table.full_name)
+        self._registered.add(table.full_name)
+
+    def create_schema(self, layer: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+
+    def _overwrite_table(self, table: Table, arranged: DataFrame) -> None:
+        self.create_schema(table.layer)
+        self._writer(table, arranged).saveAsTable(
+            table.full_name,
+            format="parquet",
+            mode="overwrite",
+            path=self.folder(table),
+            partitionOverwriteMode="static",
+        )
+        self._registered.add(table.full_name)
+        self._stamp(table).write_text(self.run_id)
+        if (pending := self._pending(table)).exists():
+            pending.write_text("")
+        log.info("replaced %s", table.full_name)
+
+    def _overwrite_partitions(
+        self, table: Table, arranged: DataFrame, partitions: Sequence[int]
+    ) -> None:
+        writer = self._writer(table, arranged).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder(table), mode="overwrite")
+        self.register(table)
+        added = " ".join(f"PARTITION ({table.partitioning.column} = {one})" for one in partitions)
+        self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {added}")
+        log.info("replaced partitions %s of %s", partitions, table.full_name)
+
+    def _scan(self, table: Table, root: str, partitions: Sequence[int] | None = None) -> DataFrame:
+        if partitions is None:
+            folders = [root] if SharedPath(self.spark, root).exists() else []
+        else:
+            folders = list(self._partition_folders(table, root, partitions).values())
+        columns = table.stored_columns
+        if not folders:
+            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
+        return self.spark.read.schema(ddl(columns)).option("basePath", root).parquet(*folders)
+
+    def _partition_folders(
+        self, table: Table, root: str, partitions: Sequence[int]
+    ) -> dict[int, str]:
+        """The folders under `root` of those partitions that exist."""
+        folders = {one: f"{root}/{table.partitioning.column}={one}" for one in partitions}
+        return {one: path for one, path in folders.items() if SharedPath(self.spark, path).exists()}
+
+    @staticmethod
+    def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:
+        return arranged.write.partitionBy(table.partition_columns)
+
+    def _stamp(self, table: Table) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder(table)}/_LOADED")
+
+    def _pending(self, table: Table) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/pending/{table.full_name}.json")
