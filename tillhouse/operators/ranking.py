@@ -1,0 +1,37 @@
+"""Running totals over groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.storage.scratch import materialize
+
+
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add each named amount's sum over the group's rows up to and including this one.
+
+    The order must have no ties, and the amounts no nulls; an amount of 1 numbers the rows. The
+    sorted rows are cut into slices of similar size, each slice is summed on its own, and only one
+    total per slice meets the others. The slices are stored, since sampling decides where they end.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    slice_key = [*group, "_slice"]
+    earlier_slices = (
+        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        sliced.groupBy(*slice_key)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+    )
+    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.zeroifnull(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
+    return join_null_safe(sliced, offsets, slice_key).withColumns(totals).drop("_slice")
