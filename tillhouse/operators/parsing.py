@@ -1,0 +1,20 @@
+"""Getting the most out of the cores when a scan is followed by costly work on every row."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_over_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Redistribute a scan that would leave most cores idle. A large input is returned as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on computed columns without computing them twice.
+
+    Spark would push a plain filter below the projection and repeat the expressions in it. It does
+    not move a generator, which here yields one row for a match and none otherwise.
+    """
+    once_if_kept = F.expr(f"explode(if({condition}, array(true), NULL))")
+    return rows.withColumn("_kept", once_if_kept).drop("_kept")

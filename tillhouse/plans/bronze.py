@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import layouts
 from tillhouse.sources.csv_dialects import (
@@ -101,12 +102,16 @@ def bronze_layer_load(
 ) -> DataFrame:
     """Load all three deliveries, and count for each the lines read, loaded and rejected."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), InputFolder(spark, input_dir)
-    log.info("bronze layer: loading from %s", input_dir)
-    deliveries = [(layout, inputs.csv_lines(layout)) for layout in layouts.ALL]
-    for layout, lines in deliveries:
+
+    def load_and_account(layout: Layout) -> DataFrame:
+        lines = inputs.csv_lines(layout)
         load(warehouse, layout, lines)
+        return _line_account(warehouse, layout, lines)
+
+    log.info("bronze layer: loading from %s", input_dir)
+    accounts = map_concurrently(spark, load_and_account, layouts.ALL)
     log.info("bronze layer: done")
-    return union_all(_line_account(warehouse, layout, lines) for layout, lines in deliveries)
+    return union_all(accounts)
 
 
 def bronze_rejected_lines(
@@ -114,7 +119,10 @@ def bronze_rejected_lines(
 ) -> DataFrame:
     """Quarantine the lines that no raw table can take, and return them with place and reason."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), InputFolder(spark, input_dir)
-    for layout in layouts.ALL:
-        rejected = rejected_lines(inputs.csv_lines(layout), layout)
-        warehouse.replace(quarantine_table(layout), rejected)
-    return union_all(warehouse.read(quarantine_table(layout)) for layout in layouts.ALL)
+
+    def quarantine(layout: Layout) -> DataFrame:
+        table = quarantine_table(layout)
+        warehouse.replace(table, rejected_lines(inputs.csv_lines(layout), layout))
+        return warehouse.read(table)
+
+    return union_all(map_concurrently(spark, quarantine, layouts.ALL))

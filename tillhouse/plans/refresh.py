@@ -4,12 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.plans.cleaning import ENTITIES, LINES
+from tillhouse.plans.cleaning import ENTITIES, LINES, Entity
 from tillhouse.plans.views import STORE_MONTHLY, VIEWS
 from tillhouse.sources import layouts
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.layouts import Layout
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,17 +24,24 @@ def refresh(warehouse: Warehouse, input_dir: str) -> None:
     replaces the rest, whatever a stop has left of them.
     """
     inputs = InputFolder(warehouse.spark, input_dir)
-    log.info("run %s: loading the bronze layer", warehouse.run_id)
-    for layout in layouts.ALL:
-        if not warehouse.finished_in_this_run(bronze.raw_table(layout)):
+
+    def load(layout: Layout) -> None:
+        if warehouse.finished_in_this_run(bronze.raw_table(layout)):
+            warehouse.register(bronze.raw_table(layout))
+            warehouse.register(bronze.quarantine_table(layout))
+        else:
             bronze.load(warehouse, layout, inputs.csv_lines(layout))
+
+    def clean(entity: Entity) -> None:
+        if warehouse.finished_in_this_run(entity.table):
+            warehouse.register(entity.table)
+        else:
+            silver.rebuild(warehouse, entity, warehouse.read(bronze.raw_table(entity.layout)))
+
+    log.info("run %s: loading the bronze layer", warehouse.run_id)
+    map_concurrently(warehouse.spark, load, layouts.ALL)
     log.info("run %s: cleaning the silver layer", warehouse.run_id)
-    for entity in ENTITIES:
-        raw_table = bronze.raw_table(entity.layout)
-        if not warehouse.finished_in_this_run(entity.table):
-            silver.rebuild(warehouse, entity, warehouse.read(raw_table))
-        for table in (raw_table, bronze.quarantine_table(entity.layout), entity.table):
-            warehouse.register(table)
+    map_concurrently(warehouse.spark, clean, ENTITIES)
     log.info("run %s: publishing the gold layer", warehouse.run_id)
     gold.publish(warehouse)
     log.info("run %s: done", warehouse.run_id)

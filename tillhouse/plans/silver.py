@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import read_raw
 from tillhouse.plans.cleaning import EMPLOYEES, ENTITIES, LINES, PRODUCTS, Entity
@@ -28,13 +29,16 @@ def rebuild(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
 
 def ensure_stored(warehouse: Warehouse, input_dir: str, *entities: Entity) -> None:
     """Build the clean tables that the warehouse lacks; keep the others, with all merged since."""
-    for entity in entities:
+
+    def ensure(entity: Entity) -> None:
         warehouse.finish_rewrite(entity.table)
         if warehouse.holds(entity.table):
             warehouse.register(entity.table)
         else:
             rebuild(warehouse, entity, read_raw(warehouse.spark, input_dir, entity.layout))
 
+    map_concurrently(warehouse.spark, ensure, entities)
+
 
 def _rebuild_and_read(warehouse: Warehouse, input_dir: str, entity: Entity) -> DataFrame:
     rebuild(warehouse, entity, read_raw(warehouse.spark, input_dir, entity.layout))
@@ -89,9 +93,13 @@ def silver_layer_rebuild(
 ) -> DataFrame:
     """Rebuild all three clean tables, and count for each what became of the raw rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    log.info("silver layer: cleaning from %s", input_dir)
-    sources = [(entity, read_raw(spark, input_dir, entity.layout)) for entity in ENTITIES]
-    for entity, raw in sources:
+
+    def rebuild_and_account(entity: Entity) -> DataFrame:
+        raw = read_raw(spark, input_dir, entity.layout)
         rebuild(warehouse, entity, raw)
+        return _row_account(warehouse, entity, raw)
+
+    log.info("silver layer: cleaning from %s", input_dir)
+    accounts = map_concurrently(spark, rebuild_and_account, ENTITIES)
     log.info("silver layer: done")
-    return union_all(_row_account(warehouse, entity, raw) for entity, raw in sources)
+    return union_all(accounts)
