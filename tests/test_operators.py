@@ -1,41 +1,42 @@
 """The distributed operators against brute force."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, count
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.edit_distance import near_pairs
 from tillhouse.operators.hierarchy import loop_members, sum_over_descendants, trace_to_roots
-from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.ordered import ROW_NUMBER, Neighbor, OrderedGroups, RunningTotal
 from tillhouse.storage.scratch import materialize
 
 
-def test_running_totals_continue_across_slices(spark):
+def test_ordered_groups_continue_across_slices(spark):
     random = Random(1)
-    rows = [(random.choice([None, "big", "big", "b"]), n, random.randint(-2, 3)) for n in range(400)]
-    rows.sort(key=lambda row: (str(row[0]), -row[2], row[1]))
+    teams = [None, "big", "big", "big", "small"]
+    rows = [(random.choice(teams), number, random.randint(-2, 3)) for number in range(400)]
     expected = Counter()
-    for _, members in groupby(rows, key=lambda row: row[0]):
-        members = list(members)
-        totals = accumulate(value for _, _, value in members)
-        expected.update((*row, n + 1, total) for n, (row, total) in enumerate(zip(members, totals)))
-
-    many_slices = {"shuffle.partitions": "11", "adaptive.coalescePartitions.enabled": "false"}
+    for team in set(teams):
+        members = [row for row in rows if row[0] == team and not 100 <= row[1] <= 250]
+        values = [value for _, _, value in members]
+        added = zip(count(1), accumulate(values), [None, *values], [*values[1:], None])
+        expected.update(row + figures for row, figures in zip(members, added))
+
+    given = spark.createDataFrame(rows, "team string, id int, value int")
+    many_slices = {"shuffle.partitions": "23", "adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, many_slices):
-        result = with_running_totals(
-            spark.createDataFrame(rows, "team string, id int, value int"),
-            ["team"],
-            [F.desc("value"), "id"],
-            place=F.lit(1),
-            total=F.col("value"),
-        )
-    assert rows_of(result) == expected
+        ordered = OrderedGroups.of(given, ["team"], ["id"])
+    result = ordered.where("id NOT BETWEEN 100 AND 250").with_columns(
+        place=ROW_NUMBER,
+        total=RunningTotal("value"),
+        before=Neighbor("value"),
+        after=Neighbor("value", after=True),
+    )
+    assert rows_of(result.rows) == expected
 
 
 def _tangled_parents() -> dict[int, int | None]:
@@ -140,7 +141,7 @@ def test_frequent_pairs_whether_or_not_baskets_count_as_huge(spark, min_baskets,
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     stored = materialize(spark.createDataFrame(members, "basket int, item long"))
-    expected = Counter((*pair, count) for pair, count in counts.items() if count >= min_baskets)
+    expected = Counter((*pair, shared) for pair, shared in counts.items() if shared >= min_baskets)
     assert rows_of(frequent_pairs(stored, min_baskets, block_size)) == expected
 
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import rows_of, stopping
-from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
+from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -59,8 +59,8 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):
-    with temporary_table(spark, spark.range(5)) as stored:
-        file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    with temporary_tables(spark) as store:
+        file = Path(store(spark.range(5)).inputFiles()[0].removeprefix("file://"))
         assert file.exists()
     assert not file.parent.exists()
 

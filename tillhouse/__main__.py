@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from tillhouse.jobs import Job, find_jobs
-from tillhouse.session import create_session
+from tillhouse.session import create_session, fit_shuffles_to_input
 from tillhouse.streaming.runner import Pace
 
 # The options that are handed on to a job, by the name of its parameter.
@@ -42,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = job(create_session(), arguments.input_dir, **options)
+    spark = create_session()
+    fit_shuffles_to_input(spark, arguments.input_dir)
+    result = job(spark, arguments.input_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

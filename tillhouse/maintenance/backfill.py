@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, OTHER_PERIOD
+from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, OTHER_PERIOD, booked_period
 from tillhouse.functions.kpis import totals
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.silver import ensure_stored, without_message
 from tillhouse.sources.csv_dialects import accepted_rows
 from tillhouse.sources.inputs import InputFolder
-from tillhouse.storage.scratch import materialize, temporary_table
+from tillhouse.storage.scratch import materialize, temporary_tables
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -21,13 +21,16 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """
     table = LINES.table
     warehouse.finish_rewrite(table)
-    clean = without_message(LINES.clean(raw).where(IS_REAL_MONTH))
-    with temporary_table(warehouse.spark, clean) as delivered:
+    with temporary_tables(warehouse.spark) as store:
+        delivered = without_message(store(LINES.clean(raw).where(IS_REAL_MONTH)))
         months = materialize(delivered.select(*MONTH).distinct())
-        if periods := table.partitioning.values_in(months):
-            shared = warehouse.read(table, [one for one in periods if one == OTHER_PERIOD])
-            kept = shared.join(months, list(MONTH), "left_anti")
-            warehouse.rewrite(table, delivered.unionByName(kept), periods)
+        periods = table.partitioning.values_in(months)
+        is_far_off = booked_period() == OTHER_PERIOD
+        if own_periods := [period for period in periods if period != OTHER_PERIOD]:
+            warehouse.replace_partitions(table, delivered.where(~is_far_off), own_periods)
+        if OTHER_PERIOD in periods:
+            kept = warehouse.read(table, [OTHER_PERIOD]).join(months, list(MONTH), "left_anti")
+            warehouse.rewrite(table, delivered.where(is_far_off).unionByName(kept), [OTHER_PERIOD])
     return months
 
 

@@ -1,10 +1,10 @@
 """The history of who worked in which department and position, with validity periods."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.maintenance.feeds import STAFF_FEED
 from tillhouse.operators.dedupe import keep_first, keep_latest
+from tillhouse.operators.ordered import ROW_NUMBER, Neighbor, OrderedGroups
 from tillhouse.plans.cleaning import EMPLOYEES
 from tillhouse.plans.dataset import RetailData
 from tillhouse.storage.tables import Table
@@ -35,14 +35,13 @@ def stated_assignments(employees: DataFrame, messages: DataFrame) -> DataFrame:
 
 def assignment_periods(stated: DataFrame) -> DataFrame:
     """One numbered row per unbroken period in one assignment; `valid_to` is exclusive."""
-    timeline = Window.partitionBy("employee_id").orderBy("valid_from")
-    assignment = F.struct(*ASSIGNMENT)
+    assignment = f"struct({', '.join(ASSIGNMENT)})"
     return (
-        stated.withColumn("repeated", assignment.eqNullSafe(F.lag(assignment).over(timeline)))
-        .where("NOT repeated")
-        .withColumn("version", F.row_number().over(timeline))
-        .withColumn("valid_to", F.lead("valid_from").over(timeline))
-        .select(*ASSIGNMENT_HISTORY.columns)
+        OrderedGroups.of(stated, group=["employee_id"], order=["valid_from"])
+        .with_columns(before=Neighbor(assignment))
+        .where(f"before IS DISTINCT FROM {assignment}")
+        .with_columns(version=ROW_NUMBER, valid_to=Neighbor("valid_from", after=True))
+        .rows.select(*ASSIGNMENT_HISTORY.columns)
     )
 
 

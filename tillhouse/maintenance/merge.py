@@ -13,7 +13,7 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.silver import ensure_stored
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import MESSAGE_ORDER
-from tillhouse.storage.scratch import temporary_table
+from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import distinct_partitions
 from tillhouse.storage.warehouse import Follower, Warehouse
 
@@ -24,12 +24,11 @@ def merge(
     warehouse: Warehouse, feed: Feed, messages: DataFrame, follower: Follower | None = None
 ) -> None:
     """Apply raw messages to the feed's table. A follower can restate what is derived from it."""
-    spark, table = warehouse.spark, feed.entity.table
+    table = feed.entity.table
     warehouse.finish_rewrite(table)
-    with (
-        temporary_table(spark, feed.latest(messages)) as latest,
-        temporary_table(spark, _not_yet_applied(warehouse, feed, latest)) as changes,
-    ):
+    with temporary_tables(warehouse.spark) as store:
+        latest = store(feed.latest(messages))
+        changes = store(_not_yet_applied(warehouse, feed, latest))
         if feed.is_void:
             _remember_voids(warehouse, feed, changes)
         partitions = _changed_partitions(feed, changes)
@@ -74,9 +73,9 @@ def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> Dat
 
 
 def _remember_voids(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> None:
-    voids = changes.where(feed.is_void)
-    if not voids.isEmpty():
-        warehouse.append(feed.voids, voids.join(warehouse.read(feed.voids), "message_id", "anti"))
+    new_voids = changes.where(feed.is_void).join(warehouse.read(feed.voids), "message_id", "anti")
+    if not new_voids.isEmpty():
+        warehouse.append(feed.voids, new_voids)
 
 
 def _changed_partitions(feed: Feed, changes: DataFrame) -> list[int]:

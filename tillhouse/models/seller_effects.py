@@ -5,7 +5,7 @@ leaves one linear system in the sellers, which conjugate gradients solve in a fe
 (seller, product) counts. All vectors are columns of one table; only their dot products leave it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.kpis import IS_PLAN_CHANCE, totals
@@ -29,16 +29,14 @@ def adjusted_attach_rates(lines: DataFrame) -> DataFrame:
         .agg(*totals("line_count", "plans_sold"))
     )
     overall = cells.agg(F.sum("plans_sold") / F.sum("line_count")).first()[0] or 0.0
-    surplus = cells.withColumn("load", F.col("plans_sold") - overall * F.col("line_count"))
-    sellers = (
-        _left_by_products(surplus)
-        .groupBy("employee_id")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("plans_sold").alias("plans_sold"),
-            F.sum("load").alias("residual"),
-            F.expr(f"sum(line_count * (1 - share)) + {PENALTY} AS diagonal"),
-        )
+    surplus = F.col("plans_sold") - overall * F.col("line_count")
+    sellers = _per_seller(
+        cells,
+        _product_effects(cells, surplus),
+        F.sum("line_count").alias("line_count"),
+        F.sum("plans_sold").alias("plans_sold"),
+        F.sum(surplus - F.expr("line_count * product_effect")).alias("residual"),
+        F.expr(f"sum(line_count * (1 - line_count / product_weight)) + {PENALTY} AS diagonal"),
     )
     return _solve(cells, sellers, overall).select(
         "employee_id",
@@ -48,27 +46,25 @@ def adjusted_attach_rates(lines: DataFrame) -> DataFrame:
     )
 
 
-def _left_by_products(cells: DataFrame) -> DataFrame:
-    """Take out of each cell's load the share that the best effect of its product would absorb."""
-    products = cells.groupBy("product_id").agg(
-        F.sum("load").alias("product_load"), (F.sum("line_count") + PENALTY).alias("product_weight")
-    )
-    return (
-        join_null_safe(cells, products, ["product_id"])
-        .withColumn("share", F.expr("line_count / product_weight"))
-        .withColumn("load", F.expr("load - share * product_load"))
+def _product_effects(cells: DataFrame, unexplained: Column) -> DataFrame:
+    """The effect of each product that best explains so many plans in each of its cells."""
+    weight = F.sum("line_count") + PENALTY
+    return cells.groupBy("product_id").agg(
+        weight.alias("product_weight"), (F.sum(unexplained) / weight).alias("product_effect")
     )
 
 
+def _per_seller(cells: DataFrame, products: DataFrame, *sums: Column) -> DataFrame:
+    return join_null_safe(cells, products, ["product_id"]).groupBy("employee_id").agg(*sums)
+
+
 def _with_response(cells: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add the product of the system's matrix and the sellers' `direction`."""
+    """Add the system's matrix times the sellers' `direction`."""
     moved = join_null_safe(cells, sellers.select("employee_id", "direction"), ["employee_id"])
-    moved = moved.selectExpr(
-        "employee_id", "product_id", "line_count", "line_count * direction AS load"
-    )
-    loads = _left_by_products(moved).groupBy("employee_id").agg(F.sum("load").alias("load"))
-    response = F.col("load") + PENALTY * F.col("direction")
-    return sellers.join(loads, "employee_id").withColumn("response", response).drop("load")
+    products = _product_effects(moved, F.expr("line_count * direction"))
+    absorbed = _per_seller(cells, products, F.expr("sum(line_count * product_effect) AS absorbed"))
+    response = F.expr(f"(line_count + {PENALTY}) * direction - absorbed")
+    return sellers.join(absorbed, "employee_id").withColumn("response", response).drop("absorbed")
 
 
 def _solve(cells: DataFrame, sellers: DataFrame, overall: float) -> DataFrame:

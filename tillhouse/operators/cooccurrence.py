@@ -25,7 +25,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     huge = materialize(sizes.where(F.col("size") > block_size))
-    ordinary = members.join(huge, "basket", "left_anti")
+    ordinary = join_null_safe(members, huge, ["basket"], "left_anti")
     pairs = _pairs_within(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
     if huge.isEmpty():
         return _counted(pairs).where(F.col("baskets") >= min_baskets)

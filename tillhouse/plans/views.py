@@ -92,9 +92,9 @@ def with_month_ranks(rows: str) -> str:
     return f"""
         WITH tallies AS (
             SELECT {month_metric}, value, floor(value / {RANK_BAND_WIDTH}) AS band, count(*) AS size
-            FROM {{monthly}}
-            LATERAL VIEW stack(2, 'sales', sales_per_hour, 'attach', protection_attach_rate)
-                AS metric, value
+            FROM {{monthly}} UNPIVOT INCLUDE NULLS (
+                value FOR metric IN (sales_per_hour AS sales, protection_attach_rate AS attach)
+            )
             GROUP BY {month_metric}, value
         ),
         bands AS (

@@ -11,7 +11,7 @@ from tillhouse.functions.calendar import (
     month_index,
 )
 from tillhouse.functions.ratios import mean
-from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.ordered import ROW_NUMBER, OrderedGroups
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.views import COACHING_TARGETS
 from tillhouse.reports.managers import named_managers
@@ -43,8 +43,8 @@ def current_list(monthly: DataFrame, employees: DataFrame) -> DataFrame:
         .select("employee_id", *MONTH, "manager_id", "sales_per_hour", "protection_attach_rate")
     )
     by_need = ["protection_attach_rate", F.desc_nulls_last("sales_per_hour"), "employee_id"]
-    numbered = with_running_totals(targets, ["manager_id"], by_need, priority=F.lit(1))
-    return numbered.withColumn("priority", F.col("priority").cast("int"))
+    numbered = OrderedGroups.of(targets, ["manager_id"], by_need).with_columns(priority=ROW_NUMBER)
+    return numbered.rows.withColumn("priority", F.col("priority").cast("int"))
 
 
 def streaks(monthly: DataFrame) -> DataFrame:

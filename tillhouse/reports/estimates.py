@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH
@@ -11,9 +11,9 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.views import STRONG_SELLER_RANK, WEAK_ATTACH_RANK
 
-# What is counted distinctly, and 2^15 registers per sketch: a standard error of 0.6 percent.
+# What is counted distinctly, and 2^14 registers per sketch: a standard error of 0.8 percent.
 DISTINCT_COUNTS = {"receipts": "record_id", "sellers": "employee_id", "products": "product_id"}
-SKETCH_BITS = 15
+SKETCH_BITS = 14
 
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -24,6 +24,13 @@ QUANTILE_ACCURACY = 2000
 TRACKED_PRODUCTS = 10_000
 FREQUENT_SHARE = 0.0045
 
+MERGE_LANES = 256
+
+
+def _merge_lane() -> Column:
+    """Spreads the tasks' sketches of one group over several mergers, ahead of the final one."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("lane")
+
 
 def distinct_counts(lines: DataFrame) -> DataFrame:
     """Distinct receipts, sellers and products per real month, and per year by merging sketches."""
@@ -31,7 +38,7 @@ def distinct_counts(lines: DataFrame) -> DataFrame:
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS)
     return (
         lines.where(IS_REAL_MONTH)
-        .groupBy(*MONTH)
+        .groupBy(*MONTH, _merge_lane())
         .agg(*totals("line_count"), *sketches)
         .groupingSets([MONTH, ["year"]], *MONTH)
         .agg(F.sum("line_count").alias("line_count"), *estimates)
@@ -66,12 +73,16 @@ def coaching_cutoffs(monthly: DataFrame) -> DataFrame:
 
 def frequent_products(lines: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The products that make up about this share or more of a year's sale lines."""
-    leaders = F.expr(f"approx_top_k(product_id, {ceil(2 / share)}, {TRACKED_PRODUCTS})")
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {ceil(2 / share)})")
     return (
         lines.where(IS_SALE)
         .dropna(subset=["year", "product_id"])
+        .groupBy("year", _merge_lane())
+        .agg(*totals("line_count"), sketch.alias("sketch"))
         .groupBy("year")
-        .agg(F.count("*").alias("year_lines"), leaders.alias("leaders"))
+        .agg(F.sum("line_count").alias("year_lines"), leaders.alias("leaders"))
         .select("year", "year_lines", F.inline("leaders"))
         .where(F.col("count") >= share * F.col("year_lines"))
         .selectExpr("year", "item AS product_id", "year_lines", "count AS estimated_lines")

@@ -8,7 +8,7 @@ from tillhouse.functions.kpis import IS_SALE, IS_SALE_OR_RETURN, totals
 from tillhouse.functions.ratios import AMOUNT, amount_or_zero, percent, ratio
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.ordered import ROW_NUMBER, OrderedGroups, RunningTotal
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.dataset import RetailData
 from tillhouse.storage.scratch import materialize
@@ -89,24 +89,22 @@ def margins(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def abc_classes(lines: DataFrame) -> DataFrame:
     """The products with positive sales, best first, classed by the revenue that precedes them."""
-    sales = materialize(
+    sales = (
         lines.where("product_id IS NOT NULL")
         .groupBy("product_id")
         .agg(*totals("total_sales"))
         .where("total_sales > 0")
     )
-    best_first = [F.desc("total_sales"), "product_id"]
-    placed = with_running_totals(
-        sales, [], best_first, place=F.lit(1), cumulative_sales=F.col("total_sales")
-    )
-    all_sales = sales.select(F.sum("total_sales")).scalar()
+    best_first = OrderedGroups.of(sales, group=[], order=[F.desc("total_sales"), "product_id"])
+    placed = best_first.with_columns(place=ROW_NUMBER, cumulative_sales=RunningTotal("total_sales"))
+    all_sales = best_first.rows.select(F.sum("total_sales")).scalar()
     preceding = F.expr("cumulative_sales - total_sales")
     abc_class = (
         F.when(preceding * 100 < all_sales * CLASS_A_PERCENT, "A")
         .when(preceding * 100 < all_sales * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    return placed.select(
+    return placed.rows.select(
         "product_id",
         "total_sales",
         "place",

@@ -1,17 +1,40 @@
 """A Spark session with the settings that suit the warehouse. The jobs work on any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+from tillhouse.storage.files import SharedPath
+
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed input grows about tenfold on its way into a sort, which should still fit in memory.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 200_000
 
-def create_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The application's session; `settings` add to the defaults or override them."""
+
+def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The application's session; `settings` add to the usual ones or override them."""
     builder = SparkSession.builder.appName("tillhouse")
-    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the user has not made, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def fit_shuffles_to_input(spark: SparkSession, input_dir: str) -> None:
+    """Start with enough shuffle partitions for the input; Spark merges those that stay small."""
+    wanted = SharedPath(spark, input_dir).size() // INPUT_BYTES_PER_SHUFFLE_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout, ddl
-from tillhouse.sources.text_files import number_lines, scan_lines, with_serials
+from tillhouse.sources.text_files import number_lines, scan_lines
 from tillhouse.storage.files import SharedPath
-from tillhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,8 +37,7 @@ class InputFolder:
         """The lines of the delivered CSV files, with file name and line number."""
         if not self.has_csv_files(layout):
             return self._read(layout.csv_name, CSV_LINE_COLUMNS)
-        scanned = scan_lines(self.spark.read, self._csv_folder(layout))
-        return number_lines(materialize(with_serials(scanned)))
+        return number_lines(scan_lines(self.spark.read, self._csv_folder(layout)))
 
     def feed_stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
         """A feed's messages as a stream."""

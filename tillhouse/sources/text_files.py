@@ -1,9 +1,13 @@
 """Reading text files as numbered lines, with large files split over many tasks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.storage.scratch import materialize
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every line under `path`, with its file and the start of the block that holds it.
@@ -15,20 +19,17 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def with_serials(scanned: DataFrame) -> DataFrame:
-    """Let each task count the lines that it reads. Store the result before numbering it, because
-    a second scan might cut the files differently.
-    """
-    return scanned.withColumn("serial", F.monotonically_increasing_id())
-
+def number_lines(
+    scanned: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Scanned lines as (file_name, line_no, line), numbered from 1 within each file.
 
-def number_lines(stored: DataFrame) -> DataFrame:
-    """Turn serials into (file_name, line_no, line), numbered from 1 within each file."""
-    blocks = stored.groupBy("file_name", "block").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    return stored.join(shifts, ["file_name", "block"]).selectExpr(
+    Each task counts the lines that it reads, and the sizes of the blocks turn that into a place in
+    the file. The lines are stored in between, because a second scan might cut the files elsewhere.
+    """
+    lines = store(scanned.withColumn("serial", F.monotonically_increasing_id()))
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = lines.groupBy("file_name", "block").agg((last_line_no - F.max("serial")).alias("shift"))
+    return lines.join(store(shifts), ["file_name", "block"]).selectExpr(
         "file_name", "serial + shift AS line_no", "line"
     )

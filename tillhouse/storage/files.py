@@ -16,6 +16,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file; empty if there is no such file."""
         if not self.exists():

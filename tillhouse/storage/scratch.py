@@ -5,8 +5,9 @@ rows, so later joins are broadcast exactly when that is safe.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,24 +43,25 @@ def scratch_location(spark: SparkSession) -> str:
     return f"{_run_folder(spark)}/{uuid4().hex}"
 
 
-def _store(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location, mode="append")
+def _store(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    location = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from a scratch table."""
-    return _store(rows.sparkSession, rows, scratch_location(rows.sparkSession))
+    return _store(rows.sparkSession, _run_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block, so that an endless stream leaves nothing.
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables end with the block, so that an endless stream leaves nothing.
 
     The rows are read back through `spark`, which frees a micro-batch of its stream's settings.
     """
     folder = OwnFolder(spark, _run_folder(spark), "temporary")
     try:
-        yield _store(spark, rows, folder.location)
+        yield partial(_store, spark, folder.location)
     finally:
         folder.remove()

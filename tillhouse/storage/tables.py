@@ -59,14 +59,17 @@ class Table:
         """The declared columns and the partition column."""
         return {**self.columns, **dict.fromkeys(self.partition_columns, "int")}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with the declared types, gathered into well-sized files for each partition."""
+    def arrange(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """The rows as they are written: typed, with their partition, and sorted.
+
+        Gathering shuffles them into well-sized files. Without it, every task writes a file for each
+        partition that it has rows of.
+        """
         typed = [F.expr(f"cast({name} AS {kind}) AS {name}") for name, kind in self.columns.items()]
         if not self.partitioning:
             return rows.select(*typed)
         partition = self.partitioning.column
-        return (
-            rows.select(*typed, self.partitioning.value().alias(partition))
-            .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *self.sorted_by)
-        )
+        rows = rows.select(*typed, self.partitioning.value().alias(partition))
+        if gather:
+            rows = rows.hint("rebalance", partition)
+        return rows.sortWithinPartitions(partition, *self.sorted_by)

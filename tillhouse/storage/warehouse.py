@@ -54,9 +54,9 @@ class Warehouse:
         table.arrange(rows).write.parquet(self.folder(table), mode="append")
         self.register(table)
 
-    def write_partition(self, table: Table, rows: DataFrame, partition: int) -> None:
-        """Replace one partition with rows that the caller can produce again after a stop."""
-        self._overwrite_partitions(table, table.arrange(rows), [partition])
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[int]) -> None:
+        """Replace the partitions that the rows fill. After a stop, the caller writes them again."""
+        self._overwrite_partitions(table, table.arrange(rows, len(partitions) > 1), partitions)
 
     def rewrite(
         self,
@@ -68,10 +68,12 @@ class Warehouse:
         """Replace some partitions, or the whole table, with rows that may be read from the table.
 
         An overwrite that stops halfway loses rows. So the new rows are first stored beside the
-        table and noted as pending, and `finish_rewrite` can repeat the overwrite from there.
+        table and noted as pending, and `finish_rewrite` can repeat the overwrite from there. Rows
+        that come from the table are already together by partition, so they are not shuffled.
         """
         staging = OwnFolder(self.spark, f"{self.location}/pending", table.full_name)
-        self._writer(table, table.arrange(rows)).parquet(staging.location, mode="append")
+        arranged = table.arrange(rows, gather=False)
+        self._writer(table, arranged).parquet(staging.location, mode="append")
         if follower:
             follower(self._scan(table, staging.location), partitions)
         self._pending(table).write_text(json.dumps([staging.location, partitions]))

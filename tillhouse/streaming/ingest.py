@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.sources.csv_dialects import REJECTED_COLUMNS, accepted_rows, rejected_lines
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import TILL_LINES
-from tillhouse.sources.text_files import number_lines, with_serials
-from tillhouse.storage.scratch import temporary_table
+from tillhouse.sources.text_files import number_lines
+from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import Partitioning, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
@@ -32,11 +32,11 @@ def stream_bronze_pos_ingest(
     def load_lines(lines: DataFrame, batch_id: int) -> None:
         for table, select in ((INGESTED_LINES, accepted_rows), (REJECTED_LINES, rejected_lines)):
             rows = select(lines, TILL_LINES).withColumn("batch_id", F.lit(batch_id))
-            warehouse.write_partition(table, rows, batch_id)
+            warehouse.replace_partitions(table, rows, [batch_id])
 
     def load_files(scanned: DataFrame, batch_id: int) -> None:
-        with temporary_table(spark, with_serials(scanned)) as stored:
-            load_lines(number_lines(stored), batch_id)
+        with temporary_tables(spark) as store:
+            load_lines(number_lines(scanned, store), batch_id)
 
     load = load_files if inputs.has_csv_files(TILL_LINES) else load_lines
     stream = inputs.csv_stream(TILL_LINES, pace.files_per_batch)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.storage.scratch import temporary_table
+from tillhouse.session import set_if_unset
+from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -62,13 +63,11 @@ def run_stream(
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only last that long."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
+    added = set_if_unset(spark, STREAM_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in added:
             spark.conf.unset(name)
 
 
@@ -80,7 +79,8 @@ def upsert(
     The key must decide the partition, so that only the updates' own partitions are rewritten.
     """
     warehouse.finish_rewrite(table)
-    with temporary_table(warehouse.spark, updates) as updated:
+    with temporary_tables(warehouse.spark) as store:
+        updated = store(updates)
         if partitions := table.partitioning.values_in(updated):
             others = join_null_safe(warehouse.read(table, partitions), updated, key, "left_anti")
             warehouse.rewrite(table, others.unionByName(updated.where(keep)), partitions)
