@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.parsing import spread_over_cores
 from tillhouse.plans import views
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.gold import gold_layer_publish
+from tillhouse.sources.inputs import spread_over_cores
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark, small_input):
@@ -23,9 +23,15 @@ def test_cleaning_reads_only_the_columns_that_can_matter(spark, small_input):
     assert "month_name" in plan and "product_name" not in plan and "store" not in plan
 
 
+def test_filters_do_not_parse_a_column_again(spark, small_input):
+    lines = RetailData(spark, small_input).lines("product_id").where("product_id > 0")
+    plan = final_plan(lines)
+    assert plan.count("RLIKE(product_id") == plan.count("RLIKE(sale_amount") == 1
+
+
 def test_a_large_scan_is_not_shuffled_for_parallelism(spark):
     large = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_over_cores(large, "id") is large
+    assert spread_over_cores(large) is large
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +48,11 @@ def test_each_view_scans_the_lines_once_and_sorts_no_whole_month(spark, view):
 
 
 @pytest.mark.usefixtures("published")
-def test_filters_on_a_view_reach_the_files(spark):
+def test_a_filter_on_a_view_prunes_partitions(spark):
     with settings(spark, {"maxMetadataStringLength": "1000"}):
         plan = final_plan(spark.sql("SELECT * FROM gold.vw_store_monthly WHERE year = 2024"))
     assert "EqualTo(year,2024)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*period[^]]* = 2024", plan)
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):

@@ -12,6 +12,13 @@ IS_REAL_MONTH = "year IS NOT NULL AND month_num BETWEEN 1 AND 12"
 FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR = 1970, 2099
 OTHER_PERIOD = 0
 
+# True for every row stored by booked period. Stating it lets Spark turn a filter such as
+# `year = 2024` into one on the partitions.
+PERIOD_FOLLOWS_MONTH = (
+    f"(period = {OTHER_PERIOD} OR int(period div 100) = year)"
+    f" AND (period = {OTHER_PERIOD} OR period % 100 = month_num)"
+)
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 

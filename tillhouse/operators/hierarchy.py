@@ -86,6 +86,7 @@ def sum_over_descendants(links: DataFrame, values: DataFrame, by: Sequence[str])
         receivers = F.explode(F.array_compact(F.array("node", "target")))
         passed_up = join_null_safe(below, jumps, ["node"], "left").withColumn("node", receivers)
         below, jumps = total(passed_up, "node"), materialize(_doubled(jumps))
+    below = materialize(below)
 
     whole_loops = total(below.unionByName(values).join(loops, "node"), "loop")
     shared_out = join_null_safe(loops, whole_loops, ["loop"]).drop("loop")

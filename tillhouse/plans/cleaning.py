@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import text
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.parsing import spread_over_cores, where_computed
+from tillhouse.operators.filters import where_computed
 from tillhouse.sources import layouts
 from tillhouse.sources.layouts import MESSAGE_COLUMNS, Layout
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Partitioning, Table
@@ -51,7 +51,6 @@ class Entity:
     key: tuple[str, ...]
     is_valid: str = "true"
     required_id: str | None = None
-    spread_by: str | None = None
     partitioning: Partitioning | None = None
     sorted_by: tuple[str, ...] = ()
 
@@ -73,9 +72,9 @@ class Entity:
         """All rows with their values cleaned. Other columns pass through."""
         return raw.withColumns({name: self.read(name) for name in self.readings})
 
-    def valid(self, raw: DataFrame) -> DataFrame:
-        """The usable rows, repeats included."""
-        return where_computed(self.typed(raw), self.is_valid)
+    def valid(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The usable rows, repeats included, or some of their columns."""
+        return where_computed(self.typed(raw), self.is_valid, columns or raw.columns)
 
     def winners(self, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The winning row of each key, with at least the given columns.
@@ -86,16 +85,14 @@ class Entity:
         deciding = [name for name in self.readings if name not in self.key]
         while deciding and deciding[-1] not in (*columns, self.required_id):
             deciding.pop()
-        if self.spread_by:
-            raw = spread_over_cores(raw, self.spread_by)
-        return keep_first(self.valid(raw).select(*self.key, *deciding), self.key)
+        return keep_first(self.valid(raw, [*self.key, *deciding]), self.key)
 
     def clean(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The clean table, or some of its columns."""
         columns = columns or list(self.readings)
         winners = self.winners(raw, columns)
         if self.required_id:
-            winners = winners.dropna(subset=self.required_id)
+            winners = winners.where(F.isnotnull(self.required_id))
         return winners.select(*columns)
 
 
@@ -157,7 +154,6 @@ LINES = Entity(
     },
     key=("record_id", "employee_id", "sale_date", "product_id"),
     is_valid="employee_id IS NOT NULL AND sale_amount <> 0",
-    spread_by="record_id",
     partitioning=BY_BOOKED_MONTH,
     sorted_by=("sale_date",),
 )

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import PERIOD_FOLLOWS_MONTH
 from tillhouse.functions.ratios import AMOUNT
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import views
@@ -22,7 +23,7 @@ def publish(warehouse: Warehouse, published: Iterable[View] = views.VIEWS) -> No
     warehouse.create_schema("gold")
     for view in published:
         query = view.sql.format(
-            lines=LINES.table.full_name,
+            lines=f"(SELECT * FROM {LINES.table.full_name} WHERE {PERIOD_FOLLOWS_MONTH})",
             employees=EMPLOYEES.table.full_name,
             monthly=views.EMPLOYEE_MONTHLY.full_name,
         )

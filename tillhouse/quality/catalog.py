@@ -15,9 +15,9 @@ from tillhouse.storage.scratch import materialize
 REPEATED_FACTS = {"product_name": "name_mismatches", "protection_eligible": "eligibility_mismatches"}
 
 
-def id_crosswalk(valid: DataFrame, products: DataFrame) -> DataFrame:
+def id_crosswalk(typed: DataFrame, products: DataFrame) -> DataFrame:
     """Each pair of id and name in the raw catalog, with the id that the clean one has for it."""
-    pairs = valid.select("product_id", "product_name").dropna().distinct()
+    pairs = typed.select("product_id", "product_name").dropna().distinct()
     kept = products.select("product_name", F.col("product_id").alias("kept_product_id"))
     status = (
         F.when(F.col("kept_product_id").isNull(), "lost")
@@ -64,7 +64,7 @@ def catalog_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
 def product_id_crosswalk(spark: SparkSession, input_dir: str) -> DataFrame:
     """The id that survives cleaning for every raw product id, to trace sales under dropped ids."""
     raw = RetailData(spark, input_dir).raw(PRODUCTS)
-    return id_crosswalk(PRODUCTS.valid(raw), PRODUCTS.clean(raw, ["product_id", "product_name"]))
+    return id_crosswalk(PRODUCTS.typed(raw), PRODUCTS.clean(raw, ["product_id", "product_name"]))
 
 
 def product_name_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def attach_drop_causes(
     compared = _beside_month_before(cells).join(drops, "month", "left_semi")
     slices = materialize(_slices(compared))
 
-    causes, remaining = [], slices
+    causes = []
     for place in range(1, places + 1):
+        remaining = _less(slices, _inside(compared, union_all(causes))) if causes else slices
         causes.append(materialize(_likeliest(remaining, drops).withColumn("place", F.lit(place))))
-        remaining = _less(slices, _slices(_inside(compared, union_all(causes))))
 
     so_far = F.sum("explained_points").over(Window.partitionBy("month").orderBy("place"))
     return (
@@ -145,9 +145,10 @@ def _inside(compared: DataFrame, causes: DataFrame) -> DataFrame:
     return join_null_safe(compared, patterns, ["month"], "left_semi", also=F.expr(matches))
 
 
-def _less(slices: DataFrame, explained: DataFrame) -> DataFrame:
+def _less(slices: DataFrame, cells: DataFrame) -> DataFrame:
+    """The slices without the given cells, which is cheaper than slicing all other cells again."""
     key = ["month", *DIMENSIONS]
-    explained = explained.select(*key, F.struct(*_COUNTS).alias("explained"))
+    explained = materialize(_slices(cells).select(*key, F.struct(*_COUNTS).alias("explained")))
     rest = {name: F.col(name) - F.zeroifnull(f"explained.{name}") for name in _COUNTS}
     return join_null_safe(slices, explained, key, "left").withColumns(rest).drop("explained")
 

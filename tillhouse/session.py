@@ -10,6 +10,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their stages, so compiled code is worth keeping and reusing.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,13 +7,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout, ddl
+from tillhouse.sources.layouts import CSV_LINE_COLUMNS, TILL_LINES, Layout, ddl
 from tillhouse.sources.text_files import number_lines, scan_lines
 from tillhouse.storage.files import SharedPath
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a Parquet scan that would leave most cores idle; return a larger one as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, F.col("_metadata.row_index"))
+
+
 @dataclass(frozen=True)
 class InputFolder:
     """Readers for the sources under `location`, all with declared schemas."""
@@ -23,7 +32,8 @@ class InputFolder:
 
     def raw(self, layout: Layout) -> DataFrame:
         """An already loaded raw table."""
-        return self._read(layout.raw_name, layout.columns)
+        scan = self._read(layout.raw_name, layout.columns)
+        return spread_over_cores(scan) if layout is TILL_LINES else scan
 
     def feed(self, layout: Layout) -> DataFrame:
         """All messages that a feed has delivered so far."""

@@ -80,9 +80,8 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
 def weekly_returns(messages: DataFrame) -> DataFrame:
     """Each seller's distinct messages and returns in the seven days from every UTC midnight."""
     return (
-        LINES.valid(messages)
+        LINES.valid(messages, ["message_id", "sent_at", "employee_id", "is_return"])
         .where(IS_SALE_OR_RETURN)
-        .select("message_id", "sent_at", "employee_id", "is_return")
         .dropDuplicates(["message_id"])
         .groupBy("employee_id", F.window("sent_at", ALERT_PERIOD, ALERT_STEP))
         .agg(F.count("*").alias("message_count"), *totals("return_count"))
