@@ -53,7 +53,7 @@ class _Inventor(Random):
             self.choice(NAMES),
             self.choice(NAMES),
             self.choice(["Seller", "Seller", "seller ", "N/A", None]),
-            self.choice(DEPARTMENTS),
+            self.mostly(self.choice(DEPARTMENTS), ["Adio", "Applíance"], 0.1),
             self.choice(STORES),
             self.day(*self.choice([(2023, 12, 1), (2025, 1, 12)]), "-"),
             self.money("15.50", "17.255", "-4"),

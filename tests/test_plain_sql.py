@@ -37,6 +37,7 @@ PLAIN_SQL = {
     "pos_backfill_months": maintenance_sql.BACKFILLED_MONTHS,
     "pos_merge_feed": maintenance_sql.MERGED_LINES,
     "products_upsert": maintenance_sql.MERGED_PRODUCTS,
+    "department_repair_suggestions": quality_sql.LIKELY_MISSPELLINGS,
     "department_spelling_map": quality_sql.DEPARTMENT_SPELLINGS,
     "employee_dedupe_audit": quality_sql.PERSON_OUTCOMES,
     "employee_id_collisions": quality_sql.SHARED_EMPLOYEE_IDS,
@@ -51,6 +52,7 @@ PLAIN_SQL = {
     "product_name_near_duplicates": quality_sql.NEAR_DUPLICATE_NAMES,
     "raw_column_profile": quality_sql.COLUMN_PROFILES,
     "unknown_employee_sales": quality_sql.UNKNOWN_SELLERS,
+    "unreadable_value_shapes": quality_sql.UNREADABLE_SHAPES,
     "attach_gap_by_employee": report_sql.ATTACH_GAPS,
     "branch_monthly_kpis": report_sql.BRANCH_KPIS,
     "category_brand_margin": report_sql.MARGINS,

@@ -34,6 +34,16 @@ COLUMN_PROFILES = " UNION ALL ".join(
     _profile(layout.raw_name, column) for layout in ALL for column in layout.columns
 )
 
+UNREADABLE_SHAPES = " UNION ALL ".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+        regexp_replace(regexp_replace({column}, '\pL+', 'A', 'g'), '[0-9]+', '9', 'g') AS shape,
+        count(*) AS row_count, min({column}) AS example
+    FROM {table} WHERE {column} IS NOT NULL AND {reading} IS NULL GROUP BY ALL"""
+    for table, readings in TYPED_COLUMNS.items()
+    for column, reading in readings.items()
+)
+
 INVALID_LINES = f"""
     SELECT *,
         CASE WHEN {identifier("employee_id")} IS NULL THEN 'bad_employee_id'
@@ -103,20 +113,34 @@ PRODUCT_ID_CROSSWALK = f"""
     FROM ({typed_products()}) given LEFT JOIN ({CLEAN_PRODUCTS}) kept USING (product_name)
     WHERE given.product_id IS NOT NULL AND product_name IS NOT NULL"""
 
-# DuckDB counts edits in bytes, so each pair's characters are first renamed to ASCII ones.
+
+def _edits(one: str, other: str) -> str:
+    """DuckDB counts edits in bytes, so the characters are first renamed to ASCII ones."""
+    letters = f"array_to_string(list_sort(list_distinct(string_split({one} || {other}, ''))), '')"
+    ascii_codes = "(SELECT string_agg(chr(code::INTEGER), '') FROM range(1, 128) codes(code))"
+    renamed = (f"translate({text}, {letters}, {ascii_codes})" for text in (one, other))
+    return f"levenshtein({', '.join(renamed)})::INTEGER"
+
+
 NEAR_DUPLICATE_NAMES = f"""
-    WITH products AS ({CLEAN_PRODUCTS}),
-    pairs AS (
+    WITH products AS ({CLEAN_PRODUCTS})
+    SELECT * FROM (
         SELECT a.product_name AS name_a, b.product_name AS name_b, a.product_id AS product_id_a,
             b.product_id AS product_id_b, brand,
-            array_to_string(list_distinct(string_split(name_a || name_b, '')), '') AS letters,
-            (SELECT string_agg(chr(code::INTEGER), '') FROM range(1, 128) codes(code)) AS renamed
+            {_edits("a.product_name", "b.product_name")} AS edits
         FROM products a JOIN products b USING (brand)
         WHERE name_a < name_b AND abs(length(name_a) - length(name_b)) <= 2
-    )
-    SELECT * EXCLUDE (letters, renamed), levenshtein(
-        translate(name_a, letters, renamed), translate(name_b, letters, renamed))::INTEGER AS edits
-    FROM pairs WHERE edits <= 2"""
+    ) WHERE edits <= 2"""
+
+LIKELY_MISSPELLINGS = f"""
+    WITH sizes AS (SELECT department, count(*) AS size FROM ({CLEAN_EMPLOYEES}) GROUP BY ALL)
+    SELECT * FROM (
+        SELECT rare.department, rare.size AS employee_rows, usual.department AS suggestion,
+            usual.size AS suggestion_rows, {_edits("rare.department", "usual.department")} AS edits
+        FROM sizes rare JOIN sizes usual ON usual.size >= 3 * rare.size
+    ) WHERE edits <= 2
+    QUALIFY row_number() OVER (
+        PARTITION BY department ORDER BY edits, suggestion_rows DESC, suggestion) = 1"""
 
 CATALOG_MISMATCHES = f"""
     SELECT product_id, bool_or(names IS NOT NULL) AS in_catalog, count(*) AS line_count,

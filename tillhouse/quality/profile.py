@@ -1,4 +1,4 @@
-"""A profile of every raw column, before any cleaning."""
+"""Profiles of the raw columns, before any cleaning."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +8,29 @@ from tillhouse.plans.cleaning import ENTITIES, Entity
 from tillhouse.plans.dataset import RetailData
 
 
+def _typed_columns(entity: Entity) -> list[str]:
+    return [name for name, data_type in entity.columns.items() if data_type != "string"]
+
+
 def profile_columns(entity: Entity, raw: DataFrame) -> DataFrame:
     """One row per column, from a single scan. Each distinct value is examined only once."""
-    name, value = F.col("column_name"), F.col("value")
-    tallies = (
-        raw.unpivot([], list(entity.readings), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
+    name, value, typed = F.col("column_name"), F.col("value"), _typed_columns(entity)
+    unreadable = value.isNotNull() & F.coalesce(
+        *(F.when(name == column, entity.readings[column].rule(value).isNull()) for column in typed)
     )
     # An empty tally for each column gives even an empty table its profile.
     no_rows = raw.sparkSession.range(1).select(
-        F.explode(F.lit(list(entity.readings))).alias("column_name"), F.lit(0).alias("rows")
+        F.explode(F.lit(list(entity.columns))).alias("column_name"), F.lit(0).alias("rows")
     )
 
     def rows_with(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    typed = {column: how for column, how in entity.readings.items() if how.data_type != "string"}
-    unreadable = value.isNotNull() & F.coalesce(
-        *(F.when(name == column, how.rule(value).isNull()) for column, how in typed.items())
-    )
     return (
-        tallies.unionByName(no_rows, allowMissingColumns=True)
+        raw.unpivot([], list(entity.columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"))
+        .unionByName(no_rows, allowMissingColumns=True)
         .groupBy(F.lit(entity.layout.raw_name).alias("table_name"), "column_name")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -43,7 +44,30 @@ def profile_columns(entity: Entity, raw: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_shapes(entity: Entity, raw: DataFrame) -> DataFrame:
+    """The values that typing loses, by shape: runs of digits become 9 and runs of letters A."""
+    typed = _typed_columns(entity)
+    lost = raw.select(*(F.when(entity.read(one).isNull(), F.col(one)).alias(one) for one in typed))
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), r"\d+", "9")
+    return (
+        lost.select(F.explode(F.map_from_arrays(F.lit(typed), F.array(*typed))))
+        .where("value IS NOT NULL")
+        .groupBy(
+            F.lit(entity.layout.raw_name).alias("table_name"),
+            F.col("key").alias("column_name"),
+            shape.alias("shape"),
+        )
+        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    )
+
+
 def raw_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each raw column: what is missing, padded, long, or would be lost in typing."""
     data = RetailData(spark, input_dir)
     return union_all(profile_columns(entity, data.raw(entity)) for entity in ENTITIES)
+
+
+def unreadable_value_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The notations, such as $9.9, in which values get lost, to see which repair would pay most."""
+    data = RetailData(spark, input_dir)
+    return union_all(unreadable_shapes(entity, data.raw(entity)) for entity in ENTITIES)

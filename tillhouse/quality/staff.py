@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import text
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.edit_distance import near_pairs
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.cleaning import EMPLOYEES
 from tillhouse.plans.dataset import RetailData
@@ -12,6 +14,9 @@ from tillhouse.storage.scratch import materialize
 
 PERSON = EMPLOYEES.key
 
+# A department is taken for a misspelling only of one with at least this many times its staff.
+MISSPELLING_ODDS = 3
+
 
 def person_outcomes(typed: DataFrame) -> DataFrame:
     """One row per person: their rows and ids, and whether cleaning keeps, merges or loses them."""
@@ -49,6 +54,21 @@ def department_spellings(raw: DataFrame) -> DataFrame:
     return join_null_safe(spellings, departments, ["department"])
 
 
+def likely_misspellings(employees: DataFrame) -> DataFrame:
+    """Each department within two edits of a much larger one; the nearest, then the largest."""
+    sizes = materialize(employees.groupBy("department").agg(F.count("*").alias("employee_rows")))
+    candidates = (
+        near_pairs(sizes, "department")
+        .selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (department, suggestion)", "edits")
+        .join(sizes, "department")
+        .join(sizes.toDF("suggestion", "suggestion_rows"), "suggestion")
+        .where(F.col("suggestion_rows") >= MISSPELLING_ODDS * F.col("employee_rows"))
+        .select("department", "employee_rows", "suggestion", "suggestion_rows", "edits")
+    )
+    best_first = ["edits", F.desc("suggestion_rows"), "suggestion"]
+    return keep_first(candidates, ["department"], best_first)
+
+
 def identity_clusters(typed: DataFrame) -> DataFrame:
     """Each id with the smallest id and the number of ids that shared persons tie it to.
 
@@ -81,6 +101,11 @@ def department_spelling_map(spark: SparkSession, input_dir: str) -> DataFrame:
     return department_spellings(RetailData(spark, input_dir).raw(EMPLOYEES))
 
 
+def department_repair_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Misspelt departments that still split the department view, and what they probably mean."""
+    return likely_misspellings(RetailData(spark, input_dir).employees())
+
+
 def employee_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of ids tangled by repeated persons, reused ids and changed names, for repair."""
     return identity_clusters(EMPLOYEES.typed(RetailData(spark, input_dir).raw(EMPLOYEES)))
