@@ -11,15 +11,16 @@ from tests.support import FEED_START
 from tillhouse.sources import layouts
 
 UNREADABLE = [None, "", " ", "x", "4.0", "1e2", "\t4", "4\r", "4\n", "-", "٤", "9" * 20]
-ODD_DECIMALS = ["0", "-0.004", "0.005", "-2.345", ".5", "12.", "+7", "$3", "99999999.995", "1,5", "."]
-ODD_DAYS = ["2024-02-30", "2024-1-5", "0000-01-01", "1500-03-01", "2025-01-05 24:00:00", "07/13/2025"]
+ODD_MONEY = ["0", "-0.004", "0.005", "-2.345", ".5", "12.", "+7", "$3", "99999999.995", "1,5", "."]
+ODD_DAYS = ["2024-02-30", "2024-1-5", "0000-01-01", "1500-03-01", "07/13/2025"]
+ODD_DAYS += ["2025-01-05 24:00:00", "2025-01-05T10:00:00"]
 NAMES = ["Ana", " ana ", "ANA", "Bø", "Çe\t", " Di", "𝒵ed", "ｚed", "", None]
 DEPARTMENTS = ["Audio", " audio", "Apllances", "APPLIANCES", "mobl", "Mobl apll", "", None]
 STORES = ["North", "north \r", " NORTH", "South\r", "\r", "Web", None]
-WORDS = ["Kettle", "Kettel", "Ketle", "Kéttle", "TV 55\"", "TV 65\"", "T", "", "Dock 😀", "Dock"]
+WORDS = ["Kettle", "Kettel", "Ketle", "Kéttle", 'TV 55"', 'TV 65"', "T", "", "Dock 😀", "Dock"]
 MONTHS = [(2024, 7), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 6), (2025, 7)]
 ODD_MONTHS = [(2025, 0), (2025, 13), (None, 1), (2025, None), (25, 7), (-1, 12), (0, 1), (9999, 0)]
-CSV_DAMAGE = [",", '"', '""', '"a,b"', "\r", " ", "﻿", "é" * 45, "😀" * 250, "x" * 501]
+CSV_DAMAGE = [",", '"', '""', '"a,b"', "\r", " ", "\ufeff", "é" * 45, "😀" * 250, "x" * 501]
 
 
 class _Inventor(Random):
@@ -33,7 +34,7 @@ class _Inventor(Random):
         return self.mostly(self.mostly(str(value), notations), UNREADABLE, share)
 
     def money(self, *usual):
-        return self.mostly(self.choice(usual), ODD_DECIMALS + UNREADABLE, 0.15)
+        return self.mostly(self.choice(usual), ODD_MONEY + UNREADABLE, 0.15)
 
     def flag(self, share):
         return self.number(self.mostly(int(self.random() < share), [2, -1], 0.03))

@@ -33,7 +33,8 @@ FEED_START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def _as_text(defaults: dict, changes: dict) -> dict:
-    return {name: None if value is None else str(value) for name, value in (defaults | changes).items()}
+    values = defaults | changes
+    return {name: None if value is None else str(value) for name, value in values.items()}
 
 
 def till_line(record_id, **changes) -> dict:

@@ -66,7 +66,8 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, csv_files):
 
 def test_files_load_like_a_table_of_their_lines(spark, csv_files, messy_input):
     assert_matches_sql(bronze_layer_load(spark, csv_files), plain_sql.CSV_LINE_ACCOUNT, messy_input)
-    assert_matches_sql(spark.table("bronze.raw_pos_transactions"), plain_sql.LOADED_LINES, messy_input)
+    loaded = spark.table("bronze.raw_pos_transactions")
+    assert_matches_sql(loaded, plain_sql.LOADED_LINES, messy_input)
 
 
 def test_files_stream_like_a_table_of_their_lines(spark, csv_files, messy_input):

@@ -87,7 +87,7 @@ def test_sketches_hold_when_they_overflow(spark):
         "0 AS is_return",
         "id div 2 AS record_id",
         "id % 5 AS employee_id",
-        "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 250 = 1 AND id > 1 THEN -2 ELSE id END AS product_id",
+        "if(id % 200 = 0, -1, if(id % 250 = 1 AND id > 1, -2, id)) AS product_id",
     )
     (frequent,) = estimates.frequent_products(lines).collect()
     assert frequent.product_id == -1 and frequent.estimated_lines == pytest.approx(5000, abs=400)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import calendar, ratios, text
 from tillhouse.plans import cleaning
 
-NOT_NUMBERS = ["", " ", "-", "+", "x", "4 2", "\t42", "42\r", "42\n", "٤٢", "1e2", "$4", "(4)", None]
+# Made-up, deliberately corrupted values.
+NOT_NUMBERS = ["", " ", "-", "+", "x", "4 2", "\t4", "4\r", "4\n", "٤٢", "1e2", "$4", "(4)", None]
 
 READINGS = {
     "whole number": (
@@ -69,7 +70,8 @@ def _to_cents(exact: Fraction) -> Decimal:
 
 def test_ratios_are_exact_even_next_to_a_tie(spark):
     random = Random(1)
-    cents = [(random.randint(-9999, 9999), random.choice([-800, 300, 20000, 7])) for _ in range(300)]
+    divisors = random.choices([-800, 300, 20000, 7], k=300)
+    cents = [(random.randint(-9999, 9999), divisor) for divisor in divisors]
     cents += [(10**17 + off, 2 * 10**19) for off in (-1, 0, 1)]
     pairs = [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in cents]
     rows = spark.createDataFrame(pairs, "top decimal(20,2), bottom decimal(20,2)")
@@ -80,7 +82,11 @@ def test_ratios_are_exact_even_next_to_a_tie(spark):
 
 
 def test_ratios_without_a_divisor_are_null(spark):
-    figures = (ratios.ratio("1", "0"), ratios.percent("NULL", "2"), ratios.percent_of_positive("1", "-2"))
+    figures = (
+        ratios.ratio("1", "0"),
+        ratios.percent("NULL", "2"),
+        ratios.percent_of_positive("1", "-2"),
+    )
     assert spark.range(1).select(*figures).first() == (None, None, None)
 
 
@@ -96,5 +102,6 @@ def test_a_change_counts_from_the_next_utc_midnight(spark):
 
 def test_impossible_months_share_one_period(spark):
     months = [(2024, 12), (2024, 13), (None, 1), (2**31 - 1, 1)]
-    periods = spark.createDataFrame(months, "year int, month_num int").select(calendar.booked_period())
+    rows = spark.createDataFrame(months, "year int, month_num int")
+    periods = rows.select(calendar.booked_period())
     assert [period for (period,) in periods.collect()] == [202412, 0, 0, 0]

@@ -15,7 +15,6 @@ from tests.support import (
 from tillhouse.maintenance import plain_sql as maintenance_sql
 from tillhouse.maintenance.merge import pos_merge_feed
 from tillhouse.plans import gold, plain_sql, silver, views
-from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.refresh import inventory, warehouse_full_refresh
 from tillhouse.reports import plain_sql as report_sql
 from tillhouse.reports.products import category_brand_margin
@@ -33,8 +32,8 @@ def test_a_worked_month(spark, tmp_path):
     ]
     given = write_input(tmp_path, raw_pos_transactions=lines, raw_employees=[employee(7)])
     (month,) = gold.gold_employee_monthly(spark, given).collect()
-    figures = ["120.01", "1.25", "50.00", "33.33", "33.33", "33.33"]
-    assert month == (7, 2025, 7, "ADA", "NO7", "Full", "Seller", "AUDIO", 120, *map(Decimal, figures))
+    figures = map(Decimal, ["120.01", "1.25", "50.00", "33.33", "33.33", "33.33"])
+    assert month == (7, 2025, 7, "ADA", "NO7", "Full", "Seller", "AUDIO", 120, *figures)
 
 
 def test_one_unreadable_id_removes_the_whole_person(spark, tmp_path):
@@ -80,7 +79,8 @@ def test_a_restarted_refresh_keeps_what_it_had_finished(spark, messy_input, ware
     warehouse_full_refresh(spark, messy_input)
     uninterrupted = rows_of(inventory(spark))
 
-    with stopping(SharedPath, "write_text", on_call=8):
+    # Each of the bronze layer's six tables gets two notes, so this stop falls in the silver layer.
+    with stopping(SharedPath, "write_json", on_call=15):
         warehouse_full_refresh(spark, messy_input, warehouse_dir, run_id="nightly")
     loaded = data_files(f"{warehouse_dir}/bronze")
     warehouse_full_refresh(spark, messy_input, warehouse_dir, run_id="nightly")

@@ -65,15 +65,28 @@ def test_only_the_touched_months_are_rewritten(spark, three_months, warehouse_di
     assert changed == {"period=202505", "period=202507"}
 
 
-@pytest.mark.parametrize("step", [1, 2, 3, 4])
+@pytest.mark.parametrize("step", range(1, 8))
 def test_a_stop_at_any_step_is_repaired_by_running_again(spark, three_months, warehouse_dir, step):
-    with stopping(SharedPath, "write_text", on_call=step):
+    with stopping(SharedPath, "write_json", on_call=step):
         employee_monthly_incremental(spark, three_months, warehouse_dir)
     monthly = employee_monthly_incremental(spark, three_months, warehouse_dir)
-    for table in (monthly, spark.table("gold.employee_monthly"), spark.table("silver.pos_transactions")):
+    by_name = map(spark.table, ("gold.employee_monthly", "silver.pos_transactions"))
+    for table in (monthly, *by_name):
         assert rows_of(table, "month_num") == Counter([(4,), (6,), (7,)])
 
 
+def test_the_monthly_table_catches_up_with_other_jobs(spark, three_months, warehouse_dir):
+    def months_and_departments():
+        monthly = employee_monthly_incremental(spark, three_months, warehouse_dir)
+        return rows_of(monthly, "month_num", "department")
+
+    pos_merge_feed(spark, three_months, warehouse_dir)
+    assert months_and_departments() == Counter((month, "AUDIO") for month in (4, 6, 7))
+    deliver(three_months, "employee_feed", [message(1, employee(7, department="Video"))])
+    employees_upsert(spark, three_months, warehouse_dir)
+    assert months_and_departments() == Counter((month, "VIDEO") for month in (4, 6, 7))
+
+
 def test_a_void_outlasts_older_messages_and_a_rebuild(spark, tmp_path, warehouse_dir):
     def merged_ids(*messages):
         folder = tmp_path / str(len(list(tmp_path.iterdir())))
@@ -91,7 +104,8 @@ def test_a_void_outlasts_older_messages_and_a_rebuild(spark, tmp_path, warehouse
 def test_a_stopped_backfill_can_be_run_again(spark, small_input, warehouse_dir):
     with stopping(Warehouse, "_overwrite_partitions"):
         pos_backfill_months(spark, small_input, warehouse_dir)
-    untouched = data_files(f"{warehouse_dir}/silver/pos_transactions/period=202402")
+    other_month = f"{warehouse_dir}/silver/pos_transactions/period=202402"
+    untouched = data_files(other_month)
     months = pos_backfill_months(spark, small_input, warehouse_dir)
     assert_matches_sql(months, plain_sql.BACKFILLED_MONTHS, small_input)
-    assert untouched == data_files(f"{warehouse_dir}/silver/pos_transactions/period=202402") != set()
+    assert untouched == data_files(other_month) != set()

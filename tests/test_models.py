@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of, run_sql
 from tillhouse.functions.plain_sql import REAL_MONTH
 from tillhouse.models import add_ons, categories, forecast, propensity, segments, seller_effects
+from tillhouse.models.propensity import protection_attach_model, return_risk_model
 from tillhouse.plans import plain_sql
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.plain_sql import CLEAN_LINES, LINE_KEY
@@ -44,7 +45,8 @@ def test_seller_effects_solve_the_ridge_regression(spark, given):
         SELECT employee_id, count(*) AS line_count, sum(protection_plan_sold)::BIGINT AS plans_sold
         FROM ({PLAN_CHANCES}) WHERE product_id IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(result.drop("adjusted_attach_rate"), counts, given)
-    exact = _exact_attach_rates(run_sql(f"{PLAN_CHANCES} AND product_id NOTNULL", given).to_pandas())
+    lines = run_sql(f"{PLAN_CHANCES} AND product_id IS NOT NULL", given)
+    exact = _exact_attach_rates(lines.to_pandas())
     found = dict(result.select("employee_id", "adjusted_attach_rate").collect())
     assert found == pytest.approx(exact, rel=1e-3)
 
@@ -58,7 +60,8 @@ def test_seller_effects_converge_when_sellers_barely_share_products(spark):
         "'YES' AS protection_eligible",
         "0 AS is_return",
     )
-    found = seller_effects.adjusted_attach_rates(lines).select("employee_id", "adjusted_attach_rate")
+    result = seller_effects.adjusted_attach_rates(lines)
+    found = result.select("employee_id", "adjusted_attach_rate")
     assert dict(found.collect()) == pytest.approx(_exact_attach_rates(lines.toPandas()), rel=1e-3)
 
 
@@ -69,8 +72,8 @@ def _log_loss(labels: pd.Series, probabilities: pd.Series) -> float:
 @pytest.mark.parametrize(
     ("job", "examples", "label", "rival_feature", "rival_prior"),
     [
-        (propensity.protection_attach_model, PLAN_CHANCES, "protection_plan_sold", "employee_id", 20),
-        (propensity.return_risk_model, SALES_AND_RETURNS, "is_return", "product_id", 100),
+        (protection_attach_model, PLAN_CHANCES, "protection_plan_sold", "employee_id", 20),
+        (return_risk_model, SALES_AND_RETURNS, "is_return", "product_id", 100),
     ],
     ids=["plans", "returns"],
 )
@@ -104,7 +107,9 @@ def test_later_labels_do_not_affect_probabilities(spark, small_input):
     assert rows_of(first) == rows_of(second)
 
 
-@pytest.mark.parametrize(("size", "label"), [(0, "0"), (9999, "0"), (9999, "1"), (99_999, "id % 2")])
+@pytest.mark.parametrize(
+    ("size", "label"), [(0, "0"), (9999, "0"), (9999, "1"), (99_999, "id % 2")]
+)
 def test_probabilities_stay_open_after_no_or_one_sided_training(spark, size, label):
     examples = spark.range(size).selectExpr(f"{label} AS label", "id % 2 AS one", "id % 2 AS other")
     model = propensity.LogOddsModel.fit(examples, "label", ["one", "other"])
@@ -154,7 +159,7 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_input):
         LEFT JOIN (FROM sales WHERE year = 2025) actual USING (department, month_num)
         QUALIFY count(*) OVER (PARTITION BY department) = 12 AND month_num <= 6"""
     assert_matches_sql(result.drop("forecast_sales"), known, medium_input)
-    misses = (f"sum(abs({guess} - actual_sales))" for guess in ("forecast_sales", "last_year_sales"))
+    misses = (f"sum(abs({one} - actual_sales))" for one in ("forecast_sales", "last_year_sales"))
     ours, rival = result.selectExpr(*misses).first()
     assert ours < rival
 
@@ -180,11 +185,13 @@ def test_categories_are_filled_with_known_ones(spark, medium_input):
 
 
 def test_a_category_is_predicted_without_seeing_it(spark):
-    listed = [(f"{kind} {n}", kind) for kind, size in (("TV", 12), ("OVEN", 9)) for n in range(size)]
+    sizes = {"TV": 12, "OVEN": 9}
+    listed = [(f"{kind} {number}", kind) for kind in sizes for number in range(sizes[kind])]
     doubtful = [("OVEN X", "MISFILED"), ("OVEN Y", ""), ("", None)]
     products = spark.createDataFrame(listed + doubtful, "product_name string, category string")
     products = products.selectExpr("*", "1L AS product_id", "string(NULL) AS brand", "-1.0 AS price")
-    guesses = dict(rows_of(categories.fill_categories(products), "product_name", "predicted_category").keys())
+    filled = categories.fill_categories(products)
+    guesses = dict(filled.select("product_name", "predicted_category").collect())
     assert [guesses[name] for name, _ in doubtful] == ["OVEN", "OVEN", "TV"]
     too_few = categories.fill_categories(products.where("category = 'TV'"))
     assert rows_of(too_few, "predicted_category", "filled_category") == Counter({(None, "TV"): 12})
@@ -205,7 +212,8 @@ def _baskets(given: str) -> tuple[list[list[int]], list[list[int]]]:
 def test_every_product_gets_five_other_products(spark, given):
     known = {item for basket in _baskets(given)[0] for item in basket}
     suggested = defaultdict(list)
-    for product, place, suggestion in sorted(add_ons.add_on_recommendations(spark, given).collect()):
+    result = add_ons.add_on_recommendations(spark, given)
+    for product, place, suggestion in sorted(result.collect()):
         suggested[product].append(suggestion)
         assert place == len(suggested[product]) <= 5
     assert set(suggested) == known

@@ -123,7 +123,7 @@ def _mistyped(text: str, random: Random) -> str:
 def test_near_pairs_whether_or_not_groups_are_cut_further(spark, crowded_above):
     random = Random(5)
     originals = ["", "a", "abé", "😀b😀 ab", "aaaaaaaaaaaaaaaa", "ACME KETTLE K2-UW CRÈME " * 3]
-    texts = {(random.choice("xy"), _mistyped(text, random)) for text in originals for _ in range(30)}
+    texts = {(random.choice("xy"), _mistyped(text, random)) for text in originals * 30}
     expected = Counter(
         (brand, one, other, edits)
         for (brand, one), (other_brand, other) in combinations(sorted(texts), 2)

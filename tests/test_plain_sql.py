@@ -1,8 +1,10 @@
 """Every job with an exact result agrees with its plain SQL, on real and on very messy input."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 from tillhouse.jobs import find_jobs
 from tillhouse.maintenance import plain_sql as maintenance_sql
 from tillhouse.plans import plain_sql as layer_sql
@@ -96,7 +98,11 @@ def test_messy_input(spark, messy_input, name):
 
 @pytest.mark.parametrize("name", PLAIN_SQL)
 def test_ordinary_input(spark, small_input, name):
-    assert_matches_sql(JOBS[name](spark, small_input), PLAIN_SQL[name], small_input)
+    result = JOBS[name](spark, small_input)
+    assert_matches_sql(result, PLAIN_SQL[name], small_input)
+    plan = final_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+    assert plan.count("RLIKE(record_id") <= 1, "the till lines are cleaned more than once"
 
 
 @pytest.mark.parametrize("name", JOBS)

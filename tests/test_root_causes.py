@@ -18,25 +18,31 @@ def test_planted_causes_are_found_and_explain_the_whole_drop(spark, tmp_path):
     ):
         slump = month == 1 and ((store, category) == ("South", "TV") or seller == 1)
         booked = {"year": year, "month_num": month, "protection_plan_sold": 0 if slump else plan}
-        lines.append(till_line(len(lines), employee_id=seller, product_id=item, store=store, **booked))
+        sold = {"employee_id": seller, "product_id": item, "store": store}
+        lines.append(till_line(len(lines), **sold, **booked))
     staff = [employee(seller, department=department) for seller, (_, department, _) in sellers]
     catalog = [
         {"product_id": str(item), "product_name": str(item), "category": category, "brand": brand}
         for item, (category, brand) in goods
     ]
-    given = write_input(tmp_path, raw_pos_transactions=lines, raw_employees=staff, raw_products=catalog)
+    given = write_input(
+        tmp_path, raw_pos_transactions=lines, raw_employees=staff, raw_products=catalog
+    )
 
     causes = attach_drop_root_causes(spark, given).orderBy("place").collect()
     named = [{name: row[name] for name in DIMENSIONS if row[name] is not None} for row in causes]
     assert named == [{"store": "SOUTH", "category": "TV"}, {"employee_id": 1}]
-    assert {(row.month_num, row.prev_attach_rate, row.attach_rate) for row in causes} == {(1, 50, 0)}
+    for cause in causes:
+        assert (cause.month_num, cause.prev_attach_rate, cause.attach_rate) == (1, 50, 0)
+        assert cause.beyond_chance
     assert sum(row.explained_points for row in causes) == pytest.approx(causes[0].drop_points)
 
 
 def test_exactly_the_months_with_a_drop_are_explained(spark, messy_input):
     drops = f"""
         WITH rates AS (
-            SELECT year, month_num, {MONTH_INDEX} AS month_no, 100 * avg(protection_plan_sold) AS rate
+            SELECT year, month_num, {MONTH_INDEX} AS month_no,
+                100 * avg(protection_plan_sold) AS rate
             FROM ({CLEAN_LINES})
             WHERE {REAL_MONTH} AND protection_eligible = 'YES' AND is_return = 0
                 AND protection_plan_sold IN (0, 1)
@@ -46,6 +52,7 @@ def test_exactly_the_months_with_a_drop_are_explained(spark, messy_input):
         FROM rates this JOIN rates before ON before.month_no = this.month_no - 1 WHERE points > 0"""
     expected = run_sql(drops, messy_input).to_pylist()
     found = attach_drop_root_causes(spark, messy_input).collect()
-    assert expected and {(row.year, row.month_num): row.drop_points for row in found} == pytest.approx(
+    assert expected
+    assert {(row.year, row.month_num): row.drop_points for row in found} == pytest.approx(
         {(row["year"], row["month_num"]): row["points"] for row in expected}
     )

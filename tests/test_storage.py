@@ -5,11 +5,18 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import rows_of, stopping
-from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
+from tillhouse.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    shared_folder,
+    temporary_tables,
+)
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
 from tillhouse.storage.warehouse import Warehouse
 
-NOTES = Table("silver", "notes", {"year": "int", "month_num": "int", "note": "string"}, BY_BOOKED_MONTH)
+NOTES = Table(
+    "silver", "notes", {"year": "int", "month_num": "int", "note": "string"}, BY_BOOKED_MONTH
+)
 
 
 def _notes(spark, note, *months):

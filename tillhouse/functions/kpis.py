@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ratios import percent_sql
 
+# The columns of a till line that the totals are made of.
+MEASURED_COLUMNS = (
+    "hours_worked",
+    "sale_amount",
+    "quantity",
+    "protection_eligible",
+    "protection_plan_sold",
+    "membership_sold",
+    "service_sold",
+    "is_return",
+)
+
 # Aggregates over clean till lines. Hours are a monthly figure that every line repeats.
 TOTALS = {
     "line_count": "count(*)",

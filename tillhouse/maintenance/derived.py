@@ -1,0 +1,48 @@
+"""Stored summaries that catch up with their source, one changed partition at a time."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillhouse.storage.tables import Table
+from tillhouse.storage.warehouse import WHOLE_TABLE, Warehouse
+
+
+@dataclass(frozen=True)
+class DerivedTable:
+    """A table whose every partition is computed from the same partition of `source`.
+
+    `compute` is given rows of the source, followed by the whole `lookups`.
+    """
+
+    table: Table
+    compute: Callable[..., DataFrame]
+    source: Table
+    lookups: tuple[Table, ...] = ()
+
+    def catch_up(self, warehouse: Warehouse) -> None:
+        """Restate what has changed since the last time, whichever job changed it.
+
+        The versions that the table reflects are noted last, so a stop only causes repeated work.
+        """
+        for table in (self.table, self.source, *self.lookups):
+            warehouse.finish_rewrite(table)
+        note = warehouse.note(self.table, "derived_from")
+        seen, seen_lookups = note.read_json() or ({}, None)
+        current = warehouse.versions(self.source)
+        current_lookups = [warehouse.versions(table) for table in self.lookups]
+        changed = {part for part, _ in seen.items() ^ current.items()}
+
+        if WHOLE_TABLE in changed or seen_lookups != current_lookups:
+            warehouse.replace(self.table, self._rows(warehouse))
+        elif changed:
+            partitions = sorted(map(int, changed))
+            warehouse.rewrite(self.table, self._rows(warehouse, partitions), partitions)
+        else:
+            warehouse.register(self.table)
+        note.write_json([current, current_lookups])
+
+    def _rows(self, warehouse: Warehouse, partitions: list[int] | None = None) -> DataFrame:
+        lookups = (warehouse.read(table) for table in self.lookups)
+        return self.compute(warehouse.read(self.source, partitions), *lookups)

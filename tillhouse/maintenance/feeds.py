@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.dedupe import keep_latest
+from tillhouse.operators.filters import where_computed
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.cleaning import EMPLOYEES, LINES, PRODUCTS, Entity
 from tillhouse.sources.layouts import MESSAGE_COLUMNS, MESSAGE_ORDER
@@ -30,7 +31,8 @@ class Feed:
 
     def latest(self, messages: DataFrame) -> DataFrame:
         """The cleaned message in force for each key."""
-        usable = self.entity.typed(messages).where(self.is_usable)
+        columns = list(self.entity.table.columns)
+        usable = where_computed(self.entity.typed(messages), self.is_usable, columns)
         return keep_latest(usable, self.key, MESSAGE_ORDER)
 
     def without_voids(self, latest: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ ASSIGNMENT_HISTORY = Table(
 
 def stated_assignments(employees: DataFrame, messages: DataFrame) -> DataFrame:
     """Each id's assignment as of every moment that states one; null for the staff list's own."""
-    listed = keep_first(employees, ["employee_id"], EMPLOYEES.key).select("employee_id", *ASSIGNMENT)
+    listed = keep_first(employees, ["employee_id"], EMPLOYEES.key)
     usable = EMPLOYEES.typed(messages).where(STAFF_FEED.is_usable)
     sent = keep_latest(usable, ["employee_id", "sent_at"], ["message_id"])
     sent = sent.selectExpr("employee_id", *ASSIGNMENT, "sent_at AS valid_from")
-    return sent.unionByName(listed, allowMissingColumns=True)
+    return sent.unionByName(listed.select("employee_id", *ASSIGNMENT), allowMissingColumns=True)
 
 
 def assignment_periods(stated: DataFrame) -> DataFrame:

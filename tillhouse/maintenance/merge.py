@@ -15,15 +15,13 @@ from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import MESSAGE_ORDER
 from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import distinct_partitions
-from tillhouse.storage.warehouse import Follower, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 _VERSION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
-def merge(
-    warehouse: Warehouse, feed: Feed, messages: DataFrame, follower: Follower | None = None
-) -> None:
-    """Apply raw messages to the feed's table. A follower can restate what is derived from it."""
+def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
+    """Apply raw messages to the feed's table."""
     table = feed.entity.table
     warehouse.finish_rewrite(table)
     with temporary_tables(warehouse.spark) as store:
@@ -31,11 +29,9 @@ def merge(
         changes = store(_not_yet_applied(warehouse, feed, latest))
         if feed.is_void:
             _remember_voids(warehouse, feed, changes)
-        partitions = _changed_partitions(feed, changes)
-        if not partitions:
-            return
-        scope = partitions if table.partitioning else None
-        warehouse.rewrite(table, feed.apply(warehouse.read(table, scope), changes), scope, follower)
+        if partitions := _changed_partitions(feed, changes):
+            scope = partitions if table.partitioning else None
+            warehouse.rewrite(table, feed.apply(warehouse.read(table, scope), changes), scope)
 
 
 def _partition(feed: Feed) -> Column:
@@ -45,7 +41,7 @@ def _partition(feed: Feed) -> Column:
 
 
 def _within_reach(stored: DataFrame, latest: DataFrame, column: str) -> DataFrame:
-    """Narrow a scan to the messages' range of a sorted key column, so that old files are skipped."""
+    """Narrow a scan to the messages' range of a sorted key column, which skips old files."""
     low, high = latest.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).isNull() | F.col(column).between(low, high))
 

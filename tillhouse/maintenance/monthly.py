@@ -1,10 +1,9 @@
 """A stored copy of the monthly employee view that follows the till feed month by month."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.ratios import AMOUNT
+from tillhouse.maintenance.derived import DerivedTable
 from tillhouse.maintenance.feeds import TILL_FEED
 from tillhouse.maintenance.merge import merge
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
@@ -12,49 +11,39 @@ from tillhouse.plans.silver import ensure_stored
 from tillhouse.plans.views import EMPLOYEE_MONTHLY, METRICS, PROFILE
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
-from tillhouse.storage.warehouse import Follower, Warehouse
-
-STORED_MONTHLY = Table(
-    "gold",
-    "employee_monthly",
-    {
-        "month_num": "int",
-        "year": "int",
-        "employee_id": "bigint",
-        **dict.fromkeys(PROFILE, "string"),
-        "hours_worked": "int",
-        **dict.fromkeys(METRICS, AMOUNT),
-    },
-    BY_BOOKED_MONTH,
-)
-
-
-def _monthly(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    return EMPLOYEE_MONTHLY.over(lines=lines, employees=warehouse.read(EMPLOYEES.table))
+from tillhouse.storage.warehouse import Warehouse
 
+MONTHLY_COLUMNS = {
+    "month_num": "int",
+    "year": "int",
+    "employee_id": "bigint",
+    **dict.fromkeys(PROFILE, "string"),
+    "hours_worked": "int",
+    **dict.fromkeys(METRICS, AMOUNT),
+}
 
-def restating_months(warehouse: Warehouse, table: Table) -> Follower:
-    """A follower that recomputes a monthly table for the months whose lines are rewritten.
 
-    It runs before the lines change. After a stop, the same messages therefore still find the month
-    that a corrected line is leaving.
-    """
+def stored_monthly(name: str, source: Table) -> DerivedTable:
+    """The monthly employee table over till lines that are partitioned by booked month."""
+    return DerivedTable(
+        Table("gold", name, MONTHLY_COLUMNS, BY_BOOKED_MONTH),
+        lambda lines, employees: EMPLOYEE_MONTHLY.over(lines=lines, employees=employees),
+        source,
+        lookups=(EMPLOYEES.table,),
+    )
 
-    def restate(lines: DataFrame, periods: Sequence[int]) -> None:
-        warehouse.finish_rewrite(table)
-        warehouse.rewrite(table, _monthly(warehouse, lines), periods)
 
-    return restate
+STORED_MONTHLY = stored_monthly("employee_monthly", LINES.table)
 
 
 def employee_monthly_incremental(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the till feed, restate the months that it touches in gold.employee_monthly."""
+    """Merge the till feed, and restate the months that it touches in gold.employee_monthly."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, EMPLOYEES, LINES)
-    if not warehouse.holds(STORED_MONTHLY):
-        warehouse.replace(STORED_MONTHLY, _monthly(warehouse, warehouse.read(LINES.table)))
-    messages = InputFolder(spark, input_dir).feed(LINES.layout)
-    merge(warehouse, TILL_FEED, messages, restating_months(warehouse, STORED_MONTHLY))
-    return warehouse.read(STORED_MONTHLY)
+    if not warehouse.holds(STORED_MONTHLY.table):
+        STORED_MONTHLY.catch_up(warehouse)
+    merge(warehouse, TILL_FEED, InputFolder(spark, input_dir).feed(LINES.layout))
+    STORED_MONTHLY.catch_up(warehouse)
+    return warehouse.read(STORED_MONTHLY.table)

@@ -121,13 +121,15 @@ def return_probabilities(
     examples = join_null_safe(lines.where(IS_SALE_OR_RETURN), categories, ["product_id"], "left")
     examples = examples.withColumn("month_of_year", F.month("sale_date"))
     features = ("category", "month_of_year", "product_id", "employee_id")
-    return _score_later_lines(examples, "is_return", features, "return_probability", first_unseen_day)
+    return _score_later_lines(
+        examples, "is_return", features, "return_probability", first_unseen_day
+    )
 
 
 def protection_attach_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Later eligible sales scored by how likely a plan was, which reveals missed chances."""
     data = RetailData(spark, input_dir)
-    return plan_probabilities(data.lines(), data.catalog())
+    return plan_probabilities(data.measured_lines(), data.catalog())
 
 
 def return_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -65,12 +65,13 @@ def _scaled_with_start(employees: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _distance_from(center: Sequence[float]) -> str:
-    return " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, center)) + " AS distance"
+    squares = (f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, center))
+    return f"{' + '.join(squares)} AS distance"
 
 
 def _nearest(centers: Mapping[int, Sequence[float]]) -> Column:
     """A placement: the squared distance from the nearest center, and that center's segment."""
-    options = (f"struct({_distance_from(at)}, {number} AS segment)" for number, at in centers.items())
+    options = (f"struct({_distance_from(at)}, {one} AS segment)" for one, at in centers.items())
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 

@@ -22,7 +22,7 @@ MAX_PASSES = 500
 
 
 def adjusted_attach_rates(lines: DataFrame) -> DataFrame:
-    """Each seller's lines, plans, and the attach rate that they would reach on a neutral product."""
+    """Each seller's lines, plans, and the attach rate they would reach on a neutral product."""
     cells = materialize(
         lines.where(f"{IS_PLAN_CHANCE} AND product_id IS NOT NULL")
         .groupBy("employee_id", "product_id")
@@ -85,8 +85,8 @@ def _solve(cells: DataFrame, sellers: DataFrame, overall: float) -> DataFrame:
         ).first()
         if not error or error <= max(RELATIVE_TOLERANCE * smallest_rate, ABSOLUTE_TOLERANCE):
             return sellers
-        sellers = sellers.withColumn("direction", scaled_residual + misfit / last_misfit * direction)
-        sellers = materialize(_with_response(cells, sellers))
+        turned = scaled_residual + misfit / last_misfit * direction
+        sellers = materialize(_with_response(cells, sellers.withColumn("direction", turned)))
         step = misfit / sellers.agg(F.sum(direction * F.col("response"))).first()[0]
         sellers = sellers.withColumns(
             {"effect": effect + step * direction, "residual": residual - step * F.col("response")}
@@ -97,4 +97,4 @@ def _solve(cells: DataFrame, sellers: DataFrame, overall: float) -> DataFrame:
 
 def seller_attach_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each seller's protection attach rate after allowing for the very products that they sold."""
-    return adjusted_attach_rates(RetailData(spark, input_dir).lines())
+    return adjusted_attach_rates(RetailData(spark, input_dir).measured_lines())

@@ -53,9 +53,8 @@ def loop_members(links: DataFrame) -> DataFrame:
         jumps = materialize(
             jumps.join(jumps.selectExpr("target AS node").distinct(), "node")
             .join(onward, "target")
-            .selectExpr(
-                "node", "next.target", "least(loop, next.loop) AS loop", "next.loop < loop AS renamed"
-            )
+            .withColumn("renamed", F.expr("next.loop < loop"))
+            .selectExpr("node", "next.target", "least(loop, next.loop) AS loop", "renamed")
         )
         size, renamed = jumps.selectExpr("count(*)", "count_if(renamed)").first()
         if size in (0, size_before) and not renamed:

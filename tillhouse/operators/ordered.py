@@ -33,7 +33,8 @@ class OrderedGroups:
     """Rows sorted by group and order, and cut into slices of similar size.
 
     Windows run within a slice. Where a group spans several slices, one summary row per slice
-    carries over what the others need. The order must have no ties within a group.
+    carries over what the others need. The order must have no ties within a group. If there are no
+    group columns, Spark warns of a window without partitions; it holds only those summary rows.
     """
 
     sliced: DataFrame

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.calendar import MONTH
+from tillhouse.functions.kpis import MEASURED_COLUMNS
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.plans.bronze import read_raw
 from tillhouse.plans.cleaning import EMPLOYEES, LINES, PRODUCTS, Entity
@@ -36,14 +38,17 @@ class RetailData:
         """The clean till lines. Naming the columns that are needed makes cleaning cheaper."""
         return self._clean(LINES, *columns)
 
+    def measured_lines(self) -> DataFrame:
+        """The lines' key, their booked month, and the columns that the KPIs are made of."""
+        return self.lines(*LINES.key, *MONTH, *MEASURED_COLUMNS)
+
     def catalog(self) -> DataFrame:
         """One product per id: where several names share an id, the first name in order."""
         return keep_first(self.products(), ["product_id"], ["product_name"])
 
     def monthly(self) -> DataFrame:
         """The rows of the monthly employee view."""
-        lines = self.lines(*(name for name in LINES.columns if name != "store"))
-        return EMPLOYEE_MONTHLY.over(lines=lines, employees=self.employees())
+        return EMPLOYEE_MONTHLY.over(lines=self.measured_lines(), employees=self.employees())
 
     def _clean(self, entity: Entity, *columns: str) -> DataFrame:
         if self._warehouse.holds(entity.table):

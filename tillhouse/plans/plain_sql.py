@@ -61,7 +61,8 @@ REJECTED_CSV_LINES = " UNION ALL ".join(
     SELECT '{layout.raw_name}' AS table_name, file_name, line_no, line,
         len(fields)::INTEGER AS field_count,
         CASE sign(len(fields) - {len(layout.widths)})
-            WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'too_long' END AS reason
+            WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields'
+            ELSE 'too_long' END AS reason
     FROM ({_split(layout)}) WHERE NOT {_fits(layout)}"""
     for layout in ALL
 )
@@ -116,7 +117,8 @@ def typed_employees(source: str = "raw_employees") -> str:
 
 def typed_products(source: str = "raw_products") -> str:
     names = {name: upper(name) for name in ("product_name", "category", "brand")}
-    return _typed(source, "raw_products", **names, protection_eligible=yes_no("protection_eligible"))
+    eligible = yes_no("protection_eligible")
+    return _typed(source, "raw_products", **names, protection_eligible=eligible)
 
 
 def typed_lines(source: str = "raw_pos_transactions") -> str:
@@ -219,7 +221,8 @@ def _before_and_change(metric: str, before: str | None = None, change: str | Non
 
 def month_rank(metric: str) -> str:
     smaller = f"rank() OVER (PARTITION BY year, month_num ORDER BY {metric} NULLS FIRST) - 1"
-    return f"ifnull({ratio(smaller, 'count(*) OVER (PARTITION BY year, month_num) - 1')}, 0)::DOUBLE"
+    others = "count(*) OVER (PARTITION BY year, month_num) - 1"
+    return f"ifnull({ratio(smaller, others)}, 0)::DOUBLE"
 
 
 COACHING_TARGETS = f"""
@@ -230,12 +233,14 @@ COACHING_TARGETS = f"""
     FROM (
         SELECT year, month_num, employee_id, first_name, last_name, position, department,
             sales_per_hour, {month_rank("sales_per_hour")} AS sales_per_hour_rank,
-            {_before_and_change("sales_per_hour", "prev_mth_sales_per_hour", "sales_per_hour_change")},
-            protection_attach_rate, {month_rank("protection_attach_rate")} AS protection_attach_rank,
+            {_before_and_change(_METRICS[1], "prev_mth_sales_per_hour", "sales_per_hour_change")},
+            protection_attach_rate,
+            {month_rank("protection_attach_rate")} AS protection_attach_rank,
             {_before_and_change(_RATES[0], "prev_mth_protection_attach", "protection_change")}
         FROM ({EMPLOYEE_MONTHS})
     )
-    WHERE protection_attach_rate > 0 AND sales_per_hour_rank >= 0.7 AND protection_attach_rank <= 0.3"""
+    WHERE protection_attach_rate > 0
+        AND sales_per_hour_rank >= 0.7 AND protection_attach_rank <= 0.3"""
 
 EMPLOYEE_TRENDS = f"""
     SELECT year, month_num, employee_id, first_name, last_name, department,

@@ -118,9 +118,11 @@ def with_month_ranks(rows: str) -> str:
         SELECT own.*, sales.peer_count,
             sales.standing AS sales_per_hour_rank, attach.standing AS protection_attach_rank
         FROM {rows} own
-        JOIN standings sales ON sales.metric = 'sales' AND sales.value <=> sales_per_hour
+        JOIN standings sales ON sales.metric = 'sales'
+            AND sales.value <=> sales_per_hour
             AND {_matching("sales", "own", "year", "month_num")}
-        JOIN standings attach ON attach.metric = 'attach' AND attach.value <=> protection_attach_rate
+        JOIN standings attach ON attach.metric = 'attach'
+            AND attach.value <=> protection_attach_rate
             AND {_matching("attach", "own", "year", "month_num")}"""
 
 
@@ -164,8 +166,9 @@ EMPLOYEE_MONTHLY = View(
         {ratio_sql("sales_before_returns * copies", "hours_worked")} AS sales_per_hour,
         {_named(RATES)}
     FROM (SELECT year, month_num, employee_id, {_named(TOTALS)} FROM {{lines}} GROUP BY ALL)
-    JOIN (SELECT employee_id, {_listed(PROFILE)}, count(*) AS copies FROM {{employees}} GROUP BY ALL)
-        USING (employee_id)""",
+    JOIN (
+        SELECT employee_id, {_listed(PROFILE)}, count(*) AS copies FROM {{employees}} GROUP BY ALL
+    ) USING (employee_id)""",
 )
 
 PRODUCT_PERFORMANCE = View(

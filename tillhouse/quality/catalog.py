@@ -12,7 +12,10 @@ from tillhouse.plans.dataset import RetailData
 from tillhouse.storage.scratch import materialize
 
 # Product facts that till lines repeat, and the count of lines that get each one wrong.
-REPEATED_FACTS = {"product_name": "name_mismatches", "protection_eligible": "eligibility_mismatches"}
+REPEATED_FACTS = {
+    "product_name": "name_mismatches",
+    "protection_eligible": "eligibility_mismatches",
+}
 
 
 def id_crosswalk(typed: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,9 +34,9 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
     """The pairs of products of one brand whose names are one or two edits apart."""
     products = materialize(products.select("product_id", "product_name", "brand"))
     pairs = near_pairs(products, "product_name", within=["brand"])
+    ids = products.select("product_name", "product_id")
     for side in ("a", "b"):
-        ids = products.selectExpr(f"product_name AS text_{side}", f"product_id AS product_id_{side}")
-        pairs = pairs.join(ids, f"text_{side}")
+        pairs = pairs.join(ids.toDF(f"text_{side}", f"product_id_{side}"), f"text_{side}")
     return pairs.selectExpr(
         "text_a AS name_a", "text_b AS name_b", "product_id_a", "product_id_b", "brand", "edits"
     )
@@ -41,7 +44,9 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
 
 def catalog_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The sold ids that the catalog lacks, or whose lines state a fact that no catalog row has."""
-    variants = lines.groupBy("product_id", *REPEATED_FACTS).agg(*totals("line_count", "total_sales"))
+    variants = lines.groupBy("product_id", *REPEATED_FACTS).agg(
+        *totals("line_count", "total_sales")
+    )
     for fact, mismatches in REPEATED_FACTS.items():
         listed = products.select("product_id", fact, F.lit(0).alias(mismatches)).distinct()
         variants = join_null_safe(variants, listed, ["product_id", fact], "left")

@@ -25,7 +25,8 @@ def _profile(table: str, column: str) -> str:
             count(*) - count({column}) AS null_count,
             count(*) FILTER ({column} <> trim({column}, ' ')) AS padded_count,
             count(*) FILTER (contains({column}, chr(13))) AS cr_count,
-            count(DISTINCT {column}) AS distinct_count, max(length({column}))::INTEGER AS max_length,
+            count(DISTINCT {column}) AS distinct_count,
+            max(length({column}))::INTEGER AS max_length,
             {unreadable} AS unreadable_count
         FROM {table}"""
 
@@ -90,7 +91,8 @@ PERSON_OUTCOMES = f"""
 DEPARTMENT_SPELLINGS = f"""
     SELECT raw_department, department,
         ifnull(regexp_matches({upper("raw_department")}, 'APLL|MOBL'), false) AS repaired,
-        count(*) AS row_count, (sum(count(*)) OVER (PARTITION BY department))::BIGINT AS department_rows
+        count(*) AS row_count,
+        (sum(count(*)) OVER (PARTITION BY department))::BIGINT AS department_rows
     FROM ({typed_employees("(SELECT *, department AS raw_department FROM raw_employees)")})
     GROUP BY raw_department, department"""
 
@@ -104,7 +106,8 @@ IDENTITY_CLUSTERS = f"""
         SELECT employee_id, employee_id FROM persons
         UNION SELECT employee_id, other FROM reached JOIN links USING (one)
     )
-    SELECT employee_id, min(one) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL"""
+    SELECT employee_id, min(one) AS cluster_id, count(*) AS cluster_size
+    FROM reached GROUP BY ALL"""
 
 PRODUCT_ID_CROSSWALK = f"""
     SELECT DISTINCT given.product_id, product_name, kept.product_id AS kept_product_id,

@@ -97,7 +97,7 @@ def employee_dedupe_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def department_spelling_map(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every raw department spelling with its standard form, to expose those that no repair meets."""
+    """Every raw department spelling with its standard form, to expose those left unrepaired."""
     return department_spellings(RetailData(spark, input_dir).raw(EMPLOYEES))
 
 

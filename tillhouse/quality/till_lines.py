@@ -12,7 +12,9 @@ from tillhouse.plans.dataset import RetailData
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
-INVALID_LINES = Table("quarantine", LINES.layout.raw_name, {**LINES.layout.columns, "reason": "string"})
+INVALID_LINES = Table(
+    "quarantine", LINES.layout.raw_name, {**LINES.layout.columns, "reason": "string"}
+)
 
 FLAGS = ("protection_plan_sold", "membership_sold", "service_sold", "is_return")
 
@@ -33,7 +35,8 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     amount_problem = F.when(F.col("_amount").isNull(), "bad_amount").otherwise("zero_amount")
     reason = F.when(F.col("_seller").isNull(), "bad_employee_id").otherwise(amount_problem)
     return (
-        raw.withColumns({"_seller": LINES.read("employee_id"), "_amount": LINES.read("sale_amount")})
+        raw.withColumn("_seller", LINES.read("employee_id"))
+        .withColumn("_amount", LINES.read("sale_amount"))
         .where("_seller IS NULL OR coalesce(_amount, 0) = 0")
         .select(*raw.columns, reason.alias("reason"))
     )
@@ -103,7 +106,7 @@ def pos_duplicate_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def pos_rule_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly counts of clean lines with a wrong date, flag, sign or quantity."""
-    return violations_by_month(RetailData(spark, input_dir).lines())
+    return violations_by_month(RetailData(spark, input_dir).measured_lines())
 
 
 def hours_worked_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:

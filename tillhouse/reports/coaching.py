@@ -35,7 +35,9 @@ def current_list(monthly: DataFrame, employees: DataFrame) -> DataFrame:
     monthly = materialize(monthly.where(IS_REAL_MONTH))
     latest = monthly.where(month_index() == monthly.agg(F.max(month_index())).first()[0])
     managers = (
-        named_managers(employees).groupBy("employee_id").agg(F.min("manager_id").alias("manager_id"))
+        named_managers(employees)
+        .groupBy("employee_id")
+        .agg(F.min("manager_id").alias("manager_id"))
     )
     targets = (
         _listed_months(latest)

@@ -153,13 +153,13 @@ def top_employees_per_month(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def employee_rolling_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each seller's noisy monthly figures, smoothed over three calendar months."""
-    return rolling_figures(RetailData(spark, input_dir).lines())
+    return rolling_figures(RetailData(spark, input_dir).measured_lines())
 
 
 def attach_gap_by_employee(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether a low attach rate is down to the seller or to the categories that they sell."""
     data = RetailData(spark, input_dir)
-    return attach_gaps(data.lines(), data.catalog())
+    return attach_gaps(data.measured_lines(), data.catalog())
 
 
 def return_rate_outliers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -34,8 +34,10 @@ def _merge_lane() -> Column:
 
 def distinct_counts(lines: DataFrame) -> DataFrame:
     """Distinct receipts, sellers and products per real month, and per year by merging sketches."""
-    sketches = (F.hll_sketch_agg(of, SKETCH_BITS).alias(name) for name, of in DISTINCT_COUNTS.items())
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS)
+    sketches, estimates = [], []
+    for name, column in DISTINCT_COUNTS.items():
+        sketches.append(F.hll_sketch_agg(column, SKETCH_BITS).alias(name))
+        estimates.append(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name))
     return (
         lines.where(IS_REAL_MONTH)
         .groupBy(*MONTH, _merge_lane())

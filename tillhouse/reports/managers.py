@@ -65,4 +65,4 @@ def manager_chains(spark: SparkSession, input_dir: str) -> DataFrame:
 def manager_team_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly sales and protection attach of each manager's whole team, at any depth."""
     data = RetailData(spark, input_dir)
-    return team_sales(data.lines(), data.employees())
+    return team_sales(data.measured_lines(), data.employees())

@@ -124,7 +124,8 @@ COACHING_STREAKS = f"""
     )
     SELECT employee_id, min(year) AS start_year, arg_min(month_num, month_no) AS start_month_num,
         max(year) AS end_year, arg_max(month_num, month_no) AS end_month_num,
-        count(DISTINCT month_no)::INTEGER AS months, min(protection_attach_rate) AS lowest_attach_rate
+        count(DISTINCT month_no)::INTEGER AS months,
+        min(protection_attach_rate) AS lowest_attach_rate
     FROM runs JOIN listed USING (employee_id, month_no) GROUP BY employee_id, first_no"""
 
 COACHING_OUTCOMES = f"""
@@ -174,7 +175,8 @@ TEAM_SALES = f"""
     SELECT above AS manager_id, year, month_num, count(DISTINCT employee_id) AS seller_count,
         count(*) AS line_count, {_TOTAL_SALES},
         ifnull({percent("sum(protection_plan_sold)", ELIGIBLE_LINES)}, 0) AS protection_attach_rate
-    FROM superiors JOIN ({CLEAN_LINES}) USING (employee_id) WHERE above <> employee_id GROUP BY ALL"""
+    FROM superiors JOIN ({CLEAN_LINES}) USING (employee_id)
+    WHERE above <> employee_id GROUP BY ALL"""
 
 DEPARTMENT_PLACES = f"""
     WITH placed AS (
@@ -196,7 +198,8 @@ _MONTH_COLUMNS = ", ".join(
     for number in range(1, 13)
 )
 DEPARTMENT_YEARS = f"""
-    SELECT year, department, {_MONTH_COLUMNS}, {amount("sum(department_total_sales)")} AS year_sales,
+    SELECT year, department, {_MONTH_COLUMNS},
+        {amount("sum(department_total_sales)")} AS year_sales,
         first(month_num ORDER BY department_total_sales DESC, month_num) AS best_month_num
     FROM ({_real(DEPARTMENT_MONTHS)}) GROUP BY ALL"""
 
@@ -211,7 +214,8 @@ LABOR_COSTS = f"""
         {amount("ifnull(sum(hours_worked * rate::DECIMAL(20,2)), 0)")} AS labor_cost,
         {amount("sum(if(rate IS NULL, 0, total_sales))")} AS costed_sales,
         if(costed_sales > 0, {percent("labor_cost", "costed_sales")}, NULL) AS labor_cost_pct
-    FROM ({EMPLOYEE_MONTHS}) own LEFT JOIN pay ON own.employee_id = pay.employee_id AND hours_worked > 0
+    FROM ({EMPLOYEE_MONTHS}) own
+    LEFT JOIN pay ON own.employee_id = pay.employee_id AND hours_worked > 0
     GROUP BY year, month_num, department"""
 
 SALES_SUBTOTALS = f"WITH months AS ({EMPLOYEE_MONTHS}) " + " UNION ALL ".join(
@@ -257,11 +261,13 @@ BRANCH_KPIS = f"""
 
 BEST_SELLING_PRODUCTS = f"""
     SELECT *, (row_number() OVER (
-        PARTITION BY year, month_num, category ORDER BY total_sales DESC, product_id))::INTEGER AS place
+        PARTITION BY year, month_num, category ORDER BY total_sales DESC, product_id))::INTEGER
+        AS place
     FROM (
         SELECT year, month_num, category, product_id, product.product_name, {_TOTAL_SALES},
             sum(quantity)::BIGINT AS total_quantity
-        FROM ({_real(CLEAN_LINES)}) JOIN ({ONE_PRODUCT_PER_ID}) product USING (product_id) GROUP BY ALL
+        FROM ({_real(CLEAN_LINES)}) JOIN ({ONE_PRODUCT_PER_ID}) product USING (product_id)
+        GROUP BY ALL
     ) QUALIFY place <= 5"""
 
 RETURN_RANKING = f"""
@@ -272,7 +278,8 @@ RETURN_RANKING = f"""
             {percent("sum(sum(is_return)) OVER kind", "sum(count(*)) OVER kind")}
                 AS category_return_pct
         FROM ({CLEAN_LINES}) JOIN ({ONE_PRODUCT_PER_ID}) USING (product_id)
-        WHERE is_return IN (0, 1) GROUP BY product_id, category WINDOW kind AS (PARTITION BY category)
+        WHERE is_return IN (0, 1) GROUP BY product_id, category
+        WINDOW kind AS (PARTITION BY category)
     ) WHERE line_count >= 20"""
 
 MARGINS = f"""
@@ -284,7 +291,8 @@ MARGINS = f"""
 ABC_CLASSES = f"""
     SELECT * EXCLUDE (all_sales),
         CASE WHEN cumulative_sales - total_sales < 0.80 * all_sales THEN 'A'
-            WHEN cumulative_sales - total_sales < 0.95 * all_sales THEN 'B' ELSE 'C' END AS abc_class
+            WHEN cumulative_sales - total_sales < 0.95 * all_sales THEN 'B'
+            ELSE 'C' END AS abc_class
     FROM (
         SELECT *, row_number() OVER best AS place,
             {amount("sum(total_sales) OVER best")} AS cumulative_sales,
@@ -333,7 +341,8 @@ DISCOUNTS = f"""
     priced AS (
         SELECT *, coalesce(
             (SELECT first(price ORDER BY sent_at DESC, sent.message_id DESC) FROM sent
-                WHERE sent.product_id = line.product_id AND epoch_us(sent_at) <= epoch_us(sale_date)),
+                WHERE sent.product_id = line.product_id
+                    AND epoch_us(sent_at) <= epoch_us(sale_date)),
             (SELECT min(price) FROM listed WHERE listed.product_id = line.product_id)) AS list_price
         FROM ({MERGED_LINES}) line
         WHERE is_return = 0 AND quantity > 0 AND sale_amount > 0 AND sale_date IS NOT NULL

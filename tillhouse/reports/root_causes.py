@@ -50,6 +50,8 @@ def attach_drop_causes(
     drops = materialize(_months_with_a_drop(cells))
     compared = _beside_month_before(cells).join(drops, "month", "left_semi")
     slices = materialize(_slices(compared))
+    # The highest z-score that chance alone tends to reach among so many slices.
+    chance = slices.groupBy("month").agg(F.expr("sqrt(2 * ln(count(*))) AS chance_z_score"))
 
     causes = []
     for place in range(1, places + 1):
@@ -61,6 +63,7 @@ def attach_drop_causes(
         union_all(causes)
         .withColumn("explained_before", so_far - F.col("explained_points"))
         .where("round(drop_points - explained_before, 9) > 0")
+        .join(chance, "month")
         .select(
             *month_columns(F.col("month")),
             "place",
@@ -72,6 +75,7 @@ def attach_drop_causes(
             "drop_points",
             "explained_points",
             "z_score",
+            F.expr("z_score > chance_z_score AS beyond_chance"),
         )
     )
 

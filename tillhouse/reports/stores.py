@@ -27,7 +27,8 @@ def sales_trend(store_monthly: DataFrame) -> DataFrame:
         shifted = months.selectExpr(f"index + {distance} AS index", f"{sales} AS {before}")
         trend = trend.join(shifted, "index", "left")
         earlier.append(before)
-        changes.append(percent_of_positive(f"{sales} - {before}", before).alias(f"{span}_change_pct"))
+        change = percent_of_positive(f"{sales} - {before}", before)
+        changes.append(change.alias(f"{span}_change_pct"))
     year_to_date = F.sum(sales).over(Window.partitionBy("year").orderBy("month_num"))
     return trend.select(
         *MONTH, sales, *earlier, *changes, year_to_date.cast(AMOUNT).alias("year_to_date_sales")

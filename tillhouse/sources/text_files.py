@@ -29,7 +29,8 @@ def number_lines(
     """
     lines = store(scanned.withColumn("serial", F.monotonically_increasing_id()))
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = lines.groupBy("file_name", "block").agg((last_line_no - F.max("serial")).alias("shift"))
+    shift = last_line_no - F.max("serial")
+    shifts = lines.groupBy("file_name", "block").agg(shift.alias("shift"))
     return lines.join(store(shifts), ["file_name", "block"]).selectExpr(
         "file_name", "serial + shift AS line_no", "line"
     )

@@ -1,5 +1,7 @@
 """Marker files and folders on whatever file system the cluster uses."""
 
+import json
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,10 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The location in full. The catalog would resolve a relative one differently."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -20,23 +26,28 @@ class SharedPath:
         """The bytes of all files at or under this path."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
-        """The content of a small file; empty if there is no such file."""
+    def read_json(self) -> Any:
+        """The content of a small file; None if it is missing, or a stop has left it empty."""
         if not self.exists():
-            return ""
+            return None
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()) or "null")
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_json(self, content: Any) -> None:
         stream = self._file_system.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 
+    def clear(self) -> None:
+        """Make the file read as None, without removing it."""
+        if self.exists():
+            self.write_json(None)
+
 
 class OwnFolder(SharedPath):
     """A new, uniquely named folder. It is the only kind of path that this library removes."""

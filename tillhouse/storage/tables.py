@@ -59,6 +59,9 @@ class Table:
         """The declared columns and the partition column."""
         return {**self.columns, **dict.fromkeys(self.partition_columns, "int")}
 
+    def partition_folder(self, root: str, partition: int) -> str:
+        return f"{root}/{self.partitioning.column}={partition}"
+
     def arrange(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         """The rows as they are written: typed, with their partition, and sorted.
 

@@ -1,8 +1,7 @@
 """A folder of Parquet tables, published by name in the Spark catalog."""
 
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,12 +13,12 @@ from tillhouse.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Told the new rows of a rewrite and their partitions, before the table itself changes.
-Follower = Callable[[DataFrame, Sequence[int]], None]
+# Among a table's versions, the one that stands for its last full load.
+WHOLE_TABLE = "all"
 
 
 class Warehouse:
-    """The tables under `location`, one folder `<layer>/<name>` each. Use one writer at a time.
+    """The tables under `location`, one folder `<layer>/<name>` each, with one writer at a time.
 
     Without a location, the warehouse is a new scratch folder that lasts as long as the Spark
     application. Tables are stamped with `run_id`, by which a restarted job knows its earlier work.
@@ -27,23 +26,41 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, run_id: str | None = None):
         self.spark = spark
-        self.location = location or scratch_location(spark)
+        self.location = SharedPath(spark, location or scratch_location(spark)).absolute()
         self.run_id = run_id or uuid4().hex
         self._registered: set[str] = set()
 
     def folder(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
+    def note(self, table: Table, name: str) -> SharedPath:
+        """A small file in the table's folder, which readers ignore and a full load removes."""
+        return SharedPath(self.spark, f"{self.folder(table)}/_{name}.json")
+
     def holds(self, table: Table) -> bool:
         """Whether a full load of the table has finished."""
-        return bool(self._stamp(table).read_text())
+        return self.note(table, "loaded_by").read_json() is not None
 
     def finished_in_this_run(self, table: Table) -> bool:
-        return self._stamp(table).read_text() == self.run_id
+        return self.note(table, "loaded_by").read_json() == self.run_id
+
+    def versions(self, table: Table) -> dict[str, str]:
+        """A token for the last full load, and one for each partition that has changed since."""
+        return self.note(table, "versions").read_json() or {}
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The table or some of its partitions; empty if nothing has been written."""
-        return self._scan(table, self.folder(table), partitions).select(*table.columns)
+        root = self.folder(table)
+        if partitions is None:
+            wanted = [root]
+        else:
+            wanted = [table.partition_folder(root, partition) for partition in partitions]
+        folders = [folder for folder in wanted if self._exists(folder)]
+        if not folders:
+            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(ddl(table.stored_columns)).option("basePath", root)
+        return reader.parquet(*folders).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table. After a stop, the table counts as missing."""
@@ -56,15 +73,10 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Replace the partitions that the rows fill. After a stop, the caller writes them again."""
-        self._overwrite_partitions(table, table.arrange(rows, len(partitions) > 1), partitions)
-
-    def rewrite(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Sequence[int] | None = None,
-        follower: Follower | None = None,
-    ) -> None:
+        arranged = table.arrange(rows, gather=len(partitions) > 1)
+        self._overwrite_partitions(table, arranged, partitions)
+
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
         """Replace some partitions, or the whole table, with rows that may be read from the table.
 
         An overwrite that stops halfway loses rows. So the new rows are first stored beside the
@@ -74,28 +86,27 @@ class Warehouse:
         staging = OwnFolder(self.spark, f"{self.location}/pending", table.full_name)
         arranged = table.arrange(rows, gather=False)
         self._writer(table, arranged).parquet(staging.location, mode="append")
-        if follower:
-            follower(self._scan(table, staging.location), partitions)
-        self._pending(table).write_text(json.dumps([staging.location, partitions]))
+        self._pending(table).write_json([staging.location, partitions])
         self.finish_rewrite(table)
         staging.remove()
 
     def finish_rewrite(self, table: Table) -> None:
         """Carry out the table's pending rewrite, if any. Call this before changing a table."""
-        pending = self._pending(table)
-        if not (note := pending.read_text()):
+        if not (pending := self._pending(table).read_json()):
             return
-        staging, partitions = json.loads(note)
+        staging, partitions = pending
         rows = self.spark.read.schema(ddl(table.stored_columns)).parquet(staging)
         if partitions is None:
             self._overwrite_table(table, rows)
             return
+        # Spark would leave a partition alone if there are no new rows for it.
+        for partition in partitions:
+            stored = table.partition_folder(self.folder(table), partition)
+            staged = table.partition_folder(staging, partition)
+            if self._exists(stored) and not self._exists(staged):
+                rows.select(*table.columns).limit(0).write.parquet(stored, mode="overwrite")
         self._overwrite_partitions(table, rows, partitions)
-        filled = self._partition_folders(table, staging, partitions)
-        emptied = [partition for partition in partitions if partition not in filled]
-        for folder in self._partition_folders(table, self.folder(table), emptied).values():
-            rows.select(*table.columns).limit(0).write.parquet(folder, mode="overwrite")
-        pending.write_text("")
+        self._pending(table).clear()
 
     def register(self, table: Table) -> None:
         """Make the table's name in the catalog stand for its current files in this warehouse."""
@@ -119,6 +130,7 @@ class Warehouse:
 
     def _overwrite_table(self, table: Table, arranged: DataFrame) -> None:
         self.create_schema(table.layer)
+        self.note(table, "loaded_by").clear()
         self._writer(table, arranged).saveAsTable(
             table.full_name,
             format="parquet",
@@ -127,14 +139,16 @@ class Warehouse:
             partitionOverwriteMode="static",
         )
         self._registered.add(table.full_name)
-        self._stamp(table).write_text(self.run_id)
-        if (pending := self._pending(table)).exists():
-            pending.write_text("")
+        self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
+        self.note(table, "loaded_by").write_json(self.run_id)
+        self._pending(table).clear()
         log.info("replaced %s", table.full_name)
 
     def _overwrite_partitions(
         self, table: Table, arranged: DataFrame, partitions: Sequence[int]
     ) -> None:
+        renewed = dict.fromkeys(map(str, partitions), uuid4().hex)
+        self.note(table, "versions").write_json(self.versions(table) | renewed)
         writer = self._writer(table, arranged).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder(table), mode="overwrite")
         self.register(table)
@@ -142,30 +156,12 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {added}")
         log.info("replaced partitions %s of %s", partitions, table.full_name)
 
-    def _scan(self, table: Table, root: str, partitions: Sequence[int] | None = None) -> DataFrame:
-        if partitions is None:
-            folders = [root] if SharedPath(self.spark, root).exists() else []
-        else:
-            folders = list(self._partition_folders(table, root, partitions).values())
-        columns = table.stored_columns
-        if not folders:
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
-        return self.spark.read.schema(ddl(columns)).option("basePath", root).parquet(*folders)
-
-    def _partition_folders(
-        self, table: Table, root: str, partitions: Sequence[int]
-    ) -> dict[int, str]:
-        """The folders under `root` of those partitions that exist."""
-        folders = {one: f"{root}/{table.partitioning.column}={one}" for one in partitions}
-        return {one: path for one, path in folders.items() if SharedPath(self.spark, path).exists()}
-
     @staticmethod
     def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:
         return arranged.write.partitionBy(table.partition_columns)
 
-    def _stamp(self, table: Table) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder(table)}/_LOADED")
-
     def _pending(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/pending/{table.full_name}.json")
+
+    def _exists(self, location: str) -> bool:
+        return SharedPath(self.spark, location).exists()

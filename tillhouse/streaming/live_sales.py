@@ -1,8 +1,8 @@
 """Clean lines and sales figures that follow the till feed, corrections and voids included.
 
 Each micro-batch is merged like a batch feed. The stored lines are the only state, and the figures
-are recomputed from them for the months that change, so a superseded message leaves no trace. Every
-stream has lines of its own, since a table takes one writer at a time.
+are recomputed from them for the months that change, so a superseded message leaves no trace. As a
+table takes one writer at a time, every stream keeps its own lines, with just the columns it needs.
 """
 
 from collections.abc import Sequence
@@ -12,41 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
-from tillhouse.functions.kpis import totals
+from tillhouse.functions.calendar import MONTH
+from tillhouse.functions.kpis import MEASURED_COLUMNS, totals
 from tillhouse.functions.ratios import AMOUNT
+from tillhouse.maintenance.derived import DerivedTable
 from tillhouse.maintenance.feeds import TILL_FEED, Feed
 from tillhouse.maintenance.merge import merge
-from tillhouse.maintenance.monthly import STORED_MONTHLY, restating_months
+from tillhouse.maintenance.monthly import stored_monthly
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.silver import ensure_stored
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.storage.tables import BY_BOOKED_MONTH, BY_SALE_MONTH, Partitioning, Table
-from tillhouse.storage.warehouse import Follower, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
-
-def _till_feed_into(name: str, partitioning: Partitioning) -> Feed:
-    return replace(TILL_FEED, entity=replace(LINES, name=name, partitioning=partitioning))
-
-
-LIVE_LINES = _till_feed_into("live_pos_transactions", BY_BOOKED_MONTH)
-LINES_OF_MONTHLY = _till_feed_into("live_employee_monthly_lines", BY_BOOKED_MONTH)
-LINES_OF_DAILY = _till_feed_into("live_daily_store_sales_lines", BY_SALE_MONTH)
-
-LIVE_MONTHLY = replace(STORED_MONTHLY, name="live_employee_monthly")
-LIVE_DAILY = Table(
-    "gold",
-    "live_daily_store_sales",
-    {
-        "sale_date": "date",
-        "store": "string",
-        "line_count": "bigint",
-        "total_sales": AMOUNT,
-        "return_count": "bigint",
-        "plans_sold": "bigint",
-    },
-    BY_SALE_MONTH,
-)
+DAILY_COLUMNS = {
+    "sale_date": "date",
+    "store": "string",
+    "line_count": "bigint",
+    "total_sales": AMOUNT,
+    "return_count": "bigint",
+    "plans_sold": "bigint",
+}
 
 
 def daily_store_sales(lines: DataFrame) -> DataFrame:
@@ -58,18 +45,41 @@ def daily_store_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def _till_feed_into(name: str, partitioning: Partitioning, columns: Sequence[str]) -> Feed:
+    kept = {one: how for one, how in LINES.readings.items() if one in (*LINES.key, *columns)}
+    lines = replace(LINES, name=name, readings=kept, partitioning=partitioning)
+    return replace(TILL_FEED, entity=lines)
+
+
+LIVE_LINES = _till_feed_into("live_pos_transactions", BY_BOOKED_MONTH, list(LINES.columns))
+
+_MONTHLY_LINES = _till_feed_into(
+    "live_employee_monthly_lines", BY_BOOKED_MONTH, [*MONTH, *MEASURED_COLUMNS]
+)
+LIVE_MONTHLY = stored_monthly("live_employee_monthly", _MONTHLY_LINES.entity.table)
+
+_DAILY_LINES = _till_feed_into(
+    "live_daily_store_sales_lines",
+    BY_SALE_MONTH,
+    ["sale_amount", "protection_plan_sold", "is_return", "store"],
+)
+LIVE_DAILY = DerivedTable(
+    Table("gold", "live_daily_store_sales", DAILY_COLUMNS, BY_SALE_MONTH),
+    daily_store_sales,
+    _DAILY_LINES.entity.table,
+)
+
+
 def _follow(
-    warehouse: Warehouse,
-    input_dir: str,
-    pace: Pace,
-    feed: Feed,
-    target: Table,
-    follower: Follower | None = None,
+    warehouse: Warehouse, input_dir: str, pace: Pace, feed: Feed, summary: DerivedTable | None
 ) -> DataFrame:
     def merge_batch(messages: DataFrame, _batch_id: int) -> None:
-        merge(warehouse, feed, messages, follower)
+        merge(warehouse, feed, messages)
+        if summary:
+            summary.catch_up(warehouse)
 
     stream = InputFolder(warehouse.spark, input_dir).feed_stream(LINES.layout, pace.files_per_batch)
+    target = summary.table if summary else feed.entity.table
     return run_stream(warehouse, target, stream, merge_batch, pace)
 
 
@@ -77,8 +87,7 @@ def stream_silver_pos(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a clean table of till lines, free of repeats, current from the live feed."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _follow(warehouse, input_dir, pace, LIVE_LINES, LIVE_LINES.entity.table)
+    return _follow(Warehouse(spark, warehouse_dir), input_dir, pace, LIVE_LINES, summary=None)
 
 
 def stream_employee_monthly(
@@ -87,18 +96,11 @@ def stream_employee_monthly(
     """Keep each employee's month-to-date performance current from the live feed."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, EMPLOYEES)
-    restate = restating_months(warehouse, LIVE_MONTHLY)
-    return _follow(warehouse, input_dir, pace, LINES_OF_MONTHLY, LIVE_MONTHLY, restate)
+    return _follow(warehouse, input_dir, pace, _MONTHLY_LINES, LIVE_MONTHLY)
 
 
 def stream_daily_store_sales(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily sales per store current, with late lines booked to their day of sale."""
-    warehouse = Warehouse(spark, warehouse_dir)
-
-    def restate(lines: DataFrame, periods: Sequence[int]) -> None:
-        warehouse.finish_rewrite(LIVE_DAILY)
-        warehouse.rewrite(LIVE_DAILY, daily_store_sales(lines), periods)
-
-    return _follow(warehouse, input_dir, pace, LINES_OF_DAILY, LIVE_DAILY, restate)
+    return _follow(Warehouse(spark, warehouse_dir), input_dir, pace, _DAILY_LINES, LIVE_DAILY)

@@ -5,7 +5,8 @@ from tillhouse.maintenance.plain_sql import LAST_TILL_MESSAGES
 from tillhouse.plans.plain_sql import LOADED_LINES_WITH_PLACE, employee_months, typed_lines
 
 _STORE = upper(no_cr("store"))
-_MESSAGES = f"SELECT *, make_timestamp(epoch_us(sent_at)) AS sent_utc FROM ({typed_lines('pos_feed')})"
+_MESSAGES = f"""
+    SELECT *, make_timestamp(epoch_us(sent_at)) AS sent_utc FROM ({typed_lines("pos_feed")})"""
 
 INGESTED_LINES = LOADED_LINES_WITH_PLACE
 
@@ -17,7 +18,8 @@ LIVE_EMPLOYEE_MONTHS = employee_months(LIVE_LINES)
 
 DAILY_STORE_SALES = f"""
     SELECT sale_date, {_STORE} AS store, count(*) AS line_count,
-        {amount("sum(sale_amount)")} AS total_sales, count(*) FILTER (is_return = 1) AS return_count,
+        {amount("sum(sale_amount)")} AS total_sales,
+        count(*) FILTER (is_return = 1) AS return_count,
         sum(ifnull(protection_plan_sold, 0))::BIGINT AS plans_sold
     FROM ({LIVE_LINES}) GROUP BY ALL"""
 
@@ -32,7 +34,8 @@ HOURLY_FEED_QUALITY = f"""
 
 RETURN_ALERTS = f"""
     SELECT employee_id, to_timestamp(epoch(first_day)) AS period_start,
-        to_timestamp(epoch(first_day + 7)) AS period_end, count(DISTINCT message_id) AS message_count,
+        to_timestamp(epoch(first_day + 7)) AS period_end,
+        count(DISTINCT message_id) AS message_count,
         count(DISTINCT message_id) FILTER (is_return = 1) AS return_count
     FROM (SELECT *, sent_utc::DATE - unnest(range(7))::INTEGER AS first_day FROM ({_MESSAGES}))
     WHERE employee_id IS NOT NULL AND sale_amount <> 0 AND is_return IN (0, 1)
