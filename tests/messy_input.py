@@ -12,8 +12,9 @@ from tillhouse.sources import layouts
 
 UNREADABLE = [None, "", " ", "x", "4.0", "1e2", "\t4", "4\r", "4\n", "-", "٤", "9" * 20]
 ODD_MONEY = ["0", "-0.004", "0.005", "-2.345", ".5", "12.", "+7", "$3", "99999999.995", "1,5", "."]
+ODD_MONEY += ["99999999.99", "-99999999.99"]
 ODD_DAYS = ["2024-02-30", "2024-1-5", "0000-01-01", "1500-03-01", "07/13/2025"]
-ODD_DAYS += ["2025-01-05 24:00:00", "2025-01-05T10:00:00"]
+ODD_DAYS += ["2025-01-05 24:00:00", "2025-01-05T10:00:00", "0001-01-01", "9999-12-31"]
 NAMES = ["Ana", " ana ", "ANA", "Bø", "Çe\t", " Di", "𝒵ed", "ｚed", "", None]
 DEPARTMENTS = ["Audio", " audio", "Apllances", "APPLIANCES", "mobl", "Mobl apll", "", None]
 STORES = ["North", "north \r", " NORTH", "South\r", "\r", "Web", None]
@@ -82,17 +83,17 @@ class _Inventor(Random):
         booked_year, booked_month = self.mostly((year, month), MONTHS + ODD_MONTHS, 0.1)
         seller = self.mostly(self.randint(1, 33), [3], 0.3)
         return [
-            self.number(self.choice([1, 2**40])),
+            self.number(self.choice([1, 2**63 - 1])),
             self.number(seller),
             self.number(booked_year, 0.01),
             self.number(booked_month, 0.01),
             self.choice(["May", " may", None]),
             self.day(year, month, self.mostly(1, [2, 3, 9], 0.3), "/"),
-            self.number(self.mostly(10 * (seller % 7), [-5, 170], 0.02)),
+            self.number(self.mostly(10 * (seller % 7), [-5, 170, 2**31 - 1], 0.02)),
             self.number(self.mostly(self.randint(1, 9), range(34), 0.3)),
             self.product_name(),
             self.money("19.99", "-19.99", "250", "0.01"),
-            self.number(self.mostly(1, [0, -1, 3], 0.2)),
+            self.number(self.mostly(1, [0, -1, 3, 2**31 - 1], 0.2)),
             self.eligibility(),
             *(self.flag(share) for share in (0.4, 0.2, 0.2, 0.5 if seller == 3 else 0.1)),
             self.choice(STORES),

@@ -189,7 +189,7 @@ def test_a_category_is_predicted_without_seeing_it(spark):
     listed = [(f"{kind} {number}", kind) for kind in sizes for number in range(sizes[kind])]
     doubtful = [("OVEN X", "MISFILED"), ("OVEN Y", ""), ("", None)]
     products = spark.createDataFrame(listed + doubtful, "product_name string, category string")
-    products = products.selectExpr("*", "1L AS product_id", "string(NULL) AS brand", "-1.0 AS price")
+    products = products.selectExpr("*", "1L AS product_id", "string(NULL) AS brand", "-1 AS price")
     filled = categories.fill_categories(products)
     guesses = dict(filled.select("product_name", "predicted_category").collect())
     assert [guesses[name] for name, _ in doubtful] == ["OVEN", "OVEN", "TV"]

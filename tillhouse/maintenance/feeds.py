@@ -14,14 +14,17 @@ from tillhouse.storage.tables import Table
 
 @dataclass(frozen=True)
 class Feed:
-    """A message is a whole row. The latest usable one replaces all rows with its key, or removes
-    them if it is a void.
+    """A stream of messages, each of them a whole row.
+
+    The latest usable message replaces all rows with its key, or removes them if it is a void. `day`
+    is a date in the key by which the stored rows are sorted, if there is one.
     """
 
     entity: Entity
     key: tuple[str, ...]
     is_usable: str
     is_void: str | None = None
+    day: str | None = None
 
     @property
     def voids(self) -> Table:
@@ -53,4 +56,5 @@ TILL_FEED = Feed(
     LINES.key,
     is_usable="employee_id IS NOT NULL AND sale_amount IS NOT NULL",
     is_void="sale_amount = 0",
+    day="sale_date",
 )

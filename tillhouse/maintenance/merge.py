@@ -8,6 +8,7 @@ partitions in which something changes are rewritten.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR
 from tillhouse.maintenance.feeds import CATALOG_FEED, STAFF_FEED, TILL_FEED, Feed
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.silver import ensure_stored
@@ -40,17 +41,27 @@ def _partition(feed: Feed) -> Column:
     return partitioning.value() if partitioning else F.lit(0)
 
 
-def _within_reach(stored: DataFrame, latest: DataFrame, column: str) -> DataFrame:
-    """Narrow a scan to the messages' range of a sorted key column, which skips old files."""
-    low, high = latest.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).isNull() | F.col(column).between(low, high))
+def _days_covered(messages: DataFrame, day: str) -> str:
+    """SQL for date ranges that cover the messages, by which a scan of sorted files skips the rest.
+
+    There is one range per year, so that a single mistyped date does not stretch it over all time.
+    """
+    year = F.expr(f"greatest(least(year({day}), {LAST_PERIOD_YEAR}), {FIRST_PERIOD_YEAR})")
+    spans = (
+        messages.where(F.isnotnull(day))
+        .groupBy(year)
+        .agg(F.min(day).cast("string"), F.max(day).cast("string"))
+        .collect()
+    )
+    ranges = (f"{day} BETWEEN DATE '{first}' AND DATE '{last}'" for _, first, last in spans)
+    return " OR ".join([f"{day} IS NULL", *ranges])
 
 
 def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> DataFrame:
     """The messages that nothing stored supersedes, with the partitions that now hold their key."""
     stored = warehouse.read(feed.entity.table)
-    for column in set(feed.entity.sorted_by) & set(feed.key):
-        stored = _within_reach(stored, latest, column)
+    if feed.day:
+        stored = stored.where(_days_covered(latest, feed.day))
     known = (
         join_null_safe(stored, latest.select(*feed.key), feed.key, "left_semi")
         .groupBy(*feed.key)

@@ -91,7 +91,7 @@ RETURN_OUTLIERS = f"""
     WHERE p > 0 AND p < 1 GROUP BY employee_id, p HAVING line_count >= 30 AND z_score >= 3"""
 
 TENURE_RAMP = f"""
-    SELECT (month_no - (year(hired) * 12 + month(hired) - 1))::INTEGER AS tenure_months,
+    SELECT try_cast(month_no - (year(hired) * 12 + month(hired) - 1) AS INTEGER) AS tenure_months,
         count(DISTINCT employee_id) AS employee_count, count(*) AS row_count,
         {mean("sales_per_hour")} AS avg_sales_per_hour,
         {mean("protection_attach_rate")} AS avg_protection_attach_rate
@@ -307,7 +307,7 @@ IDLE_PRODUCTS = f"""
     SELECT product_name, product_id, category, price, last_year, last_month_num, months_idle
     FROM ({CLEAN_PRODUCTS}) LEFT JOIN (
         SELECT product_id, max(year) AS last_year, arg_max(month_num, month_no) AS last_month_num,
-            ((SELECT max(month_no) FROM sales) - max(month_no))::INTEGER AS months_idle
+            try_cast((SELECT max(month_no) FROM sales) - max(month_no) AS INTEGER) AS months_idle
         FROM sales GROUP BY product_id
     ) USING (product_id)
     WHERE months_idle IS NULL OR months_idle > 2"""
