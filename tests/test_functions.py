@@ -103,5 +103,5 @@ def test_a_change_counts_from_the_next_utc_midnight(spark):
 def test_impossible_months_share_one_period(spark):
     months = [(2024, 12), (2024, 13), (None, 1), (2**31 - 1, 1)]
     rows = spark.createDataFrame(months, "year int, month_num int")
-    periods = rows.select(calendar.booked_period())
+    periods = rows.select(calendar.period(F.col("year"), F.col("month_num")))
     assert [period for (period,) in periods.collect()] == [202412, 0, 0, 0]

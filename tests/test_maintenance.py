@@ -65,7 +65,15 @@ def test_only_the_touched_months_are_rewritten(spark, three_months, warehouse_di
     assert changed == {"period=202505", "period=202507"}
 
 
-@pytest.mark.parametrize("step", range(1, 8))
+def test_a_month_that_only_gains_lines_keeps_its_files(spark, three_months, warehouse_dir):
+    april = f"{warehouse_dir}/silver/pos_transactions/period=202504"
+    before = data_files(april)
+    deliver(three_months, "pos_feed", [message(2, till_line(44, month_num=4))])
+    pos_merge_feed(spark, three_months, warehouse_dir)
+    assert before < data_files(april)
+
+
+@pytest.mark.parametrize("step", range(1, 9))
 def test_a_stop_at_any_step_is_repaired_by_running_again(spark, three_months, warehouse_dir, step):
     with stopping(SharedPath, "write_json", on_call=step):
         employee_monthly_incremental(spark, three_months, warehouse_dir)
@@ -102,7 +110,7 @@ def test_a_void_outlasts_older_messages_and_a_rebuild(spark, tmp_path, warehouse
 
 
 def test_a_stopped_backfill_can_be_run_again(spark, small_input, warehouse_dir):
-    with stopping(Warehouse, "_overwrite_partitions"):
+    with stopping(Warehouse, "register"):
         pos_backfill_months(spark, small_input, warehouse_dir)
     other_month = f"{warehouse_dir}/silver/pos_transactions/period=202402"
     untouched = data_files(other_month)

@@ -201,7 +201,8 @@ def _baskets(given: str) -> tuple[list[list[int]], list[list[int]]]:
     """The product ids of the earlier baskets and of the later ones."""
     query = f"""
         SELECT sale_date, list(product_id) AS items FROM ({CLEAN_LINES})
-        WHERE is_return = 0 AND record_id + product_id IS NOT NULL AND sale_date IS NOT NULL
+        WHERE is_return = 0 AND record_id IS NOT NULL AND product_id IS NOT NULL
+            AND sale_date IS NOT NULL
         GROUP BY record_id, employee_id, sale_date"""
     earlier, later = [], []
     for basket in run_sql(query, given).to_pylist():

@@ -51,19 +51,15 @@ def in_other_month(value: Column, months_later: int, *group: str) -> Column:
     return F.max(value).over(timeline.rangeBetween(months_later, months_later))
 
 
-def _period(year: Column, month_num: Column) -> Column:
+def period(year: Column, month_num: Column) -> Column:
+    """The storage period of a month."""
     regular = year.between(FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR) & month_num.between(1, 12)
     return F.when(regular, year * 100 + month_num).otherwise(OTHER_PERIOD)
 
 
-def booked_period() -> Column:
-    """The storage period of the booked month."""
-    return _period(F.col("year"), F.col("month_num"))
-
-
 def period_of_day(day: Column) -> Column:
     """The storage period of a date."""
-    return _period(F.year(day), F.month(day))
+    return period(F.year(day), F.month(day))
 
 
 def utc_day(moment: Column) -> Column:

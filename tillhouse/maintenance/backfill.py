@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, OTHER_PERIOD, booked_period
+from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, OTHER_PERIOD
 from tillhouse.functions.kpis import totals
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.silver import ensure_stored, without_message
@@ -25,7 +25,7 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         delivered = without_message(store(LINES.clean(raw).where(IS_REAL_MONTH)))
         months = materialize(delivered.select(*MONTH).distinct())
         periods = table.partitioning.values_in(months)
-        is_far_off = booked_period() == OTHER_PERIOD
+        is_far_off = table.partitioning.value() == OTHER_PERIOD
         if own_periods := [period for period in periods if period != OTHER_PERIOD]:
             warehouse.replace_partitions(table, delivered.where(~is_far_off), own_periods)
         if OTHER_PERIOD in periods:

@@ -41,10 +41,9 @@ class Feed:
     def without_voids(self, latest: DataFrame) -> DataFrame:
         return latest.where(f"NOT ({self.is_void})") if self.is_void else latest
 
-    def apply(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
-        """The rows after the messages in force have replaced, added and removed theirs."""
-        untouched = join_null_safe(rows, latest.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self.without_voids(latest).select(*rows.columns))
+    def untouched(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
+        """The rows whose key none of the messages has."""
+        return join_null_safe(rows, latest.select(*self.key), self.key, "left_anti")
 
 
 STAFF_FEED = Feed(EMPLOYEES, ("employee_id",), is_usable="employee_id IS NOT NULL")

@@ -1,8 +1,7 @@
 """Merging feed messages into the stored clean tables.
 
 Every stored row remembers the message that wrote it, and only a later message may replace it. A
-feed can therefore be applied in any batches, in any order and any number of times. Only the
-partitions in which something changes are rewritten.
+feed can therefore be applied in any batches, in any order and any number of times.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +14,17 @@ from tillhouse.plans.silver import ensure_stored
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import MESSAGE_ORDER
 from tillhouse.storage.scratch import temporary_tables
-from tillhouse.storage.tables import distinct_partitions
 from tillhouse.storage.warehouse import Warehouse
 
 _VERSION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
 def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
-    """Apply raw messages to the feed's table."""
+    """Apply raw messages to the feed's table.
+
+    Only partitions that lose rows are rewritten; those that just gain some are appended to. That
+    comes last, so that a stop never leaves both the old and the new row of a key.
+    """
     table = feed.entity.table
     warehouse.finish_rewrite(table)
     with temporary_tables(warehouse.spark) as store:
@@ -30,9 +32,16 @@ def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
         changes = store(_not_yet_applied(warehouse, feed, latest))
         if feed.is_void:
             _remember_voids(warehouse, feed, changes)
-        if partitions := _changed_partitions(feed, changes):
-            scope = partitions if table.partitioning else None
-            warehouse.rewrite(table, feed.apply(warehouse.read(table, scope), changes), scope)
+        losing, gaining = _changed_partitions(feed, changes)
+        new_rows = feed.without_voids(changes).select(*table.columns)
+        if losing:
+            scope = losing if table.partitioning else None
+            kept = feed.untouched(warehouse.read(table, scope), changes)
+            added = new_rows.where(_partition(feed).isin(losing))
+            warehouse.rewrite(table, kept.unionByName(added), scope)
+        if gaining:
+            scope = gaining if table.partitioning else None
+            warehouse.append(table, new_rows.where(_partition(feed).isin(gaining)), scope)
 
 
 def _partition(feed: Feed) -> Column:
@@ -41,6 +50,15 @@ def _partition(feed: Feed) -> Column:
     return partitioning.value() if partitioning else F.lit(0)
 
 
+def _within_reach(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> DataFrame:
+    """As few stored rows as can be told cheaply, with all that have the key of a message."""
+    table = feed.entity.table
+    if table.partitioning and set(table.partitioning.source) <= set(feed.key):
+        return warehouse.read(table, table.partitioning.values_in(messages))
+    stored = warehouse.read(table)
+    return stored.where(_days_covered(messages, feed.day)) if feed.day else stored
+
+
 def _days_covered(messages: DataFrame, day: str) -> str:
     """SQL for date ranges that cover the messages, by which a scan of sorted files skips the rest.
 
@@ -59,9 +77,7 @@ def _days_covered(messages: DataFrame, day: str) -> str:
 
 def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> DataFrame:
     """The messages that nothing stored supersedes, with the partitions that now hold their key."""
-    stored = warehouse.read(feed.entity.table)
-    if feed.day:
-        stored = stored.where(_days_covered(latest, feed.day))
+    stored = _within_reach(warehouse, feed, latest)
     known = (
         join_null_safe(stored, latest.select(*feed.key), feed.key, "left_semi")
         .groupBy(*feed.key)
@@ -82,13 +98,16 @@ def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> Dat
 def _remember_voids(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> None:
     new_voids = changes.where(feed.is_void).join(warehouse.read(feed.voids), "message_id", "anti")
     if not new_voids.isEmpty():
-        warehouse.append(feed.voids, new_voids)
+        warehouse.append(feed.voids, new_voids, partitions=None)
 
 
-def _changed_partitions(feed: Feed, changes: DataFrame) -> list[int]:
-    left = changes.select(F.explode("stored_in").alias("partition"))
-    entered = feed.without_voids(changes).select(_partition(feed).alias("partition"))
-    return distinct_partitions(left.union(entered), F.col("partition"))
+def _changed_partitions(feed: Feed, changes: DataFrame) -> tuple[list[int], list[int]]:
+    """The partitions that lose rows, and the others that gain some."""
+    left = changes.select(F.explode("stored_in").alias("left"))
+    entered = feed.without_voids(changes).select(_partition(feed).alias("entered"))
+    both = left.unionByName(entered, allowMissingColumns=True)
+    losing, gaining = both.agg(F.collect_set("left"), F.collect_set("entered")).first()
+    return sorted(losing), sorted(set(gaining) - set(losing))
 
 
 def _merge_and_read(warehouse: Warehouse, input_dir: str, feed: Feed) -> DataFrame:

@@ -65,8 +65,8 @@ def discounts(lines: DataFrame, prices: DataFrame) -> DataFrame:
 def _lines_with_feed(data: RetailData, *columns: str) -> DataFrame:
     """The key, month, amount and given columns of the clean lines as the feed has left them."""
     lines = data.lines(*LINES.key, *MONTH, "sale_amount", *columns)
-    latest = TILL_FEED.latest(data.feed(LINES)).select(*lines.columns)
-    return TILL_FEED.apply(lines, materialize(latest))
+    latest = materialize(TILL_FEED.latest(data.feed(LINES)).select(*lines.columns))
+    return TILL_FEED.untouched(lines, latest).unionByName(TILL_FEED.without_voids(latest))
 
 
 def department_sales_as_of(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
 # Compressed input grows about tenfold on its way into a sort, which should still fit in memory.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 200_000
+SHUFFLE_BYTES_PER_TASK = "256m"
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,4 +42,8 @@ def fit_shuffles_to_input(spark: SparkSession, input_dir: str) -> None:
     """Start with enough shuffle partitions for the input; Spark merges those that stay small."""
     wanted = SharedPath(spark, input_dir).size() // INPUT_BYTES_PER_SHUFFLE_PARTITION
     partitions = max(spark.sparkContext.defaultParallelism, min(wanted, MAX_SHUFFLE_PARTITIONS))
-    set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    sizes = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+    }
+    set_if_unset(spark, sizes)

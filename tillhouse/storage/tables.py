@@ -6,34 +6,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import booked_period, period_of_day, utc_day
+from tillhouse.functions.calendar import MONTH, period, period_of_day, utc_day
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer partition column, and how a row's value is computed from its other columns."""
+    """An integer partition column, and the rule that computes it from the `source` columns."""
 
     column: str
-    value: Callable[[], Column]
+    source: tuple[str, ...]
+    rule: Callable[..., Column]
+
+    def value(self) -> Column:
+        return self.rule(*map(F.col, self.source))
 
     def values_in(self, rows: DataFrame) -> list[int]:
-        """The partitions that the rows belong to."""
-        return distinct_partitions(rows, self.value())
+        """The partitions that the rows belong to. The calendar of periods bounds the list."""
+        return sorted(value for (value,) in rows.select(self.value()).distinct().collect())
 
 
-BY_BOOKED_MONTH = Partitioning("period", booked_period)
-BY_SALE_MONTH = Partitioning("period", lambda: period_of_day(F.col("sale_date")))
+BY_BOOKED_MONTH = Partitioning("period", MONTH, period)
+BY_SALE_MONTH = Partitioning("period", ("sale_date",), period_of_day)
 
 
-def by_utc_month(moment: str) -> Partitioning:
+def by_utc_month(column: str) -> Partitioning:
     """Partitioning by the month of a timestamp column."""
-    return Partitioning("period", lambda: period_of_day(utc_day(F.col(moment))))
-
-
-def distinct_partitions(rows: DataFrame, partition: Column) -> list[int]:
-    """The non-null values of a partition expression. The calendar of periods bounds the list."""
-    found = rows.select(partition).dropna().distinct()
-    return sorted(value for (value,) in found.collect())
+    return Partitioning("period", (column,), lambda moment: period_of_day(utc_day(moment)))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from tillhouse.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Among a table's versions, the one that stands for its last full load.
+# Among a table's versions, the one that stands for a change to all of it.
 WHOLE_TABLE = "all"
 
 
@@ -45,7 +45,7 @@ class Warehouse:
         return self.note(table, "loaded_by").read_json() == self.run_id
 
     def versions(self, table: Table) -> dict[str, str]:
-        """A token for the last full load, and one for each partition that has changed since."""
+        """A token for the table as a whole, and one for each partition that has changed since."""
         return self.note(table, "versions").read_json() or {}
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -66,15 +66,14 @@ class Warehouse:
         """Make these rows the whole table. After a stop, the table counts as missing."""
         self._overwrite_table(table, table.arrange(rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without partitions."""
-        table.arrange(rows).write.parquet(self.folder(table), mode="append")
-        self.register(table)
+    def append(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
+        """Add rows that fall into the given partitions, or to a table without any."""
+        self._write_into(table, table.arrange(rows), partitions, mode="append")
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Replace the partitions that the rows fill. After a stop, the caller writes them again."""
         arranged = table.arrange(rows, gather=len(partitions) > 1)
-        self._overwrite_partitions(table, arranged, partitions)
+        self._write_into(table, arranged, partitions, mode="overwrite")
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
         """Replace some partitions, or the whole table, with rows that may be read from the table.
@@ -105,7 +104,7 @@ class Warehouse:
             staged = table.partition_folder(staging, partition)
             if self._exists(stored) and not self._exists(staged):
                 rows.select(*table.columns).limit(0).write.parquet(stored, mode="overwrite")
-        self._overwrite_partitions(table, rows, partitions)
+        self._write_into(table, rows, partitions, mode="overwrite")
         self._pending(table).clear()
 
     def register(self, table: Table) -> None:
@@ -142,19 +141,20 @@ class Warehouse:
         self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
         self.note(table, "loaded_by").write_json(self.run_id)
         self._pending(table).clear()
-        log.info("replaced %s", table.full_name)
+        log.info("%s: replaced", table.full_name)
 
-    def _overwrite_partitions(
-        self, table: Table, arranged: DataFrame, partitions: Sequence[int]
+    def _write_into(
+        self, table: Table, arranged: DataFrame, partitions: Sequence[int] | None, mode: str
     ) -> None:
-        renewed = dict.fromkeys(map(str, partitions), uuid4().hex)
+        renewed = dict.fromkeys(map(str, partitions or [WHOLE_TABLE]), uuid4().hex)
         self.note(table, "versions").write_json(self.versions(table) | renewed)
         writer = self._writer(table, arranged).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(table), mode="overwrite")
+        writer.parquet(self.folder(table), mode=mode)
         self.register(table)
-        added = " ".join(f"PARTITION ({table.partitioning.column} = {one})" for one in partitions)
-        self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {added}")
-        log.info("replaced partitions %s of %s", partitions, table.full_name)
+        if partitions:
+            added = (f"PARTITION ({table.partitioning.column} = {one})" for one in partitions)
+            self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {' '.join(added)}")
+        log.info("%s: %s of partitions %s", table.full_name, mode, ", ".join(renewed))
 
     @staticmethod
     def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:

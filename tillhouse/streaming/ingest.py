@@ -13,7 +13,7 @@ from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Each micro-batch adds a partition of its own, which a repeated batch overwrites.
-BY_BATCH = Partitioning("batch_id", lambda: F.col("batch_id"))
+BY_BATCH = Partitioning("batch_id", ("batch_id",), lambda batch_id: batch_id)
 INGESTED_LINES = Table(
     "bronze",
     "live_raw_pos_transactions",

@@ -51,7 +51,7 @@ def _till_feed_into(name: str, partitioning: Partitioning, columns: Sequence[str
     return replace(TILL_FEED, entity=lines)
 
 
-LIVE_LINES = _till_feed_into("live_pos_transactions", BY_BOOKED_MONTH, list(LINES.columns))
+LIVE_LINES = _till_feed_into("live_pos_transactions", BY_SALE_MONTH, list(LINES.columns))
 
 _MONTHLY_LINES = _till_feed_into(
     "live_employee_monthly_lines", BY_BOOKED_MONTH, [*MONTH, *MEASURED_COLUMNS]
