@@ -56,11 +56,12 @@ def message(message_id: int, row: dict, **since_start) -> dict:
     return {"message_id": message_id, "sent_at": FEED_START + timedelta(**since_start), **row}
 
 
-def deliver(input_dir: Path | str, source: str, rows: list[dict]) -> None:
+def deliver(input_dir: Path | str, source: str, rows: list[dict]) -> Path:
     """Add one file of rows to a source."""
-    folder = Path(input_dir, f"{source}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SOURCES[source]), folder / f"{uuid4().hex}.parquet")
+    file = Path(input_dir, f"{source}.parquet", f"{uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, SOURCES[source]), file)
+    return file
 
 
 def write_input(input_dir: Path, **sources: list[dict]) -> str:

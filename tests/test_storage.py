@@ -60,6 +60,13 @@ def test_a_full_load_cancels_a_pending_rewrite(spark, warehouse):
     _assert_holds(warehouse, (2, "fresh"))
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, warehouse):
+    left_behind = f"{warehouse.folder(NOTES)}/_temporary/0/task_1_0001_m_000000/period=202504"
+    _notes(spark, "new", 4).write.parquet(left_behind)
+    warehouse.append(NOTES, _notes(spark, "new", 4), [202504])
+    _assert_holds(warehouse, (1, "old"), (2, "old"), (3, "old"), (4, "new"))
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)

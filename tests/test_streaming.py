@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is batched and wherever they stop."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -54,11 +55,14 @@ def test_batches_stops_and_repeated_batches(spark, tmp_path, warehouse_dir, stre
 
 
 def test_a_late_message_splits_or_closes_a_gap(spark, tmp_path, warehouse_dir):
+    """The files, too, are dated long ago, as after a copy that preserves their times."""
     given = write_input(tmp_path / "input")
 
     def gap_hours(*hours):
-        deliver(given, "pos_feed", [message(hour, till_line(hour), hours=hour) for hour in hours])
+        sent = [message(hour, till_line(hour), hours=hour) for hour in hours]
+        os.utime(deliver(given, "pos_feed", sent), times=(10**9, 10**9))
         gaps = monitors.stream_store_feed_gaps(spark, given, warehouse_dir).collect()
+        assert spark.table(monitors.FEED_GAPS.full_name).count() == len(gaps)
         return sorted(gap.silent_seconds / 3600 for gap in gaps)
 
     assert gap_hours(0, 24, 100) == [76]

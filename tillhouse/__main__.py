@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from tillhouse.jobs import Job, find_jobs
 from tillhouse.session import create_session, fit_shuffles_to_input
+from tillhouse.storage.files import SharedPath
 from tillhouse.streaming.runner import Pace
 
 # The options that are handed on to a job, by the name of its parameter.
@@ -43,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = create_session()
+    if not SharedPath(spark, arguments.input_dir).exists():
+        parser.error(f"there is no folder {arguments.input_dir}")
     fit_shuffles_to_input(spark, arguments.input_dir)
     result = job(spark, arguments.input_dir, **options)
     if arguments.output:

@@ -26,8 +26,8 @@ class DerivedTable:
 
         The versions that the table reflects are noted last, so a stop only causes repeated work.
         """
-        for table in (self.table, self.source, *self.lookups):
-            warehouse.finish_rewrite(table)
+        warehouse.finish_rewrite(self.source)
+        warehouse.finish_rewrite(self.table)
         note = warehouse.note(self.table, "derived_from")
         seen, seen_lookups = note.read_json() or ({}, None)
         current = warehouse.versions(self.source)

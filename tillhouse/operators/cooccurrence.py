@@ -66,8 +66,9 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     sent_onward = blocks.where("block < blocks - 1").selectExpr(
         "basket", "explode(sequence(block + 1, blocks - 1)) AS block", "items AS earlier_items"
     )
+    # Spark's size estimate misses the copies, so it must not be left to broadcast them.
     between_blocks = (
-        sent_onward.join(blocks, ["basket", "block"])
+        sent_onward.join(blocks.hint("merge"), ["basket", "block"])
         .hint("rebalance")
         .selectExpr("explode(earlier_items) AS one", "items")
         .selectExpr("one", "explode(items) AS other")

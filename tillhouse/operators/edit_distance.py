@@ -88,7 +88,7 @@ def _signature(within: Sequence[str], segments: int) -> Column:
 
 def _with_company(entries: DataFrame, segments: int, crowded_above: int) -> DataFrame:
     """The entries whose signature can give a pair, marked if their holes should be cut further."""
-    groups = (
+    groups = materialize(
         entries.groupBy("signature")
         .agg(
             F.expr(f"any({_IS_SHORTER_TEXT}) AND min(serial) < max(serial) AS gives_pairs"),

@@ -35,8 +35,8 @@ STRONG_SELLER_RANK = 0.70
 WEAK_ATTACH_RANK = 0.30
 COACHING_REASON = "High seller - Low attach"
 
-# Ranking works on bands of this width, which hold at most 100,000 two-decimal values each.
-RANK_BAND_WIDTH = 1000
+# Ranking works on bands of this width, which hold at most 10,000 two-decimal values each.
+RANK_BAND_WIDTH = 100
 
 
 @dataclass(frozen=True)

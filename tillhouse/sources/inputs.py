@@ -66,7 +66,9 @@ class InputFolder:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
 
     def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
-        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default, Spark would skip a late file that is dated a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch)
 
     def _stream(self, name: str, columns: Mapping[str, str], files_per_batch: int) -> DataFrame:
         reader = self._stream_reader(files_per_batch).schema(ddl(columns))

@@ -138,6 +138,7 @@ class Warehouse:
             partitionOverwriteMode="static",
         )
         self._registered.add(table.full_name)
+        self.spark.catalog.refreshTable(table.full_name)
         self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
         self.note(table, "loaded_by").write_json(self.run_id)
         self._pending(table).clear()
@@ -149,12 +150,14 @@ class Warehouse:
         renewed = dict.fromkeys(map(str, partitions or [WHOLE_TABLE]), uuid4().hex)
         self.note(table, "versions").write_json(self.versions(table) | renewed)
         writer = self._writer(table, arranged).option("partitionOverwriteMode", "dynamic")
+        # Hadoop commits all finished tasks under an attempt id, also those that a killed job left.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.parquet(self.folder(table), mode=mode)
         self.register(table)
         if partitions:
             added = (f"PARTITION ({table.partitioning.column} = {one})" for one in partitions)
             self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {' '.join(added)}")
-        log.info("%s: %s of partitions %s", table.full_name, mode, ", ".join(renewed))
+        log.info("%s: %s %s", table.full_name, mode, partitions or "")
 
     @staticmethod
     def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:
