@@ -89,9 +89,10 @@ def sum_over_descendants(links: DataFrame, values: DataFrame, by: Sequence[str])
 
     whole_loops = total(below.unionByName(values).join(loops, "node"), "loop")
     shared_out = join_null_safe(loops, whole_loops, ["loop"]).drop("loop")
-    own = values.join(loops, "node", "left_semi").withColumns({n: -F.col(n) for n in summed})
+    negated = {name: -F.col(name) for name in summed}
+    less_own = values.join(loops, "node", "left_semi").withColumns(negated)
     outside_loops = below.join(loops, "node", "left_anti")
-    on_loops = total(shared_out.unionByName(own), "node").where("_sources > 0")
+    on_loops = total(shared_out.unionByName(less_own), "node").where("_sources > 0")
     return outside_loops.unionByName(on_loops).drop("_sources")
 
 

@@ -64,6 +64,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table. After a stop, the table counts as missing."""
+        self.note(table, "loaded_by").clear()
+        self._pending(table).clear()
         self._overwrite_table(table, table.arrange(rows))
 
     def append(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
@@ -97,14 +99,9 @@ class Warehouse:
         rows = self.spark.read.schema(ddl(table.stored_columns)).parquet(staging)
         if partitions is None:
             self._overwrite_table(table, rows)
-            return
-        # Spark would leave a partition alone if there are no new rows for it.
-        for partition in partitions:
-            stored = table.partition_folder(self.folder(table), partition)
-            staged = table.partition_folder(staging, partition)
-            if self._exists(stored) and not self._exists(staged):
-                rows.select(*table.columns).limit(0).write.parquet(stored, mode="overwrite")
-        self._write_into(table, rows, partitions, mode="overwrite")
+        else:
+            self._empty_unstaged(table, staging, partitions)
+            self._write_into(table, rows, partitions, mode="overwrite")
         self._pending(table).clear()
 
     def register(self, table: Table) -> None:
@@ -129,7 +126,6 @@ class Warehouse:
 
     def _overwrite_table(self, table: Table, arranged: DataFrame) -> None:
         self.create_schema(table.layer)
-        self.note(table, "loaded_by").clear()
         self._writer(table, arranged).saveAsTable(
             table.full_name,
             format="parquet",
@@ -141,9 +137,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(table.full_name)
         self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
         self.note(table, "loaded_by").write_json(self.run_id)
-        self._pending(table).clear()
         log.info("%s: replaced", table.full_name)
 
+    def _empty_unstaged(self, table: Table, staging: str, partitions: Sequence[int]) -> None:
+        """Spark's overwrite would leave a partition alone if there are no new rows for it."""
+        for partition in partitions:
+            stored = table.partition_folder(self.folder(table), partition)
+            staged = table.partition_folder(staging, partition)
+            if self._exists(stored) and not self._exists(staged):
+                self.read(table, partitions=[]).write.parquet(stored, mode="overwrite")
+
     def _write_into(
         self, table: Table, arranged: DataFrame, partitions: Sequence[int] | None, mode: str
     ) -> None:
