@@ -48,11 +48,13 @@ def test_each_view_scans_the_lines_once_and_sorts_no_whole_month(spark, view):
 
 
 @pytest.mark.usefixtures("published")
-def test_a_filter_on_a_view_prunes_partitions(spark):
+@pytest.mark.parametrize(("wanted", "period"), [("true", "2024"), ("month_num = 5", "202405")])
+def test_a_filter_on_a_view_prunes_partitions(spark, wanted, period):
+    query = f"SELECT * FROM gold.vw_store_monthly WHERE year = 2024 AND {wanted}"
     with settings(spark, {"maxMetadataStringLength": "1000"}):
-        plan = final_plan(spark.sql("SELECT * FROM gold.vw_store_monthly WHERE year = 2024"))
+        plan = final_plan(spark.sql(query))
     assert "EqualTo(year,2024)" in plan
-    assert re.search(r"PartitionFilters: \[[^]]*period[^]]* = 2024", plan)
+    assert re.search(rf"PartitionFilters: \[[^]]*period[^]]* = {period}\)", plan)
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):

@@ -38,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
     options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    for name in options.keys() - parameters.keys():
         parser.error(f"{arguments.job} does not take {JOB_OPTIONS[name]}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -46,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = create_session()
     if not SharedPath(spark, arguments.input_dir).exists():
         parser.error(f"there is no folder {arguments.input_dir}")
-    fit_shuffles_to_input(spark, arguments.input_dir)
+    # A stream shuffles only a batch at a time, and keeps its first partition count for good.
+    if "pace" not in parameters:
+        fit_shuffles_to_input(spark, arguments.input_dir)
     result = job(spark, arguments.input_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

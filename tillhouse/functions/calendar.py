@@ -16,7 +16,7 @@ OTHER_PERIOD = 0
 # `year = 2024` into one on the partitions.
 PERIOD_FOLLOWS_MONTH = (
     f"(period = {OTHER_PERIOD} OR int(period div 100) = year)"
-    f" AND (period = {OTHER_PERIOD} OR period % 100 = month_num)"
+    f" AND (period = {OTHER_PERIOD} OR period = year * 100L + month_num)"
 )
 
 SECONDS_PER_HOUR = 3600

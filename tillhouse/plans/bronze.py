@@ -43,8 +43,11 @@ def read_raw(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
 
 def load(warehouse: Warehouse, layout: Layout, lines: DataFrame, dialect: Dialect = PLAIN) -> None:
     """Replace a raw table with the lines that fit it, and its quarantine with the others."""
-    warehouse.replace(quarantine_table(layout), rejected_lines(lines, layout, dialect))
-    warehouse.replace(raw_table(layout), accepted_rows(lines, layout, dialect))
+    contents = [
+        (raw_table(layout), accepted_rows(lines, layout, dialect)),
+        (quarantine_table(layout), rejected_lines(lines, layout, dialect)),
+    ]
+    map_concurrently(warehouse.spark, lambda content: warehouse.replace(*content), contents)
 
 
 def _load_and_read(

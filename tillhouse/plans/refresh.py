@@ -12,6 +12,7 @@ from tillhouse.plans.views import STORE_MONTHLY, VIEWS
 from tillhouse.sources import layouts
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import Layout
+from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,16 +27,11 @@ def refresh(warehouse: Warehouse, input_dir: str) -> None:
     inputs = InputFolder(warehouse.spark, input_dir)
 
     def load(layout: Layout) -> None:
-        if warehouse.finished_in_this_run(bronze.raw_table(layout)):
-            warehouse.register(bronze.raw_table(layout))
-            warehouse.register(bronze.quarantine_table(layout))
-        else:
+        if not _reuse(warehouse, bronze.raw_table(layout), bronze.quarantine_table(layout)):
             bronze.load(warehouse, layout, inputs.csv_lines(layout))
 
     def clean(entity: Entity) -> None:
-        if warehouse.finished_in_this_run(entity.table):
-            warehouse.register(entity.table)
-        else:
+        if not _reuse(warehouse, entity.table):
             silver.rebuild(warehouse, entity, warehouse.read(bronze.raw_table(entity.layout)))
 
     log.info("run %s: loading the bronze layer", warehouse.run_id)
@@ -47,6 +43,16 @@ def refresh(warehouse: Warehouse, input_dir: str) -> None:
     log.info("run %s: done", warehouse.run_id)
 
 
+def _reuse(warehouse: Warehouse, *tables: Table) -> bool:
+    """If this run has already finished all the tables, enter them in the catalog and say so."""
+    if not all(map(warehouse.finished_in_this_run, tables)):
+        return False
+    for table in tables:
+        warehouse.register(table)
+        log.info("%s: kept from before the stop", table.full_name)
+    return True
+
+
 def inventory(spark: SparkSession) -> DataFrame:
     """The size and revenue of every table and view, as read by name from the catalog."""
     objects = [

@@ -141,7 +141,7 @@ LIKELY_MISSPELLINGS = f"""
         SELECT rare.department, rare.size AS employee_rows, usual.department AS suggestion,
             usual.size AS suggestion_rows, {_edits("rare.department", "usual.department")} AS edits
         FROM sizes rare JOIN sizes usual ON usual.size >= 3 * rare.size
-    ) WHERE edits <= 2
+    ) WHERE edits <= least(2, length(suggestion) // 3)
     QUALIFY row_number() OVER (
         PARTITION BY department ORDER BY edits, suggestion_rows DESC, suggestion) = 1"""
 

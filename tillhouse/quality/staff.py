@@ -14,8 +14,10 @@ from tillhouse.storage.scratch import materialize
 
 PERSON = EMPLOYEES.key
 
-# A department is taken for a misspelling only of one with at least this many times its staff.
+# A department is taken for a misspelling only of one with at least this many times its staff, and
+# with this many letters per edit; otherwise any two short names would match.
 MISSPELLING_ODDS = 3
+LETTERS_PER_EDIT = 3
 
 
 def person_outcomes(typed: DataFrame) -> DataFrame:
@@ -63,6 +65,7 @@ def likely_misspellings(employees: DataFrame) -> DataFrame:
         .join(sizes, "department")
         .join(sizes.toDF("suggestion", "suggestion_rows"), "suggestion")
         .where(F.col("suggestion_rows") >= MISSPELLING_ODDS * F.col("employee_rows"))
+        .where(F.length("suggestion") >= LETTERS_PER_EDIT * F.col("edits"))
         .select("department", "employee_rows", "suggestion", "suggestion_rows", "edits")
     )
     best_first = ["edits", F.desc("suggestion_rows"), "suggestion"]

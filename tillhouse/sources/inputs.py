@@ -32,12 +32,11 @@ class InputFolder:
 
     def raw(self, layout: Layout) -> DataFrame:
         """An already loaded raw table."""
-        scan = self._read(layout.raw_name, layout.columns)
-        return spread_over_cores(scan) if layout is TILL_LINES else scan
+        return self._read(layout, layout.raw_name, layout.columns)
 
     def feed(self, layout: Layout) -> DataFrame:
         """All messages that a feed has delivered so far."""
-        return self._read(layout.feed_name, layout.feed_columns)
+        return self._read(layout, layout.feed_name, layout.feed_columns)
 
     def has_csv_files(self, layout: Layout) -> bool:
         """Whether the delivery consists of CSV files rather than a table of their lines."""
@@ -46,7 +45,7 @@ class InputFolder:
     def csv_lines(self, layout: Layout) -> DataFrame:
         """The lines of the delivered CSV files, with file name and line number."""
         if not self.has_csv_files(layout):
-            return self._read(layout.csv_name, CSV_LINE_COLUMNS)
+            return self._read(layout, layout.csv_name, CSV_LINE_COLUMNS)
         return number_lines(scan_lines(self.spark.read, self._csv_folder(layout)))
 
     def feed_stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
@@ -62,8 +61,10 @@ class InputFolder:
     def _csv_folder(self, layout: Layout) -> str:
         return f"{self.location}/{layout.csv_name}"
 
-    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
+    def _read(self, layout: Layout, name: str, columns: Mapping[str, str]) -> DataFrame:
+        scan = self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
+        # Parsing even a few files of till lines takes longer than shuffling them.
+        return spread_over_cores(scan) if layout is TILL_LINES else scan
 
     def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
         # By default, Spark would skip a late file that is dated a week before the newest one.
