@@ -7,7 +7,7 @@ and void one another.
 from datetime import timedelta
 from random import Random
 
-from tests.support import FEED_START
+from tests.support import FEED_START, employee
 from tillhouse.sources import layouts
 
 UNREADABLE = [None, "", " ", "x", "4.0", "1e2", "\t4", "4\r", "4\n", "-", "٤", "9" * 20]
@@ -136,4 +136,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             {"file_name": f"{n % 3}.csv", "line_no": n // 3 + 1, "line": invent.csv_line(fields())}
             for n in range(size)
         ]
+    tables["raw_employees"] += _rehired_under_one_id()
     return tables
+
+
+def _rehired_under_one_id() -> list[dict]:
+    """Rows that differ only in their hire date, so that their sales count several times."""
+    return [
+        employee(5, last_name=name, hire_date=f"2020-01-0{day}")
+        for name, times in (("Second", 2), ("First", 1), ("Third", 3))
+        for day in range(1, times + 1)
+    ]

@@ -57,6 +57,23 @@ def test_ranks_are_rounded_before_they_meet_the_coaching_bar(spark):
     assert sorted(row.employee_id for row in targets.collect()) == list(range(139, 201))
 
 
+def test_a_timeline_runs_through_all_persons_who_share_an_id(spark):
+    months = [(None, 5)] * 2 + [(2024, 12)] * 5 + [(2025, None)] + [(2025, 3)] * 3
+    monthly = spark.createDataFrame(
+        [(*month, step) for step, month in enumerate(months)], "year int, month_num int, step int"
+    ).selectExpr(
+        "year",
+        "month_num",
+        "7 AS employee_id",
+        *(f"char(65 + step) AS {name}" for name in views.PROFILE),
+        *(f"step AS {name}" for name in ("hours_worked", *views.METRICS)),
+    )
+    sales = ("total_sales", "prev_total_sales")
+    trend = rows_of(views.EMPLOYEE_TREND.over(monthly=monthly), *sales)
+    assert trend == Counter(zip(range(11), [None, *range(10)]))
+    assert rows_of(views.EMPLOYEE_SCORECARD.over(monthly=monthly), *sales) == Counter([(10, 9)])
+
+
 def test_views_follow_later_changes_to_the_clean_tables(spark, messy_input, warehouse_dir):
     gold.gold_layer_publish(spark, messy_input, warehouse_dir)
     by_name = "SELECT * FROM gold.vw_employee_monthly"

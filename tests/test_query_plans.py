@@ -57,6 +57,21 @@ def test_a_filter_on_a_view_prunes_partitions(spark, wanted, period):
     assert re.search(rf"PartitionFilters: \[[^]]*period[^]]* = {period}\)", plan)
 
 
+def test_an_id_that_many_persons_share_does_not_fill_one_task(spark):
+    monthly = spark.range(30_000).selectExpr(
+        "2025 AS year",
+        "int(id % 10) AS month_num",
+        "if(id < 10000, 0, id div 10) AS employee_id",
+        *(f"string(id div 10) AS {name}" for name in views.PROFILE),
+        *(f"1.00 AS {name}" for name in views.METRICS),
+    )
+    many_tasks = {"shuffle.partitions": "40", "adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        trend = views.EMPLOYEE_TREND.over(monthly=monthly)
+        per_task = trend.groupBy(F.spark_partition_id()).agg(F.count("prev_total_sales")).collect()
+    assert max(rows for _, rows in per_task) < 2000
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
     facts = spark.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = facts.groupBy("key").agg(F.min("id").alias("first_id"))

@@ -1,7 +1,7 @@
 """Four selling styles, found by k-means.
 
-MLlib's k-means cannot be given a start. This one starts from the grouping that a manager would make
-by hand, above or below the median on sales and on protection, and so can only improve on it.
+`pyspark.ml`'s k-means cannot be given a start. This one starts from the grouping that a manager
+would make by hand, above or below the median on sales and on protection, and can only improve it.
 """
 
 from collections.abc import Mapping, Sequence

@@ -126,13 +126,29 @@ def with_month_ranks(rows: str) -> str:
             AND {_matching("attach", "own", "year", "month_num")}"""
 
 
-# Each monthly row with its place in the employee's timeline and the metrics of the row before.
-_TIMELINES = f"""(
-    SELECT *, row_number() OVER timeline AS step,
-        {_named({before: f"lag({metric}) OVER timeline" for metric, before in PREVIOUS.items()})}
-    FROM {{monthly}}
-    WINDOW timeline AS (PARTITION BY employee_id ORDER BY year, month_num, {_listed(PROFILE)})
-)"""
+def _timelines() -> str:
+    """SQL that adds to each monthly row the metrics of the employee id's row before it.
+
+    Very many persons may share an id, so rows first look back within their own month. Only the
+    first and last row of each month then meet per employee; those between go on in other lanes.
+    """
+    in_month = {f"near_{metric}": f"lag({metric}) OVER same_month" for metric in METRICS}
+    overall = {
+        before: f"if(place_in_month = 1, lag({metric}) OVER timeline, near_{metric})"
+        for metric, before in PREVIOUS.items()
+    }
+    return f"""(
+        SELECT * EXCEPT ({_listed(in_month)}, lane), {_named(overall)}
+        FROM (
+            SELECT *, {_named(in_month)}, row_number() OVER same_month AS place_in_month,
+                if(lead(true) OVER same_month, row_number() OVER same_month, 1) AS lane
+            FROM {{monthly}}
+            WINDOW same_month AS (
+                PARTITION BY year, month_num, employee_id ORDER BY {_listed(PROFILE)}
+            )
+        )
+        WINDOW timeline AS (PARTITION BY employee_id, lane ORDER BY year, month_num, place_in_month)
+    )"""
 
 
 def _previous_and_change(metric: str) -> str:
@@ -157,6 +173,7 @@ def _staff_summary(name: str, sales_column: str, group: str) -> View:
 
 # Lines are summed before they meet the staff list, so a busy login is no hot key in the join. A
 # line counts once for each employee row with its id, which multiplies amounts but not rates.
+# Clean ids are never null; the join is null-safe so that a much shared id can be split over tasks.
 EMPLOYEE_MONTHLY = View(
     "vw_employee_monthly",
     "total_sales",
@@ -167,8 +184,9 @@ EMPLOYEE_MONTHLY = View(
         {_named(RATES)}
     FROM (SELECT year, month_num, employee_id, {_named(TOTALS)} FROM {{lines}} GROUP BY ALL)
     JOIN (
-        SELECT employee_id, {_listed(PROFILE)}, count(*) AS copies FROM {{employees}} GROUP BY ALL
-    ) USING (employee_id)""",
+        SELECT employee_id AS listed_id, {_listed(PROFILE)}, count(*) AS copies
+        FROM {{employees}} GROUP BY ALL
+    ) ON employee_id <=> listed_id""",
 )
 
 PRODUCT_PERFORMANCE = View(
@@ -198,7 +216,7 @@ COACHING_TARGETS = View(
         CASE sign(protection_change) WHEN 1 THEN 'Improving' WHEN -1 THEN 'Declining' ELSE 'Stable'
             END AS attach_trend,
         '{COACHING_REASON}' AS coaching_reason
-    FROM ({with_month_ranks(_TIMELINES)})
+    FROM ({with_month_ranks(_timelines())})
     WHERE sales_per_hour_rank >= {STRONG_SELLER_RANK}
         AND protection_attach_rank <= {WEAK_ATTACH_RANK} AND protection_attach_rate > 0""",
 )
@@ -209,17 +227,18 @@ EMPLOYEE_TREND = View(
     f"""
     SELECT year, month_num, employee_id, first_name, last_name, department,
         {_listed(f"{metric}, {_previous_and_change(metric)}" for metric in PREVIOUS)}
-    FROM {_TIMELINES}""",
+    FROM {_timelines()}""",
 )
 
-# The timelines are already grouped by employee, so this needs no further shuffle and no join.
+# One aggregation finds both the latest row and the all-time figures, so there is nothing to join.
 EMPLOYEE_SCORECARD = View(
     "vw_employee_scorecard",
     "total_sales",
     f"""
     WITH careers AS (
-        SELECT max_by(struct(*), step) AS latest, struct({_named(all_time_figures())}) AS all_time
-        FROM {_TIMELINES}
+        SELECT max_by(struct(*), struct(year, month_num, place_in_month)) AS latest,
+            struct({_named(all_time_figures())}) AS all_time
+        FROM {_timelines()}
         GROUP BY employee_id
     )
     SELECT employee_id, first_name, last_name, department, position, employment_type,

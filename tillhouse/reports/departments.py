@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import text
 from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, in_other_month
 from tillhouse.functions.ratios import AMOUNT, amount_or_zero, percent, percent_of_positive
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.views import DEPARTMENT_SUMMARY
 
@@ -73,7 +74,7 @@ def labor_costs(monthly: DataFrame, employees: DataFrame) -> DataFrame:
         return F.sum(F.when(costed, F.expr(value)))
 
     return (
-        monthly.join(pay, "employee_id", "left")
+        join_null_safe(monthly, pay, ["employee_id"], "left")
         .groupBy(*MONTH, "department")
         .agg(
             F.count_if(costed).alias("costed_rows"),

@@ -122,8 +122,7 @@ def performance_by_tenure(monthly: DataFrame, employees: DataFrame) -> DataFrame
         month_index_of_day(F.min("hire_date")).alias("hire_month")
     )
     return (
-        monthly.where(IS_REAL_MONTH)
-        .join(hired, "employee_id")
+        join_null_safe(monthly.where(IS_REAL_MONTH), hired, ["employee_id"])
         .withColumn("tenure_months", (month_index() - F.col("hire_month")).try_cast("int"))
         .where("tenure_months >= 0")
         .groupBy("tenure_months")
