@@ -14,10 +14,14 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """The action's result for each item. A failure is raised once all actions have ended.
-
-    The threads inherit the caller's job group and tags, so cancelling the job reaches them too.
-    """
+    """The action's result for each item. A failure is raised once all actions have ended."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(_in_callers_job(spark, action), item) for item in items]
     return [one.result() for one in running]
+
+
+def _in_callers_job(spark: SparkSession, action: Callable) -> Callable:
+    """Let the action inherit the job group and tags, so that cancelling the job reaches it too."""
+    decorator = inheritable_thread_target(spark)
+    # With PYSPARK_PIN_THREAD off nothing can be inherited, and PySpark hands the session back.
+    return action if decorator is spark else decorator(action)
