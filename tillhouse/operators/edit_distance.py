@@ -60,14 +60,18 @@ def _start(segment: str, segments: int) -> str:
 
 
 def _cut_holes(entries: DataFrame, segments: int) -> DataFrame:
-    """One entry for each way of narrowing both holes to one of their non-empty parts."""
+    """One entry for each way of narrowing both holes to one of their non-empty parts.
+
+    Stored entries compress very well, so they are dealt out anew before they multiply.
+    """
     parts = _one_row_each(list(product(range(CUTS_PER_PASS), repeat=2)))
     not_empty = " AND ".join(
         f"{_start(hole, segments)} < {_start(f'{hole} + 1', segments)}"
         for hole in ("first_hole", "second_hole")
     )
     return (
-        entries.select("*", parts.alias("first_part", "second_part"))
+        entries.hint("rebalance", "serial")
+        .select("*", parts.alias("first_part", "second_part"))
         .withColumn("first_hole", F.expr(f"first_hole * {CUTS_PER_PASS} + first_part"))
         .withColumn("second_hole", F.expr(f"second_hole * {CUTS_PER_PASS} + second_part"))
         .where(f"first_hole <= second_hole AND {not_empty}")
@@ -101,10 +105,13 @@ def _with_company(entries: DataFrame, segments: int, crowded_above: int) -> Data
 
 
 def _compare(entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The true matches among the texts that share a signature, comparing each two of them once."""
     key = ["signature", *within]
-    shorter = entries.where(_IS_SHORTER_TEXT).selectExpr(*key, "text AS other")
+    texts = entries.groupBy(*key, "text").agg(F.expr(f"any({_IS_SHORTER_TEXT}) AS is_shorter"))
+    shorter = texts.where("is_shorter").selectExpr(*key, "text AS other")
     return (
-        entries.join(shorter, key)
+        texts.join(shorter, key)
+        .where("NOT is_shorter OR text < other")
         .selectExpr(
             *within,
             "least(text, other) AS text_a",
