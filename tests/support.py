@@ -74,8 +74,9 @@ def write_input(input_dir: Path, **sources: list[dict]) -> str:
 def run_sql(query: str, input_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the sources of an input folder."""
     with duckdb.connect() as database:
-        for name in SOURCES:
-            database.register(name, pq.read_table(f"{input_dir}/{name}.parquet"))
+        for source in Path(input_dir).glob("*.parquet"):
+            if source.stem in query:
+                database.register(source.stem, pq.read_table(source))
         return database.sql(query).to_arrow_table()
 
 

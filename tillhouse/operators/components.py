@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import LatestTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(downward.where("high > low").distinct())
+    store = LatestTable()
+    edges = store(downward.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS component")
 
 

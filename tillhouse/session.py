@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the warehouse. The jobs work on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,17 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the user has not made, for the length of a block."""
+    applied = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def fit_shuffles_to_input(spark: SparkSession, input_dir: str) -> None:
     """Start with enough shuffle partitions for the input; Spark merges those that stay small."""
     wanted = SharedPath(spark, input_dir).size() // INPUT_BYTES_PER_SHUFFLE_PARTITION

@@ -19,6 +19,10 @@ class SharedPath:
         """The location in full. The catalog would resolve a relative one differently."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The location in full and percent-encoded, as libraries other than Hadoop expect it."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -12,10 +12,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import defaults
 from tillhouse.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffle files that led to them are of no further use.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _run_folders: dict[str, str] = {}
 
 
@@ -45,7 +49,8 @@ def scratch_location(spark: SparkSession) -> str:
 
 def _store(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     location = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(location)
+    with defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -65,3 +70,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         yield partial(_store, spark, folder.location)
     finally:
         folder.remove()
+
+
+class LatestTable:
+    """A `materialize` for loops: storing a pass frees the table of the pass before it."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = OwnFolder(spark, _run_folder(spark), "pass")
+        stored = _store(spark, self._folder.location, rows)
+        if earlier:
+            earlier.remove()
+        return stored
