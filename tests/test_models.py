@@ -149,6 +149,14 @@ def test_all_segments_are_used_when_the_medians_split_nothing(spark):
     assert segments.selling_styles(stats.limit(1)).first().segment == 0
 
 
+def test_unsettled_segments_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    features = (f"id * id AS {name}" for name in segments.FEATURES)
+    stats = spark.range(25).selectExpr("id AS employee_id", "3 AS months_recorded", *features)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        segments.selling_styles(stats)
+
+
 def test_the_forecast_beats_repeating_last_year(spark, medium_input):
     result = forecast.department_sales_forecast(spark, medium_input)
     known = f"""

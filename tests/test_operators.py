@@ -148,5 +148,5 @@ def test_frequent_pairs_whether_or_not_baskets_count_as_huge(spark, min_baskets,
 def test_two_huge_baskets_are_not_paired_up(spark):
     """Their forty billion pairs would never finish."""
     huge = spark.range(200_000).selectExpr("explode(array(1, 2)) AS basket", "id AS item")
-    small = spark.range(5, 7).selectExpr("3 AS basket", "id AS item")
+    small = spark.range(200_000).selectExpr("if(id = 6, 5, id) + 3 AS basket", "id AS item")
     assert rows_of(frequent_pairs(huge.union(small), min_baskets=3)) == Counter([(5, 6, 3)])

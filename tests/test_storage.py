@@ -7,6 +7,7 @@ import pytest
 from tests.support import rows_of, stopping
 from tillhouse.storage.scratch import (
     CHECKPOINT_SETTING,
+    LatestTable,
     materialize,
     shared_folder,
     temporary_tables,
@@ -79,6 +80,14 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert not file.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    store = LatestTable()
+    first = store(spark.range(5))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert store(first.where("id > 0")).count() == 4
+    assert not file.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

@@ -2,9 +2,12 @@
 
 The model consists of counts, so a product's own contribution can be subtracted exactly. Each
 product is thus judged by all the others, and a wrong category cannot confirm itself.
+
+A product is weighed only for the categories in which its words or its brand occur, and for the two
+largest ones. Its price band then adds evidence, but is too common a clue to propose any.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
@@ -18,31 +21,37 @@ MIN_LABELED = 20
 PRIOR_PRODUCTS = 4
 
 
-def _clues() -> Column:
-    """Names are in upper case, so the clues in lower case cannot be mistaken for their words."""
-    price_band = F.concat(F.lit("price "), F.floor(F.log2("price")).cast("string"))
-    others = F.array("brand", price_band, F.lit("any product"))
-    return F.array_compact(F.array_union(F.split("product_name", r"\s+"), others))
+def _counts(rows: DataFrame, *clue: str) -> DataFrame:
+    """How often each value of the clue is `seen` in each `candidate` category."""
+    labeled = rows.dropna(subset=["label", *clue]).withColumnRenamed("label", "candidate")
+    return labeled.groupBy("candidate", *clue).agg(F.count("*").alias("seen"))
 
 
 def _predictions(products: DataFrame, labeled_count: int) -> DataFrame:
-    clues = products.select("serial", "label", F.explode(_clues()).alias("clue"))
-    candidate = F.col("label").alias("candidate")
-    sizes = products.groupBy(candidate).agg(F.count("*").alias("size"))
-    counts = clues.dropna().groupBy("clue", candidate).agg(F.count("*").alias("seen"))
-    model = join_null_safe(counts, sizes, ["candidate"])
+    products = products.withColumn("band", F.floor(F.log2("price")))
+    words = F.array_compact(F.array_union(F.split("product_name", r"\s+"), F.array("brand")))
+    clues = products.select("serial", "label", "band", F.explode(words).alias("clue"))
+    sizes = materialize(_counts(products).withColumnRenamed("seen", "size"))
+    # Two, because without the product itself its own category may be only the second largest.
+    largest = [row.candidate for row in sizes.orderBy(F.desc("size"), "candidate").take(2)]
+    fallbacks = products.withColumn("candidate", F.explode(F.lit(largest)))
 
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     others = labeled_count - F.col("label").isNotNull().cast("int")
-    evidence = F.log1p(F.col("seen") / F.col("size") * others / PRIOR_PRODUCTS)
-    scores = (
-        join_null_safe(clues, model, ["clue"])
-        .withColumns({"seen": F.col("seen") - own, "size": F.col("size") - own})
-        .where("seen > 0")
-        .groupBy("serial", "candidate", "size")
-        # Rounding keeps the order of summation from deciding a tie.
-        .agg(F.round(F.log("size") + F.sum(evidence), 9).alias("score"))
+    share = F.try_divide(F.col("seen") - own, F.col("size") - own)
+    evidence = F.zeroifnull(F.log1p(share * others / PRIOR_PRODUCTS))
+    proposed = join_null_safe(clues, _counts(clues, "clue"), ["clue"])
+    candidates = proposed.unionByName(fallbacks, allowMissingColumns=True)
+    by_words = (
+        join_null_safe(candidates, sizes, ["candidate"])
+        .where(F.col("size") > own)
+        .groupBy("serial", "label", "band", "candidate", "size")
+        .agg(F.sum(evidence).alias("from_words"))
     )
+    priced = join_null_safe(by_words, _counts(products, "band"), ["band", "candidate"], "left")
+    # Rounding keeps the order of summation from deciding a tie.
+    score = F.round(F.log(F.col("size") - own) + F.col("from_words") + evidence, 9)
+    scores = priced.withColumn("score", score)
     best = keep_first(scores, ["serial"], [F.desc("score"), "candidate"])
     return best.selectExpr("serial", "candidate AS predicted_category")
 

@@ -37,7 +37,10 @@ def selling_styles(stats: DataFrame) -> DataFrame:
     known = stats.where(F.col("months_recorded") >= MIN_MONTHS).select("employee_id", *FEATURES)
     points, placement = _scaled_with_start(materialize(known.dropna()))
     segments = _describe(points, placement, before=placement)
-    for _ in range(MAX_PASSES if segments else 0):
+    passes = 0
+    while segments:
+        if (passes := passes + 1) > MAX_PASSES:
+            raise ArithmeticError(f"the segments did not settle in {MAX_PASSES} passes")
         centers = _next_centers(segments)
         nearest = _nearest(centers)
         all_in_use = len(centers) == len(segments)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.kpis import IS_PLAN_CHANCE, totals
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.dataset import RetailData
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import LatestTable, materialize
 
 # The weight of the squared effects in the loss.
 PENALTY = 10.0
@@ -75,7 +75,8 @@ def _solve(cells: DataFrame, sellers: DataFrame, overall: float) -> DataFrame:
     """
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("diagonal")
-    sellers = materialize(sellers.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    store = LatestTable()
+    sellers = store(sellers.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
     last_misfit = float("inf")
     for _ in range(MAX_PASSES):
         misfit, error, smallest_rate = sellers.agg(
@@ -86,7 +87,7 @@ def _solve(cells: DataFrame, sellers: DataFrame, overall: float) -> DataFrame:
         if not error or error <= max(RELATIVE_TOLERANCE * smallest_rate, ABSOLUTE_TOLERANCE):
             return sellers
         turned = scaled_residual + misfit / last_misfit * direction
-        sellers = materialize(_with_response(cells, sellers.withColumn("direction", turned)))
+        sellers = store(_with_response(cells, sellers.withColumn("direction", turned)))
         step = misfit / sellers.agg(F.sum(direction * F.col("response"))).first()[0]
         sellers = sellers.withColumns(
             {"effect": effect + step * direction, "residual": residual - step * F.col("response")}

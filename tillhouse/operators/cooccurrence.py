@@ -21,8 +21,11 @@ PAIR = ["item_a", "item_b"]
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(item_a, item_b, baskets) with item_a < item_b, from distinct non-null (basket, item) rows.
 
-    `members` is read several times, so it should be a stored table.
+    `members` is read twice, so it should be a stored table. An item that is in too few baskets
+    cannot share enough of them, and is left out before anything is paired.
     """
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    members = materialize(join_null_safe(members, frequent, ["item"], "left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     huge = materialize(sizes.where(F.col("size") > block_size))
     ordinary = join_null_safe(members, huge, ["basket"], "left_anti")

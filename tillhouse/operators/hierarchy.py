@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import LatestTable, materialize, temporary_tables
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
     """Add each node's root and its depth below it. Both are null if the walk runs into a loop."""
-    walks = materialize(
+    store = LatestTable()
+    walks = store(
         links.selectExpr(
             "node",
             "parent",
@@ -33,7 +34,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         extended = extended.selectExpr(
             "node", "parent", "next.reached", "steps + next.steps AS steps", "next.ended"
         )
-        walks = materialize(walks.where("ended").unionByName(extended))
+        walks = store(walks.where("ended").unionByName(extended))
         open_before, open_now = open_now, walks.where("NOT ended").count()
     return walks.selectExpr(
         "node", "parent", "if(ended, reached, NULL) AS root", "if(ended, steps, NULL) AS depth"
@@ -47,10 +48,10 @@ def loop_members(links: DataFrame) -> DataFrame:
     the jumps only permute the remaining nodes, so all of them lie on loops.
     """
     jumps = links.where("parent IS NOT NULL").selectExpr("node", "parent AS target", "node AS loop")
-    size_before = None
+    size_before, store = None, LatestTable()
     while True:
         onward = jumps.selectExpr("node AS target", "struct(target, loop) AS next")
-        jumps = materialize(
+        jumps = store(
             jumps.join(jumps.selectExpr("target AS node").distinct(), "node")
             .join(onward, "target")
             .withColumn("renamed", F.expr("next.loop < loop"))
@@ -81,11 +82,12 @@ def sum_over_descendants(links: DataFrame, values: DataFrame, by: Sequence[str])
 
     below = total(values.join(jumps, "node"), "target").withColumnRenamed("target", "node")
     # `below` covers as many levels as a jump is long, and each pass doubles both.
-    while not jumps.isEmpty():
-        receivers = F.explode(F.array_compact(F.array("node", "target")))
-        passed_up = join_null_safe(below, jumps, ["node"], "left").withColumn("node", receivers)
-        below, jumps = total(passed_up, "node"), materialize(_doubled(jumps))
-    below = materialize(below)
+    with temporary_tables(links.sparkSession) as store:
+        while not jumps.isEmpty():
+            receivers = F.explode(F.array_compact(F.array("node", "target")))
+            passed_up = join_null_safe(below, jumps, ["node"], "left").withColumn("node", receivers)
+            below, jumps = total(passed_up, "node"), store(_doubled(jumps))
+        below = materialize(below)
 
     whole_loops = total(below.unionByName(values).join(loops, "node"), "loop")
     shared_out = join_null_safe(loops, whole_loops, ["loop"]).drop("loop")

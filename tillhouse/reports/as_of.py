@@ -23,12 +23,15 @@ def sales_by_department_of_the_day(lines: DataFrame, stated_assignments: DataFra
     """Monthly sales by the department that each seller was in on the day of the sale."""
     by_day = stated_assignments.withColumn("first_day", first_full_day(F.col("valid_from")))
     changes = keep_latest(by_day, ["employee_id", "first_day"], ["valid_from"])
+    seller_days = lines.groupBy(*MONTH, "employee_id", "sale_date")
+    days = seller_days.agg(*totals("line_count", "total_sales"))
     return (
-        join_as_of(lines, changes, ["employee_id"], day="sale_date", value="department")
+        join_as_of(days, changes, ["employee_id"], day="sale_date", value="department")
         .groupBy(*MONTH, "department")
         .agg(
             F.count_distinct("employee_id").alias("employee_count"),
-            *totals("line_count", "total_sales"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("total_sales").cast(AMOUNT).alias("total_sales"),
         )
     )
 
