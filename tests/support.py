@@ -22,7 +22,7 @@ from tillhouse.sources import layouts
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 SOURCES = {
     name: pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-    for layout in layouts.ALL
+    for layout in (*layouts.ALL, layouts.NEXT_QUARTER)
     for name, columns in (
         (layout.raw_name, layout.columns),
         (layout.csv_name, layouts.CSV_LINE_COLUMNS),

@@ -18,6 +18,14 @@ def test_a_job_fills_the_warehouse_and_writes_its_result(spark, small_input, tmp
     assert (tmp_path / "warehouse" / "silver" / "products").is_dir()
 
 
+def test_a_warehouse_gets_a_namespace_and_is_reopened_under_it(spark, empty_input, warehouse_dir):
+    options = ["--warehouse", warehouse_dir, "--namespace", "cli"]
+    main(["warehouse_full_refresh", empty_input, *options])
+    spark.sql("DROP SCHEMA cli_gold CASCADE")
+    main(["reopen", warehouse_dir])
+    assert spark.table("cli_gold.vw_store_monthly").isEmpty()
+
+
 def test_an_option_that_the_job_lacks_is_refused(small_input, capsys):
     with pytest.raises(SystemExit):
         main(["tenure_ramp", small_input, "--every", "1 minute"])

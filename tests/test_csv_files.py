@@ -1,15 +1,19 @@
-from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.messy_input import messy_tables
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, data_files, settings
 from tillhouse.plans import plain_sql
-from tillhouse.plans.bronze import bronze_layer_load
+from tillhouse.plans.bronze import bronze_layer_load, load_files
 from tillhouse.sources import layouts
 from tillhouse.sources.csv_dialects import PLAIN, QUOTED, accepted_rows, rejected_lines
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout, ddl
+from tillhouse.storage.scratch import shared_folder
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import stream_bronze_pos_ingest
 from tillhouse.streaming.runner import Pace
 
@@ -57,11 +61,47 @@ def csv_files(tmp_path_factory):
     return str(root)
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, csv_files):
-    with settings(spark, {"files.maxPartitionBytes": "20000", "files.openCostInBytes": "0"}):
-        lines = InputFolder(spark, csv_files).csv_lines(layouts.TILL_LINES)
-    found = lines.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line")
-    assert rows_of(found) == Counter(tuple(row.values()) for row in messy_tables(seed=1)["pos_csv"])
+SMALL_SPLITS = {"files.maxPartitionBytes": "20000", "files.openCostInBytes": "0"}
+
+
+def _with_short_file_names(rows):
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
+def test_split_files_keep_their_line_numbers_and_are_not_copied(spark, csv_files, messy_input):
+    scratch = shared_folder(spark)
+    before = data_files(scratch)
+    with settings(spark, SMALL_SPLITS):
+        delivery = InputFolder(spark, csv_files).delivery(layouts.TILL_LINES)
+        assert_matches_sql(delivery.accepted, plain_sql.LOADED_LINES, messy_input)
+    expected = f"FROM ({plain_sql.REJECTED_CSV_LINES}) WHERE table_name = 'raw_pos_transactions'"
+    rejected = assert_matches_sql(_with_short_file_names(delivery.rejected), expected, messy_input)
+
+    blocks = sum(path.stat().st_size // 20000 + 1 for path in Path(csv_files, "pos_csv").iterdir())
+    stored = (pq.read_metadata(scratch / path).num_rows for path in data_files(scratch) - before)
+    assert blocks > 10 and sum(stored) <= rejected + 2 * blocks + 3
+
+
+def test_three_unrelated_paths(spark, tmp_path, warehouse_dir):
+    """A header that comes again is data, and an empty first line is a header all the same."""
+    staff, catalog, tills = tmp_path / "staff [2025].txt", tmp_path / "{goods}", tmp_path / "t"
+    staff.write_bytes(b"a,,,,,,,,,\r\n" * 3)
+    (catalog / "older").mkdir(parents=True)
+    (catalog / "older" / "header only").write_bytes(b",,,,,,\n")
+    (catalog / "new").write_bytes(b"\n1,,,,,,\nbare\rreturn\n\n2,,,,,,")
+    tills.mkdir()
+    for _ in range(2):
+        account = load_files(Warehouse(spark, warehouse_dir), *map(str, (staff, catalog, tills)))
+        assert sorted(account.drop("file_name").collect()) == [
+            ("raw_employees", 2, 2, 0, None),
+            ("raw_products", 0, 0, 0, None),
+            ("raw_products", 4, 2, 2, 3),
+        ]
+    assert [row.manager_id for row in spark.table("bronze.raw_employees").collect()] == ["\r"] * 2
+    assert spark.table("bronze.raw_products").count() == 2
+    hidden = staff.rename(tmp_path / "_staff.csv")
+    with pytest.raises(ValueError, match="hidden"):
+        load_files(Warehouse(spark, warehouse_dir), *map(str, (hidden, catalog, tills)))
 
 
 def test_files_load_like_a_table_of_their_lines(spark, csv_files, messy_input):
@@ -71,6 +111,7 @@ def test_files_load_like_a_table_of_their_lines(spark, csv_files, messy_input):
 
 
 def test_files_stream_like_a_table_of_their_lines(spark, csv_files, messy_input):
-    loaded = stream_bronze_pos_ingest(spark, csv_files, pace=Pace(files_per_batch=2))
-    expected = f"SELECT * EXCLUDE (file_name) FROM ({plain_sql.LOADED_LINES_WITH_PLACE})"
-    assert_matches_sql(loaded.drop("file_name"), expected, messy_input)
+    with settings(spark, SMALL_SPLITS):
+        loaded = stream_bronze_pos_ingest(spark, csv_files, pace=Pace(files_per_batch=2))
+    expected = plain_sql.LOADED_LINES_WITH_PLACE
+    assert_matches_sql(_with_short_file_names(loaded), expected, messy_input)

@@ -15,10 +15,11 @@ from tests.support import (
 from tillhouse.maintenance import plain_sql as maintenance_sql
 from tillhouse.maintenance.merge import pos_merge_feed
 from tillhouse.plans import gold, plain_sql, silver, views
-from tillhouse.plans.refresh import inventory, warehouse_full_refresh
+from tillhouse.plans.refresh import inventory, refresh, warehouse_full_refresh
 from tillhouse.reports import plain_sql as report_sql
 from tillhouse.reports.products import category_brand_margin
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.warehouse import Warehouse
 
 
 def test_a_worked_month(spark, tmp_path):
@@ -93,14 +94,14 @@ def test_a_refresh_replaces_whatever_was_there(spark, messy_input, small_input,
 
 
 def test_a_restarted_refresh_keeps_what_it_had_finished(spark, messy_input, warehouse_dir):
-    warehouse_full_refresh(spark, messy_input)
-    uninterrupted = rows_of(inventory(spark))
+    refresh(other := Warehouse(spark), messy_input)
+    uninterrupted = rows_of(inventory(other))
 
-    # Each of the bronze layer's six tables gets two notes, so this stop falls in the silver layer.
-    with stopping(SharedPath, "write_json", on_call=15):
+    # The bronze layer writes twelve notes, and three mark the silver tables as being loaded.
+    with stopping(SharedPath, "write_json", on_call=18):
         warehouse_full_refresh(spark, messy_input, warehouse_dir, run_id="nightly")
     loaded = data_files(f"{warehouse_dir}/bronze")
     warehouse_full_refresh(spark, messy_input, warehouse_dir, run_id="nightly")
 
-    assert rows_of(inventory(spark)) == uninterrupted
+    assert rows_of(inventory(Warehouse(spark, warehouse_dir))) == uninterrupted
     assert data_files(f"{warehouse_dir}/bronze") == loaded

@@ -20,9 +20,13 @@ from tillhouse.maintenance import plain_sql
 from tillhouse.maintenance.backfill import pos_backfill_months
 from tillhouse.maintenance.merge import employees_upsert, pos_merge_feed, products_upsert
 from tillhouse.maintenance.monthly import employee_monthly_incremental
-from tillhouse.plans.silver import silver_pos_transactions
+from tillhouse.maintenance.replay import pos_quarantine_replay
+from tillhouse.plans.dataset import RetailData
+from tillhouse.plans.refresh import warehouse_full_refresh
+from tillhouse.plans.silver import silver_layer_rebuild, silver_pos_transactions
+from tillhouse.reports.stores import branch_monthly_kpis
 from tillhouse.storage.files import SharedPath
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import UnfinishedTableError, Warehouse
 
 
 @pytest.mark.parametrize(
@@ -73,7 +77,7 @@ def test_a_month_that_only_gains_lines_keeps_its_files(spark, three_months, ware
     assert before < data_files(april)
 
 
-@pytest.mark.parametrize("step", range(1, 9))
+@pytest.mark.parametrize("step", range(1, 11))
 def test_a_stop_at_any_step_is_repaired_by_running_again(spark, three_months, warehouse_dir, step):
     with stopping(SharedPath, "write_json", on_call=step):
         employee_monthly_incremental(spark, three_months, warehouse_dir)
@@ -95,7 +99,7 @@ def test_the_monthly_table_catches_up_with_other_jobs(spark, three_months, wareh
     assert months_and_departments() == Counter((month, "VIDEO") for month in (4, 6, 7))
 
 
-def test_a_void_outlasts_older_messages_and_a_rebuild(spark, tmp_path, warehouse_dir):
+def test_a_void_outlasts_older_messages_and_can_be_sent_again(spark, tmp_path, warehouse_dir):
     def merged_ids(*messages):
         folder = tmp_path / str(len(list(tmp_path.iterdir())))
         given = write_input(folder, raw_pos_transactions=[till_line(1)], pos_feed=list(messages))
@@ -109,8 +113,70 @@ def test_a_void_outlasts_older_messages_and_a_rebuild(spark, tmp_path, warehouse
     assert merged_ids(message(10, till_line(1), hours=3)) == [10]
 
 
+@pytest.mark.parametrize(
+    ("reload", "amounts"),
+    [
+        (silver_layer_rebuild, [77, 77]),
+        (warehouse_full_refresh, [77, 77]),
+        (pos_backfill_months, [77]),
+    ],
+)
+def test_a_reload_forgets_the_voids_that_it_undoes(spark, tmp_path, warehouse_dir, reload, amounts):
+    def given(name, amount, hours):
+        line = {"file_name": "a.csv", "line_no": 2, "line": ",".join(till_line(1).values())}
+        feed = [message(n + hours, till_line(n, sale_amount=amount), hours=hours) for n in (1, 2)]
+        sources = {"raw_pos_transactions": [till_line(1)], "pos_csv": [line], "pos_feed": feed}
+        return write_input(tmp_path / name, **sources)
+
+    voids = given("voids", "0", hours=20)
+    assert pos_merge_feed(spark, voids, warehouse_dir).isEmpty()
+    reload(spark, voids, warehouse_dir)
+    merged = pos_merge_feed(spark, given("older corrections", "77.00", hours=10), warehouse_dir)
+    assert [row.sale_amount for row in merged.collect()] == amounts
+
+
+def test_a_report_refuses_a_half_merged_table(spark, three_months, warehouse_dir):
+    with stopping(Warehouse, "append"):
+        pos_merge_feed(spark, three_months, warehouse_dir)
+    with pytest.raises(UnfinishedTableError, match="feed merge"):
+        branch_monthly_kpis(spark, warehouse_dir)
+    with pytest.raises(UnfinishedTableError, match="feed merge"):
+        pos_backfill_months(spark, three_months, warehouse_dir)
+    assert not spark.catalog.tableExists("silver.pos_transactions")
+    pos_merge_feed(spark, three_months, warehouse_dir)
+    months = rows_of(branch_monthly_kpis(spark, warehouse_dir), "month_num")
+    assert months == Counter([(4,), (6,), (7,)])
+
+
+def test_reports_use_the_stored_months_only_while_current(spark, three_months, warehouse_dir):
+    stored = RetailData(spark, warehouse_dir).monthly()
+    assert stored.count() == 3 and all("/gold/" in path for path in stored.inputFiles())
+    pos_merge_feed(spark, three_months, warehouse_dir)
+    months = rows_of(RetailData(spark, warehouse_dir).monthly(), "month_num")
+    assert months == Counter([(4,), (6,), (7,)])
+
+
+@pytest.mark.parametrize(("method", "call"), [("append", 1), ("append", 2), ("rewrite", 1)])
+def test_a_replay_may_be_stopped_and_repeated(spark, tmp_path, warehouse_dir, method, call):
+    amounts = ["20", "$5", "$5", "(1)", "$0", "$(3)"]
+    lines = [till_line(amounts.index(amount), sale_amount=amount) for amount in amounts]
+    given = write_input(tmp_path / "input", raw_pos_transactions=lines)
+    silver_pos_transactions(spark, given, warehouse_dir)
+    loaded = data_files(f"{warehouse_dir}/silver/pos_transactions")
+    with stopping(Warehouse, method, on_call=call):
+        pos_quarantine_replay(spark, given, warehouse_dir)
+    for _ in range(2):
+        months = pos_quarantine_replay(spark, given, warehouse_dir)
+        assert months.collect() == [(2025, 7, 3, 24, 2, 4)]
+    assert loaded < data_files(f"{warehouse_dir}/silver/pos_transactions")
+    quarantine = spark.table("quarantine.raw_pos_transactions")
+    assert rows_of(quarantine, "sale_amount") == Counter([("$0",), ("$(3)",)])
+    silver_pos_transactions(spark, given, warehouse_dir)
+    assert pos_quarantine_replay(spark, given, warehouse_dir).first().recovered_lines == 2
+
+
 def test_a_stopped_backfill_can_be_run_again(spark, small_input, warehouse_dir):
-    with stopping(Warehouse, "register"):
+    with stopping(Warehouse, "replace_partitions"):
         pos_backfill_months(spark, small_input, warehouse_dir)
     other_month = f"{warehouse_dir}/silver/pos_transactions/period=202402"
     untouched = data_files(other_month)

@@ -33,6 +33,10 @@ PLAIN_SQL = {
     "silver_pos_transactions": layer_sql.CLEAN_LINES,
     "silver_products": layer_sql.CLEAN_PRODUCTS,
     "warehouse_full_refresh": layer_sql.STORE_MONTHS_FROM_CSV,
+    "warehouse_gated_publish": layer_sql.DELIVERY_VERDICTS,
+    "warehouses_side_by_side": layer_sql.INVENTORIES_SIDE_BY_SIDE,
+    "pos_quarantine_replay": maintenance_sql.RECOVERED_MONTHS,
+    "warehouse_incremental_update": maintenance_sql.RESTATED_DEPARTMENT_MONTHS,
     "employee_assignment_history": maintenance_sql.ASSIGNMENT_PERIODS,
     "employee_monthly_incremental": maintenance_sql.MERGED_EMPLOYEE_MONTHS,
     "employees_upsert": maintenance_sql.MERGED_EMPLOYEES,

@@ -10,7 +10,6 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans import views
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.gold import gold_layer_publish
-from tillhouse.sources.inputs import spread_over_cores
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark, small_input):
@@ -29,9 +28,8 @@ def test_filters_do_not_parse_a_column_again(spark, small_input):
     assert plan.count("RLIKE(product_id") == plan.count("RLIKE(sale_amount") == 1
 
 
-def test_a_large_scan_is_not_shuffled_for_parallelism(spark):
-    large = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_over_cores(large) is large
+def test_cleaning_takes_one_shuffle_whatever_the_size(spark, small_input):
+    assert final_plan(RetailData(spark, small_input).lines()).count("Exchange") == 1
 
 
 @pytest.fixture(scope="module")
@@ -42,21 +40,42 @@ def published(spark, small_input):
 @pytest.mark.usefixtures("published")
 @pytest.mark.parametrize("view", views.VIEWS, ids=lambda view: view.name)
 def test_each_view_scans_the_lines_once_and_sorts_no_whole_month(spark, view):
-    plan = final_plan(spark.table(view.full_name))
+    plan = final_plan(spark.table(f"gold.{view.name}"))
     assert plan.count("FileScan parquet spark_catalog.silver.pos_transactions") == 1
     assert not re.search("percent_rank|SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
 @pytest.mark.usefixtures("published")
 @pytest.mark.parametrize(("wanted", "period"), [("true", "2024"), ("month_num = 5", "202405")])
-def test_a_filter_on_a_view_prunes_partitions(spark, wanted, period):
-    query = f"SELECT * FROM gold.vw_store_monthly WHERE year = 2024 AND {wanted}"
+@pytest.mark.parametrize(
+    "view", ["employee_monthly", "product_performance", "department_summary", "store_monthly"]
+)
+def test_a_filter_on_a_view_of_single_months_prunes_partitions(spark, view, wanted, period):
+    query = f"SELECT * FROM gold.vw_{view} WHERE year = 2024 AND {wanted}"
     with settings(spark, {"maxMetadataStringLength": "1000"}):
         plan = final_plan(spark.sql(query))
     assert "EqualTo(year,2024)" in plan
     assert re.search(rf"PartitionFilters: \[[^]]*period[^]]* = {period}\)", plan)
 
 
+@pytest.mark.usefixtures("published")
+@pytest.mark.parametrize("view", ["monthly", "trend", "scorecard"])
+def test_a_filter_on_one_employee_reaches_the_scan_of_the_lines(spark, view):
+    with settings(spark, {"maxMetadataStringLength": "1000"}):
+        plan = final_plan(spark.table(f"gold.vw_employee_{view}").where("employee_id = 100"))
+    assert re.search(r"pos_transactions\[.*PushedFilters: .*Equal\w+\(employee_id,100\)", plan)
+
+
+@pytest.mark.usefixtures("published")
+def test_the_coaching_view_builds_its_standings_once(spark):
+    plan = final_plan(spark.table("gold.vw_coaching_targets"))
+    first_keys = re.findall(r"- Exchange hashpartitioning\((\w+)", plan)
+    assert len(first_keys) < 11
+    # Whether the sides of a null-safe join are shuffled depends on their sizes.
+    assert len(first_keys) - first_keys.count("coalesce") <= 7
+    assert plan.count(" Expand [") == 1
+
+
 def test_an_id_that_many_persons_share_does_not_fill_one_task(spark):
     monthly = spark.range(30_000).selectExpr(
         "2025 AS year",

@@ -8,7 +8,9 @@ import pytest
 from tests.messy_input import messy_tables
 from tests.support import (
     assert_matches_sql,
+    data_files,
     deliver,
+    employee,
     message,
     rows_of,
     stopping,
@@ -17,7 +19,7 @@ from tests.support import (
 )
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import ingest, live_sales, monitors, plain_sql
-from tillhouse.streaming.runner import STREAM_SETTINGS
+from tillhouse.streaming.runner import STREAM_SETTINGS, Pace
 
 STREAMS = {
     ingest.stream_bronze_pos_ingest: plain_sql.INGESTED_LINES,
@@ -81,3 +83,47 @@ def test_later_sales_withdraw_an_alert(spark, tmp_path, warehouse_dir):
     assert monitors.stream_return_alerts(spark, given, warehouse_dir).isEmpty()
     assert spark.table(monitors.RETURN_ALERTS.full_name).isEmpty()
     assert not any(spark.conf.get(name, None) for name in STREAM_SETTINGS)
+
+
+@pytest.mark.parametrize(
+    ("stream", "restated"),
+    [
+        (live_sales.stream_silver_pos, set()),
+        (live_sales.stream_daily_store_sales, set()),
+        (live_sales.stream_employee_monthly, {"period=202507"}),
+    ],
+    ids=["lines", "daily", "monthly"],
+)
+def test_a_correction_rewrites_one_day_of_lines(spark, tmp_path, warehouse_dir, stream, restated):
+    def sale(number, day, amount=20):
+        line = till_line(day, employee_id=day % 2, sale_date=f"2025-07-{day}", sale_amount=amount)
+        return message(number, line, hours=number)
+
+    month, staff = [sale(day, day) for day in range(10, 30)], [employee(0), employee(1)]
+    given = write_input(tmp_path / "input", pos_feed=month, raw_employees=staff)
+    stream(spark, given, warehouse_dir)
+    before = data_files(warehouse_dir)
+    deliver(given, "pos_feed", [sale(50, 15, amount=77), sale(51, 17, amount=0)])
+    assert_matches_sql(stream(spark, given, warehouse_dir), STREAMS[stream], given)
+    changed = {path.parent.name for path in before ^ data_files(warehouse_dir)}
+    assert changed == {"day=20250715", "day=20250717", *restated}
+
+
+def test_many_batches_share_the_partition_of_their_day(spark, tmp_path):
+    given, line = write_input(tmp_path), ",".join(till_line(1).values())
+    for number in range(12):
+        deliver(given, "pos_csv", [{"file_name": f"{number}.csv", "line_no": 2, "line": line}])
+    loaded = ingest.stream_bronze_pos_ingest(spark, given, pace=Pace(files_per_batch=1))
+    name = ingest.INGESTED_LINES.full_name
+    assert loaded.count() == spark.table(name).select("batch_id").distinct().count() == 12
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() <= 2
+
+
+def test_a_batch_without_a_new_gap_leaves_the_gaps_alone(spark, tmp_path, warehouse_dir):
+    sent = [message(hour, till_line(hour), hours=hour) for hour in (0, 100, 101)]
+    given = write_input(tmp_path / "input", pos_feed=sent[:2])
+    monitors.stream_store_feed_gaps(spark, given, warehouse_dir)
+    before = data_files(f"{warehouse_dir}/gold")
+    deliver(given, "pos_feed", sent[2:])
+    assert monitors.stream_store_feed_gaps(spark, given, warehouse_dir).count() == 1
+    assert data_files(f"{warehouse_dir}/gold") == before

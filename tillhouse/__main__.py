@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from tillhouse.jobs import Job, find_jobs
+from tillhouse.plans.refresh import reopened_inventory
 from tillhouse.session import create_session, fit_shuffles_to_input
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import Pace
 
 # The options that are handed on to a job, by the name of its parameter.
@@ -26,6 +28,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     add("input_dir", metavar="INPUT_DIR", help="a folder of sources, or a warehouse to report on")
     add("--warehouse", dest="warehouse_dir", metavar="DIR", help="where the job keeps its tables")
+    add("--namespace", metavar="NAME", help="name the warehouse's schemas NAME_gold and so on")
     add("--run-id", help="names a refresh; give the same name again to resume it")
     add("--every", dest="pace", type=Pace, metavar="INTERVAL", help="keep a stream running")
     add("--output", metavar="DIR", help="write the result to this new folder instead of showing it")
@@ -33,7 +36,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+    jobs = {"reopen": reopened_inventory, **find_jobs()}
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
@@ -41,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     for name in options.keys() - parameters.keys():
         parser.error(f"{arguments.job} does not take {JOB_OPTIONS[name]}")
+    if arguments.namespace and not arguments.warehouse_dir:
+        parser.error("--namespace needs --warehouse")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -50,6 +55,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     # A stream shuffles only a batch at a time, and keeps its first partition count for good.
     if "pace" not in parameters:
         fit_shuffles_to_input(spark, arguments.input_dir)
+    if arguments.namespace:
+        named = Warehouse(spark, arguments.warehouse_dir, namespace=arguments.namespace)
+        options["warehouse_dir"] = named.location
     result = job(spark, arguments.input_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -8,7 +8,7 @@ MONTH = ("year", "month_num")
 IS_REAL_MONTH = "year IS NOT NULL AND month_num BETWEEN 1 AND 12"
 
 # Stored tables are partitioned by period: yyyymm within these years, OTHER_PERIOD for the rest.
-# However dirty the data, a table therefore has at most 1,561 partitions.
+# However dirty the data, a table thus has at most 1,561 partitions, or 32 times as many by day.
 FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR = 1970, 2099
 OTHER_PERIOD = 0
 
@@ -62,6 +62,20 @@ def period_of_day(day: Column) -> Column:
     return period(F.year(day), F.month(day))
 
 
+def day_number(month: Column, day: Column) -> Column:
+    """A storage period followed by the two digits of a date's day of the month; 00 for null."""
+    return month * 100 + F.zeroifnull(F.dayofmonth(day))
+
+
+def period_of_day_number(number: int) -> int:
+    return number // 100
+
+
+def days_of_period(month: int) -> range:
+    """All day numbers that can lie in a storage period."""
+    return range(month * 100, month * 100 + 32)
+
+
 def utc_day(moment: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

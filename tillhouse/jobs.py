@@ -23,6 +23,8 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"tillhouse.{name}") for name in JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".plain_sql"):
+                continue
             functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
             jobs.update((name, function) for name, function in functions if _is_job(function))
     return jobs

@@ -7,11 +7,12 @@ from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, OTHER_PERIOD
 from tillhouse.functions.kpis import totals
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.silver import ensure_stored, without_message
-from tillhouse.sources.csv_dialects import accepted_rows
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.storage.scratch import materialize, temporary_tables
 from tillhouse.storage.warehouse import Warehouse
 
+BACKFILL = "backfill"
+
 
 def backfill(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Let each real month among the raw rows replace the stored one; return those months.
@@ -26,11 +27,13 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         months = materialize(delivered.select(*MONTH).distinct())
         periods = table.partitioning.values_in(months)
         is_far_off = table.partitioning.value() == OTHER_PERIOD
-        if own_periods := [period for period in periods if period != OTHER_PERIOD]:
-            warehouse.replace_partitions(table, delivered.where(~is_far_off), own_periods)
-        if OTHER_PERIOD in periods:
-            kept = warehouse.read(table, [OTHER_PERIOD]).join(months, list(MONTH), "left_anti")
-            warehouse.rewrite(table, delivered.where(is_far_off).unionByName(kept), [OTHER_PERIOD])
+        kept = warehouse.read(table, [OTHER_PERIOD]).join(months, list(MONTH), "left_anti")
+        with warehouse.updating(BACKFILL, table):
+            if own_periods := [period for period in periods if period != OTHER_PERIOD]:
+                warehouse.replace_partitions(table, delivered.where(~is_far_off), own_periods)
+            if OTHER_PERIOD in periods:
+                far_off = delivered.where(is_far_off).unionByName(kept)
+                warehouse.rewrite(table, far_off, [OTHER_PERIOD])
     return months
 
 
@@ -39,9 +42,8 @@ def pos_backfill_months(
 ) -> DataFrame:
     """Backfill silver.pos_transactions from the till files, and sum up each month afterwards."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ensure_stored(warehouse, input_dir, LINES)
-    delivery = InputFolder(spark, input_dir).csv_lines(LINES.layout)
-    reloaded = backfill(warehouse, accepted_rows(delivery, LINES.layout))
+    ensure_stored(warehouse, input_dir, LINES, resuming=BACKFILL)
+    reloaded = backfill(warehouse, InputFolder(spark, input_dir).delivery(LINES.layout).accepted)
     return (
         warehouse.read(LINES.table)
         .groupBy(*MONTH)

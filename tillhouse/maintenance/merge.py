@@ -4,9 +4,12 @@ Every stored row remembers the message that wrote it, and only a later message m
 feed can therefore be applied in any batches, in any order and any number of times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.calendar import FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR
 from tillhouse.maintenance.feeds import CATALOG_FEED, STAFF_FEED, TILL_FEED, Feed
 from tillhouse.operators.joins import join_null_safe
@@ -16,9 +19,21 @@ from tillhouse.sources.layouts import MESSAGE_ORDER
 from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.warehouse import Warehouse
 
+FEED_MERGE = "feed merge"
+
 _VERSION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
+def merge_feeds(
+    warehouse: Warehouse, input_dir: str, feeds: Sequence[Feed], kind: str = FEED_MERGE
+) -> None:
+    """Apply all that the feeds have delivered as one update, which no report can see halfway."""
+    inputs = InputFolder(warehouse.spark, input_dir)
+    delivered = [(feed, inputs.feed(feed.entity.layout)) for feed in feeds]
+    with warehouse.updating(kind, *(feed.entity.table for feed in feeds)):
+        map_concurrently(warehouse.spark, lambda one: merge(warehouse, *one), delivered)
+
+
 def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
     """Apply raw messages to the feed's table.
 
@@ -29,9 +44,14 @@ def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
     warehouse.finish_rewrite(table)
     with temporary_tables(warehouse.spark) as store:
         latest = store(feed.latest(messages))
-        changes = store(_not_yet_applied(warehouse, feed, latest))
+        changes = _not_yet_applied(warehouse, feed, latest)
         if feed.is_void:
-            _remember_voids(warehouse, feed, changes)
+            days = feed.entity.voids.partitioning.values_in(latest)
+            voids = warehouse.read(feed.entity.voids, days)
+            changes = store(_not_voided(feed, changes, voids))
+            _remember_voids(warehouse, feed, changes, voids)
+        else:
+            changes = store(changes)
         losing, gaining = _changed_partitions(feed, changes)
         new_rows = feed.without_voids(changes).select(*table.columns)
         if losing:
@@ -88,17 +108,20 @@ def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> Dat
     )
     changes = join_null_safe(latest, known, feed.key, "left")
     changes = changes.where(f"stored_version IS NULL OR stored_version < {_VERSION}")
-    if feed.is_void:
-        voids = warehouse.read(feed.voids).selectExpr(*feed.key, f"{_VERSION} AS voided_by")
-        voided_since = F.expr(f"voided_by > {_VERSION}")
-        changes = join_null_safe(changes, voids, feed.key, "left_anti", also=voided_since)
     return changes.drop("stored_version")
 
 
-def _remember_voids(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> None:
-    new_voids = changes.where(feed.is_void).join(warehouse.read(feed.voids), "message_id", "anti")
-    if not new_voids.isEmpty():
-        warehouse.append(feed.voids, new_voids, partitions=None)
+def _not_voided(feed: Feed, changes: DataFrame, voids: DataFrame) -> DataFrame:
+    """Without messages older than a void of their key, unless a backfill has restored the row."""
+    voided_since = F.expr(f"voided_by > {_VERSION} AND stored_in IS NULL")
+    versions = voids.selectExpr(*feed.key, f"{_VERSION} AS voided_by")
+    return join_null_safe(changes, versions, feed.key, "left_anti", also=voided_since)
+
+
+def _remember_voids(warehouse: Warehouse, feed: Feed, changes: DataFrame, voids: DataFrame) -> None:
+    new_voids = changes.where(feed.is_void).join(voids, "message_id", "left_anti")
+    if days := feed.entity.voids.partitioning.values_in(new_voids):
+        warehouse.append(feed.entity.voids, new_voids, days)
 
 
 def _changed_partitions(feed: Feed, changes: DataFrame) -> tuple[list[int], list[int]]:
@@ -111,8 +134,8 @@ def _changed_partitions(feed: Feed, changes: DataFrame) -> tuple[list[int], list
 
 
 def _merge_and_read(warehouse: Warehouse, input_dir: str, feed: Feed) -> DataFrame:
-    ensure_stored(warehouse, input_dir, feed.entity)
-    merge(warehouse, feed, InputFolder(warehouse.spark, input_dir).feed(feed.entity.layout))
+    ensure_stored(warehouse, input_dir, feed.entity, resuming=FEED_MERGE)
+    merge_feeds(warehouse, input_dir, [feed])
     return warehouse.read(feed.entity.table).drop("sent_at")
 
 

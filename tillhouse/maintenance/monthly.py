@@ -1,49 +1,23 @@
-"""A stored copy of the monthly employee view that follows the till feed month by month."""
+"""Keeping the stored monthly employee table in step with the till feed, month by month."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.ratios import AMOUNT
-from tillhouse.maintenance.derived import DerivedTable
 from tillhouse.maintenance.feeds import TILL_FEED
-from tillhouse.maintenance.merge import merge
+from tillhouse.maintenance.merge import FEED_MERGE, merge_feeds
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.silver import ensure_stored
-from tillhouse.plans.views import EMPLOYEE_MONTHLY, METRICS, PROFILE
-from tillhouse.sources.inputs import InputFolder
-from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
+from tillhouse.plans.stored_monthly import STORED_MONTHLY
 from tillhouse.storage.warehouse import Warehouse
 
-MONTHLY_COLUMNS = {
-    "month_num": "int",
-    "year": "int",
-    "employee_id": "bigint",
-    **dict.fromkeys(PROFILE, "string"),
-    "hours_worked": "int",
-    **dict.fromkeys(METRICS, AMOUNT),
-}
-
-
-def stored_monthly(name: str, source: Table) -> DerivedTable:
-    """The monthly employee table over till lines that are partitioned by booked month."""
-    return DerivedTable(
-        Table("gold", name, MONTHLY_COLUMNS, BY_BOOKED_MONTH),
-        lambda lines, employees: EMPLOYEE_MONTHLY.over(lines=lines, employees=employees),
-        source,
-        lookups=(EMPLOYEES.table,),
-    )
-
-
-STORED_MONTHLY = stored_monthly("employee_monthly", LINES.table)
-
 
 def employee_monthly_incremental(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the till feed, and restate the months that it touches in gold.employee_monthly."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ensure_stored(warehouse, input_dir, EMPLOYEES, LINES)
-    if not warehouse.holds(STORED_MONTHLY.table):
+    ensure_stored(warehouse, input_dir, EMPLOYEES, LINES, resuming=FEED_MERGE)
+    if not warehouse.holds(STORED_MONTHLY.table) and not warehouse.unfinished_update(LINES.table):
         STORED_MONTHLY.catch_up(warehouse)
-    merge(warehouse, TILL_FEED, InputFolder(spark, input_dir).feed(LINES.layout))
+    merge_feeds(warehouse, input_dir, [TILL_FEED])
     STORED_MONTHLY.catch_up(warehouse)
     return warehouse.read(STORED_MONTHLY.table)

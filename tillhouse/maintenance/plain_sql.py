@@ -1,12 +1,14 @@
 """The tables after merges and backfills in plain DuckDB SQL, for the tests to compare with."""
 
-from tillhouse.functions.plain_sql import REAL_MONTH, amount, ascending, same
+from tillhouse.functions.plain_sql import REAL_MONTH, amount, ascending, decimal, identifier, same
 from tillhouse.plans.plain_sql import (
     CLEAN_EMPLOYEES,
     CLEAN_LINES,
     CLEAN_PRODUCTS,
+    DEPARTMENT_MONTHS,
     LINE_KEY,
     employee_months,
+    over_clean_tables,
     over_csv_files,
     typed_employees,
     typed_lines,
@@ -69,3 +71,43 @@ ASSIGNMENT_PERIODS = f"""
     SELECT employee_id, (row_number() OVER career)::INTEGER AS version, department, position,
         valid_from, lead(valid_from) OVER career AS valid_to
     FROM changed WINDOW career AS (PARTITION BY employee_id ORDER BY valid_from NULLS FIRST)"""
+
+RESTATED_DEPARTMENT_MONTHS = f"""
+    WITH old AS (SELECT *, true AS present FROM ({DEPARTMENT_MONTHS})),
+    new AS (
+        SELECT *, true AS present
+        FROM ({over_clean_tables(DEPARTMENT_MONTHS, MERGED_LINES, MERGED_EMPLOYEES)})
+    )
+    SELECT ifnull(old.year, new.year) AS year, ifnull(old.month_num, new.month_num) AS month_num,
+        ifnull(old.department, new.department) AS department,
+        CASE WHEN old.present IS NULL THEN 'added' WHEN new.present IS NULL THEN 'removed'
+            WHEN old IS DISTINCT FROM new THEN 'restated' ELSE 'unchanged' END AS status,
+        old.employee_count AS employees_before, new.employee_count AS employees_after,
+        old.department_total_sales AS sales_before, new.department_total_sales AS sales_after,
+        old.avg_protection_attach_rate AS attach_before,
+        new.avg_protection_attach_rate AS attach_after
+    FROM old FULL JOIN new ON {same("old", "new", "year, month_num, department")}"""
+
+_REPAIRED_ROWS = f"""
+    SELECT * EXCLUDE (seller, paid) REPLACE (
+        CASE WHEN regexp_full_match(seller, 'E[0-9]+') THEN seller[2:]
+            WHEN regexp_full_match(seller, '[0-9]+[.]0') THEN seller[:-3] ELSE seller
+        END AS employee_id,
+        CASE WHEN paid LIKE '$%' THEN paid[2:] WHEN paid LIKE '(%)' THEN '-' || paid[2:-2] ELSE paid
+        END AS sale_amount
+    )
+    FROM (
+        SELECT *, trim(employee_id, ' ') AS seller, trim(sale_amount, ' ') AS paid
+        FROM raw_pos_transactions
+        WHERE {identifier("employee_id")} IS NULL OR ifnull({decimal("sale_amount")}, 0) = 0
+    )"""
+RECOVERED_MONTHS = f"""
+    WITH target AS ({CLEAN_LINES}), repaired AS ({_REPAIRED_ROWS}),
+    recovered AS (
+        SELECT * FROM ({CLEAN_LINES.replace("raw_pos_transactions", "repaired")}) clean
+        ANTI JOIN target ON {same("clean", "target", LINE_KEY)}
+    )
+    SELECT year, month_num, count(*) AS line_count, {amount("sum(sale_amount)")} AS total_sales,
+        count(back) AS recovered_lines, {amount("ifnull(sum(back), 0)")} AS recovered_sales
+    FROM (FROM target UNION ALL BY NAME SELECT *, sale_amount AS back FROM recovered)
+    GROUP BY ALL"""

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import layouts
-from tillhouse.sources.csv_dialects import (
-    IS_DATA_LINE,
-    PLAIN,
-    QUOTED,
-    REJECTED_COLUMNS,
-    Dialect,
-    accepted_rows,
-    rejected_lines,
-)
+from tillhouse.sources.csv_dialects import PLAIN, QUOTED, REJECTED_COLUMNS, Dialect
+from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import Layout
 from tillhouse.storage.tables import Table
@@ -41,26 +34,56 @@ def read_raw(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     return InputFolder(spark, location).raw(layout)
 
 
-def load(warehouse: Warehouse, layout: Layout, lines: DataFrame, dialect: Dialect = PLAIN) -> None:
+def load(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace a raw table with the lines that fit it, and its quarantine with the others."""
     contents = [
-        (raw_table(layout), accepted_rows(lines, layout, dialect)),
-        (quarantine_table(layout), rejected_lines(lines, layout, dialect)),
+        (raw_table(delivery.layout), delivery.accepted),
+        (quarantine_table(delivery.layout), delivery.rejected),
     ]
     map_concurrently(warehouse.spark, lambda content: warehouse.replace(*content), contents)
 
 
+def load_files(
+    warehouse: Warehouse, employees: str, products: str, till_lines: str, dialect: Dialect = PLAIN
+) -> DataFrame:
+    """Replace the raw layer from three paths, each a CSV file or a folder of them.
+
+    Returns for each file its lines after the header, how many of them were loaded and rejected,
+    and the number of the first rejected one. Nothing is replaced unless all paths can be read.
+    """
+    spark, paths = warehouse.spark, zip((employees, products, till_lines), layouts.ALL)
+    deliveries = map_concurrently(spark, lambda one: Delivery.of_files(spark, *one, dialect), paths)
+    map_concurrently(spark, lambda delivery: load(warehouse, delivery), deliveries)
+    return union_all(_file_account(warehouse, delivery) for delivery in deliveries)
+
+
 def _load_and_read(
     warehouse: Warehouse, input_dir: str, layout: Layout, dialect: Dialect = PLAIN
 ) -> DataFrame:
-    load(warehouse, layout, InputFolder(warehouse.spark, input_dir).csv_lines(layout), dialect)
+    load(warehouse, InputFolder(warehouse.spark, input_dir).delivery(layout, dialect))
     return warehouse.read(raw_table(layout))
 
 
-def _line_account(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> DataFrame:
-    delivered = lines.agg(
-        F.count_distinct("file_name").alias("file_count"),
-        F.count_if(F.expr(IS_DATA_LINE)).alias("lines_read"),
+def _file_account(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    rejected = (
+        warehouse.read(quarantine_table(delivery.layout))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("rejected"), F.min("line_no").alias("first_rejected_line"))
+    )
+    return delivery.files.join(rejected, "file_name", "left").select(
+        F.lit(delivery.layout.raw_name).alias("table_name"),
+        "file_name",
+        "lines_read",
+        (F.col("lines_read") - F.zeroifnull("rejected")).alias("rows_loaded"),
+        F.zeroifnull("rejected").alias("lines_rejected"),
+        "first_rejected_line",
+    )
+
+
+def _line_account(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    layout = delivery.layout
+    delivered = delivery.files.agg(
+        F.count("*").alias("file_count"), F.zeroifnull(F.sum("lines_read")).alias("lines_read")
     )
     loaded = warehouse.read(raw_table(layout)).select(F.count("*"))
     rejected = warehouse.read(quarantine_table(layout)).select(F.count("*"))
@@ -107,9 +130,9 @@ def bronze_layer_load(
     warehouse, inputs = Warehouse(spark, warehouse_dir), InputFolder(spark, input_dir)
 
     def load_and_account(layout: Layout) -> DataFrame:
-        lines = inputs.csv_lines(layout)
-        load(warehouse, layout, lines)
-        return _line_account(warehouse, layout, lines)
+        delivery = inputs.delivery(layout)
+        load(warehouse, delivery)
+        return _line_account(warehouse, delivery)
 
     log.info("bronze layer: loading from %s", input_dir)
     accounts = map_concurrently(spark, load_and_account, layouts.ALL)
@@ -125,7 +148,7 @@ def bronze_rejected_lines(
 
     def quarantine(layout: Layout) -> DataFrame:
         table = quarantine_table(layout)
-        warehouse.replace(table, rejected_lines(inputs.csv_lines(layout), layout))
+        warehouse.replace(table, inputs.delivery(layout).rejected)
         return warehouse.read(table)
 
     return union_all(map_concurrently(spark, quarantine, layouts.ALL))

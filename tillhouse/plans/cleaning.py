@@ -11,7 +11,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.filters import where_computed
 from tillhouse.sources import layouts
 from tillhouse.sources.layouts import MESSAGE_COLUMNS, Layout
-from tillhouse.storage.tables import BY_BOOKED_MONTH, Partitioning, Table
+from tillhouse.storage.tables import BY_BOOKED_MONTH, BY_SALE_DAY, Partitioning, Table
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,21 @@ class Entity:
         columns = self.columns | MESSAGE_COLUMNS
         return Table("silver", self.name, columns, self.partitioning, self.sorted_by)
 
+    @property
+    def voids(self) -> Table:
+        """The voids since the last full load. They keep a delayed message from reviving a line."""
+        columns = self._key_columns | MESSAGE_COLUMNS
+        return Table("silver", f"{self.name}_voids", columns, BY_SALE_DAY)
+
+    @property
+    def recovered(self) -> Table:
+        """The keys of the rows that have come out of the quarantine since the last full load."""
+        return Table("silver", f"{self.name}_recovered", self._key_columns)
+
+    @property
+    def _key_columns(self) -> dict[str, str]:
+        return {name: self.columns[name] for name in self.key}
+
     def read(self, column: str) -> Column:
         """The clean value of a raw column."""
         return self.readings[column].rule(F.col(column))

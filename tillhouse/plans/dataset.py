@@ -7,8 +7,10 @@ from tillhouse.functions.kpis import MEASURED_COLUMNS
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.plans.bronze import read_raw
 from tillhouse.plans.cleaning import EMPLOYEES, LINES, PRODUCTS, Entity
+from tillhouse.plans.stored_monthly import STORED_MONTHLY
 from tillhouse.plans.views import EMPLOYEE_MONTHLY
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -16,7 +18,8 @@ class RetailData:
     """Read-only access to the data under `location`.
 
     If that is a warehouse, its stored clean tables are used, so cleaning is paid for once. If it
-    is a folder of raw tables, they are cleaned as part of each query.
+    is a folder of raw tables, they are cleaned as part of each query. A stored table that is in an
+    unfinished update raises an error.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -38,6 +41,10 @@ class RetailData:
         """The clean till lines. Naming the columns that are needed makes cleaning cheaper."""
         return self._clean(LINES, *columns)
 
+    def stored_lines(self) -> DataFrame:
+        """The clean till lines for a job that reads them several times, but cleans them once."""
+        return self.lines() if self._warehouse.holds(LINES.table) else materialize(self.lines())
+
     def measured_lines(self) -> DataFrame:
         """The lines' key, their booked month, and the columns that the KPIs are made of."""
         return self.lines(*LINES.key, *MONTH, *MEASURED_COLUMNS)
@@ -47,10 +54,13 @@ class RetailData:
         return keep_first(self.products(), ["product_id"], ["product_name"])
 
     def monthly(self) -> DataFrame:
-        """The rows of the monthly employee view."""
+        """The rows of the monthly employee view; from its stored copy if that is current."""
+        if STORED_MONTHLY.is_current(self._warehouse):
+            return self._warehouse.read(STORED_MONTHLY.table)
         return EMPLOYEE_MONTHLY.over(lines=self.measured_lines(), employees=self.employees())
 
     def _clean(self, entity: Entity, *columns: str) -> DataFrame:
+        self._warehouse.require_whole(entity.table)
         if self._warehouse.holds(entity.table):
             return self._warehouse.read(entity.table).select(*(columns or entity.columns))
         return entity.clean(self.raw(entity), columns)

@@ -13,6 +13,8 @@ from tillhouse.plans import views
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.silver import ensure_stored
 from tillhouse.plans.views import View
+from tillhouse.storage.catalog import Named
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,21 +22,31 @@ log = logging.getLogger(__name__)
 
 def publish(warehouse: Warehouse, published: Iterable[View] = views.VIEWS) -> None:
     """Create or replace views in the catalog. They follow later changes to the clean tables."""
-    warehouse.create_schema("gold")
+    name_of = warehouse.catalog.name_of
     for view in published:
         query = view.sql.format(
-            lines=f"(SELECT * FROM {LINES.table.full_name} WHERE {PERIOD_FOLLOWS_MONTH})",
-            employees=EMPLOYEES.table.full_name,
-            monthly=views.EMPLOYEE_MONTHLY.full_name,
+            lines=f"(SELECT * FROM {name_of(LINES.table)} WHERE {PERIOD_FOLLOWS_MONTH})",
+            employees=name_of(EMPLOYEES.table),
+            monthly=name_of(views.EMPLOYEE_MONTHLY),
         )
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name} AS {query}")
-        log.info("published %s", view.full_name)
+        warehouse.catalog.enter_view(view, query)
+        log.info("published %s", name_of(view))
 
 
-def size_and_sales(rows: DataFrame, sales_column: str | None, **labels: str) -> DataFrame:
-    """One labeled row with the number of rows and the revenue that they hold."""
+def read_view(warehouse: Warehouse, view: View) -> DataFrame:
+    """The view over this warehouse's own files, whatever the catalog's names stand for later."""
+    if view.reads("monthly"):
+        return view.over(monthly=read_view(warehouse, views.EMPLOYEE_MONTHLY))
+    lines = warehouse.scan(LINES.table).where(PERIOD_FOLLOWS_MONTH)
+    return view.over(lines=lines, employees=warehouse.read(EMPLOYEES.table))
+
+
+def size_and_sales(
+    warehouse: Warehouse, entry: Named, sales_column: str | None, **labels: str
+) -> DataFrame:
+    """One labeled row with the number of rows and the revenue of a table or view, read by name."""
     sales = F.sum(sales_column) if sales_column else F.lit(None)
-    return rows.select(
+    return warehouse.spark.table(warehouse.catalog.name_of(entry)).select(
         *(F.lit(label).alias(name) for name, label in labels.items()),
         F.count("*").alias("row_count"),
         sales.cast(AMOUNT).alias("total_sales"),
@@ -46,7 +58,7 @@ def _publish_and_read(warehouse: Warehouse, input_dir: str, view: View) -> DataF
     entities = [EMPLOYEES, LINES] if needed[0].reads("employees") else [LINES]
     ensure_stored(warehouse, input_dir, *entities)
     publish(warehouse, needed)
-    return warehouse.spark.table(view.full_name)
+    return read_view(warehouse, view)
 
 
 def gold_employee_monthly(
@@ -105,7 +117,8 @@ def gold_layer_publish(
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, EMPLOYEES, LINES)
     publish(warehouse)
-    return union_all(
-        size_and_sales(spark.table(view.full_name), view.sales_column, view_name=view.name)
+    sizes = (
+        size_and_sales(warehouse, view, view.sales_column, view_name=view.name)
         for view in views.VIEWS
     )
+    return materialize(union_all(sizes))

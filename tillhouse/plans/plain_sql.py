@@ -1,5 +1,7 @@
 """The three layers in plain DuckDB SQL, for the tests to compare with."""
 
+from typing import NamedTuple
+
 from tillhouse.functions.plain_sql import (
     amount,
     ascending,
@@ -14,7 +16,42 @@ from tillhouse.functions.plain_sql import (
     whole,
     yes_no,
 )
-from tillhouse.sources.layouts import ALL, EMPLOYEES, PRODUCTS, TILL_LINES, Layout
+
+
+class Layout(NamedTuple):
+    """The fields of a file, stated a second time so that an error in the library's would show."""
+
+    raw_name: str
+    csv_name: str
+    widths: dict[str, int]
+
+
+def _widths(fields: str) -> dict[str, int]:
+    """From names in file order, each with its width after a colon unless that is 50."""
+    parts = (field.partition(":") for field in fields.split())
+    return {name: int(width or 50) for name, _, width in parts}
+
+
+EMPLOYEES = Layout(
+    "raw_employees",
+    "employees_csv",
+    _widths("""employee_id first_name:255 last_name:255 position:255 department:255 store:255
+        hire_date hourly_rate employment_type manager_id"""),
+)
+PRODUCTS = Layout(
+    "raw_products",
+    "products_csv",
+    _widths("""product_id product_name:500 category:255 brand:255 price protection_eligible
+        margin_pct"""),
+)
+TILL_LINES = Layout(
+    "raw_pos_transactions",
+    "pos_csv",
+    _widths("""record_id employee_id year:10 month_num:10 month_name sale_date hours_worked
+        product_id product_name:500 sale_amount quantity protection_eligible protection_plan_sold
+        membership_sold service_sold is_return store:255"""),
+)
+ALL = (EMPLOYEES, PRODUCTS, TILL_LINES)
 
 
 def _fits(layout: Layout) -> str:
@@ -306,4 +343,45 @@ def over_csv_files(query: str) -> str:
         SELECT * FROM ({query})"""
 
 
+def over_clean_tables(query: str, lines: str, employees: str = CLEAN_EMPLOYEES) -> str:
+    """The query with other rows in place of the freshly cleaned lines and employees."""
+    query = query.replace(CLEAN_LINES, "FROM new_lines").replace(CLEAN_EMPLOYEES, "FROM new_staff")
+    return f"WITH new_lines AS ({lines}), new_staff AS ({employees}) SELECT * FROM ({query})"
+
+
 STORE_MONTHS_FROM_CSV = over_csv_files(STORE_MONTHS)
+
+_TABLE_SIZES = " UNION ALL ".join(
+    f"""
+    SELECT '{layer}' AS layer, '{name}' AS object_name, count(*) AS row_count,
+        {amount(f"sum({sales})")} AS total_sales
+    FROM {rows}"""
+    for layer, name, rows, sales in (
+        *(("bronze", layout.raw_name, layout.raw_name, "NULL") for layout in ALL),
+        ("silver", "employees", f"({CLEAN_EMPLOYEES})", "NULL"),
+        ("silver", "products", f"({CLEAN_PRODUCTS})", "NULL"),
+        ("silver", "pos_transactions", f"({CLEAN_LINES})", "sale_amount"),
+    )
+)
+INVENTORY = f"{_TABLE_SIZES} UNION ALL SELECT 'gold', * FROM ({VIEW_SIZES})"
+INVENTORIES_SIDE_BY_SIDE = f"""
+    SELECT 'archive' AS warehouse, * FROM ({over_csv_files(INVENTORY)})
+    UNION ALL SELECT 'current', * FROM ({INVENTORY})"""
+
+
+def _verdicts(delivery: int, account: str, rows_before: str) -> str:
+    return f"""
+        SELECT *, bool_and(passed) OVER () AS published,
+            if(published, clean_rows, rows_before) AS rows_after
+        FROM (
+            SELECT {delivery} AS delivery, table_name, rows_read AS raw_rows,
+                rows_written AS clean_rows, rows_before,
+                clean_rows > 0 AND 2 * clean_rows >= greatest(raw_rows, rows_before) AS passed
+            FROM (SELECT *, {rows_before} AS rows_before FROM ({account}) own)
+        )"""
+
+
+_AFTER_THE_FIRST = "(SELECT rows_after FROM earlier WHERE earlier.table_name = own.table_name)"
+DELIVERY_VERDICTS = f"""
+    WITH earlier AS ({_verdicts(1, RAW_ROW_ACCOUNT, "0::BIGINT")})
+    FROM earlier UNION ALL {_verdicts(2, over_csv_files(RAW_ROW_ACCOUNT), _AFTER_THE_FIRST)}"""

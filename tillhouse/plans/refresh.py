@@ -1,8 +1,10 @@
-"""Running the whole warehouse, from delivered CSV files to published views."""
+"""The warehouse as a whole: building it, reopening it, and listing its contents."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import union_all
@@ -12,32 +14,52 @@ from tillhouse.plans.views import STORE_MONTHLY, VIEWS
 from tillhouse.sources import layouts
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import Layout
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import UnfinishedTableError, Warehouse
 
 log = logging.getLogger(__name__)
 
+TABLES = (*map(bronze.raw_table, layouts.ALL), *(entity.table for entity in ENTITIES))
+
 
 def refresh(warehouse: Warehouse, input_dir: str) -> None:
-    """Replace all six tables and seven views, layer by layer.
+    """Replace all six tables and seven views from the CSV files, layer by layer.
 
     Started again with the same run id, it keeps the tables which that run has finished and
     replaces the rest, whatever a stop has left of them.
     """
-    inputs = InputFolder(warehouse.spark, input_dir)
 
     def load(layout: Layout) -> None:
         if not _reuse(warehouse, bronze.raw_table(layout), bronze.quarantine_table(layout)):
-            bronze.load(warehouse, layout, inputs.csv_lines(layout))
+            bronze.load(warehouse, InputFolder(warehouse.spark, input_dir).delivery(layout))
+
+    warehouse.catalog.require_free(*map(bronze.quarantine_table, layouts.ALL))
+    _build(warehouse, load)
+
+
+def refresh_from_raw_tables(warehouse: Warehouse, input_dir: str) -> None:
+    """Like `refresh`, but the bronze layer is a copy of raw tables that were loaded elsewhere."""
+
+    def load(layout: Layout) -> None:
+        if not _reuse(warehouse, table := bronze.raw_table(layout)):
+            warehouse.replace(table, InputFolder(warehouse.spark, input_dir).raw(layout))
+
+    _build(warehouse, load)
+
 
+def _build(warehouse: Warehouse, load: Callable[[Layout], None]) -> None:
     def clean(entity: Entity) -> None:
         if not _reuse(warehouse, entity.table):
-            silver.rebuild(warehouse, entity, warehouse.read(bronze.raw_table(entity.layout)))
+            raw = warehouse.read(bronze.raw_table(entity.layout))
+            silver.replace(warehouse, entity, entity.clean(raw))
 
+    warehouse.catalog.require_free(*TABLES, *VIEWS)
     log.info("run %s: loading the bronze layer", warehouse.run_id)
     map_concurrently(warehouse.spark, load, layouts.ALL)
     log.info("run %s: cleaning the silver layer", warehouse.run_id)
-    map_concurrently(warehouse.spark, clean, ENTITIES)
+    with silver.reloading(warehouse, *ENTITIES):
+        map_concurrently(warehouse.spark, clean, ENTITIES)
     log.info("run %s: publishing the gold layer", warehouse.run_id)
     gold.publish(warehouse)
     log.info("run %s: done", warehouse.run_id)
@@ -53,22 +75,65 @@ def _reuse(warehouse: Warehouse, *tables: Table) -> bool:
     return True
 
 
-def inventory(spark: SparkSession) -> DataFrame:
-    """The size and revenue of every table and view, as read by name from the catalog."""
+def reopen(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """Give a stored warehouse's six tables and seven views their names again, reading no rows.
+
+    If a table is missing or unfinished, this raises an error and enters nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.require_whole(*TABLES)
+    if missing := [table.full_name for table in TABLES if not warehouse.holds(table)]:
+        raise UnfinishedTableError(f"{warehouse_dir} has no finished {', '.join(missing)}")
+    warehouse.catalog.require_free(*TABLES, *VIEWS)
+    map_concurrently(spark, warehouse.register, TABLES)
+    gold.publish(warehouse)
+    return warehouse
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """The size and revenue of every table and view, as they now read by name from the catalog."""
     objects = [
-        *(("bronze", layout.raw_name, None) for layout in layouts.ALL),
-        *(("silver", one.name, "sale_amount" if one is LINES else None) for one in ENTITIES),
-        *(("gold", view.name, view.sales_column) for view in VIEWS),
+        *((table, "sale_amount" if table == LINES.table else None) for table in TABLES),
+        *((view, view.sales_column) for view in VIEWS),
     ]
-    return union_all(
-        gold.size_and_sales(spark.table(f"{layer}.{name}"), sales, layer=layer, object_name=name)
-        for layer, name, sales in objects
+    sizes = (
+        gold.size_and_sales(warehouse, one, sales, layer=one.layer, object_name=one.name)
+        for one, sales in objects
     )
+    return materialize(union_all(sizes))
+
+
+def reopened_inventory(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Enter a stored warehouse's tables and views in the catalog again, and list what they hold."""
+    return inventory(reopen(spark, warehouse_dir))
 
 
 def warehouse_full_refresh(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Refresh the whole warehouse from the CSV files and return the business's monthly health."""
-    refresh(Warehouse(spark, warehouse_dir, run_id), input_dir)
-    return spark.table(STORE_MONTHLY.full_name)
+    warehouse = Warehouse(spark, warehouse_dir, run_id)
+    refresh(warehouse, input_dir)
+    return gold.read_view(warehouse, STORE_MONTHLY)
+
+
+def warehouses_side_by_side(
+    spark: SparkSession,
+    input_dir: str,
+    archive_dir: str | None = None,
+    current_dir: str | None = None,
+    archive_namespace: str = "archive",
+    current_namespace: str = "current",
+) -> DataFrame:
+    """Keep the CSV files and the raw tables as two warehouses, and list what each of them holds."""
+    same_folder = archive_dir is not None and archive_dir == current_dir
+    if same_folder or archive_namespace.lower() == current_namespace.lower():
+        raise ValueError("the two warehouses need different folders and different namespaces")
+    archive = Warehouse(spark, archive_dir, namespace=archive_namespace)
+    current = Warehouse(spark, current_dir, namespace=current_namespace)
+    refresh(archive, input_dir)
+    refresh_from_raw_tables(current, input_dir)
+    return union_all(
+        inventory(warehouse).select(F.lit(name).alias("warehouse"), "*")
+        for name, warehouse in (("archive", archive), ("current", current))
+    )

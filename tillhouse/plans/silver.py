@@ -1,6 +1,7 @@
 """The clean layer: storing the typed, standardized tables, one row per key."""
 
 import logging
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import read_raw
 from tillhouse.plans.cleaning import EMPLOYEES, ENTITIES, LINES, PRODUCTS, Entity
 from tillhouse.sources.layouts import MESSAGE_COLUMNS
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import FULL_LOAD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,26 +23,44 @@ def without_message(clean: DataFrame) -> DataFrame:
     )
 
 
-def rebuild(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> None:
-    """Replace a clean table with the cleaned raw rows."""
-    warehouse.replace(entity.table, without_message(entity.clean(raw)))
+def reloading(warehouse: Warehouse, *entities: Entity) -> AbstractContextManager[None]:
+    """A block that replaces clean tables. No report sees some of them new and others old."""
+    return warehouse.updating(FULL_LOAD, *(entity.table for entity in entities))
 
 
-def ensure_stored(warehouse: Warehouse, input_dir: str, *entities: Entity) -> None:
-    """Build the clean tables that the warehouse lacks; keep the others, with all merged since."""
+def replace(warehouse: Warehouse, entity: Entity, clean: DataFrame) -> None:
+    """Make these rows the clean table, and forget what was recorded about the rows before them."""
+    warehouse.catalog.require_free(entity.table)
+    warehouse.invalidate(entity.table)
+    warehouse.discard(entity.voids)
+    warehouse.discard(entity.recovered)
+    warehouse.replace(entity.table, without_message(clean))
+
+
+def ensure_stored(
+    warehouse: Warehouse, input_dir: str, *entities: Entity, resuming: str | None = None
+) -> None:
+    """Build the clean tables that the warehouse lacks; keep the others, with all merged since.
+
+    A table in an unfinished update is an error, unless the caller is `resuming` that update.
+    """
 
     def ensure(entity: Entity) -> None:
+        warehouse.require_whole(entity.table, resuming=resuming)
         warehouse.finish_rewrite(entity.table)
         if warehouse.holds(entity.table):
             warehouse.register(entity.table)
         else:
-            rebuild(warehouse, entity, read_raw(warehouse.spark, input_dir, entity.layout))
+            raw = read_raw(warehouse.spark, input_dir, entity.layout)
+            replace(warehouse, entity, entity.clean(raw))
 
     map_concurrently(warehouse.spark, ensure, entities)
 
 
 def _rebuild_and_read(warehouse: Warehouse, input_dir: str, entity: Entity) -> DataFrame:
-    rebuild(warehouse, entity, read_raw(warehouse.spark, input_dir, entity.layout))
+    clean = entity.clean(read_raw(warehouse.spark, input_dir, entity.layout))
+    with reloading(warehouse, entity):
+        replace(warehouse, entity, clean)
     return warehouse.read(entity.table).select(*entity.columns)
 
 
@@ -93,13 +112,14 @@ def silver_layer_rebuild(
 ) -> DataFrame:
     """Rebuild all three clean tables, and count for each what became of the raw rows."""
     warehouse = Warehouse(spark, warehouse_dir)
+    raw = {entity.name: read_raw(spark, input_dir, entity.layout) for entity in ENTITIES}
 
     def rebuild_and_account(entity: Entity) -> DataFrame:
-        raw = read_raw(spark, input_dir, entity.layout)
-        rebuild(warehouse, entity, raw)
-        return _row_account(warehouse, entity, raw)
+        replace(warehouse, entity, entity.clean(raw[entity.name]))
+        return _row_account(warehouse, entity, raw[entity.name])
 
     log.info("silver layer: cleaning from %s", input_dir)
-    accounts = map_concurrently(spark, rebuild_and_account, ENTITIES)
+    with reloading(warehouse, *ENTITIES):
+        accounts = map_concurrently(spark, rebuild_and_account, ENTITIES)
     log.info("silver layer: done")
     return union_all(accounts)

@@ -46,10 +46,7 @@ class View:
     name: str
     sales_column: str | None
     sql: str
-
-    @property
-    def full_name(self) -> str:
-        return f"gold.{self.name}"
+    layer: str = "gold"
 
     def reads(self, source: str) -> bool:
         return f"{{{source}}}" in self.sql
@@ -82,11 +79,14 @@ def all_time_figures() -> dict[str, str]:
     return figures
 
 
-def with_month_ranks(rows: str) -> str:
+def with_month_ranks(rows: str, wanted: str = "true") -> str:
     """SQL that adds to monthly rows their peer count and two percent ranks within the month.
 
     A percent_rank window would sort a whole month in one task. Instead, equal values are tallied,
     the tallies are summed within bands of values, and only the band sizes meet per month.
+
+    Only rows with a `wanted` standing on each `metric` stay. The generator that picks those keeps
+    Spark from pushing each join's metric further down, so both joins share one set of shuffles.
     """
     month_metric = "year, month_num, metric"
     return f"""
@@ -114,14 +114,20 @@ def with_month_ranks(rows: str) -> str:
                     AS standing
             FROM placed JOIN bands
                 ON {_matching("placed", "bands", "year", "month_num", "metric", "band")}
+        ),
+        picked AS (
+            SELECT inline(
+                if({wanted}, array(struct({month_metric}, value, peer_count, standing)), NULL)
+            )
+            FROM standings
         )
         SELECT own.*, sales.peer_count,
             sales.standing AS sales_per_hour_rank, attach.standing AS protection_attach_rank
         FROM {rows} own
-        JOIN standings sales ON sales.metric = 'sales'
+        JOIN picked sales ON sales.metric = 'sales'
             AND sales.value <=> sales_per_hour
             AND {_matching("sales", "own", "year", "month_num")}
-        JOIN standings attach ON attach.metric = 'attach'
+        JOIN picked attach ON attach.metric = 'attach'
             AND attach.value <=> protection_attach_rate
             AND {_matching("attach", "own", "year", "month_num")}"""
 
@@ -203,6 +209,9 @@ PRODUCT_PERFORMANCE = View(
     )""",
 )
 
+_NEEDS_COACHING = (
+    f"if(metric = 'sales', standing >= {STRONG_SELLER_RANK}, standing <= {WEAK_ATTACH_RANK})"
+)
 COACHING_TARGETS = View(
     "vw_coaching_targets",
     None,
@@ -216,9 +225,8 @@ COACHING_TARGETS = View(
         CASE sign(protection_change) WHEN 1 THEN 'Improving' WHEN -1 THEN 'Declining' ELSE 'Stable'
             END AS attach_trend,
         '{COACHING_REASON}' AS coaching_reason
-    FROM ({with_month_ranks(_timelines())})
-    WHERE sales_per_hour_rank >= {STRONG_SELLER_RANK}
-        AND protection_attach_rank <= {WEAK_ATTACH_RANK} AND protection_attach_rate > 0""",
+    FROM ({with_month_ranks(_timelines(), _NEEDS_COACHING)})
+    WHERE protection_attach_rate > 0""",
 )
 
 EMPLOYEE_TREND = View(
@@ -236,7 +244,7 @@ EMPLOYEE_SCORECARD = View(
     "total_sales",
     f"""
     WITH careers AS (
-        SELECT max_by(struct(*), struct(year, month_num, place_in_month)) AS latest,
+        SELECT employee_id, max_by(struct(*), struct(year, month_num, place_in_month)) AS latest,
             struct({_named(all_time_figures())}) AS all_time
         FROM {_timelines()}
         GROUP BY employee_id
@@ -247,7 +255,7 @@ EMPLOYEE_SCORECARD = View(
         all_time.*,
         CASE WHEN {_majority(">")} THEN 'Improving' WHEN {_majority("<")} THEN 'Declining'
             ELSE 'Stable / Mixed' END AS overall_trend
-    FROM (SELECT latest.*, all_time FROM careers)""",
+    FROM (SELECT employee_id, latest.* EXCEPT (employee_id), all_time FROM careers)""",
 )
 
 DEPARTMENT_SUMMARY = _staff_summary(

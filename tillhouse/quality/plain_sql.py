@@ -2,6 +2,7 @@
 
 from tillhouse.functions.plain_sql import amount, decimal, identifier, same, upper
 from tillhouse.plans.plain_sql import (
+    ALL,
     CLEAN_EMPLOYEES,
     CLEAN_LINES,
     CLEAN_PRODUCTS,
@@ -10,11 +11,11 @@ from tillhouse.plans.plain_sql import (
     NUMBERED_LINES,
     PRODUCT_MONTHS,
     STORE_MONTHS,
+    TILL_LINES,
     TYPED_COLUMNS,
     typed_employees,
     typed_products,
 )
-from tillhouse.sources.layouts import ALL, TILL_LINES
 
 
 def _profile(table: str, column: str) -> str:
@@ -32,7 +33,7 @@ def _profile(table: str, column: str) -> str:
 
 
 COLUMN_PROFILES = " UNION ALL ".join(
-    _profile(layout.raw_name, column) for layout in ALL for column in layout.columns
+    _profile(layout.raw_name, column) for layout in ALL for column in layout.widths
 )
 
 UNREADABLE_SHAPES = " UNION ALL ".join(
@@ -54,7 +55,7 @@ INVALID_LINES = f"""
 
 REPEATED_LINES = f"""
     SELECT {LINE_KEY}, count(*) AS copies,
-        count(DISTINCT ({", ".join(TILL_LINES.columns)})) AS versions,
+        count(DISTINCT ({", ".join(TILL_LINES.widths)})) AS versions,
         min(sale_amount) AS min_amount, max(sale_amount) AS max_amount,
         max(sale_amount) FILTER (copy_no = 1) AS kept_amount,
         {amount("sum(sale_amount) FILTER (copy_no > 1)")} AS dropped_amount

@@ -1,11 +1,13 @@
 """Why the employee views do not add up to the product view: unknown sellers and shared ids."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MONTH
 from tillhouse.functions.kpis import totals
 from tillhouse.functions.ratios import amount_or_zero
+from tillhouse.operators.joins import union_all
+from tillhouse.plans import views
 from tillhouse.plans.cleaning import EMPLOYEES
 from tillhouse.plans.dataset import RetailData
 
@@ -51,28 +53,31 @@ def unknown_sellers(lines: DataFrame, employees: DataFrame, raw_employees: DataF
 
 
 def reconcile_months(lines: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each month's sales as the views count them, and the two amounts that make the difference.
+    """Each month's sales in three views, and the two amounts that should make the difference.
 
-    The product view counts a line once and the employee views count it once per employee row, so
-    all totals come from one pass over the lines instead of one pass per view.
+    The totals come from the views' own definitions and the two amounts straight from the lines, so
+    a fault in a view shows as a month that does not add up.
     """
-
-    def counted(times: str) -> Column:
-        return amount_or_zero(F.expr(f"sum(total_sales * ({times}))"))
-
-    return (
+    monthly = views.EMPLOYEE_MONTHLY.over(lines=lines, employees=employees)
+    departments = views.DEPARTMENT_SUMMARY.over(monthly=monthly)
+    sellers = (
         lines.groupBy(*MONTH, "employee_id")
         .agg(*totals("total_sales"))
         .join(_rows_per_id(employees), "employee_id", "left")
-        .groupBy(*MONTH)
-        .agg(
-            counted("1").alias("product_total"),
-            counted("employee_rows").alias("department_total"),
-            counted("employee_rows").alias("store_total"),
-            counted("int(employee_rows IS NULL)").alias("unknown_employee_sales"),
-            counted("employee_rows - 1").alias("overcounted_sales"),
-        )
     )
+    amounts = {
+        "product_total": (views.PRODUCT_PERFORMANCE.over(lines=lines), "total_sales"),
+        "department_total": (departments, "department_total_sales"),
+        "store_total": (views.STORE_MONTHLY.over(monthly=monthly), "store_total_sales"),
+        "unknown_employee_sales": (sellers, "if(employee_rows IS NULL, total_sales, NULL)"),
+        "overcounted_sales": (sellers, "total_sales * (employee_rows - 1)"),
+    }
+    stacked = union_all(
+        rows.selectExpr(*MONTH, f"'{name}' AS figure", f"{amount} AS amount")
+        for name, (rows, amount) in amounts.items()
+    )
+    sums = {name: F.sum(F.when(F.col("figure") == name, F.col("amount"))) for name in amounts}
+    return stacked.groupBy(*MONTH).agg(*(amount_or_zero(sums[name]).alias(name) for name in sums))
 
 
 def employee_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,4 +96,4 @@ def unknown_employee_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_sales_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The difference between the product view's and the store view's sales, to the cent."""
     data = RetailData(spark, input_dir)
-    return reconcile_months(data.lines(*MONTH, "employee_id", "sale_amount"), data.employees())
+    return reconcile_months(data.stored_lines(), data.employees())

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more than opening a file, so even small inputs are worth splitting up.
+    "spark.sql.files.openCostInBytes": "256k",
     # The jobs share most of their stages, so compiled code is worth keeping and reusing.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

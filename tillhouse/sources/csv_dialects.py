@@ -72,19 +72,21 @@ PLAIN = Dialect()
 QUOTED = QuotedDialect()
 
 
-def accepted_rows(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
-    """The place and the fields of each data line that fits the layout. Empty fields are null."""
-    line, fields, empty = F.col("line"), F.col("fields"), F.lit("")
-    values = [
-        F.nullif(dialect.value(fields[position]), empty).alias(name)
+def split_fields(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
+    """The rows with their `line`, which must fit, split into fields. Empty fields are null."""
+    fields, empty = F.col("fields"), F.lit("")
+    values = {
+        name: F.nullif(dialect.value(fields[position]), empty)
         for position, name in enumerate(layout.columns)
-    ]
-    return (
-        lines.where(IS_DATA_LINE)
-        .where(dialect.fits(line, layout))
-        .withColumn("fields", dialect.fields(line))
-        .select("file_name", "line_no", *values)
-    )
+    }
+    split = lines.withColumn("fields", dialect.fields(F.col("line")))
+    return split.withColumns(values).drop("line", "fields")
+
+
+def accepted_rows(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:
+    """The place and the fields of each data line that fits the layout."""
+    fitting = lines.where(IS_DATA_LINE).where(dialect.fits(F.col("line"), layout))
+    return split_fields(fitting.select(*CSV_LINE_COLUMNS), layout, dialect)
 
 
 def rejected_lines(lines: DataFrame, layout: Layout, dialect: Dialect = PLAIN) -> DataFrame:

@@ -7,22 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.sources.layouts import CSV_LINE_COLUMNS, TILL_LINES, Layout, ddl
-from tillhouse.sources.text_files import number_lines, scan_lines
+from tillhouse.sources.csv_dialects import PLAIN, Dialect
+from tillhouse.sources.deliveries import Delivery
+from tillhouse.sources.layouts import CSV_LINE_COLUMNS, Layout, ddl
+from tillhouse.sources.text_files import scan_lines
 from tillhouse.storage.files import SharedPath
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a Parquet scan that would leave most cores idle; return a larger one as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, F.col("_metadata.row_index"))
-
-
 @dataclass(frozen=True)
 class InputFolder:
     """Readers for the sources under `location`, all with declared schemas."""
@@ -32,21 +25,21 @@ class InputFolder:
 
     def raw(self, layout: Layout) -> DataFrame:
         """An already loaded raw table."""
-        return self._read(layout, layout.raw_name, layout.columns)
+        return self._read(layout.raw_name, layout.columns)
 
     def feed(self, layout: Layout) -> DataFrame:
         """All messages that a feed has delivered so far."""
-        return self._read(layout, layout.feed_name, layout.feed_columns)
+        return self._read(layout.feed_name, layout.feed_columns)
 
     def has_csv_files(self, layout: Layout) -> bool:
         """Whether the delivery consists of CSV files rather than a table of their lines."""
         return SharedPath(self.spark, self._csv_folder(layout)).exists()
 
-    def csv_lines(self, layout: Layout) -> DataFrame:
-        """The lines of the delivered CSV files, with file name and line number."""
-        if not self.has_csv_files(layout):
-            return self._read(layout, layout.csv_name, CSV_LINE_COLUMNS)
-        return number_lines(scan_lines(self.spark.read, self._csv_folder(layout)))
+    def delivery(self, layout: Layout, dialect: Dialect = PLAIN) -> Delivery:
+        """The delivered CSV files, sorted into what loads and what does not."""
+        if self.has_csv_files(layout):
+            return Delivery.of_files(self.spark, self._csv_folder(layout), layout, dialect)
+        return Delivery.of_lines(self._read(layout.csv_name, CSV_LINE_COLUMNS), layout, dialect)
 
     def feed_stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
         """A feed's messages as a stream."""
@@ -61,10 +54,8 @@ class InputFolder:
     def _csv_folder(self, layout: Layout) -> str:
         return f"{self.location}/{layout.csv_name}"
 
-    def _read(self, layout: Layout, name: str, columns: Mapping[str, str]) -> DataFrame:
-        scan = self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
-        # Parsing even a few files of till lines takes longer than shuffling them.
-        return spread_over_cores(scan) if layout is TILL_LINES else scan
+    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.location}/{name}.parquet")
 
     def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
         # By default, Spark would skip a late file that is dated a week before the newest one.

@@ -1,7 +1,7 @@
 """The declared layouts of the three kinds of record. No schema is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 CSV_LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line": "string"}
 MESSAGE_COLUMNS = {"message_id": "bigint", "sent_at": "timestamp"}
@@ -92,3 +92,6 @@ TILL_LINES = Layout(
     },
 )
 ALL = (EMPLOYEES, PRODUCTS, TILL_LINES)
+
+# A further export of till lines, which continues the raw table.
+NEXT_QUARTER = replace(TILL_LINES, raw_name="raw_pos_next_quarter")

@@ -1,36 +1,43 @@
 """Reading text files as numbered lines, with large files split over many tasks."""
 
-from collections.abc import Callable
+import re
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import set_if_unset
+
+BLOCK = ["file_name", "block"]
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line under `path`, with its file and the start of the block that holds it.
+    """Every line at or under `path`, with its file and the start of the block that holds it.
 
     Lines end at line feeds only, so a carriage return stays part of its line.
     """
-    return reader.text(path, lineSep="\n").selectExpr(
+    no_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    return reader.text(no_pattern, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
-def number_lines(
-    scanned: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """Scanned lines as (file_name, line_no, line), numbered from 1 within each file.
+def with_serials(scanned: DataFrame) -> DataFrame:
+    """Add a `serial` that counts up through each block, and is the same in every pass.
 
-    Each task counts the lines that it reads, and the sizes of the blocks turn that into a place in
-    the file. The lines are stored in between, because a second scan might cut the files elsewhere.
+    Spark would cut files by the number of executors, which can change. So that number is pinned.
     """
-    lines = store(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    shift = last_line_no - F.max("serial")
-    shifts = lines.groupBy("file_name", "block").agg(shift.alias("shift"))
-    return lines.join(store(shifts), ["file_name", "block"]).selectExpr(
-        "file_name", "serial + shift AS line_no", "line"
-    )
+    spark = scanned.sparkSession
+    set_if_unset(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
+
+
+def block_shifts(counted: DataFrame, lines: Column) -> DataFrame:
+    """Per block, what turns a serial into a line number. Each row stands for some `lines`."""
+    so_far = F.sum(F.sum(lines)).over(Window.partitionBy("file_name").orderBy("block"))
+    return counted.groupBy(BLOCK).agg((so_far - F.sum(lines) + 1 - F.min("serial")).alias("shift"))
+
+
+def number_lines(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Lines with serials as (file_name, line_no, line), numbered from 1 within each file."""
+    return lines.join(shifts, BLOCK).selectExpr("file_name", "serial + shift AS line_no", "line")

@@ -26,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._file_system.getContentSummary(self._path).getLength()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import MONTH, period, period_of_day, utc_day
+from tillhouse.functions.calendar import MONTH, day_number, period, period_of_day, utc_day
 
 
 @dataclass(frozen=True)
@@ -21,12 +21,17 @@ class Partitioning:
         return self.rule(*map(F.col, self.source))
 
     def values_in(self, rows: DataFrame) -> list[int]:
-        """The partitions that the rows belong to. The calendar of periods bounds the list."""
+        """The partitions that the rows belong to. The calendar bounds the list."""
         return sorted(value for (value,) in rows.select(self.value()).distinct().collect())
 
 
 BY_BOOKED_MONTH = Partitioning("period", MONTH, period)
-BY_SALE_MONTH = Partitioning("period", ("sale_date",), period_of_day)
+BY_SALE_DAY = Partitioning("day", ("sale_date",), lambda day: day_number(period_of_day(day), day))
+
+# The booked month, cut up by the day of the month on which the sale was made.
+BY_BOOKED_DAY = Partitioning(
+    "day", (*MONTH, "sale_date"), lambda year, month, day: day_number(period(year, month), day)
+)
 
 
 def by_utc_month(column: str) -> Partitioning:

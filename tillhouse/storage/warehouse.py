@@ -1,12 +1,14 @@
 """A folder of Parquet tables, published by name in the Spark catalog."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.sources.layouts import ddl
+from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.files import OwnFolder, SharedPath
 from tillhouse.storage.scratch import scratch_location
 from tillhouse.storage.tables import Table
@@ -16,19 +18,37 @@ log = logging.getLogger(__name__)
 # Among a table's versions, the one that stands for a change to all of it.
 WHOLE_TABLE = "all"
 
+# The one kind of update that needs nothing of a table, and so may follow any unfinished one.
+FULL_LOAD = "full load"
+
+
+class UnfinishedTableError(RuntimeError):
+    """A table is missing or halfway through an update, so it would give wrong results."""
+
 
 class Warehouse:
     """The tables under `location`, one folder `<layer>/<name>` each, with one writer at a time.
 
     Without a location, the warehouse is a new scratch folder that lasts as long as the Spark
     application. Tables are stamped with `run_id`, by which a restarted job knows its earlier work.
+    A `namespace` goes before the names of the schemas. It is stored, so it is given only once.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, run_id: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        run_id: str | None = None,
+        namespace: str | None = None,
+    ):
         self.spark = spark
         self.location = SharedPath(spark, location or scratch_location(spark)).absolute()
         self.run_id = run_id or uuid4().hex
-        self._registered: set[str] = set()
+        note = SharedPath(spark, f"{self.location}/_namespace.json")
+        stored = note.read_json()
+        self.catalog = Catalog(spark, namespace or stored, self.location)
+        if self.catalog.namespace != stored:
+            note.write_json(namespace)
 
     def folder(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
@@ -48,24 +68,66 @@ class Warehouse:
         """A token for the table as a whole, and one for each partition that has changed since."""
         return self.note(table, "versions").read_json() or {}
 
+    def unfinished_update(self, table: Table) -> str | None:
+        """The kind of update that has begun to change the table and not ended, if any."""
+        return self._pending(table, "update").read_json()
+
+    def require_whole(self, *tables: Table, resuming: str | None = None) -> None:
+        """Raise an error if a table is in an update, other than one that the caller will finish."""
+        for table in tables:
+            if (kind := self.unfinished_update(table)) not in (None, resuming):
+                raise UnfinishedTableError(
+                    f"{table.full_name} is in an unfinished {kind}; wait for it or run it again"
+                )
+
+    @contextmanager
+    def updating(self, kind: str, *tables: Table) -> Iterator[None]:
+        """Keep reports and SQL from reading the tables until a block of this kind succeeds."""
+        if kind != FULL_LOAD:
+            self.require_whole(*tables, resuming=kind)
+        self.catalog.require_free(*tables)
+        for table in tables:
+            if self.unfinished_update(table) != kind:
+                self._pending(table, "update").write_json(kind)
+            self.catalog.withdraw(table)
+        yield
+        for table in tables:
+            self._pending(table, "update").clear()
+            self.register(table)
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The table or some of its partitions; empty if nothing has been written."""
-        root = self.folder(table)
+        return self.scan(table, partitions).select(*table.columns)
+
+    def scan(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        """Like `read`, but with the partition column."""
+        root, columns = self.folder(table), table.stored_columns
         if partitions is None:
             wanted = [root]
         else:
             wanted = [table.partition_folder(root, partition) for partition in partitions]
         folders = [folder for folder in wanted if self._exists(folder)]
         if not folders:
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).limit(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(table.stored_columns)).option("basePath", root)
-        return reader.parquet(*folders).select(*table.columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", root).parquet(*folders)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table. After a stop, the table counts as missing."""
+    def invalidate(self, table: Table) -> None:
+        """Let the table count as missing until its next full load."""
         self.note(table, "loaded_by").clear()
         self._pending(table).clear()
+
+    def discard(self, table: Table) -> None:
+        """Invalidate the table and empty it, if anything has been written."""
+        self.invalidate(table)
+        if self._exists(self.folder(table)):
+            self.read(table, partitions=[]).write.parquet(self.folder(table), mode="overwrite")
+            self.register(table)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole table. After a stop, the table counts as missing."""
+        self.catalog.require_free(table)
+        self.invalidate(table)
         self._overwrite_table(table, table.arrange(rows))
 
     def append(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
@@ -105,36 +167,14 @@ class Warehouse:
         self._pending(table).clear()
 
     def register(self, table: Table) -> None:
-        """Make the table's name in the catalog stand for its current files in this warehouse."""
-        if table.full_name in self._registered:
-            self.spark.catalog.refreshTable(table.full_name)
-            return
-        self.create_schema(table.layer)
-        partitioned = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table.full_name}")
-        self.spark.sql(
-            f"CREATE TABLE {table.full_name} ({ddl(table.stored_columns)}) "
-            f"USING parquet {partitioned} LOCATION :folder",
-            args={"folder": self.folder(table)},
-        )
-        if table.partitioning:
-            self.spark.catalog.recoverPartitions(table.full_name)
-        self._registered.add(table.full_name)
-
-    def create_schema(self, layer: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        """Let the table's name stand for its current files, unless an update is changing them."""
+        if not self.unfinished_update(table):
+            self.catalog.enter_table(table, self.folder(table))
 
     def _overwrite_table(self, table: Table, arranged: DataFrame) -> None:
-        self.create_schema(table.layer)
-        self._writer(table, arranged).saveAsTable(
-            table.full_name,
-            format="parquet",
-            mode="overwrite",
-            path=self.folder(table),
-            partitionOverwriteMode="static",
-        )
-        self._registered.add(table.full_name)
-        self.spark.catalog.refreshTable(table.full_name)
+        writer = self._writer(table, arranged).option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder(table), mode="overwrite")
+        self.register(table)
         self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
         self.note(table, "loaded_by").write_json(self.run_id)
         log.info("%s: replaced", table.full_name)
@@ -156,18 +196,16 @@ class Warehouse:
         # Hadoop commits all finished tasks under an attempt id, also those that a killed job left.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.parquet(self.folder(table), mode=mode)
-        self.register(table)
-        if partitions:
-            added = (f"PARTITION ({table.partitioning.column} = {one})" for one in partitions)
-            self.spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {' '.join(added)}")
+        if not self.unfinished_update(table):
+            self.catalog.enter_changes(table, self.folder(table), partitions)
         log.info("%s: %s %s", table.full_name, mode, partitions or "")
 
     @staticmethod
     def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:
         return arranged.write.partitionBy(table.partition_columns)
 
-    def _pending(self, table: Table) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/pending/{table.full_name}.json")
+    def _pending(self, table: Table, step: str = "rewrite") -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/pending/{table.full_name}.{step}.json")
 
     def _exists(self, location: str) -> bool:
         return SharedPath(self.spark, location).exists()

@@ -1,26 +1,47 @@
 """Loading till files into the raw layer as they arrive."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_dialects import REJECTED_COLUMNS, accepted_rows, rejected_lines
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import TILL_LINES
-from tillhouse.sources.text_files import number_lines
+from tillhouse.sources.text_files import block_shifts, number_lines, with_serials
 from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import Partitioning, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
-# Each micro-batch adds a partition of its own, which a repeated batch overwrites.
-BY_BATCH = Partitioning("batch_id", ("batch_id",), lambda batch_id: batch_id)
+# Rows name their micro-batch and the UTC day of its arrival (yyyymmdd), which is their partition.
+ARRIVAL_COLUMNS = {"batch_id": "bigint", "arrived_on": "int"}
+BY_ARRIVAL_DAY = Partitioning("day", ("arrived_on",), lambda day: day)
 INGESTED_LINES = Table(
     "bronze",
     "live_raw_pos_transactions",
-    {"file_name": "string", "line_no": "bigint", **TILL_LINES.columns},
-    BY_BATCH,
+    {"file_name": "string", "line_no": "bigint", **TILL_LINES.columns, **ARRIVAL_COLUMNS},
+    BY_ARRIVAL_DAY,
+)
+REJECTED_LINES = Table(
+    "quarantine", "live_pos_csv", REJECTED_COLUMNS | ARRIVAL_COLUMNS, BY_ARRIVAL_DAY
 )
-REJECTED_LINES = Table("quarantine", "live_pos_csv", REJECTED_COLUMNS, BY_BATCH)
+
+
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch. If it was begun before a stop, it replaces what that has left of it."""
+    warehouse.finish_rewrite(table)
+    note = warehouse.note(table, "last_batch")
+    begun, day = note.read_json() or (None, None)
+    if begun != batch_id:
+        day = int(f"{datetime.now(timezone.utc):%Y%m%d}")
+        note.write_json([batch_id, day])
+    rows = rows.withColumns({"batch_id": F.lit(batch_id), "arrived_on": F.lit(day)})
+    if begun == batch_id:
+        others = warehouse.read(table, [day]).where(F.col("batch_id") != batch_id)
+        warehouse.rewrite(table, others.unionByName(rows), [day])
+    else:
+        warehouse.append(table, rows, [day])
 
 
 def stream_bronze_pos_ingest(
@@ -30,14 +51,14 @@ def stream_bronze_pos_ingest(
     warehouse, inputs = Warehouse(spark, warehouse_dir), InputFolder(spark, input_dir)
 
     def load_lines(lines: DataFrame, batch_id: int) -> None:
-        for table, select in ((INGESTED_LINES, accepted_rows), (REJECTED_LINES, rejected_lines)):
-            rows = select(lines, TILL_LINES).withColumn("batch_id", F.lit(batch_id))
-            warehouse.replace_partitions(table, rows, [batch_id])
+        append_once(warehouse, INGESTED_LINES, accepted_rows(lines, TILL_LINES), batch_id)
+        append_once(warehouse, REJECTED_LINES, rejected_lines(lines, TILL_LINES), batch_id)
 
     def load_files(scanned: DataFrame, batch_id: int) -> None:
+        lines = with_serials(scanned)
         with temporary_tables(spark) as store:
-            load_lines(number_lines(scanned, store), batch_id)
+            load_lines(number_lines(lines, store(block_shifts(lines, F.lit(1)))), batch_id)
 
     load = load_files if inputs.has_csv_files(TILL_LINES) else load_lines
     stream = inputs.csv_stream(TILL_LINES, pace.files_per_batch)
-    return run_stream(warehouse, INGESTED_LINES, stream, load, pace)
+    return run_stream(warehouse, INGESTED_LINES, stream, load, pace).drop(*ARRIVAL_COLUMNS)

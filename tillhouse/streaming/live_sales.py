@@ -1,11 +1,13 @@
 """Clean lines and sales figures that follow the till feed, corrections and voids included.
 
-Each micro-batch is merged like a batch feed. The stored lines are the only state, and the figures
-are recomputed from them for the months that change, so a superseded message leaves no trace. As a
-table takes one writer at a time, every stream keeps its own lines, with just the columns it needs.
+Each micro-batch is merged like a batch feed. The stored lines are the only state. They lie in one
+partition per day, so a correction rewrites a day and new lines are only appended. Figures are
+recomputed from them for the days or the sellers that a batch touches, so a superseded message
+leaves no trace. As a table takes one writer at a time, every stream keeps its own lines, with just
+the columns it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,15 @@ from tillhouse.functions import text
 from tillhouse.functions.calendar import MONTH
 from tillhouse.functions.kpis import MEASURED_COLUMNS, totals
 from tillhouse.functions.ratios import AMOUNT
-from tillhouse.maintenance.derived import DerivedTable
 from tillhouse.maintenance.feeds import TILL_FEED, Feed
 from tillhouse.maintenance.merge import merge
-from tillhouse.maintenance.monthly import stored_monthly
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.silver import ensure_stored
+from tillhouse.plans.stored_monthly import stored_monthly
 from tillhouse.sources.inputs import InputFolder
-from tillhouse.storage.tables import BY_BOOKED_MONTH, BY_SALE_MONTH, Partitioning, Table
+from tillhouse.storage.derived import DerivedTable
+from tillhouse.storage.scratch import temporary_tables
+from tillhouse.storage.tables import BY_BOOKED_DAY, BY_SALE_DAY, Partitioning, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -51,43 +54,55 @@ def _till_feed_into(name: str, partitioning: Partitioning, columns: Sequence[str
     return replace(TILL_FEED, entity=lines)
 
 
-LIVE_LINES = _till_feed_into("live_pos_transactions", BY_SALE_MONTH, list(LINES.columns))
+LIVE_LINES = _till_feed_into("live_pos_transactions", BY_SALE_DAY, list(LINES.columns))
 
 _MONTHLY_LINES = _till_feed_into(
-    "live_employee_monthly_lines", BY_BOOKED_MONTH, [*MONTH, *MEASURED_COLUMNS]
+    "live_employee_monthly_lines", BY_BOOKED_DAY, [*MONTH, *MEASURED_COLUMNS]
 )
 LIVE_MONTHLY = stored_monthly("live_employee_monthly", _MONTHLY_LINES.entity.table)
 
 _DAILY_LINES = _till_feed_into(
     "live_daily_store_sales_lines",
-    BY_SALE_MONTH,
+    BY_SALE_DAY,
     ["sale_amount", "protection_plan_sold", "is_return", "store"],
 )
 LIVE_DAILY = DerivedTable(
-    Table("gold", "live_daily_store_sales", DAILY_COLUMNS, BY_SALE_MONTH),
+    Table("gold", "live_daily_store_sales", DAILY_COLUMNS, BY_SALE_DAY),
     daily_store_sales,
     _DAILY_LINES.entity.table,
 )
 
 
 def _follow(
-    warehouse: Warehouse, input_dir: str, pace: Pace, feed: Feed, summary: DerivedTable | None
+    warehouse: Warehouse, input_dir: str, pace: Pace, target: Table, apply: Callable[..., None]
 ) -> DataFrame:
-    def merge_batch(messages: DataFrame, _batch_id: int) -> None:
-        merge(warehouse, feed, messages)
-        if summary:
-            summary.catch_up(warehouse)
-
     stream = InputFolder(warehouse.spark, input_dir).feed_stream(LINES.layout, pace.files_per_batch)
-    target = summary.table if summary else feed.entity.table
-    return run_stream(warehouse, target, stream, merge_batch, pace)
+    return run_stream(warehouse, target, stream, lambda batch, _: apply(warehouse, batch), pace)
+
+
+def _update_lines(warehouse: Warehouse, messages: DataFrame) -> None:
+    merge(warehouse, LIVE_LINES, messages)
+
+
+def _update_months(warehouse: Warehouse, messages: DataFrame) -> None:
+    """The seller is part of a line's key, so a message changes nobody else's figures."""
+    merge(warehouse, _MONTHLY_LINES, messages)
+    sellers = messages.select(LINES.read("employee_id").alias("employee_id")).distinct()
+    with temporary_tables(warehouse.spark) as store:
+        LIVE_MONTHLY.catch_up(warehouse, among=store(sellers))
+
+
+def _update_days(warehouse: Warehouse, messages: DataFrame) -> None:
+    merge(warehouse, _DAILY_LINES, messages)
+    LIVE_DAILY.catch_up(warehouse)
 
 
 def stream_silver_pos(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a clean table of till lines, free of repeats, current from the live feed."""
-    return _follow(Warehouse(spark, warehouse_dir), input_dir, pace, LIVE_LINES, summary=None)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _follow(warehouse, input_dir, pace, LIVE_LINES.entity.table, _update_lines)
 
 
 def stream_employee_monthly(
@@ -96,11 +111,11 @@ def stream_employee_monthly(
     """Keep each employee's month-to-date performance current from the live feed."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, EMPLOYEES)
-    return _follow(warehouse, input_dir, pace, _MONTHLY_LINES, LIVE_MONTHLY)
+    return _follow(warehouse, input_dir, pace, LIVE_MONTHLY.table, _update_months)
 
 
 def stream_daily_store_sales(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily sales per store current, with late lines booked to their day of sale."""
-    return _follow(Warehouse(spark, warehouse_dir), input_dir, pace, _DAILY_LINES, LIVE_DAILY)
+    return _follow(Warehouse(spark, warehouse_dir), input_dir, pace, LIVE_DAILY.table, _update_days)

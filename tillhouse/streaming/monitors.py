@@ -1,25 +1,27 @@
 """Watching the till feed itself: its quality, bursts of returns, and stores that fall silent.
 
-These are stateful streaming aggregations. Spark keeps their state in the stream's checkpoint.
+The first two are stateful streaming aggregations, whose state Spark keeps in their checkpoints.
+The third needs no state but a table of the spells in which each store was active.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
-from tillhouse.functions.calendar import utc_day, utc_hour
+from tillhouse.functions.calendar import SECONDS_PER_DAY, utc_day, utc_hour
 from tillhouse.functions.kpis import IS_SALE_OR_RETURN, totals
 from tillhouse.maintenance.feeds import TILL_FEED
 from tillhouse.plans.cleaning import LINES
 from tillhouse.sources.inputs import InputFolder
+from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import Table, by_utc_month
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream, upsert
+from tillhouse.streaming.runner import CATCH_UP, Pace, restate, run_stream, upsert
 
 LATE_AFTER_DAYS = 1
 ALERT_PERIOD, ALERT_STEP = "7 days", "1 day"
 IS_ALERT = "return_count >= 3 AND return_count >= 0.15 * message_count"
-LONGEST_PAUSE = "24 hours"
+LONGEST_PAUSE_MICROS = SECONDS_PER_DAY * 10**6
 
 _QUALITY_COUNTS = ("deliveries", "messages", "invalid", "voids", "undated", "late")
 FEED_QUALITY = Table(
@@ -49,6 +51,13 @@ FEED_GAPS = Table(
         "silent_until": "timestamp",
         "silent_seconds": "bigint",
     },
+    by_utc_month("silent_from"),
+)
+ACTIVE_SPELLS = Table(
+    "silver",
+    "live_store_spells",
+    {"store": "string", "first_sent_at": "timestamp", "last_sent_at": "timestamp"},
+    by_utc_month("last_sent_at"),
 )
 
 
@@ -90,13 +99,30 @@ def weekly_returns(messages: DataFrame) -> DataFrame:
     )
 
 
-def active_spells(messages: DataFrame) -> DataFrame:
-    """The first and last moment of each stretch in which a store never pauses for too long."""
+def active_days(messages: DataFrame) -> DataFrame:
+    """Each store's first and last moment on every UTC day. No pause within a day is too long."""
     return (
         messages.where("store IS NOT NULL")
-        .select(text.store_name(F.col("store")).alias("store"), "sent_at")
-        .groupBy("store", F.session_window("sent_at", LONGEST_PAUSE))
+        .groupBy(text.store_name(F.col("store")).alias("store"), utc_day(F.col("sent_at")))
         .agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
+        .select(*ACTIVE_SPELLS.columns)
+    )
+
+
+def joined_spells(spells: DataFrame) -> DataFrame:
+    """A store's spells made one wherever they overlap or the pause between them is not too long."""
+    in_order = Window.partitionBy("store").orderBy("first_sent_at", "last_sent_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("first_sent_at") - F.unix_micros(F.max("last_sent_at").over(earlier))
+    return (
+        spells.withColumn("after_gap", pause > LONGEST_PAUSE_MICROS)
+        .withColumn("gaps_before", F.count_if("after_gap").over(in_order))
+        .groupBy("store", "gaps_before")
+        .agg(
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+        )
+        .drop("gaps_before")
     )
 
 
@@ -148,8 +174,14 @@ def stream_store_feed_gaps(
     """List when a store's tills were silent for over a day; a late message may close the gap."""
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def write(spells: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(FEED_GAPS, gaps_between(spells))
-
-    stream = active_spells(_till_messages(spark, input_dir, pace))
-    return run_stream(warehouse, FEED_GAPS, stream, write, pace, output_mode="complete")
+    def write(messages: DataFrame, _batch_id: int) -> None:
+        warehouse.finish_rewrite(ACTIVE_SPELLS)
+        with temporary_tables(spark) as store:
+            days = store(active_days(messages))
+            touched = days.select("store").distinct()
+            known = warehouse.read(ACTIVE_SPELLS).join(touched, "store", "left_semi")
+            spells = store(joined_spells(known.union(days)))
+            restate(warehouse, ACTIVE_SPELLS, touched, spells)
+            restate(warehouse, FEED_GAPS, touched, gaps_between(spells))
+
+    return run_stream(warehouse, FEED_GAPS, _till_messages(spark, input_dir, pace), write, pace)

@@ -1,25 +1,23 @@
 """Running a stream into warehouse tables, so that a restart loses and doubles nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.session import set_if_unset
+from tillhouse.session import defaults
 from tillhouse.storage.scratch import temporary_tables
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
 # Used unless the session says otherwise. State never expires, so it is kept on disk rather than on
-# the heap. Sessions are merged before the shuffle, so a busy store does not load a single task.
+# the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -54,23 +52,14 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _stream_settings(warehouse.spark):
+    warehouse.register(target)
+    # A stream copies the session's settings as it starts, so they need only last that long.
+    with defaults(warehouse.spark, STREAM_SETTINGS):
         query = writer.start()
     query.awaitTermination()
     return warehouse.read(target)
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need only last that long."""
-    added = set_if_unset(spark, STREAM_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 def upsert(
     warehouse: Warehouse, table: Table, key: Sequence[str], updates: DataFrame, keep: str = "true"
 ) -> None:
@@ -84,3 +73,14 @@ def upsert(
         if partitions := table.partitioning.values_in(updated):
             others = join_null_safe(warehouse.read(table, partitions), updated, key, "left_anti")
             warehouse.rewrite(table, others.unionByName(updated.where(keep)), partitions)
+
+
+def restate(warehouse: Warehouse, table: Table, among: DataFrame, rows: DataFrame) -> None:
+    """Make `rows` all the rows of the keys in `among`, rewriting only partitions that differ."""
+    warehouse.finish_rewrite(table)
+    stored = join_null_safe(warehouse.read(table), among, among.columns, "left_semi")
+    differing = stored.exceptAll(rows).union(rows.exceptAll(stored))
+    if partitions := table.partitioning.values_in(differing):
+        kept = join_null_safe(warehouse.read(table, partitions), among, among.columns, "left_anti")
+        added = rows.where(table.partitioning.value().isin(partitions))
+        warehouse.rewrite(table, kept.unionByName(added), partitions)
