@@ -1,3 +1,4 @@
+from collections import defaultdict
 from itertools import product
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from tests.support import employee, run_sql, till_line, write_input
 from tillhouse.functions.plain_sql import MONTH_INDEX, REAL_MONTH
 from tillhouse.plans.plain_sql import CLEAN_LINES
-from tillhouse.reports.root_causes import DIMENSIONS, attach_drop_root_causes
+from tillhouse.reports.root_causes import DIMENSIONS, attach_drop_causes, attach_drop_root_causes
 
 
 def test_planted_causes_are_found_and_explain_the_whole_drop(spark, tmp_path):
@@ -29,13 +30,67 @@ def test_planted_causes_are_found_and_explain_the_whole_drop(spark, tmp_path):
         tmp_path, raw_pos_transactions=lines, raw_employees=staff, raw_products=catalog
     )
 
-    causes = attach_drop_root_causes(spark, given).orderBy("place").collect()
-    named = [{name: row[name] for name in DIMENSIONS if row[name] is not None} for row in causes]
-    assert named == [{"store": "SOUTH", "category": "TV"}, {"employee_id": 1}]
+    *causes, remainder = attach_drop_root_causes(spark, given).orderBy("place").collect()
+    assert list(map(_named, causes)) == [{"store": "SOUTH", "category": "TV"}, {"employee_id": 1}]
     for cause in causes:
         assert (cause.month_num, cause.prev_attach_rate, cause.attach_rate) == (1, 50, 0)
-        assert cause.beyond_chance
+        assert cause.finding == "cause"
     assert sum(row.explained_points for row in causes) == pytest.approx(causes[0].drop_points)
+    assert (remainder.finding, remainder.attach_rate, _named(remainder)) == ("chance", 50, {})
+
+
+def _named(row) -> dict:
+    return {name: row[name] for name in DIMENSIONS if row[name] is not None}
+
+
+@pytest.fixture(scope="module")
+def noisy_year(spark):
+    """The findings per month for 15 stores of 4 sellers, where plans are drawn at 30 percent.
+
+    Six stores sell none in March. In May, one store's department sells none of the plans that it
+    always sold with one brand's TVs. In July, the chance falls everywhere.
+    """
+    niche = "store = 'S9' AND employee_id % 2 = 0 AND product_id = 0"
+    chance = f"""CASE WHEN month_num = 3 AND employee_id < 24 THEN 0
+        WHEN {niche} THEN if(month_num = 5, 0, 100) WHEN month_num = 7 THEN 26 ELSE 30 END"""
+    lines = spark.range(12 * 24_000).selectExpr(
+        "2025 AS year",
+        "int(id div 24000) + 1 AS month_num",
+        "id % 60 AS employee_id",
+        "concat('S', employee_id div 4) AS store",
+        "id div 60 % 4 AS product_id",
+        f"int(pmod(xxhash64(id), 100) < {chance}) AS protection_plan_sold",
+        "'YES' AS protection_eligible",
+        "0 AS is_return",
+    )
+    person = (f"'any' AS {name}" for name in ("first_name", "last_name", "hire_date"))
+    staff = spark.range(60).selectExpr("id AS employee_id", "string(id % 2) AS department", *person)
+    catalog = spark.range(4).selectExpr(
+        "id AS product_id", "if(id < 2, 'TV', 'OVEN') AS category", "string(id % 2) AS brand"
+    )
+    months = defaultdict(list)
+    for row in attach_drop_causes(lines, staff, catalog).orderBy("place").collect():
+        months[row.month_num].append(row)
+    return months
+
+
+def test_all_six_slumping_stores_are_named(noisy_year):
+    *causes, remainder = noisy_year[3]
+    assert sorted(map(_named, causes), key=str) == [{"store": f"S{n}"} for n in range(6)]
+    assert remainder.finding == "chance" and abs(remainder.explained_points) < 1
+    assert sum(row.eligible_lines for row in noisy_year[3]) == 24_000
+
+
+def test_a_cause_may_need_four_dimensions(noisy_year):
+    niche = {"store": "S9", "department": "0", "category": "TV", "brand": "0"}
+    assert list(map(_named, noisy_year[5])) == [niche, {}]
+
+
+def test_neither_noise_nor_a_general_decline_names_a_cause(noisy_year):
+    findings = {month: [row.finding for row in rows] for month, rows in noisy_year.items()}
+    assert findings[7] == ["widespread"]
+    quiet = [findings[month] for month in findings.keys() - {3, 5, 7}]
+    assert quiet and all(found == ["chance"] for found in quiet)
 
 
 def test_exactly_the_months_with_a_drop_are_explained(spark, messy_input):

@@ -4,13 +4,17 @@ A part's pull in a month is its plans beyond what last month's chain rate would
 all the month's lines. The changes in pull of all parts add up exactly to the change in the chain's
 rate, whether a part sold fewer plans or a weak part grew.
 
-The first cause is the slice whose fall is least likely to be chance, which favors neither the
-widest slice nor the narrowest. Its lines are then taken out, so that causes do not overlap.
+Every combination of the dimensions is a slice. A slice is suspect if it fell further than the lines
+around it, by more than chance gives among so many slices. It becomes a cause unless it shares lines
+with a stronger suspect, which favors neither the widest slice nor the narrowest. The causes' lines
+are taken out and the search repeats until it finds nothing, so causes never overlap. What is left
+of the drop is reported as the month's remainder.
 """
 
 from itertools import combinations
+from math import log
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
@@ -19,145 +23,185 @@ from tillhouse.functions.kpis import IS_PLAN_CHANCE
 from tillhouse.functions.ratios import percent
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_null_safe, union_all
-from tillhouse.plans.cleaning import EMPLOYEES
+from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.dataset import RetailData
-from tillhouse.storage.scratch import materialize
+from tillhouse.sources.inputs import InputFolder
+from tillhouse.sources.layouts import NEXT_QUARTER
+from tillhouse.storage.scratch import LatestTable, materialize
 
-CAUSES_PER_MONTH = 3
+# How often a month may be given a cause although nothing but chance was at work.
+FALSE_ALARM_RATE = 0.01
 
 # In a slice, null means "any", so a missing value gets this name.
 UNKNOWN = "(unknown)"
 
 _LABELS = ("store", "department", "category", "brand")
 DIMENSIONS = (*_LABELS, "employee_id")
-
-# Slices fix up to three dimensions. Naming a seller all but settles store and department.
-SLICINGS = [
-    fixed
-    for size in (1, 2, 3)
-    for fixed in combinations(DIMENSIONS, size)
-    if "employee_id" not in fixed or not {"store", "department"} & set(fixed)
-]
+SLICINGS = [one for size in range(len(DIMENSIONS)) for one in combinations(DIMENSIONS, size + 1)]
 
 _COUNTS = ("lines", "plans", "lines_before", "plans_before")
+_SUMS = (*_COUNTS, "fall", "expected_variance", "observed_variance")
+_SLICE = ["month", "slice"]
 
 
 def attach_drop_causes(
-    lines: DataFrame, employees: DataFrame, catalog: DataFrame, places: int = CAUSES_PER_MONTH
+    lines: DataFrame,
+    employees: DataFrame,
+    catalog: DataFrame,
+    false_alarm_rate: float = FALSE_ALARM_RATE,
 ) -> DataFrame:
-    """For each month whose rate fell, the leading causes, until they explain the whole drop."""
-    cells = materialize(_cells(lines, employees, catalog))
-    drops = materialize(_months_with_a_drop(cells))
-    compared = _beside_month_before(cells).join(drops, "month", "left_semi")
-    slices = materialize(_slices(compared))
-    # The highest z-score that chance alone tends to reach among so many slices.
-    chance = slices.groupBy("month").agg(F.expr("sqrt(2 * ln(count(*))) AS chance_z_score"))
-
-    causes = []
-    for place in range(1, places + 1):
-        remaining = _less(slices, _inside(compared, union_all(causes))) if causes else slices
-        causes.append(materialize(_likeliest(remaining, drops).withColumn("place", F.lit(place))))
-
-    so_far = F.sum("explained_points").over(Window.partitionBy("month").orderBy("place"))
-    return (
-        union_all(causes)
-        .withColumn("explained_before", so_far - F.col("explained_points"))
-        .where("round(drop_points - explained_before, 9) > 0")
-        .join(chance, "month")
-        .select(
-            *month_columns(F.col("month")),
-            "place",
-            *DIMENSIONS,
-            F.col("lines").alias("eligible_lines"),
-            percent("plans", "lines").alias("attach_rate"),
-            F.col("lines_before").alias("prev_eligible_lines"),
-            percent("plans_before", "lines_before").alias("prev_attach_rate"),
-            "drop_points",
-            "explained_points",
-            "z_score",
-            F.expr("z_score > chance_z_score AS beyond_chance"),
-        )
+    """For each month whose rate fell, rows whose `explained_points` add up to its `drop_points`.
+
+    The causes come first, the largest leading. The last row is the remainder, whose `finding` is
+    "widespread" if all other lines together fell by more than chance, and otherwise "chance".
+    """
+    bar, store = -log(false_alarm_rate), LatestTable()
+    cells = store(_with_falls(store(_cells(lines, employees, catalog))))
+    findings = []
+    while not findings or not cells.isEmpty():
+        months = materialize(_summed(cells, "month"))
+        causes = materialize(_strongest(cells, materialize(_suspects(cells, months, bar))))
+        remainders = _remainders(months.join(causes, "month", "left_anti"), bar)
+        named = causes.select("*", "slice.*", F.lit("cause").alias("finding"))
+        findings.append(named.unionByName(remainders, allowMissingColumns=True))
+        explained = _in_slices(cells).join(causes, _SLICE, "left_semi")
+        searched = cells.join(causes, "month", "left_semi")
+        cells = store(searched.join(explained, ["month", *DIMENSIONS], "left_anti"))
+
+    month = Window.partitionBy("month")
+    largest_first = month.orderBy(F.col("finding") != "cause", F.desc("fall"), *DIMENSIONS)
+    return union_all(findings).select(
+        *month_columns(F.col("month")),
+        F.row_number().over(largest_first).alias("place"),
+        "finding",
+        *DIMENSIONS,
+        F.col("lines").alias("eligible_lines"),
+        percent("plans", "lines").alias("attach_rate"),
+        F.col("lines_before").alias("prev_eligible_lines"),
+        percent("plans_before", "lines_before").alias("prev_attach_rate"),
+        (100 * F.sum("fall").over(month)).alias("drop_points"),
+        (100 * F.col("fall")).alias("explained_points"),
+        "z_score",
     )
 
 
 def _cells(lines: DataFrame, employees: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines and plans for each month and each combination of all dimensions."""
+    """For each combination of all dimensions, its lines and plans in a month and the one before."""
     departments = keep_first(employees, ["employee_id"], EMPLOYEES.key)
     chances = lines.where(f"{IS_PLAN_CHANCE} AND {IS_REAL_MONTH}")
     chances = join_null_safe(
         chances, catalog.select("product_id", "category", "brand"), ["product_id"], "left"
     )
-    cells = chances.groupBy(
-        month_index().alias("month"),
-        text.store_name(F.col("store")).alias("store"),
-        *("category", "brand", "employee_id"),
-    ).agg(F.count("*").alias("lines"), F.sum("protection_plan_sold").alias("plans"))
+    plan = F.col("protection_plan_sold")
+    cells = (
+        chances.withColumn("later", F.explode(F.lit([0, 1])))
+        .groupBy(
+            (month_index() + F.col("later")).alias("month"),
+            text.store_name(F.col("store")).alias("store"),
+            *("category", "brand", "employee_id"),
+        )
+        .agg(
+            F.sum(1 - F.col("later")).alias("lines"),
+            F.sum((1 - F.col("later")) * plan).alias("plans"),
+            F.sum("later").alias("lines_before"),
+            F.sum(F.col("later") * plan).alias("plans_before"),
+        )
+    )
     cells = join_null_safe(
         cells, departments.select("employee_id", "department"), ["employee_id"], "left"
     )
     return cells.fillna(UNKNOWN, _LABELS)
 
 
-def _beside_month_before(counts: DataFrame) -> DataFrame:
-    """Each row twice: as part of its own month, and as the month before of the next one."""
-    described = [name for name in counts.columns if name not in ("month", *_COUNTS)]
-    both = "stack(2, month, lines, plans, 0L, 0L, month + 1, 0L, 0L, lines, plans)"
-    return counts.selectExpr(*described, f"{both} AS (month, {', '.join(_COUNTS)})")
-
+def _with_falls(cells: DataFrame) -> DataFrame:
+    """The cells of the months with a drop, each with its part of it and the variance of that part.
 
-def _months_with_a_drop(cells: DataFrame) -> DataFrame:
-    return (
-        _beside_month_before(cells)
-        .groupBy("month")
+    The variance is taken both from the chain's rate and from the cell's own lines. Either alone
+    would understate it for some small slices.
+    """
+    drops = (
+        cells.groupBy("month")
         .agg(
             F.sum("lines").alias("all_lines"),
-            F.sum("lines_before").alias("all_lines_before"),
+            F.sum("lines_before").alias("all_before"),
             F.try_divide(F.sum("plans"), F.sum("lines")).alias("rate"),
-            F.try_divide(F.sum("plans_before"), F.sum("lines_before")).alias("rate_before"),
+            F.try_divide(F.sum("plans_before"), F.sum("lines_before")).alias("norm"),
         )
-        .where("rate < rate_before")
-        .withColumn("drop_points", F.expr("100 * (rate_before - rate)"))
+        .where("rate < norm")
+    )
+    return join_null_safe(cells, drops, ["month"]).selectExpr(
+        *cells.columns,
+        """(plans_before - norm * lines_before) / all_before - (plans - norm * lines) / all_lines
+            AS fall""",
+        """(rate + norm) / 2 * (1 - (rate + norm) / 2)
+            * (lines / pow(all_lines, 2) + lines_before / pow(all_before, 2))
+            AS expected_variance""",
+        """(plans * (1 - 2 * norm) + lines * norm * norm) / pow(all_lines, 2)
+            + (plans_before * (1 - 2 * norm) + lines_before * norm * norm) / pow(all_before, 2)
+            AS observed_variance""",
     )
 
 
-def _slices(compared: DataFrame) -> DataFrame:
-    by_slicing = compared.groupingSets([("month", *one) for one in SLICINGS], "month", *DIMENSIONS)
-    return by_slicing.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _summed(cells: DataFrame, *key: str) -> DataFrame:
+    return cells.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _likeliest(slices: DataFrame, drops: DataFrame) -> DataFrame:
-    """Each month's slice with the most significant fall; of equal ones, the simplest."""
-    fall = F.expr(
-        "(plans_before - rate_before * lines_before) / all_lines_before"
-        " - (plans - rate_before * lines) / all_lines"
-    )
-    mean_rate = F.expr("(rate + rate_before) / 2")
-    exposure = F.expr("lines / pow(all_lines, 2) + lines_before / pow(all_lines_before, 2)")
-    z_score = F.try_divide(fall, F.sqrt(mean_rate * (1 - mean_rate) * exposure))
-    scored = (
-        join_null_safe(slices, drops, ["month"])
-        .withColumns({"explained_points": 100 * fall, "z_score": z_score})
-        .where("explained_points > 0")
+def _in_slices(cells: DataFrame) -> DataFrame:
+    """Each cell once for every slice that holds it. Simpler slicings have smaller numbers."""
+
+    def named(number: int, fixed: tuple[str, ...]) -> str:
+        values = (f"{name if name in fixed else 'NULL'} AS {name}" for name in DIMENSIONS)
+        return f"struct({number} AS slicing, {', '.join(values)})"
+
+    slices = ", ".join(named(number, fixed) for number, fixed in enumerate(SLICINGS))
+    return cells.selectExpr("*", f"explode(array({slices})) AS slice")
+
+
+def _surprise(tries: Column) -> Column:
+    """Minus the logarithm of the chance that one of so many tries reaches the `z_score`."""
+    one_try = F.expr("z_score * z_score / 2 + ln(z_score * sqrt(2 * pi()))")
+    # Rounding keeps the order of summation from deciding between slices with the same lines.
+    return F.round(one_try - F.log(tries), 6)
+
+
+def _suspects(cells: DataFrame, months: DataFrame, bar: float) -> DataFrame:
+    slices = _summed(_in_slices(cells), *_SLICE).withColumn("slicing", F.col("slice.slicing"))
+    alike = slices.groupBy("month", "slicing").agg(F.count("*").alias("alike"))
+    wholes = months.select("month", F.struct(*_SUMS).alias("whole"))
+    share = F.expr("expected_variance / whole.expected_variance")
+    spread = F.sqrt(F.greatest("expected_variance", "observed_variance") * (1 - share))
+    return (
+        join_null_safe(slices, alike.join(wholes, "month"), ["month", "slicing"])
+        .where("fall > 0 AND lines + lines_before < whole.lines + whole.lines_before")
+        .withColumn("z_score", F.try_divide(F.col("fall") - share * F.col("whole.fall"), spread))
+        .withColumn("surprise", _surprise(F.col("alike") * len(SLICINGS)))
+        .where(F.col("surprise") > bar)
+        .select(*_SLICE, *_SUMS, "z_score", "surprise")
     )
-    fixed_dimensions = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    return keep_first(scored, ["month"], [F.desc("z_score"), fixed_dimensions, *DIMENSIONS])
 
 
-def _inside(compared: DataFrame, causes: DataFrame) -> DataFrame:
-    patterns = causes.select("month", F.struct(*DIMENSIONS).alias("cause"))
-    matches = " AND ".join(f"coalesce(cause.{name} = {name}, true)" for name in DIMENSIONS)
-    return join_null_safe(compared, patterns, ["month"], "left_semi", also=F.expr(matches))
+def _strongest(cells: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects that are the strongest for every one of their cells."""
+    rivals = _in_slices(cells).join(suspects.select(*_SLICE, "surprise"), _SLICE)
+    won = keep_first(rivals, ["month", *DIMENSIONS], [F.desc("surprise"), "slice"])
+    return suspects.join(_summed(won, *_SLICE), [*_SLICE, *_COUNTS], "left_semi")
 
 
-def _less(slices: DataFrame, cells: DataFrame) -> DataFrame:
-    """The slices without the given cells, which is cheaper than slicing all other cells again."""
-    key = ["month", *DIMENSIONS]
-    explained = materialize(_slices(cells).select(*key, F.struct(*_COUNTS).alias("explained")))
-    rest = {name: F.col(name) - F.zeroifnull(f"explained.{name}") for name in _COUNTS}
-    return join_null_safe(slices, explained, key, "left").withColumns(rest).drop("explained")
+def _remainders(months: DataFrame, bar: float) -> DataFrame:
+    finding = F.when(_surprise(F.lit(2)) > bar, "widespread").otherwise("chance")
+    scored = months.withColumn("z_score", F.expr("fall / sqrt(expected_variance)"))
+    return scored.withColumn("finding", finding)
 
 
 def attach_drop_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The few combinations of store, department, category, brand and seller behind each drop."""
+    """The combinations of store, department, category, brand and seller behind each drop."""
     data = RetailData(spark, input_dir)
     return attach_drop_causes(data.lines(), data.employees(), data.catalog())
+
+
+def next_quarter_attach_drops(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The causes of each drop in a further till export, before it is loaded into the warehouse."""
+    data = RetailData(spark, input_dir)
+    export = materialize(LINES.clean(InputFolder(spark, input_dir).raw(NEXT_QUARTER)))
+    causes = attach_drop_causes(data.lines().union(export), data.employees(), data.catalog())
+    return causes.join(export.select("year", "month_num").distinct(), ["year", "month_num"])
