@@ -5,12 +5,14 @@ from itertools import accumulate, combinations, count
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.edit_distance import near_pairs
 from tillhouse.operators.hierarchy import loop_members, sum_over_descendants, trace_to_roots
+from tillhouse.operators.joins import join_null_safe, join_salted
 from tillhouse.operators.ordered import ROW_NUMBER, Neighbor, OrderedGroups, RunningTotal
 from tillhouse.storage.scratch import materialize
 
@@ -150,3 +152,15 @@ def test_two_huge_baskets_are_not_paired_up(spark):
     huge = spark.range(200_000).selectExpr("explode(array(1, 2)) AS basket", "id AS item")
     small = spark.range(200_000).selectExpr("if(id = 6, 5, id) + 3 AS basket", "id AS item")
     assert rows_of(frequent_pairs(huge.union(small), min_baskets=3)) == Counter([(5, 6, 3)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, how):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    lookup = rows.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    fixed = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**fixed, "shuffle.partitions": "30"}):
+        salted = join_salted(rows, lookup, ["key"], "id", how)
+        assert rows_of(salted) == rows_of(join_null_safe(rows, lookup, ["key"], how))
+        per_task = salted.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in per_task) < 900

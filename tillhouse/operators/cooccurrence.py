@@ -11,7 +11,7 @@ An ordinary basket is paired up in place. A huge one, such as a placeholder rece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe, union_all
+from tillhouse.operators.joins import join_null_safe, join_salted, union_all
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 128
@@ -21,11 +21,11 @@ PAIR = ["item_a", "item_b"]
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(item_a, item_b, baskets) with item_a < item_b, from distinct non-null (basket, item) rows.
 
-    `members` is read twice, so it should be a stored table. An item that is in too few baskets
+    `members` is read several times, so it should be a stored table. An item in too few baskets
     cannot share enough of them, and is left out before anything is paired.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    members = materialize(join_null_safe(members, frequent, ["item"], "left_semi"))
+    members = materialize(join_salted(members, frequent, ["item"], "basket", "left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     huge = materialize(sizes.where(F.col("size") > block_size))
     ordinary = join_null_safe(members, huge, ["basket"], "left_anti")
@@ -33,7 +33,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     if huge.isEmpty():
         return _counted(pairs).where(F.col("baskets") >= min_baskets)
 
-    in_huge = materialize(members.join(huge, "basket"))
+    in_huge = materialize(join_salted(members, huge, ["basket"], "item"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held_back = materialize(
         in_huge.select("basket", "item", F.row_number().over(largest_first).alias("place"))

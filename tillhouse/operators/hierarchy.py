@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, join_salted
 from tillhouse.storage.scratch import LatestTable, materialize, temporary_tables
 
 
@@ -30,7 +30,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     open_before, open_now = None, walks.where("NOT ended").count()
     while open_now not in (0, open_before):
         onward = walks.selectExpr("node AS reached", "struct(reached, steps, ended) AS next")
-        extended = walks.where("NOT ended").join(onward, "reached")
+        extended = join_salted(walks.where("NOT ended"), onward, ["reached"], "node")
         extended = extended.selectExpr(
             "node", "parent", "next.reached", "steps + next.steps AS steps", "next.ended"
         )
@@ -100,4 +100,5 @@ def sum_over_descendants(links: DataFrame, values: DataFrame, by: Sequence[str])
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     onward = jumps.selectExpr("node AS target", "target AS next_target")
-    return jumps.join(onward, "target").selectExpr("node", "next_target AS target")
+    joined = join_salted(jumps, onward, ["target"], "node")
+    return joined.selectExpr("node", "next_target AS target")

@@ -1,4 +1,4 @@
-"""Null-safe and as-of joins, and unions."""
+"""Null-safe, salted and as-of joins, and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,6 +29,21 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left `join_null_safe` that deals every key's rows out over all tasks.
+
+    A row's salt comes from its `spread_by` column, and the lookup is repeated only for the salts
+    that its key has, so rare keys add no rows. This needs no help from adaptive execution. `rows`
+    is read twice, so it should be a stored table.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = join_null_safe(salted.select(*key, "_salt").distinct(), lookup, key)
+    return join_null_safe(salted, repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def join_as_of(
     facts: DataFrame, changes: DataFrame, key: Sequence[str], day: str, value: str
 ) -> DataFrame:
