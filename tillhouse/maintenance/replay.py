@@ -81,7 +81,9 @@ def pos_quarantine_replay(
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, LINES, resuming=REPLAY)
     warehouse.finish_rewrite(INVALID_LINES)
-    if not warehouse.holds(LINES.recovered):
+    if warehouse.holds(LINES.recovered):
+        warehouse.register(INVALID_LINES)
+    else:
         warehouse.replace(INVALID_LINES, invalid_rows(read_raw(spark, input_dir, LINES.layout)))
         warehouse.replace(LINES.recovered, warehouse.read(LINES.recovered, partitions=[]))
     replay(warehouse)

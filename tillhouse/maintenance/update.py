@@ -4,18 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MONTH
+from tillhouse.functions.ratios import AMOUNT
 from tillhouse.maintenance.feeds import CATALOG_FEED, STAFF_FEED, TILL_FEED
 from tillhouse.maintenance.merge import merge_feeds
 from tillhouse.plans import gold
 from tillhouse.plans.cleaning import ENTITIES
 from tillhouse.plans.silver import ensure_stored
-from tillhouse.plans.views import DEPARTMENT_SUMMARY
+from tillhouse.plans.views import DEPARTMENT_SUMMARY, METRICS
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
 ALL_FEEDS = "update from all feeds"
 STATES = ("before", "after")
 
+# The department view as it was, stored so that an update that resumes after a stop still knows it.
+EARLIER_FIGURES = Table(
+    "gold",
+    "department_summary_before_update",
+    {
+        **dict.fromkeys(MONTH, "int"),
+        "department": "string",
+        "employee_count": "bigint",
+        "department_total_sales": AMOUNT,
+        **{f"avg_{metric}": AMOUNT for metric in METRICS if metric != "total_sales"},
+    },
+)
+
 # The figures of the department view that are shown before and after, by their short names.
 COMPARED_FIGURES = {
     "employees": "employee_count",
@@ -52,12 +66,10 @@ def warehouse_incremental_update(
     """Apply the till, staff and catalog feeds as one update, and list what it restates."""
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_stored(warehouse, input_dir, *ENTITIES, resuming=ALL_FEEDS)
-    published = gold.read_view(warehouse, DEPARTMENT_SUMMARY)
-    # The earlier state is stored, so that an update that resumes after a stop still knows it.
-    before = Table("gold", "department_summary_before_update", dict(published.dtypes))
     if not any(warehouse.unfinished_update(entity.table) for entity in ENTITIES):
         gold.publish(warehouse)
-        warehouse.replace(before, published)
+        warehouse.replace(EARLIER_FIGURES, gold.read_view(warehouse, DEPARTMENT_SUMMARY))
     merge_feeds(warehouse, input_dir, [TILL_FEED, STAFF_FEED, CATALOG_FEED], ALL_FEEDS)
     gold.publish(warehouse)
-    return restatements(warehouse.read(before), gold.read_view(warehouse, DEPARTMENT_SUMMARY))
+    after = gold.read_view(warehouse, DEPARTMENT_SUMMARY)
+    return restatements(warehouse.read(EARLIER_FIGURES), after)

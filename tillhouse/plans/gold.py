@@ -37,6 +37,7 @@ def read_view(warehouse: Warehouse, view: View) -> DataFrame:
     """The view over this warehouse's own files, whatever the catalog's names stand for later."""
     if view.reads("monthly"):
         return view.over(monthly=read_view(warehouse, views.EMPLOYEE_MONTHLY))
+    warehouse.require_whole(LINES.table, EMPLOYEES.table)
     lines = warehouse.scan(LINES.table).where(PERIOD_FOLLOWS_MONTH)
     return view.over(lines=lines, employees=warehouse.read(EMPLOYEES.table))
 
