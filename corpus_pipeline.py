@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
 from tillhouse.llm.jobs import read_table
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import LatestTable
 
 STAGES = [
     ("language_id", stages.keep_clear_languages),
@@ -17,7 +17,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads what the one before it has stored."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, store = read_table(spark, sf_dir, "documents"), LatestTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return docs
