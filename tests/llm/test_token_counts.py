@@ -26,7 +26,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encoding(ranks):
-    pattern = token_counts.SPLIT_PATTERN
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -76,6 +76,13 @@ def test_the_lines_of_a_long_text_add_up(spark, ranks, encoding):
     assert row.sections[-1][:3] == ("line 40001", len(text) - 50_000, len(text))
 
 
+def test_runs_of_white_space_of_any_length(spark, ranks, encoding):
+    texts = [" " * size + end for size in (255, 256, 257, 258, 513) for end in ("", "word")]
+    found = by_id(count_tokens(by_lines(documents(spark, [*texts, " " * 2 * 10**6 + "a"])), ranks))
+    expected = [*(len(encoding.encode_ordinary(text)) for text in texts), 2 * 10**6]
+    assert [found[doc_id].n_tokens for doc_id in range(len(expected))] == expected
+
+
 def test_repeated_rows_nulls_and_empty_tables(spark, ranks):
     rows = [(None, "word", None), (None, "word", None), (3, "word", [None])]
     result = count_tokens(table(spark, rows, SCHEMA), ranks).collect()

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, bounds_of, map_batches, ranges, run_bounds, text_slices
 
-# How the public byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the public byte-level BPE vocabularies split a text before merging. Taking white space in
+# blocks changes no match, and keeps a run of millions of spaces from overflowing the regex stack.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
+)
 
 # A rule gets the overlaps of tokens with sections, in order, and gives each its share of a token.
 Rule = Callable[[np.ndarray, np.ndarray], np.ndarray]
