@@ -21,7 +21,7 @@ from tillhouse.llm.batches import SLICE_BYTES, Columns, as_columns, map_batches
 from tillhouse.llm.file_systems import resolve
 from tillhouse.llm.warc import Record, payload_digest, read_records
 from tillhouse.llm.zip_directory import DEFLATED, STORED, Member, list_members
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_salted
 from tillhouse.sources.layouts import ddl
 
 RANGE_COLUMNS = {
@@ -85,11 +85,15 @@ def read_archives(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
-    """The records, and as a struct `original` these columns of what a revisit refers to."""
+    """The records, and as a struct `original` these columns of what a revisit refers to.
+
+    The records are read several times, so they should be a stored table.
+    """
     records = records.drop("original")
     originals = records.groupBy(F.col("record_id").alias("refers_to"))
     known = originals.agg(F.min(F.struct(*columns)).alias("original"))
-    revisits = join_null_safe(records.where("refers_to IS NOT NULL"), known, ["refers_to"], "left")
+    revisits = records.where("refers_to IS NOT NULL")
+    revisits = join_salted(revisits, known, ["refers_to"], "record_id", "left")
     return revisits.unionByName(records.where("refers_to IS NULL"), allowMissingColumns=True)
 
 

@@ -22,7 +22,7 @@ from tillhouse.llm.batches import Columns, map_batches, text_slices
 from tillhouse.llm.file_systems import resolve
 from tillhouse.llm.rows import one_row_per_id
 from tillhouse.llm.warc import REVISIT_PROFILE, Record, payload_digest
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_salted
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.scratch import materialize, temporary_tables
 
@@ -69,7 +69,7 @@ def write_archives(
             yield {"path": [f"{folder}/{name}"], "records": [count]}
 
     pages = one_row_per_id(pages, "page_id", "html", "url").selectExpr(
-        "page_id", "url", "binary(coalesce(html, '')) AS payload"
+        "page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     )
     with temporary_tables(pages.sparkSession) as store:
         large = pages.where(F.length("payload") >= min_revisit_bytes)
@@ -77,7 +77,7 @@ def write_archives(
         earliest = digests.groupBy("digest").agg(
             F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
         )
-        copies = join_null_safe(digests, earliest.where("copies > 1"), ["digest"])
+        copies = join_salted(digests, earliest.where("copies > 1"), ["digest"], "page_id")
         revisits = store(copies.where("page_id > original.page_id").select("page_id", "original"))
         marked = pages.join(revisits, "page_id", "left")
         return materialize(map_batches(marked, write, "path string, records long"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import WORD_PATTERN, one_row_per_id
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, join_salted
 from tillhouse.operators.ordered import ROW_NUMBER, OrderedGroups, RunningTotal
 from tillhouse.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ class Curriculum:
         uses = self.sequence().groupBy("doc_id")
         used = uses.agg(F.sum("size").alias("taken"), F.collect_list("step").alias("steps"))
         return (
-            join_null_safe(self.sizes, self.targets, ["source"])
+            join_salted(self.sizes, self.targets, ["source"], "doc_id")
             .join(used, "doc_id", "left")
             .selectExpr(
                 "doc_id",
@@ -95,8 +95,9 @@ def plan_curriculum(
     targets = materialize(_targets(sizes, _integrated(schedules), budget, max_epochs))
     shuffled = sizes.where("size > 0").withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
     queues = OrderedGroups.of(shuffled, ["source"], ["turn", "doc_id"])
+    queued = queues.with_columns(queued=RunningTotal("size")).rows
     uses = (
-        join_null_safe(queues.with_columns(queued=RunningTotal("size")).rows, targets, ["source"])
+        join_salted(queued, targets, ["source"], "doc_id")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max(ceil(max_epochs) - 1, 0)))))
         .withColumn("middle", F.expr("epoch * source_size + queued - size / 2"))
         .where("middle < target")

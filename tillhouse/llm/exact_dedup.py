@@ -26,7 +26,7 @@ from tillhouse.llm.batches import (
     text_slices,
 )
 from tillhouse.llm.rows import one_row_per_id
-from tillhouse.operators.joins import join_null_safe, union_all
+from tillhouse.operators.joins import join_salted, union_all
 from tillhouse.storage.scratch import materialize, temporary_tables
 
 MERSENNE_PRIME = 2**61 - 1
@@ -124,7 +124,7 @@ def exact_duplicates(
         while not (collided := rounds[-1].where("NOT equal")).isEmpty():
             rounds.append(store(_compare(_propose(collided, keep), chunks)))
         copies = union_all(rounds).where("equal").select("doc_id", "keep_id")
-        sized = join_null_safe(copies, copies.groupBy("keep_id").count(), ["keep_id"])
+        sized = join_salted(copies, copies.groupBy("keep_id").count(), ["keep_id"], "doc_id")
         return materialize(
             fingerprints.join(sized, "doc_id", "left").selectExpr(
                 "doc_id",
@@ -141,7 +141,7 @@ def _propose(fingerprints: DataFrame, keep: Callable) -> DataFrame:
         keep("doc_id").alias("keep_id"), F.count("*").alias("size")
     )
     members = fingerprints.select("doc_id", *FINGERPRINT)
-    return join_null_safe(members, groups.where("size > 1"), FINGERPRINT)
+    return join_salted(members, groups.where("size > 1"), FINGERPRINT, "doc_id")
 
 
 def _compare(proposed: DataFrame, chunks: DataFrame) -> DataFrame:
