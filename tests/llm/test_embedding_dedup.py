@@ -39,7 +39,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, dimension
 def test_large_groups_of_near_and_exact_copies_are_counted_in_full(spark):
     generator = np.random.default_rng(2)
     base = unit(generator.normal(size=(300, 32)))
-    crowd = at_cosine(generator, base[[0] * 200], 0.995)
+    crowd = at_cosine(generator, base[[0] * 200], 0.991)
     chain = [base[1:2]]
     for _ in range(20):
         chain.append(at_cosine(generator, chain[-1], 0.96))
@@ -50,6 +50,14 @@ def test_large_groups_of_near_and_exact_copies_are_counted_in_full(spark):
     assert rows == [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(rows))]
 
 
+def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark):
+    """Its five billion pairs, in dozens of lists each, would take far too long."""
+    noise = "transform(sequence(1, 16), axis -> hash(axis) / 2e9 + hash(axis, id) / 4e10)"
+    vectors = spark.range(100_000).selectExpr("id AS vec_id", f"{noise} AS embedding", "1 AS label")
+    result = near_duplicate_vectors(vectors).groupBy("n_links", "component_id").count()
+    assert result.collect() == [(99_999, 0, 100_000)]
+
+
 def test_odd_vectors(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, -np.inf]]
     rows = [(100 + n, vector, 1) for n, vector in enumerate(loners * 2)]

@@ -76,7 +76,7 @@ def test_pruning_spares_dissimilar_candidates_the_exact_comparison():
     texts = [" ".join(edited(generator, base, edits)) for edits in (0, 1, 25, 30)]
     sketch = method.sketch(pa.record_batch({"doc_id": range(4), "text": texts}))
     tile = dict.fromkeys(["band", "block", "low", "high"], np.zeros(4, int)) | {
-        "label": np.arange(4),
+        "team": np.arange(4),
         "n_shingles": np.array(sketch["n_shingles"]),
         "signature": np.array(sketch["signature"], object),
     }

@@ -7,6 +7,7 @@ from tests.llm.corpus import words_of
 from tests.support import settings as spark_settings
 from tillhouse.llm.batches import map_groups, text_slices
 from tillhouse.llm.rows import bounded_sample, one_row_per_id
+from tillhouse.llm.tiles import deal_into_tiles
 from tillhouse.llm.words import Words
 
 TEXTS = st.lists(st.none() | st.text("ab\0é \n\v\x1c", max_size=40), min_size=1, max_size=6)
@@ -50,6 +51,16 @@ def test_groups_are_whole_across_batches(spark):
     assert sorted(totals) == [(key, sum(range(key**2, (key + 1) ** 2))) for key in range(10)]
 
 
+def test_a_huge_team_is_not_tiled_against_itself(spark):
+    members = spark.range(10_000).selectExpr(
+        "id", "id % 2 AS bucket", "if(id < 40 AND bucket = 1, id, 0) AS team", "1d / 16 AS load"
+    )
+    tiles = deal_into_tiles(members, ["bucket"])
+    # Twenty others fill two blocks, and each meets those two and the 312 blocks of the team.
+    assert tiles.groupBy("bucket").count().collect() == [(1, 4980 * 2 + 20 * 314)]
+    assert tiles.groupBy("low", "high").count().where("count > 50").isEmpty()
+
+
 def test_rows_that_share_an_id_count_once(spark):
     rows = [(1, "b"), (1, None), (1, "a"), (2, "c"), (2, "c"), (None, "d")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")

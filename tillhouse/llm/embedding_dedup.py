@@ -2,12 +2,18 @@
 
 A vector is described by its nearest reference points (pivots) in order, as in Amato and Savino,
 "Approximate Similarity Search in Metric Spaces Using Inverted Files" (2008). It is entered in the
-lists of the first few. Two vectors of one list are candidates if their descriptions share enough
-pivots, and only candidates have their cosine computed.
+inverted list of every two among the first few, so that a bounded number of pivots gives enough
+lists for billions of vectors. Two vectors of one list are candidates if their descriptions share
+enough pivots, and only candidates have their cosine computed.
+
+Vectors within half the linking angle of one pivot are all linked, by the triangle inequality. They
+form a team whose links are counted, so a huge group of near copies is not compared with itself.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import isqrt
+from itertools import combinations
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_batches
+from tillhouse.llm.batches import Columns, list_array, map_batches, run_bounds
 from tillhouse.llm.rows import bounded_sample, one_row_per_id
 from tillhouse.llm.tiles import (
     BLOCK_ROWS,
@@ -27,26 +33,30 @@ from tillhouse.llm.tiles import (
     stacked,
 )
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_salted
 from tillhouse.storage.scratch import materialize, temporary_tables
 
-LIST = ("label", "dimension", "pivot")
+LIST = ("label", "dimension", "pivots")
+BALL = ("label", "dimension", "center")
 VECTORS_PER_STEP = 256
 IS_COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
+# Far more than the rounding error of a cosine in single precision.
+ROUNDING_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """A vector is described by `nearest` pivots, and entered in the lists of the first `listed`.
+    """A vector is described by its `nearest` pivots, and indexed by the first `listed` of them.
 
     Pivots come from a sample that grows with the root of the number of vectors, up to `max_pivots`
-    rows. Nothing else reaches the driver or is broadcast.
+    rows. Nothing else is collected or broadcast.
     """
 
     threshold: float = 0.93
     nearest: int = 16
-    listed: int = 8
+    listed: int = 9
     min_shared: int = 4
     max_pivots: int = 16_384
 
@@ -55,37 +65,49 @@ class PivotIndex:
             raise ValueError("the threshold must be above 0 and at most 1")
 
     def choose_pivots(self, vectors: DataFrame) -> np.ndarray:
-        """Sampled unit vectors that lie at least twice the linking angle apart.
+        """Sampled unit vectors that lie at least twice the linking angle apart, crowded ones first.
 
         Pivots from within one group of near copies would come in a different order for each copy.
         """
-        wanted = min(256 + 8 * isqrt(vectors.count()), self.max_pivots)
+        wanted = min(256 + 16 * isqrt(vectors.count()), self.max_pivots)
         sample = bounded_sample(vectors, wanted, "id").select("embedding").toArrow()
         embeddings = sample["embedding"].combine_chunks()
         points = _unit_rows(embeddings, pc.max(pc.list_value_length(embeddings)).as_py() or 1)
-        closest_allowed, count = 2 * self.threshold**2 - 1, 0
-        for point in points:
-            if (points[:count] @ point).max(initial=-1) <= closest_allowed:
-                points[count] = point
+        crowding = (points @ points[:VECTORS_PER_STEP].T >= self._half_angle_cosine).sum(axis=1)
+        pivots, count = np.empty_like(points), 0
+        for point in points[np.argsort(-crowding, kind="stable")]:
+            if (pivots[:count] @ point).max(initial=-1) <= 2 * self.threshold**2 - 1:
+                pivots[count] = point
                 count += 1
-        return points[:count]
+        return pivots[:count]
 
-    def describe(self, embeddings: pa.Array, pivots: np.ndarray) -> np.ndarray:
-        """The numbers of each vector's nearest pivots, nearest first."""
-        distances = -(_unit_rows(embeddings, pivots.shape[1]) @ pivots.T)
+    def describe(self, embeddings: pa.Array, pivots: np.ndarray) -> Columns:
+        """Each vector's nearest pivots in order, its `lists`, and its team's `center` if any."""
+        cosines = _unit_rows(embeddings, pivots.shape[1]) @ pivots.T
         count = min(self.nearest, len(pivots))
-        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+        nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+        order = np.argsort(-np.take_along_axis(cosines, nearest, axis=1), axis=1)
+        nearest = np.take_along_axis(nearest, order, axis=1)
+        listed = np.sort(nearest[:, : self.listed], axis=1)
+        lower, higher = np.array(list(combinations(range(listed.shape[1]), 2)) or [(0, 0)]).T
+        dimension = pc.list_value_length(embeddings).to_numpy()
+        is_close = (cosines.max(axis=1) >= self._half_angle_cosine) & (dimension <= pivots.shape[1])
+        return {
+            "dimension": dimension,
+            "permutation": [row.tobytes() for row in nearest.astype(np.int32)],
+            "lists": list_array(listed[:, lower] * self.max_pivots + listed[:, higher]),
+            "center": pa.array(nearest[:, 0], mask=~is_close),
+        }
 
     def candidates(self, tile: Tile) -> Pairs:
-        """The pairs that share enough pivots, and meet in no list of a lower pivot."""
+        """The pairs that share enough pivots, each only in the list of its two lowest ones."""
         left, right, open_pairs = sides(tile)
         described = stacked(tile["permutation"], np.int32)
         enough = min(self.min_shared, described.shape[1])
-        open_pairs &= _shared_counts(described, left, right) >= enough
-        listed = described[:, : self.listed]
-        open_pairs &= _shared_counts(listed, left, right, below=tile["pivot"][0]) == 0
+        open_pairs &= _shared_counts(described, left, right, self.max_pivots) >= enough
+        if open_pairs.any():
+            higher = tile["pivots"][0] % self.max_pivots
+            open_pairs &= _shared_counts(described[:, : self.listed], left, right, higher) <= 1
         rows, columns = np.nonzero(open_pairs)
         return left[rows], right[columns]
 
@@ -103,6 +125,10 @@ class PivotIndex:
             np.minimum.at(lowest, one, lowest[other])
         return {"id": tile["id"][links > 0], "links": links[links > 0], "lowest": lowest[links > 0]}
 
+    @property
+    def _half_angle_cosine(self) -> float:
+        return sqrt((1 + self.threshold) / 2) + ROUNDING_MARGIN
+
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """The same directions without rounding, at a size whose squares cannot overflow or vanish."""
@@ -117,14 +143,14 @@ def _unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:
 
 
 def _shared_counts(
-    described: np.ndarray, left: np.ndarray, right: np.ndarray, below: float = np.inf
+    described: np.ndarray, left: np.ndarray, right: np.ndarray, below: int
 ) -> np.ndarray:
     """For each left and right row, how many pivots they share that are numbered below `below`."""
-    pivots, places = np.unique(described, return_inverse=True)
-    places = places.reshape(described.shape)
-    inverted = np.zeros((len(pivots), len(right)), np.uint8)
+    pivots = np.sort(described, axis=None)
+    places = np.searchsorted(pivots[run_bounds(pivots)[:-1]], described)
+    inverted = np.zeros((places.max() + 1, len(right)), np.uint8)
     inverted[places[right], np.arange(len(right))[:, None]] = described[right] < below
-    return sum(inverted[column] for column in places[left].T)
+    return inverted[places[left].T].sum(axis=0, dtype=np.uint8)
 
 
 def near_duplicate_vectors(
@@ -140,34 +166,32 @@ def near_duplicate_vectors(
     or non-finite value. Rows without a vec_id are left out and rows that share one count once.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    spark = vectors.sparkSession
     vectors = one_row_per_id(vectors, "vec_id", "embedding", "label")
     comparable = vectors.where(IS_COMPARABLE)
-    with temporary_tables(spark) as store:
-        distinct = store(
-            comparable.groupBy("label", "embedding").agg(
-                F.min("vec_id").alias("id"), F.count("*").alias("copies")
-            )
-        )
-        entries = store(_described(distinct, index)).select(
-            "*",
-            F.explode("listed").alias("pivot"),
+    with temporary_tables(vectors.sparkSession) as store:
+        equal = comparable.groupBy("label", "embedding")
+        distinct = store(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        members = store(_with_teams(store(_described(distinct, index))))
+        entries = members.select(
+            *("id", "team", "label", "dimension", "permutation"),
+            F.explode("lists").alias("pivots"),
             F.lit(1 / block_rows).alias("load"),
-            F.lit(False).alias("settled"),
         )
-        tiles = deal_into_tiles(entries.drop("listed"), LIST)
+        tiles = deal_into_tiles(entries, LIST)
         steps, schema = (index.candidates, index.verify), "id long, links long, lowest long"
         found = store(compare_tiles(tiles, LIST, distinct.drop("label"), *steps, schema))
+        found = found.union(members.selectExpr("id", "team_size - 1", "team"))
+
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("id", "lowest")).toDF("id", "component")
-        outcomes = distinct.join(links, "id", "left").join(components, "id", "left")
-        compared = join_null_safe(comparable, outcomes, ["label", "embedding"])
+        outcomes = distinct.join(links, "id").join(components, "id", "left").where("links > 0")
+        linked = join_salted(comparable, outcomes, ["label", "embedding"], "vec_id")
         return materialize(
             vectors.select("vec_id")
-            .join(compared, "vec_id", "left")
+            .join(linked, "vec_id", "left")
             .selectExpr(
                 "vec_id",
-                "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+                "coalesce(links, 0) AS n_links",
                 "coalesce(component, id, vec_id) AS component_id",
                 "component_id = vec_id AS kept",
             )
@@ -177,19 +201,21 @@ def near_duplicate_vectors(
 def _described(vectors: DataFrame, index: PivotIndex) -> DataFrame:
     pivots = vectors.sparkSession.sparkContext.broadcast(index.choose_pivots(vectors))
 
-    def describe(batches):
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), VECTORS_PER_STEP):
                 rows = batch.slice(start, VECTORS_PER_STEP)
-                nearest = index.describe(rows["embedding"], pivots.value)
-                yield {
-                    "id": rows["id"],
-                    "label": rows["label"],
-                    "dimension": pc.list_value_length(rows["embedding"]),
-                    "permutation": [row.tobytes() for row in nearest],
-                    "listed": list(nearest[:, : index.listed]),
-                }
-
-    label = vectors.schema["label"].dataType.simpleString()
-    schema = f"id long, label {label}, dimension int, permutation binary, listed array<int>"
+                carried = {name: rows[name] for name in ("id", "copies", "label")}
+                yield carried | index.describe(rows["embedding"], pivots.value)
+
+    schema = f"""id long, copies long, label {vectors.schema["label"].dataType.simpleString()},
+        dimension int, permutation binary, lists array<long>, center long"""
     return map_batches(vectors, describe, schema)
+
+
+def _with_teams(described: DataFrame) -> DataFrame:
+    """Add the smallest id of each vector's `team` and its `team_size`, copies included."""
+    balls = described.where("center IS NOT NULL").groupBy(*BALL)
+    teams = balls.agg(F.min("id").alias("team"), F.sum("copies").alias("team_size"))
+    alone = {"team": F.coalesce("team", "id"), "team_size": F.coalesce("team_size", "copies")}
+    return join_salted(described, teams, BALL, "id", "left").withColumns(alone)

@@ -36,11 +36,11 @@ from tillhouse.llm.tiles import (
 )
 from tillhouse.llm.words import Words, mix
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, join_salted
 from tillhouse.storage.scratch import materialize, temporary_tables
 
 BUCKET = ("band", "key")
-BLOCK_SHINGLES = 500_000
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -107,12 +107,11 @@ class MinHash:
         }
 
     def candidates(self, tile: Tile) -> Pairs:
-        """The pairs of different labels that first meet in this band and outlast the pruning."""
+        """The pairs that first meet in this band and outlast the pruning."""
         left, right, open_pairs = sides(tile)
         signatures, sizes = stacked(tile["signature"], np.uint8), tile["n_shingles"]
         keys = self._band_keys(signatures, tile["band"][0])
         open_pairs &= ~(keys[:, left, None] == keys[:, None, right]).any(axis=0)
-        open_pairs &= tile["label"][left, None] != tile["label"][right]
         rows, columns = np.nonzero(open_pairs)
         one, other = left[rows], right[columns]
         alive = self._reaches(sizes[one], sizes[other]) & self._reaches(sizes[other], sizes[one])
@@ -128,7 +127,7 @@ class MinHash:
 
     def verify(self, tile: Tile, pairs: Pairs) -> Tile:
         """Links between labels, from exact comparisons of the pairs that are not yet connected."""
-        words = Words.of(pc.ascii_lower(pa.array(tile["text"], pa.large_string())))
+        words = Words.of(pc.ascii_lower(pa.array(tile["text"], pa.binary()).view(pa.string())))
         numbers = words.gram_numbers(self.shingle_words, keep_short=True)
         sets = _sets(numbers, bounds_of(words.gram_counts(self.shingle_words, keep_short=True)))
         sizes = np.array([len(shingles) for shingles in sets])
@@ -145,7 +144,7 @@ class MinHash:
                 if groups[other] != groups[one]:
                     groups[groups == groups[other]] = groups[one]
                     links.append((labels[one], labels[other]))
-        return dict(zip(("label", "id"), np.array(links, np.int64).reshape(-1, 2).T))
+        return dict(zip(("one", "other"), np.array(links, np.int64).reshape(-1, 2).T))
 
     def _band_keys(self, signatures: np.ndarray, bands: int) -> np.ndarray:
         """The first bands of the signatures as integers, with one row for each band."""
@@ -183,7 +182,6 @@ def near_duplicates(
     an empty table gives an empty result.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_rows))
     with temporary_tables(docs.sparkSession) as store:
         schema = "id long, n_shingles long, signature binary, wording binary"
         sketches = store(map_texts(docs, method.sketch, schema))
@@ -191,24 +189,26 @@ def near_duplicates(
         originals = store(worded.groupBy("wording").agg(F.min("id").alias("id")))
         members = store(_shared_buckets(sketches.join(originals, "id", "left_semi"), method))
         centrality = members.groupBy("id").agg(F.sum("size").alias("centrality"))
-        texts = docs.withColumnRenamed("doc_id", "id")
+        load = F.greatest(F.length("text") / BLOCK_BYTES, F.lit(1 / block_rows))
+        texts = docs.selectExpr("doc_id AS id", "binary(text) AS text").withColumn("load", load)
         suspects = store(sketches.drop("wording").join(centrality, "id").join(texts, "id"))
 
         def links_within(buckets: DataFrame) -> DataFrame:
-            sketched = buckets.join(suspects.select("id", "n_shingles", "signature"), "id")
-            tiles = deal_into_tiles(sketched.withColumn("load", load), BUCKET)
+            sketched = buckets.join(suspects.select("id", "n_shingles", "signature", "load"), "id")
+            tiles = deal_into_tiles(sketched, BUCKET)
             contents, steps = suspects.select("id", "text"), (method.candidates, method.verify)
-            return store(compare_tiles(tiles, BUCKET, contents, *steps, "label long, id long"))
+            return store(compare_tiles(tiles, BUCKET, contents, *steps, "one long, other long"))
 
         ranked = members.drop("size").join(suspects.select("id", "centrality"), "id")
-        to_hubs = links_within(store(_stars(ranked)))
-        others = links_within(store(_with_labels(ranked, to_hubs)))
+        stars = store(_stars(ranked))
+        to_hubs = links_within(stars)
+        others = links_within(store(_with_labels(members, stars, to_hubs)))
         components = connected_components(to_hubs.union(others)).withColumnRenamed("node", "id")
         named = originals.join(components, "id", "left").selectExpr(
             "wording", "coalesce(component, id) AS component"
         )
         return materialize(
-            join_null_safe(sketches, named, ["wording"], "left").selectExpr(
+            join_salted(sketches, named, ["wording"], "id", "left").selectExpr(
                 "id AS doc_id",
                 "n_shingles",
                 "coalesce(component, id) AS component_id",
@@ -231,16 +231,12 @@ def _stars(members: DataFrame) -> DataFrame:
     hubs = members.groupBy(*BUCKET).agg(F.max(F.struct("centrality", "id")).alias("hub"))
     chosen = join_null_safe(members, hubs, BUCKET).groupBy("id").agg(F.expr("max(hub).id AS key"))
     ends = chosen.where("id <> key").selectExpr("key", "explode(array(id, key)) AS id").distinct()
-    return ends.selectExpr("0 AS band", "key", "id", "id AS label", "id <> key AS settled")
-
-
-def _with_labels(members: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """The buckets with texts still apart. Those that go with the most central one are settled."""
-    labeled = members.join(to_hubs, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    leading = labeled.groupBy(*BUCKET).agg(
-        F.expr("max(struct(centrality, label)).label AS leader"),
-        F.expr("min(label) <> max(label) AS divided"),
-    )
-    return join_null_safe(labeled, leading.where("divided"), BUCKET).selectExpr(
-        *BUCKET, "id", "label", "label = leader AS settled"
-    )
+    return ends.selectExpr("0 AS band", "key", "id", "id AS label", "id = key AS team")
+
+
+def _with_labels(members: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets, in which a hub and the texts that proved to be linked with it form a team."""
+    either_way = links.selectExpr("stack(2, one, other, other, one) AS (id, key)")
+    hubs = stars.join(either_way, ["id", "key"], "left_semi").selectExpr("id", "key AS hub")
+    labeled = members.join(hubs, "id", "left")
+    return labeled.selectExpr(*BUCKET, "id", "coalesce(hub, id) AS label", "label AS team")

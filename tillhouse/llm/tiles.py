@@ -3,6 +3,9 @@
 A bucket is cut into blocks, and each two blocks that must meet form a tile, the work of one task.
 Pairs exist only inside a task. Tiles are first screened on small sketches, and just the members
 that still have a candidate get their full content for the exact comparison.
+
+Members of one team need no comparison with each other. The blocks of a bucket's largest team thus
+never meet, and a large group that is known to belong together costs its size, not its square.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,23 +26,27 @@ Pairs = tuple[np.ndarray, np.ndarray]
 def deal_into_tiles(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """Repeat each member for every tile (`low`, `high`) of its bucket that holds its `block`.
 
-    Members have an `id`, a `load`, which is the share of a block that they fill, and `settled`.
-    Settled members need no comparison with each other, so their blocks do not meet.
+    Members have an `id`, a `team`, and a `load`, which is the share of a block that they fill.
     """
-    sizes = members.groupBy(*bucket).agg(
-        F.expr("int(ceil(sum(if(settled, 0, least(load, 1))))) AS open_blocks"),
-        F.expr("int(ceil(sum(if(settled, least(load, 1), 0)))) AS settled_blocks"),
-        F.count("*").alias("members"),
+    teams = members.groupBy(*bucket, "team").agg(F.expr("sum(least(load, 1)) AS load"))
+    buckets = (
+        teams.groupBy(*bucket)
+        .agg(
+            F.expr("max(struct(load, team)).team AS largest"),
+            F.expr("int(ceil(max(load))) AS own_blocks"),
+            F.expr("int(ceil(sum(load) - max(load))) AS other_blocks"),
+        )
+        .where("other_blocks > 0")
     )
-    block = """int(if(settled,
-        open_blocks + pmod(xxhash64(id), settled_blocks), pmod(xxhash64(id), open_blocks)))"""
-    others = "explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1))"
+    block = """int(if(team = largest,
+        other_blocks + pmod(xxhash64(id), own_blocks), pmod(xxhash64(id), other_blocks)))"""
+    met = "explode(sequence(0, other_blocks + if(team = largest, 0, own_blocks) - 1))"
     return (
-        join_null_safe(members, sizes.where("open_blocks > 0 AND members > 1"), bucket)
+        join_null_safe(members, buckets, bucket)
         .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr(others))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("load", "settled", "open_blocks", "settled_blocks", "members", "other")
+        .withColumn("met", F.expr(met))
+        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        .drop("load", "largest", "own_blocks", "other_blocks", "met")
     )
 
 
@@ -65,10 +72,11 @@ def compare_tiles(
 
 
 def sides(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and a matrix that marks each pair of them once."""
+    """The rows of a tile's two blocks, and a matrix that marks each pair of two teams once."""
     left = np.flatnonzero(tile["block"] == tile["low"])
     right = np.flatnonzero(tile["block"] == tile["high"])
-    return left, right, (left[:, None] < right) | (tile["low"][0] != tile["high"][0])
+    once = (left[:, None] < right) | (tile["low"][0] != tile["high"][0])
+    return left, right, once & (tile["team"][left, None] != tile["team"][right])
 
 
 def stacked(values: np.ndarray, dtype: type) -> np.ndarray:
