@@ -46,6 +46,7 @@ SPANS = "doc_id long, start long, stop long"
 
 # Equal fingerprints are first matched within this much text, and only one of them goes further.
 COMBINED_BYTES = 8 << 20
+REPEATS_PER_KEY = 64
 
 
 @dataclass(frozen=True)
@@ -139,9 +140,8 @@ def remove_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
         sources = store(passages.join(demand.toDF(*PASSAGE, "readers"), PASSAGE))
         popular = store(_most_read(sources, method))
         others = sources.join(popular, PASSAGE, "left_anti")
-        shards = sources.count() // method.shard_passages + 1
         found = _match_broadcast(popular, routes, passages, method).union(
-            _match_shuffled(others, shards, routes, passages, method)
+            _match_shuffled(others, routes, passages, method)
         )
         listed = F.sort_array(F.collect_set(F.struct("start", "stop")))
         spans = materialize(found.groupBy("doc_id").agg(listed.alias("spans")))
@@ -159,25 +159,29 @@ def _fingerprints(rows: DataFrame, find: Callable[[pa.RecordBatch], Columns]) ->
 
 
 def _with_local_keys(found: Columns) -> Columns:
-    """Leave each key to its earliest row. Its repeats get a key of their own, shared with that row.
+    """Leave each key to its earliest row. Its repeats go under salted keys, each with that row.
 
-    So a phrase that is in every document sends one row per stretch of text to its task.
+    So a phrase that is in every document sends only one row per stretch of text to the same task.
     """
     order = np.lexsort((found["start"], found["doc_id"], found["key"]))
     keys, doc_ids, starts = (found[name][order] for name in ("key", *PASSAGE))
     bounds = run_bounds(keys)
-    earliest, sizes = bounds[:-1], np.diff(bounds)
-    repeated = ranges(earliest[sizes > 1], sizes[sizes > 1])
-    leader = np.repeat(earliest[sizes > 1], sizes[sizes > 1])
-    salt = mix(doc_ids[leader].astype(np.uint64)) + starts[leader].astype(np.uint64)
-    rows = np.concatenate([earliest, repeated])
-    keys = np.concatenate([keys[earliest], mix(keys[leader] + salt)])
+    earliest, counts = bounds[:-1], np.diff(bounds) - 1
+    leader, place = np.repeat(earliest, counts), ranges(0, counts)
+    lane, place_in_lane = np.divmod(place, REPEATS_PER_KEY)
+    salted = keys[leader]
+    for salt in (doc_ids[leader], starts[leader], lane):
+        salted = mix(salted + salt.astype(np.uint64))
+    rows = np.concatenate([earliest, leader + place + 1, leader[place_in_lane == 0]])
+    keys = np.concatenate([keys[earliest], salted, salted[place_in_lane == 0]])
     return {"key": keys.view(np.int64), "doc_id": doc_ids[rows], "start": starts[rows]}
 
 
 def _suspect_passages(docs: DataFrame, method: Repeats) -> DataFrame:
     occurrences = F.count("*").over(Window.partitionBy("key"))
-    repeated = _fingerprints(docs, method.anchors).withColumn("n", occurrences).where("n > 1")
+    # Sorted, so that a repeated task cuts the same stretches and so gives the same salted keys.
+    anchors = _fingerprints(docs.sortWithinPartitions("doc_id"), method.anchors)
+    repeated = anchors.withColumn("n", occurrences).where("n > 1")
     listed = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("anchors"))
     schema = "doc_id long, start long, text binary"
     return map_texts(docs.join(listed, "doc_id"), method.passages, schema)
@@ -226,10 +230,11 @@ def _match_broadcast(
 
 
 def _match_shuffled(
-    sources: DataFrame, shards: int, routes: DataFrame, passages: DataFrame, method: Repeats
+    sources: DataFrame, routes: DataFrame, passages: DataFrame, method: Repeats
 ) -> DataFrame:
     """A source with very many readers is entered in several shards, which share them out."""
     sources = sources.withColumn("lanes", F.ceil(F.col("readers") / method.shard_passages))
+    shards = (sources.agg(F.sum("lanes")).first()[0] or 0) // method.shard_passages + 1
     in_lanes = sources.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     references = in_lanes.withColumn("shard", F.pmod(F.xxhash64(*PASSAGE, "lane"), shards))
     lane = F.pmod(F.xxhash64(*PASSAGE), "lanes")
