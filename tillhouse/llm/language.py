@@ -13,11 +13,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import Columns, map_batches, map_groups, text_bytes, text_slices
 from tillhouse.llm.rows import draw
+from tillhouse.storage.scratch import temporary_tables
 
 UNDETERMINED = "und"
 
@@ -38,8 +40,10 @@ class LanguageModel:
     reliability: np.ndarray
     weights: np.ndarray
 
-    def identify(self, docs: DataFrame, min_lead: float = 0.05) -> DataFrame:
-        """For each row of (doc_id, text), its doc_id, lang_pred, `score` and `ambiguous` flag.
+    def identify(
+        self, docs: DataFrame, min_lead: float = 0.05, carried: Sequence[str] = ("doc_id",)
+    ) -> DataFrame:
+        """For each row with a `text`, its `carried` columns, lang_pred, `score` and `ambiguous`.
 
         The languages' scores are inverse to their losses and add up to 1. A text is ambiguous if
         the best leads the next by less than `min_lead`; on a tie, the first in order is named.
@@ -62,15 +66,16 @@ class LanguageModel:
                 scores *= rows["has_letter"].to_numpy(zero_copy_only=False)[:, None]
                 second, best = np.sort(scores, axis=1)[:, -2:].T
                 yield {
-                    "doc_id": rows["doc_id"],
+                    **{name: rows[name] for name in carried},
                     "lang_pred": names[np.where(best > 0, scores.argmax(axis=1), -1)],
                     "score": best,
                     "ambiguous": (best == 0) | (best - second < min_lead),
                 }
 
-        has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-        schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
-        return map_batches(docs.select("doc_id", "text", has_letter), work, schema)
+        has_letter = _has_letter().alias("has_letter")
+        given = docs.select(*dict.fromkeys([*carried, "text"]), has_letter)
+        found = StructType.fromDDL("lang_pred string, score double, ambiguous boolean")
+        return map_batches(given, work, StructType([*docs.select(*carried).schema, *found]))
 
 
 def train_languages(
@@ -81,37 +86,43 @@ def train_languages(
     The sample has at most `max_examples` distinct texts, shared evenly among the languages. Each
     gives an excerpt from anywhere in it. Rows without a language or a letter are skipped.
     """
-    labeled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    labeled = labeled.withColumn("turn", draw("text", "lang"))
-    distinct = labeled.groupBy("lang").agg(F.approx_count_distinct("turn"))
-    counts = dict(distinct.take(max_languages + 1))
-    if len(counts) > max_languages:
-        raise ValueError(f"there are more than {max_languages} languages to learn")
-    languages = sorted(counts)
-    codewords = _codewords(len(languages))
-    weights = np.zeros((codewords.shape[1], 2**FEATURE_BITS), np.float32)
-    accuracy = np.ones(codewords.shape)
-    if len(languages) > 1:
-        sample = _excerpts(labeled, counts, max(max_examples // len(counts), 1), excerpt_chars)
-        per_bit = sample.withColumn("bit", F.explode(F.lit(list(range(len(weights))))))
+    with temporary_tables(docs.sparkSession) as store:
+        sample = store(_excerpts(docs, max_examples, excerpt_chars, max_languages))
+        languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())
+        codewords = _codewords(len(languages))
+        weights = np.zeros((codewords.shape[1], 2**FEATURE_BITS), np.float32)
+        accuracy = np.ones(codewords.shape)
+        bits = F.explode(F.lit(list(range(len(weights)))).cast("array<int>"))
+        learn = partial(_learn_bit, languages, codewords)
         schema = "bit int, weights binary, accuracy binary"
-        for row in map_groups(per_bit, ["bit"], partial(_learn_bit, codewords), schema).collect():
+        for row in map_groups(sample.withColumn("bit", bits), ["bit"], learn, schema).collect():
             weights[row.bit] = np.frombuffer(row.weights, np.float32)
             accuracy[:, row.bit] = np.frombuffer(row.accuracy)
     return LanguageModel(languages, codewords, accuracy / accuracy.sum(axis=1)[:, None], weights)
 
 
-def _excerpts(labeled: DataFrame, counts: dict[str, int], each: int, chars: int) -> DataFrame:
+def _excerpts(docs: DataFrame, max_examples: int, chars: int, max_languages: int) -> DataFrame:
     """About twice the wanted texts are drawn before the shuffle, so no language crowds a task."""
-    languages = sorted(counts)
-    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    rate = F.lit([2 * each / counts[name] for name in languages])[number]
+    labeled = docs.select("lang", "text").where("lang IS NOT NULL")
+    counts = dict(labeled.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages to learn")
+    each = max(max_examples // max(len(counts), 1), 1)
+    rates = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * each / n for n in counts.values()]))
     start = 1 + F.pmod(F.hash("turn"), F.greatest(F.length("text") - chars + 1, F.lit(1)))
-    drawn = labeled.where(F.col("turn") < rate).select(
-        number.alias("language"), "turn", F.substring("text", start, chars).alias("text")
+    return (
+        labeled.withColumn("turn", draw("text", "lang"))
+        .where(F.col("turn") < rates.cast("map<string, double>")[F.col("lang")])
+        .where(_has_letter())
+        .withColumn("text", F.make_valid_utf8(F.substring("text", start, chars)))
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn")))
+        .where(F.col("place") <= each)
     )
-    place = F.row_number().over(Window.partitionBy("language").orderBy("turn"))
-    return drawn.distinct().withColumn("place", place).where(F.col("place") <= each)
+
+
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def _codewords(languages: int) -> np.ndarray:
@@ -142,13 +153,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features.ravel(), bounds * len(GRAM_BYTES)
 
 
-def _learn_bit(codewords: np.ndarray, sample: Columns) -> Columns:
+def _learn_bit(names: list[str], codewords: np.ndarray, sample: Columns) -> Columns:
     """Logistic regression on n-gram frequencies by AdaGrad.
 
     In the first epoch each example is predicted before it is learned, which measures the accuracy.
     """
-    order = np.lexsort((sample["language"], sample["place"]))
-    languages = sample["language"][order]
+    order = np.argsort(sample["turn"])
+    languages = np.searchsorted(np.array(names, object), sample["lang"][order])
     signs = codewords[languages, sample["bit"][0]]
     examples = []
     for rows in text_slices([pa.record_batch({"text": sample["text"][order]})]):
