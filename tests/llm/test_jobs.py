@@ -50,6 +50,31 @@ def test_every_row_is_counted_encoded_and_indexed(spark, small_input):
     assert len(by_id(jobs.near_duplicate_embeddings(spark, small_input))) == vectors.count()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        *PLAIN_SQL,
+        jobs.source_mix,
+        jobs.tokens_per_line,
+        jobs.encoded_documents,
+        jobs.document_languages,
+        jobs.document_toxicity,
+    ],
+)
+def test_bytes_that_are_not_utf8_cost_no_row(spark, tmp_path, job):
+    # The text is corrupted on purpose.
+    broken = "concat(repeat(concat('caf', string(X'E9'), ' '), 30), id % 2, string(X'F09F'))"
+    rows = spark.range(4).selectExpr(
+        *(f"id AS {name}" for name in ("doc_id", "page_id")),
+        *(f"{broken} AS {name}" for name in ("text", "html", "url", "source")),
+        "string(id % 2) AS lang",
+        "id % 2 AS toxic",
+    )
+    for name in ("documents", "labels", "pages"):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(by_id(job(spark, str(tmp_path)).drop("source"))) == [0, 1, 2, 3]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     generator = Random(1)
     texts = [invented_text(generator, f"l{n % 2}", 100) for n in range(40)]

@@ -102,7 +102,7 @@ class ToxicityModel:
                 margins = np.add.reduceat(weights[present], bounds[:-1], dtype=np.float64)
                 yield {"doc_id": rows["doc_id"], "score": _logistic(margins)}
 
-        return map_batches(docs.select("doc_id", "text"), scores, "doc_id long, score double")
+        return map_batches(_texts(docs), scores, "doc_id long, score double")
 
 
 def train_toxicity(
@@ -127,7 +127,7 @@ def train_toxicity(
         sample = store(bounded_sample(known.distinct(), max_examples, "doc_id", "toxic"))
         shards = sample.count() // examples_per_shard or 1
         examples = store(
-            docs.select("doc_id", "text")
+            _texts(docs)
             .join(F.broadcast(sample), "doc_id")
             .withColumn("shard", F.pmod(F.hash("doc_id"), shards))
         )
@@ -137,13 +137,17 @@ def train_toxicity(
             shuffled = examples.repartitionById(shards, "shard").sortWithinPartitions(turn)
             learn = partial(_learn_shard, features, learner, common)
             changes = map_batches(shuffled, learn, "feature long, z float, n float")
-            total = changes.groupBy("feature").sum("z", "n").toArrow()
+            total = store(changes.groupBy("feature").sum("z", "n").toDF(*changes.columns)).toArrow()
             state[total["feature"].to_numpy()] += np.column_stack(total.columns[1:]) / shards
             common.destroy()
     weights = learner.weights(*state.T)
     return ToxicityModel(features, np.flatnonzero(weights), weights[weights != 0])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 def _learn_shard(
     features: Features, learner: Ftrl, common: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
