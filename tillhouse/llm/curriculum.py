@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import WORD_PATTERN, one_row_per_id
+from tillhouse.llm.rows import WORD_PATTERN, join_by_id, one_row_per_id
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_null_safe, join_salted
 from tillhouse.operators.ordered import ROW_NUMBER, OrderedGroups, RunningTotal
@@ -37,7 +37,7 @@ class Curriculum:
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The documents' rows, each as often as it is used, range-sorted by training position."""
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(self.placements, "doc_id")
+        rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), self.placements)
         return rows.orderBy("position", "doc_id", "epoch").select("row.*")
 
     def usage(self) -> DataFrame:

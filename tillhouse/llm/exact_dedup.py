@@ -25,7 +25,7 @@ from tillhouse.llm.batches import (
     text_bytes,
     text_slices,
 )
-from tillhouse.llm.rows import one_row_per_id
+from tillhouse.llm.rows import join_by_id, one_row_per_id
 from tillhouse.operators.joins import join_salted, union_all
 from tillhouse.storage.scratch import materialize, temporary_tables
 
@@ -118,7 +118,7 @@ def exact_duplicates(
     with temporary_tables(docs.sparkSession) as store:
         fingerprints = store(method.fingerprints(docs))
         proposed = store(_propose(fingerprints, keep))
-        chunks = store(method.chunks(docs.join(proposed, "doc_id", "left_semi")))
+        chunks = store(method.chunks(join_by_id(docs, proposed, "left_semi")))
         rounds = [store(_compare(proposed, chunks))]
         # Texts that only collide with the proposed one may still be copies of each other.
         while not (collided := rounds[-1].where("NOT equal")).isEmpty():

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, bounds_of, map_texts, text_bytes
-from tillhouse.llm.rows import one_row_per_id
+from tillhouse.llm.rows import join_by_id, one_row_per_id
 from tillhouse.llm.tiles import (
     BLOCK_ROWS,
     Pairs,
@@ -191,7 +191,7 @@ def near_duplicates(
         centrality = members.groupBy("id").agg(F.sum("size").alias("centrality"))
         load = F.greatest(F.length("text") / BLOCK_BYTES, F.lit(1 / block_rows))
         texts = docs.selectExpr("doc_id AS id", "binary(text) AS text").withColumn("load", load)
-        suspects = store(sketches.drop("wording").join(centrality, "id").join(texts, "id"))
+        suspects = store(join_by_id(texts, sketches.drop("wording").join(centrality, "id")))
 
         def links_within(buckets: DataFrame) -> DataFrame:
             sketched = buckets.join(suspects.select("id", "n_shingles", "signature", "load"), "id")

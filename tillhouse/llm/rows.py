@@ -21,6 +21,15 @@ def one_row_per_id(rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
     return keep_first(rows, [id_column], [F.asc_nulls_last(name) for name in columns])
 
 
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents on their first column with narrow rows about them, without sorting the texts.
+
+    Such rows grow with the corpus, so they are never broadcast. Each task holds its share of them,
+    which is tiny beside its texts, and streams the texts past it.
+    """
+    return docs.join(facts.hint("shuffle_hash"), docs.columns[0], how)
+
+
 def draw(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

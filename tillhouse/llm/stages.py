@@ -1,4 +1,4 @@
-"""The steps from raw documents to token ids in training order.
+"""The steps from raw documents to the token ids of a training mix.
 
 Each takes (spark, docs, input_dir) and works on whole texts. All but the last return the columns of
 documents and drop any others, and an empty table stays empty. Up to the mix, which repeats
@@ -12,13 +12,13 @@ from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.jobs import PIECE_MODEL, production_curriculum, tokenizer_file
 from tillhouse.llm.language import train_languages
 from tillhouse.llm.minhash import MinHash, near_duplicates
-from tillhouse.llm.rows import one_row_per_id
+from tillhouse.llm.rows import join_by_id, one_row_per_id
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
-    return docs.join(decisions.where(condition), "doc_id", "left_semi")
+def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    return join_by_id(docs, decisions.where("NOT kept"), "left_anti")
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -28,19 +28,20 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -
     no document has one, no language can be recognized and nothing stays.
     """
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    return _chosen(docs, train_languages(docs).identify(docs), "NOT ambiguous")
+    identified = train_languages(docs).identify(docs, carried=DOCUMENT_COLUMNS)
+    return identified.where("NOT ambiguous").select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the smallest doc_id. Null and empty are identical."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    return _chosen(docs, exact_duplicates(docs), "kept")
+    return _kept(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Of each group of near copies, keep the smallest doc_id. Null and wordless texts all stay."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    return _chosen(docs, near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8)), "kept")
+    return _kept(docs, near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
