@@ -1,7 +1,10 @@
+import subprocess
+import sys
 from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
@@ -55,3 +58,9 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_task_needs_no_installed_copy_of_the_library(tmp_path):
+    load = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(Fingerprinter().fingerprints)
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)

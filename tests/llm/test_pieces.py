@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
 from tillhouse.llm.jobs import PIECE_MODEL, tokenizer_file
-from tillhouse.llm.pieces import ID_TYPE, PieceEncoder, decode, encode
+from tillhouse.llm.pieces import ID_TYPE, PieceEncoder, decode, encode, round_trip
 
 # Ligatures, combining marks, half-width kana, odd spaces, and bytes that are not valid UTF-8.
 CHARACTERS = "aBe \n\tﬁ\u0301ｶﾞ㍿¨\xa0\u200b▁🙂\0\1"
@@ -73,6 +73,7 @@ def test_whole_documents_round_trip(spark, model):
     texts = [*ODD_TEXTS, "  A very long text, with ümlauts.\n" * 20_000]
     library = SentencePieceProcessor(model_proto=model)
     result = by_id(decode(encode(documents(spark, texts), model), model))
+    assert result == by_id(round_trip(documents(spark, texts), model))
     for doc_id, text in enumerate(texts):
         row, ids = result[doc_id], library.encode(text or "", add_bos=True, add_eos=True)
         assert (row.n_tokens, np.frombuffer(row.ids, ID_TYPE).tolist()) == (len(ids), ids)

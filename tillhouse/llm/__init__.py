@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only its third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillhouse
+
+# Tasks carry the library's code with them, so executors need only its third-party packages.
+cloudpickle.register_pickle_by_value(tillhouse)

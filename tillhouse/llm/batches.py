@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import set_if_unset
+
+# Used unless the session says otherwise. A batch is held several times, outside of Spark's heap.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Text is worked on in slices of about this size, so that arrays with an entry per byte stay small.
 SLICE_BYTES = 1 << 19
 ROWS_PER_RESULT = 10_000
@@ -23,6 +28,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` for work that yields plain columns by name; they get the schema's types."""
+    set_if_unset(rows.sparkSession, BATCH_SETTINGS)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

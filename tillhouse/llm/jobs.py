@@ -96,15 +96,12 @@ def encoded_documents(
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and their decoding."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = pieces.encode(read_table(spark, input_dir, "documents"), model)
-    covered = F.expr("bigint(element_at(bounds, -1) - bounds[0])")
-    measured = encoded.withColumn("bytes_covered", covered).drop("bounds")
-    return pieces.decode(measured, model).selectExpr(
+    return pieces.round_trip(read_table(spark, input_dir, "documents"), model).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
-        "bytes_covered",
+        "bigint(element_at(bounds, -1) - bounds[0]) AS bytes_covered",
     )
 
 

@@ -5,9 +5,11 @@ splits the normal form into pieces, whose bounds are then projected back through
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +18,7 @@ from tillhouse.llm.batches import Columns, bounds_of, list_array, map_batches, t
 from tillhouse.llm.normalizer import CharacterMap, Normalizer
 
 ID_TYPE = np.dtype("<u4")
+ENCODED = "doc_id long, n_tokens long, ids binary, bounds array<int>"
 
 # Field numbers and values of the SentencePiece model format.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -79,22 +82,7 @@ def encode(docs: DataFrame, model: bytes, framed: bool = True) -> DataFrame:
     other columns are ignored, and an empty table gives an empty result.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
-        for rows in text_slices(batches):
-            encoder = encoder or PieceEncoder(shipped.value)
-            texts = rows["text"].cast(pa.large_binary()).to_pylist()
-            ids, bounds = zip(*(encoder.encode(text or b"", framed) for text in texts))
-            yield {
-                "doc_id": rows["doc_id"],
-                "n_tokens": [len(one) for one in ids],
-                "ids": [one.tobytes() for one in ids],
-                "bounds": list_array(bounds),
-            }
-
-    schema = "doc_id long, n_tokens long, ids binary, bounds array<int>"
-    return map_batches(docs.select("doc_id", "text"), work, schema)
+    return map_batches(docs.select("doc_id", "text"), partial(_encode, shipped, framed), ENCODED)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -102,16 +90,44 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     shipped, encoded = encoded.sparkSession.sparkContext.broadcast(model), encoded.drop("text")
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        decoder = SentencePieceProcessor(model_proto=shipped.value)
-        for rows in text_slices(batches, column="ids"):
-            unpacked = (np.frombuffer(ids or b"", ID_TYPE) for ids in rows["ids"].to_pylist())
-            texts = [decoder.decode(ids.tolist()) or "" for ids in unpacked]
-            yield {**dict(zip(rows.column_names, rows.columns)), "text": texts}
+        slices = text_slices(batches, column="ids")
+        return _decode(shipped, (dict(zip(rows.column_names, rows.columns)) for rows in slices))
 
     schema = StructType([*encoded.schema, StructField("text", StringType())])
     return map_batches(encoded, work, schema)
 
 
+def round_trip(docs: DataFrame, model: bytes, framed: bool = True) -> DataFrame:
+    """`decode` after `encode`, with one Python process per task instead of two."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return _decode(shipped, _encode(shipped, framed, batches))
+
+    return map_batches(docs.select("doc_id", "text"), work, f"{ENCODED}, text string")
+
+
+def _encode(model: Broadcast, framed: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    encoder = None
+    for rows in text_slices(batches):
+        encoder = encoder or PieceEncoder(model.value)
+        texts = rows["text"].cast(pa.large_binary()).to_pylist()
+        ids, bounds = zip(*(encoder.encode(text or b"", framed) for text in texts))
+        yield {
+            "doc_id": rows["doc_id"],
+            "n_tokens": [len(one) for one in ids],
+            "ids": pa.array([one.tobytes() for one in ids]),
+            "bounds": list_array(bounds),
+        }
+
+
+def _decode(model: Broadcast, parts: Iterable[Columns]) -> Iterator[Columns]:
+    decoder = SentencePieceProcessor(model_proto=model.value)
+    for columns in parts:
+        unpacked = (np.frombuffer(ids or b"", ID_TYPE) for ids in columns["ids"].to_pylist())
+        yield columns | {"text": [decoder.decode(ids.tolist()) or "" for ids in unpacked]}
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes, bytes]]:
     """Each field of a protocol buffer message: its number, its value, and its bytes as written."""
     end = 0

@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """For every row, its doc_id, n_tokens, packed `ids`, and digests of them and their decoding."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.decode(pieces.encode(docs, model).drop("bounds"), model).selectExpr(
+    return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL)).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
