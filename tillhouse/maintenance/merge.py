@@ -24,18 +24,24 @@ FEED_MERGE = "feed merge"
 _VERSION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
+def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
+    """Apply raw messages to the feed's table as one update, which no report can see halfway."""
+    with warehouse.updating(FEED_MERGE, feed.entity.table):
+        apply_messages(warehouse, feed, messages)
+
+
 def merge_feeds(
     warehouse: Warehouse, input_dir: str, feeds: Sequence[Feed], kind: str = FEED_MERGE
 ) -> None:
-    """Apply all that the feeds have delivered as one update, which no report can see halfway."""
+    """Like `merge`, for all that several feeds have delivered."""
     inputs = InputFolder(warehouse.spark, input_dir)
     delivered = [(feed, inputs.feed(feed.entity.layout)) for feed in feeds]
     with warehouse.updating(kind, *(feed.entity.table for feed in feeds)):
-        map_concurrently(warehouse.spark, lambda one: merge(warehouse, *one), delivered)
+        map_concurrently(warehouse.spark, lambda one: apply_messages(warehouse, *one), delivered)
 
 
-def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
-    """Apply raw messages to the feed's table.
+def apply_messages(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
+    """The work of a merge. On its own, it suits tables that must stay readable, such as a stream's.
 
     Only partitions that lose rows are rewritten; those that just gain some are appended to. That
     comes last, so that a stop never leaves both the old and the new row of a key.
@@ -44,14 +50,14 @@ def merge(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> None:
     warehouse.finish_rewrite(table)
     with temporary_tables(warehouse.spark) as store:
         latest = store(feed.latest(messages))
-        changes = _not_yet_applied(warehouse, feed, latest)
+        unapplied = _not_yet_applied(warehouse, feed, latest)
         if feed.is_void:
             days = feed.entity.voids.partitioning.values_in(latest)
             voids = warehouse.read(feed.entity.voids, days)
-            changes = store(_not_voided(feed, changes, voids))
+            changes = store(_not_voided(feed, unapplied, voids))
             _remember_voids(warehouse, feed, changes, voids)
         else:
-            changes = store(changes)
+            changes = store(unapplied)
         losing, gaining = _changed_partitions(feed, changes)
         new_rows = feed.without_voids(changes).select(*table.columns)
         if losing:

@@ -18,7 +18,7 @@ from tillhouse.functions.calendar import MONTH
 from tillhouse.functions.kpis import MEASURED_COLUMNS, totals
 from tillhouse.functions.ratios import AMOUNT
 from tillhouse.maintenance.feeds import TILL_FEED, Feed
-from tillhouse.maintenance.merge import merge
+from tillhouse.maintenance.merge import apply_messages
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.silver import ensure_stored
 from tillhouse.plans.stored_monthly import stored_monthly
@@ -81,19 +81,19 @@ def _follow(
 
 
 def _update_lines(warehouse: Warehouse, messages: DataFrame) -> None:
-    merge(warehouse, LIVE_LINES, messages)
+    apply_messages(warehouse, LIVE_LINES, messages)
 
 
 def _update_months(warehouse: Warehouse, messages: DataFrame) -> None:
     """The seller is part of a line's key, so a message changes nobody else's figures."""
-    merge(warehouse, _MONTHLY_LINES, messages)
+    apply_messages(warehouse, _MONTHLY_LINES, messages)
     sellers = messages.select(LINES.read("employee_id").alias("employee_id")).distinct()
     with temporary_tables(warehouse.spark) as store:
         LIVE_MONTHLY.catch_up(warehouse, among=store(sellers))
 
 
 def _update_days(warehouse: Warehouse, messages: DataFrame) -> None:
-    merge(warehouse, _DAILY_LINES, messages)
+    apply_messages(warehouse, _DAILY_LINES, messages)
     LIVE_DAILY.catch_up(warehouse)
 
 
