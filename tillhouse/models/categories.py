@@ -3,11 +3,11 @@
 The model consists of counts, so a product's own contribution can be subtracted exactly. Each
 product is thus judged by all the others, and a wrong category cannot confirm itself.
 
-A product is weighed only for the categories in which its words or its brand occur, and for the two
-largest ones. Its price band then adds evidence, but is too common a clue to propose any.
+A product is weighed, on all its clues, for the categories that are typical of one of them and for
+the two largest ones. So its cost does not grow with the number of categories.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
@@ -20,38 +20,45 @@ MIN_LABELED = 20
 # A clue's counts are blended with this many products spread like the whole catalog.
 PRIOR_PRODUCTS = 4
 
+# A category is typical of a clue if it has at least this share of the other products with it.
+TYPICAL_SHARE = 0.1
 
-def _counts(rows: DataFrame, *clue: str) -> DataFrame:
-    """How often each value of the clue is `seen` in each `candidate` category."""
-    labeled = rows.dropna(subset=["label", *clue]).withColumnRenamed("label", "candidate")
-    return labeled.groupBy("candidate", *clue).agg(F.count("*").alias("seen"))
+
+def _clues() -> Column:
+    """Names are in upper case, so a price band in lower case cannot be mistaken for a word."""
+    price_band = F.concat(F.lit("price "), F.floor(F.log2("price")).cast("string"))
+    others = F.array("brand", price_band)
+    return F.array_compact(F.array_union(F.split("product_name", r"\s+"), others))
 
 
 def _predictions(products: DataFrame, labeled_count: int) -> DataFrame:
-    products = products.withColumn("band", F.floor(F.log2("price")))
-    words = F.array_compact(F.array_union(F.split("product_name", r"\s+"), F.array("brand")))
-    clues = products.select("serial", "label", "band", F.explode(words).alias("clue"))
-    sizes = materialize(_counts(products).withColumnRenamed("seen", "size"))
+    clues = products.select("serial", "label", F.explode(_clues()).alias("clue"))
+    candidate = F.col("label").alias("candidate")
+    sizes = products.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size"))
+    counts = materialize(clues.dropna().groupBy("clue", candidate).agg(F.count("*").alias("seen")))
+    own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
+    counted = F.col("label").isNotNull().cast("int")
+
+    totals = counts.groupBy("clue").agg(F.sum("seen").alias("total"))
+    typical = counts.join(totals, "clue").where(f"seen >= {TYPICAL_SHARE} * (total - 1)")
+    needed = F.greatest(TYPICAL_SHARE * (F.col("total") - counted), F.lit(1))
+    proposed = join_null_safe(clues, typical, ["clue"]).where(F.col("seen") - own >= needed)
     # Two, because without the product itself its own category may be only the second largest.
-    largest = [row.candidate for row in sizes.orderBy(F.desc("size"), "candidate").take(2)]
-    fallbacks = products.withColumn("candidate", F.explode(F.lit(largest)))
+    leaders = [one.candidate for one in sizes.orderBy(F.desc("size"), "candidate").take(2)]
+    fallbacks = products.select("serial", F.explode(F.lit(leaders)).alias("candidate"))
+    weighed = proposed.select(fallbacks.columns).union(fallbacks).distinct().join(clues, "serial")
 
-    own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
-    others = labeled_count - F.col("label").isNotNull().cast("int")
-    share = F.try_divide(F.col("seen") - own, F.col("size") - own)
-    evidence = F.zeroifnull(F.log1p(share * others / PRIOR_PRODUCTS))
-    proposed = join_null_safe(clues, _counts(clues, "clue"), ["clue"])
-    candidates = proposed.unionByName(fallbacks, allowMissingColumns=True)
-    by_words = (
-        join_null_safe(candidates, sizes, ["candidate"])
-        .where(F.col("size") > own)
-        .groupBy("serial", "label", "band", "candidate", "size")
-        .agg(F.sum(evidence).alias("from_words"))
+    others = labeled_count - counted
+    evidence = F.log1p(F.zeroifnull(F.col("seen") - own) / F.col("size") * others / PRIOR_PRODUCTS)
+    with_counts = join_null_safe(weighed, counts, ["clue", "candidate"], "left")
+    scores = (
+        join_null_safe(with_counts, sizes, ["candidate"])
+        .withColumn("size", F.col("size") - own)
+        .where("size > 0")
+        .groupBy("serial", "candidate", "size")
+        # Rounding keeps the order of summation from deciding a tie.
+        .agg(F.round(F.log("size") + F.sum(evidence), 9).alias("score"))
     )
-    priced = join_null_safe(by_words, _counts(products, "band"), ["band", "candidate"], "left")
-    # Rounding keeps the order of summation from deciding a tie.
-    score = F.round(F.log(F.col("size") - own) + F.col("from_words") + evidence, 9)
-    scores = priced.withColumn("score", score)
     best = keep_first(scores, ["serial"], [F.desc("score"), "candidate"])
     return best.selectExpr("serial", "candidate AS predicted_category")
 
