@@ -5,20 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import by_id, documents, invented_words, table
+from tests.llm.corpus import by_id, documents, invented_text, invented_words, table
 from tillhouse.llm.language import train_languages
 from tillhouse.llm.toxicity import Features, Ftrl, train_toxicity
 
 LABELED = "doc_id long, text string, lang string"
 
 
-def invented_text(generator, language, words=30):
-    """Each made-up language has its own syllables over a shared alphabet."""
-    own = Random(language)
-    syllables = ["".join(own.choices("abdeiklmnorstuäé", k=3)) for _ in range(25)]
-    return " ".join("".join(generator.choices(syllables, k=2)) for _ in range(words))
-
-
 def invented_corpus(seed, languages, each):
     generator = Random(seed)
     names = [f"l{number:02}" for number in range(languages)] * each

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, table
-from tests.llm.test_classifiers import invented_text
+from tests.llm.corpus import by_id, invented_text, table
 from tests.support import assert_matches_sql
 from tillhouse.llm import jobs, plain_sql
 from tillhouse.llm.stages import DOCUMENT_COLUMNS

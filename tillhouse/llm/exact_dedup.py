@@ -119,11 +119,11 @@ def exact_duplicates(
         fingerprints = store(method.fingerprints(docs))
         proposed = store(_propose(fingerprints, keep))
         chunks = store(method.chunks(join_by_id(docs, proposed, "left_semi")))
-        rounds = [store(_compare(proposed, chunks))]
+        passes = [store(_compare(proposed, chunks))]
         # Texts that only collide with the proposed one may still be copies of each other.
-        while not (collided := rounds[-1].where("NOT equal")).isEmpty():
-            rounds.append(store(_compare(_propose(collided, keep), chunks)))
-        copies = union_all(rounds).where("equal").select("doc_id", "keep_id")
+        while not (collided := passes[-1].where("NOT equal")).isEmpty():
+            passes.append(store(_compare(_propose(collided, keep), chunks)))
+        copies = union_all(passes).where("equal").select("doc_id", "keep_id")
         sized = join_salted(copies, copies.groupBy("keep_id").count(), ["keep_id"], "doc_id")
         return materialize(
             fingerprints.join(sized, "doc_id", "left").selectExpr(

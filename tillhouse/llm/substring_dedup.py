@@ -1,7 +1,7 @@
 """Removing repeated passages by streaming texts through suffix automata of reference shards.
 
 The corpus is its own reference, and streaming all of it through every shard would cost the square
-of its size. Two rounds of fingerprints therefore decide what has to meet:
+of its size. Two levels of fingerprints therefore decide what has to meet:
 
 1. Winnowing (Schleimer et al., 2003) picks the same anchor in equal windows. Only the passages
    around anchors that occur more than once can hold a repeat.
@@ -9,7 +9,8 @@ of its size. Two rounds of fingerprints therefore decide what has to meet:
 
 The sources make up the reference shards. The most read ones are built into a bounded number of
 automata that are broadcast; the other shards meet their readers in a shuffle. What is removed is
-decided by the automata's matching statistics alone, on the words themselves.
+decided by the automata's matching statistics alone, on the words themselves. A collision of 64-bit
+hashes can thus hide the source of one window, but never removes a word.
 """
 
 import pickle
