@@ -26,6 +26,10 @@ UNDETERMINED = "und"
 # Texts are described by the hashed runs of this many UTF-8 bytes.
 GRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 17
+
+# There are several features for each byte, and those of a slice should stay in the CPU's cache.
+SLICE_BYTES = 32 << 10
+
 MAX_CODE_BITS = 63
 EPOCHS = 2
 LEARNING_RATE = 2.0
@@ -57,7 +61,7 @@ class LanguageModel:
         decode = partial(_scores, self.codewords, self.reliability)
 
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            for rows in text_slices(batches):
+            for rows in text_slices(batches, SLICE_BYTES):
                 features, bounds = _features(rows["text"])
                 margins = np.zeros((len(rows), len(shipped.value)))
                 for bit, weights in enumerate(shipped.value):
