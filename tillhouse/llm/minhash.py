@@ -5,8 +5,9 @@ for Fast Similarity Search" (2012): signatures are compared a batch at a time, a
 as soon as the posterior probability that it reaches the threshold falls below the accepted miss
 probability. Survivors are compared on their full shingle sets, so no link is false.
 
-A large group of near copies costs about its size: every text is first tried against the most
-central text of its buckets, and texts which that links are not compared with each other again.
+A large group of near copies costs about its size: every bucket has a hub, its most central text,
+and every text is first tried against one of its hubs. Texts that are linked to the same hub are
+not compared with each other again. All other candidates are, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -227,9 +228,10 @@ def _shared_buckets(sketches: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """New buckets, in which each text meets just the most central text of all its buckets."""
+    """New buckets, in which each text meets just the hub that leads most of its buckets."""
     hubs = members.groupBy(*BUCKET).agg(F.max(F.struct("centrality", "id")).alias("hub"))
-    chosen = join_null_safe(members, hubs, BUCKET).groupBy("id").agg(F.expr("max(hub).id AS key"))
+    votes = join_null_safe(members, hubs, BUCKET).repartition("id").groupBy("id", "hub").count()
+    chosen = votes.groupBy("id").agg(F.expr("max(struct(count, hub)).hub.id AS key"))
     ends = chosen.where("id <> key").selectExpr("key", "explode(array(id, key)) AS id").distinct()
     return ends.selectExpr("0 AS band", "key", "id", "id AS label", "id = key AS team")
 
