@@ -22,7 +22,7 @@ KETTLE = {"product_id": "50", "product_name": "Kettle"}
 def _shop(folder, *amounts, **other_sources):
     lines = [till_line(number, sale_amount=amount) for number, amount in enumerate(amounts)]
     usual = {"raw_employees": [employee(7)], "raw_products": [KETTLE]}
-    return write_input(folder, raw_pos_transactions=lines, **usual | other_sources)
+    return write_input(folder, **usual | {"raw_pos_transactions": lines} | other_sources)
 
 
 def _published_sales(spark, schema="gold"):
