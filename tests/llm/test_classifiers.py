@@ -97,20 +97,49 @@ def test_toxic_words_pairs_and_skip_grams_are_learned_in_few_weights(spark):
 
 def test_two_steps_of_the_learner_by_hand():
     learner, state = Ftrl(alpha=0.5, beta=1, l1=0.2, l2=1), np.zeros((2, 2))
-    learner.learn(state, np.array([1]), 1)
+    learner.learn(state, np.array([1]), np.ones(1), 1)
     assert state.tolist() == [[0, 0], [-0.5, 0.25]]
     assert learner.weights(*state.T) == pytest.approx([0, 0.3 / 4])
-    learner.learn(state, np.array([1]), 0)
+    learner.learn(state, np.array([1]), np.ones(1), 0)
     assert state[1] == pytest.approx([-0.01433, 0.51909], abs=1e-5)
     assert not learner.weights(*state.T).any()
 
 
 def test_no_feature_spans_two_texts():
-    together, bounds = Features().of(pa.array(["a b", None, "c d"]))
+    together, _, bounds = Features().of(pa.array(["a b", None, "c d"]))
     assert together[bounds[1] : bounds[2]].tolist() == [0]
     assert together[bounds[2] :].tolist() == Features().of(pa.array(["C, d"]))[0].tolist()
 
 
+def test_a_repeated_feature_counts_by_its_logarithm():
+    _, values, _ = Features(stem_bytes=(4,), max_skip=0).of(pa.array(["grumph grumble grum"]))
+    intercept, words, pairs, stem = [1], [1, 1, 1], [1, 1], [1 + np.log(3)]
+    assert sorted(values) == pytest.approx(intercept + words + pairs + stem)
+
+
+def test_unseen_forms_of_an_insult_are_caught_after_few_labels(spark):
+    def corpus(seed, size):
+        """Made-up insults that share a stem, which harmless words begin like."""
+        generator = Random(seed)
+        for doc_id in range(size):
+            toxic = int(doc_id % 10 == 0)
+            stems = ["grumph"] * 3 * toxic + ["grumbl"] * generator.randrange(2)
+            forms = [f"{stem}{generator.randrange(10**6)}" for stem in stems]
+            words = invented_words(generator, 150) + forms
+            yield doc_id, " ".join(generator.sample(words, len(words))), toxic
+
+    model, unseen = trained(spark, list(corpus(1, 80))), list(corpus(2, 200))
+    scores = by_id(model.score(documents(spark, [text for _, text, _ in unseen])))
+    assert all((scores[doc_id].score >= 0.3) == toxic for doc_id, _, toxic in unseen)
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_learning_from_one_label_only(spark, toxic):
+    model = trained(spark, [(n, text, toxic) for n, text, _ in rude_corpus(1, 100)], epochs=1)
+    scores = model.score(documents(spark, [text for _, text, _ in rude_corpus(2, 20)])).collect()
+    assert {round(row.score) for row in scores} == {toxic}
+
+
 def test_toxicity_of_odd_rows_and_empty_tables(spark):
     odd = [(None, "a", 1), (1, None, 0), (2, "", None), (3, "b", 1), (3, "b", 1), (3, "b", 0)]
     docs = table(spark, odd, "doc_id long, text string, toxic int")

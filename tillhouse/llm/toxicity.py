@@ -2,12 +2,16 @@
 
 The learner is from McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Every
 feature has its own learning rate, and the L1 term leaves all but a few weights at exactly zero.
+
+While learning, a feature is scaled by its log-count ratio between toxic and other texts (Wang and
+Manning, 2012). Telling features then get past the L1 term first, which matters with few labels.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,32 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import ROWS_PER_RESULT, Columns, map_batches, run_bounds, text_slices
+from tillhouse.llm.batches import Columns, map_batches, map_groups, run_bounds, text_slices
 from tillhouse.llm.rows import bounded_sample, draw
 from tillhouse.llm.words import Words, mix
-from tillhouse.storage.scratch import temporary_tables
+from tillhouse.session import defaults
+from tillhouse.storage.scratch import FREE_SHUFFLE_FILES, temporary_tables
 
 # For each byte, whether it belongs to a word: ASCII letters and digits do, and all beyond ASCII.
 LETTERS = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
+# Every text has this feature, whose weight is the intercept.
+INTERCEPT = 0
+
+# A feature's log-count ratio is taken as if it had also occurred this often, evenly in all texts.
+PRIOR_COUNT = 20
+
+# The shards' results are added up on the executors, in this many ranges of features.
+SUMMED_BLOCKS = 64
+
+
+class SparseRows(NamedTuple):
+    """Text `t` has the features `indices[bounds[t]:bounds[t + 1]]`, with these `values`."""
+
+    indices: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
 
 @dataclass(frozen=True)
 class Features:
@@ -31,17 +53,20 @@ class Features:
 
     They are its lower-cased words, their stems (the first `stem_bytes`), which carry over to
     unseen forms of a word, and its pairs of words that skip at most `max_skip` words between them.
+    A feature that occurs n times has the value 1 + ln n.
     """
 
     bits: int = 20
-    stem_bytes: int = 4
+    stem_bytes: tuple[int, ...] = (4, 6)
     max_skip: int = 1
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct features and the bounds between the texts. All have feature 0."""
+    def of(self, texts: pa.Array) -> SparseRows:
         words = Words.of(pc.utf8_lower(texts), LETTERS)
         hashes, text = words.hashes(), np.repeat(np.arange(len(texts)), words.counts)
-        found = [(text, hashes), (text, words.hashes(self.stem_bytes))]
+        found = [(text, hashes)]
+        for size in self.stem_bytes:
+            has_stem = words.ends - words.starts >= size
+            found.append((text[has_stem], mix(words.hashes(size)[has_stem])))
         for distance in range(1, self.max_skip + 2):
             together = text[:-distance] == text[distance:]
             pairs = mix(hashes[:-distance] * np.uint64(2 * distance + 1) + hashes[distance:])
@@ -49,9 +74,10 @@ class Features:
         firsts = np.arange(len(texts) + 1) << self.bits
         shift = np.uint64(64 - self.bits)
         keys = [firsts[owner] | (values >> shift).view(np.int64) for owner, values in found]
-        keys = np.sort(np.concatenate([firsts[:-1], *keys]))
-        keys = keys[run_bounds(keys)[:-1]]
-        return keys & (2**self.bits - 1), np.searchsorted(keys, firsts)
+        keys = np.sort(np.concatenate([firsts[:-1] | INTERCEPT, *keys]))
+        runs = run_bounds(keys)
+        keys, values = keys[runs[:-1]], 1 + np.log(np.diff(runs), dtype=np.float32)
+        return SparseRows(keys & (2**self.bits - 1), values, np.searchsorted(keys, firsts))
 
 
 @dataclass(frozen=True)
@@ -60,18 +86,20 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         beyond_l1 = z - z.clip(-self.l1, self.l1)
         return -beyond_l1 / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the rows (z, n) of one example's features."""
         z, n = state[features].T
         weights = self.weights(z, n)
-        gradient = _logistic(weights.sum()) - label
+        gradient = (_logistic(weights @ values) - label) * values
         slowdown = (np.sqrt(n + gradient**2) - np.sqrt(n)) / self.alpha
         state[features] = np.column_stack([z + gradient - slowdown * weights, n + gradient**2])
 
@@ -98,8 +126,8 @@ class ToxicityModel:
             weights = np.zeros(2**features.bits, np.float32)
             weights.put(*shipped.value)
             for rows in text_slices(batches):
-                present, bounds = features.of(rows["text"])
-                margins = np.add.reduceat(weights[present], bounds[:-1], dtype=np.float64)
+                present, values, bounds = features.of(rows["text"])
+                margins = np.add.reduceat(weights[present] * values, bounds[:-1], dtype=np.float64)
                 yield {"doc_id": rows["doc_id"], "score": _logistic(margins)}
 
         return map_batches(_texts(docs), scores, "doc_id long, score double")
@@ -131,16 +159,20 @@ def train_toxicity(
             .join(F.broadcast(sample), "doc_id")
             .withColumn("shard", F.pmod(F.hash("doc_id"), shards))
         )
-        for epoch in range(epochs):
-            common = spark.sparkContext.broadcast(state)
+        if examples.isEmpty():
+            return ToxicityModel(features, np.zeros(0, int), np.zeros(0, np.float32))
+
+        def shuffled(epoch: int) -> DataFrame:
             turn = draw("doc_id", "toxic", "text", F.lit(epoch))
-            shuffled = examples.repartitionById(shards, "shard").sortWithinPartitions(turn)
+            return examples.repartitionById(shards, "shard").sortWithinPartitions(turn)
+
+        scales = _log_count_ratios(_summed(shuffled(0), partial(_class_counts, features)))
+        for epoch in range(epochs):
+            common = spark.sparkContext.broadcast((state, scales))
             learn = partial(_learn_shard, features, learner, common)
-            changes = map_batches(shuffled, learn, "feature long, z float, n float")
-            total = store(changes.groupBy("feature").sum("z", "n").toDF(*changes.columns)).toArrow()
-            state[total["feature"].to_numpy()] += np.column_stack(total.columns[1:]) / shards
+            state += _summed(shuffled(epoch), learn) / shards
             common.destroy()
-    weights = learner.weights(*state.T)
+    weights = learner.weights(*state.T) * scales
     return ToxicityModel(features, np.flatnonzero(weights), weights[weights != 0])
 
 
@@ -148,19 +180,60 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
 
 
+def _examples(
+    features: Features, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each row's features, their values, and its label."""
+    for rows in text_slices(batches):
+        present, values, bounds = features.of(rows["text"])
+        for (start, stop), label in zip(pairwise(bounds), rows["toxic"].to_pylist()):
+            yield present[start:stop], values[start:stop], int(label)
+
+
+def _class_counts(features: Features, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """For each feature, the sum of its values in the harmless and in the toxic examples."""
+    counts = np.zeros((2**features.bits, 2), np.float32)
+    for present, values, label in _examples(features, batches):
+        counts[present, label] += values
+    return counts
+
+
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """How far each feature leans to either label. The intercept counts as much as any."""
+    shares = (counts.sum(axis=0, dtype=np.float64) + 1) / (counts.sum(dtype=np.float64) + 2)
+    harmless, toxic = (counts / shares + PRIOR_COUNT).T
+    ratios = np.abs(np.log(toxic / harmless)).astype(np.float32)
+    ratios[INTERCEPT] = ratios.max(initial=1)
+    return ratios
+
+
 def _learn_shard(
     features: Features, learner: Ftrl, common: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[Columns]:
+) -> np.ndarray:
     """What one pass over the examples of a partition changes in the state."""
-    state = common.value.copy()
-    for rows in text_slices(batches):
-        present, bounds = features.of(rows["text"])
-        for (start, stop), label in zip(pairwise(bounds), rows["toxic"].to_pylist()):
-            learner.learn(state, present[start:stop], label)
-    state -= common.value
-    changed = np.flatnonzero(state.any(axis=1))
-    for part in np.array_split(changed, len(changed) // ROWS_PER_RESULT + 1):
-        yield {"feature": part, "z": state[part, 0], "n": state[part, 1]}
+    before, scales = common.value
+    state = before.copy()
+    for present, values, label in _examples(features, batches):
+        learner.learn(state, present, values * scales[present], label)
+    return state - before
+
+
+def _summed(rows: DataFrame, work: Callable[..., np.ndarray]) -> np.ndarray:
+    """The sum of the arrays, with two numbers per feature, that `work` makes of each partition."""
+
+    def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        blocks = np.array_split(work(batches), SUMMED_BLOCKS)
+        yield {"block": np.arange(len(blocks)), "numbers": [block.tobytes() for block in blocks]}
+
+    def add(parts: Columns) -> Columns:
+        total = sum(np.frombuffer(part, np.float32).astype(float) for part in parts["numbers"])
+        packed = np.array([total.astype(np.float32).tobytes()], object)
+        return {"block": parts["block"][:1], "numbers": packed}
+
+    schema = "block long, numbers binary"
+    with defaults(rows.sparkSession, FREE_SHUFFLE_FILES):
+        totals = map_groups(map_batches(rows, in_blocks, schema), ["block"], add, schema).collect()
+    return np.frombuffer(b"".join(row.numbers for row in sorted(totals)), np.float32).reshape(-1, 2)
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
