@@ -31,8 +31,11 @@ def character_map(name: str) -> bytes:
 # Fields that change a model when they are appended to it.
 SQUEEZING, NO_PREFIX, SUFFIX = field(3, b"\x20\1"), field(3, b"\x18\0"), field(2, b"\xc0\1\1")
 OWN_SYMBOL = field(1, field(1, "ﬁx".encode()) + b"\x18\4")
+ACROSS_WORDS, UNIGRAM = field(1, field(1, "e▁".encode())), field(2, b"\x18\1")
 VARIANTS = {
     "as published": lambda: b"",
+    "a piece across words": lambda: ACROSS_WORDS,
+    "unigram": lambda: UNIGRAM,
     "compatibility forms": lambda: character_map("nmt_nfkc") + SQUEEZING + OWN_SYMBOL,
     "case folded": lambda: character_map("nfkc_cf") + NO_PREFIX,
     "space as suffix": lambda: character_map("nmt_nfkc") + SUFFIX,
@@ -69,6 +72,13 @@ def test_a_normalized_character_keeps_its_original_span(model):
     assert spans == ["", "ﬁne", " \n day", ""]
 
 
+def test_words_beyond_what_a_task_remembers_are_encoded_alike(model, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.pieces.REMEMBERED_WORDS", 3)
+    text = f"{'long' * 50} one two   three four five one five {'long' * 50} ".encode()
+    ids, _ = PieceEncoder(model).encode(text, framed=False)
+    assert ids.tolist() == SentencePieceProcessor(model_proto=model).encode(text)
+
+
 def test_whole_documents_round_trip(spark, model):
     texts = [*ODD_TEXTS, "  A very long text, with ümlauts.\n" * 20_000]
     library = SentencePieceProcessor(model_proto=model)

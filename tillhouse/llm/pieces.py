@@ -2,8 +2,12 @@
 
 Texts are normalized here, which records the source of every byte. The sentencepiece library only
 splits the normal form into pieces, whose bounds are then projected back through that alignment.
+
+Where no piece of a BPE model can reach from one word into the next, the normal form is split word
+by word, and a task remembers the words that it has seen. The ids are the same, at less cost.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,13 +26,33 @@ ENCODED = "doc_id long, n_tokens long, ids binary, bounds array<int>"
 
 # Field numbers and values of the SentencePiece model format.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
-_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_AS_SUFFIX = 24
+_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED, _UNUSED = 1, 3, 4, 5
+_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX = 3, 2, 24
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 # A normalizer spec without a character map and with its three switches off.
 _NO_NORMALIZATION = bytes.fromhex("1a06 1800 2000 2800")
 
+# A word of the normal form, with the spaces before it.
+_WORD = re.compile("▁*[^▁]+|▁+")
+
+# These bound what a task remembers: about 50 MB for ordinary words, and 200 MB at the most.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_WORD_CHARS = 24
+
+
+class _KnownWords(dict[str, bytes]):
+    """The packed ids of any word. The first short words to come are kept, as common ones will."""
+
+    def __init__(self, splitter: SentencePieceProcessor):
+        self._splitter = splitter
+
+    def __missing__(self, word: str) -> bytes:
+        packed = np.array(self._splitter.encode(word), ID_TYPE).tobytes()
+        if len(word) <= REMEMBERED_WORD_CHARS and len(self) < REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
 
 class PieceEncoder:
     """Encodes single texts with a serialized model."""
@@ -53,11 +77,13 @@ class PieceEncoder:
             escape_spaces=spec.get(_ESCAPE_SPACES, True),
             space_as_suffix=trainer.get(_SPACE_AS_SUFFIX, False),
         )
+        self._by_words = trainer.get(_MODEL_TYPE) == _BPE and _merges_stay_within_words(pieces)
+        self._known_words = _KnownWords(self._splitter)
 
     def encode(self, text: bytes, framed: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and one more bound: piece `i` stands for `text[bounds[i]:bounds[i + 1]]`."""
         normal, origins = self._normalizer.normalize(text)
-        ids = np.array(self._splitter.encode(normal), np.int64)
+        ids = self._split(normal).astype(np.int64)
         widths = self._widths[ids]
         if (ids == self._splitter.unk_id()).any():
             written = self._splitter.encode_as_pieces(normal.decode())
@@ -70,6 +96,19 @@ class PieceEncoder:
                 raise ValueError("the model has no begin and end ids to frame a text with")
         return ids.astype(ID_TYPE), bounds
 
+    def _split(self, normal: bytes) -> np.ndarray:
+        if not self._by_words:
+            return np.array(self._splitter.encode(normal), ID_TYPE)
+        words = _WORD.findall(normal.decode())
+        return np.frombuffer(b"".join(map(self._known_words.__getitem__, words)), ID_TYPE)
+
+
+def _merges_stay_within_words(pieces: list[dict]) -> bool:
+    """Unknown spaces would join their neighbors, and unused pieces are undone by their context."""
+    texts = [piece[_PIECE_TEXT].decode() for piece in pieces]
+    has_unused = any(piece.get(_PIECE_TYPE) == _UNUSED for piece in pieces)
+    return "▁" in texts and not has_unused and all(map(_WORD.fullmatch, texts))
+
 
 def encode(docs: DataFrame, model: bytes, framed: bool = True) -> DataFrame:
     """For each row of (doc_id, text), its doc_id, n_tokens, `ids` and `bounds`.
