@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import by_id, invented_text, table
 from tests.support import assert_matches_sql
 from tillhouse.llm import jobs, plain_sql
-from tillhouse.llm.stages import DOCUMENT_COLUMNS
+from tillhouse.llm.stages import DOCUMENT_COLUMNS, encode_pieces
 from tillhouse.storage.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,7 +35,7 @@ def test_toxicity_of_held_out_documents(spark, medium_input):
     labels = jobs.read_table(spark, medium_input, "labels")
     held_out = jobs.document_toxicity(spark, medium_input).where("held_out").join(labels, "doc_id")
     f1_score = "2 * sum(predicted * toxic) / sum(predicted + toxic)"
-    assert held_out.selectExpr(f1_score).first()[0] > 0.7
+    assert held_out.selectExpr(f1_score).first()[0] > 0.9
 
 
 def test_every_row_is_counted_encoded_and_indexed(spark, small_input):
@@ -90,6 +90,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert kept[3] == kept[4] == Counter([*range(40), *range(40), 80])
 
 
+@pytest.mark.parametrize("size", [0, 60])
+def test_the_encoding_keeps_the_order_of_the_mix(spark, tmp_path, size):
+    # Later files are larger, so Spark reads them first.
+    rows = spark.range(0, size, 1, 4).selectExpr("id % 7 doc_id", "repeat(' a', id * id) text")
+    rows = rows.withColumns(dict.fromkeys(["step", "file", "row", "_metadata"], F.lit("?")))
+    rows.write.option("maxRecordsPerFile", 6).parquet(str(tmp_path / "mix"))
+    encoded = encode_pieces(spark, spark.read.parquet(str(tmp_path / "mix")), "unused")
+    found = sorted(encoded.select("step", "doc_id", "n_tokens").collect())
+    assert [row[:2] for row in found] == [(n + 1, n % 7) for n in range(size)]
+    assert [row.n_tokens for row in found] == sorted(row.n_tokens for row in found)
+
+
 @pytest.mark.parametrize("number, kept", list(enumerate([0, 1, 2, 0, 4])))
 def test_every_stage_takes_null_and_repeated_rows(spark, number, kept):
     _, stage = corpus_pipeline.STAGES[number]

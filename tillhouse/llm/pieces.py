@@ -8,7 +8,7 @@ by word, and a task remembers the words that it has seen. The ids are the same,
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from tillhouse.llm.batches import Columns, bounds_of, list_array, map_batches, t
 from tillhouse.llm.normalizer import CharacterMap, Normalizer
 
 ID_TYPE = np.dtype("<u4")
-ENCODED = "doc_id long, n_tokens long, ids binary, bounds array<int>"
+ENCODED = "n_tokens long, ids binary, bounds array<int>"
 
 # Field numbers and values of the SentencePiece model format.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -121,7 +121,8 @@ def encode(docs: DataFrame, model: bytes, framed: bool = True) -> DataFrame:
     other columns are ignored, and an empty table gives an empty result.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    return map_batches(docs.select("doc_id", "text"), partial(_encode, shipped, framed), ENCODED)
+    work = partial(_encode, shipped, framed)
+    return map_batches(docs.select("doc_id", "text"), work, f"doc_id long, {ENCODED}")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -136,14 +137,18 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return map_batches(encoded, work, schema)
 
 
-def round_trip(docs: DataFrame, model: bytes, framed: bool = True) -> DataFrame:
-    """`decode` after `encode`, with one Python process per task instead of two."""
+def round_trip(
+    docs: DataFrame, model: bytes, framed: bool = True, carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """`decode` after `encode` in one Python process per task, keeping the `carried` columns."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         return _decode(shipped, _encode(shipped, framed, batches))
 
-    return map_batches(docs.select("doc_id", "text"), work, f"{ENCODED}, text string")
+    found = StructType.fromDDL(f"{ENCODED}, text string")
+    schema = StructType([*docs.select(*carried).schema, *found])
+    return map_batches(docs.select(*carried, "text"), work, schema)
 
 
 def _encode(model: Broadcast, framed: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -153,7 +158,7 @@ def _encode(model: Broadcast, framed: bool, batches: Iterable[pa.RecordBatch]) -
         texts = rows["text"].cast(pa.large_binary()).to_pylist()
         ids, bounds = zip(*(encoder.encode(text or b"", framed) for text in texts))
         yield {
-            "doc_id": rows["doc_id"],
+            **{name: rows[name] for name in rows.column_names if name != "text"},
             "n_tokens": [len(one) for one in ids],
             "ids": pa.array([one.tobytes() for one in ids]),
             "bounds": list_array(bounds),

@@ -1,9 +1,11 @@
 """What the operators expect of their input rows."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.ordered import OrderedGroups, RunningTotal
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -30,6 +32,25 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFra
     return docs.join(facts.hint("shuffle_hash"), docs.columns[0], how)
 
 
+def in_stored_order(table: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of a Parquet table, and each row's `step`: its place as written, from 1.
+
+    Spark reads the files of a sorted table in any order. This restores the order as a number,
+    without moving a row. Rows that were not read from Parquet files have a null step.
+    """
+    try:
+        place = table.metadataColumn("_metadata")
+        placed = table.select(*columns, place.file_path.alias("file"), place.row_index.alias("row"))
+    except AnalysisException:
+        return table.select(*columns, F.lit(None).cast("long").alias("step"))
+    sizes = placed.groupBy("file").agg(F.expr("max(row) + 1 AS size"))
+    # Files are named by their task's number, which can outgrow its padding.
+    files = OrderedGroups.of(sizes, [], [F.length("file"), "file"])
+    # This is one row for each file, no more than Spark itself holds to plan the scan.
+    totals = F.broadcast(files.with_columns(total=RunningTotal("size")).rows)
+    return placed.join(totals, "file").select(*columns, F.expr("total - size + row + 1 AS step"))
+
+
 def draw(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

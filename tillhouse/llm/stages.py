@@ -12,7 +12,7 @@ from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.jobs import PIECE_MODEL, production_curriculum, tokenizer_file
 from tillhouse.llm.language import train_languages
 from tillhouse.llm.minhash import MinHash, near_duplicates
-from tillhouse.llm.rows import join_by_id, one_row_per_id
+from tillhouse.llm.rows import in_stored_order, join_by_id, one_row_per_id
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -51,11 +51,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """For every row, its doc_id, n_tokens, packed `ids`, and digests of them and their decoding."""
-    return pieces.round_trip(docs, tokenizer_file(PIECE_MODEL)).selectExpr(
+    """For every row, its doc_id, n_tokens, packed `ids`, and digests of them and their decoding.
+
+    A row's `step` is its place in the stored mix, so the training order outlasts the encoding.
+    """
+    ordered, model = in_stored_order(docs, "doc_id", "text"), tokenizer_file(PIECE_MODEL)
+    return pieces.round_trip(ordered, model, carried=("doc_id", "step")).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
         "ids",
+        "step",
     )
