@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import permutations
+from math import floor, log, log1p, log2
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -205,6 +207,45 @@ def test_a_category_is_predicted_without_seeing_it(spark):
     assert rows_of(too_few, "predicted_category", "filled_category") == Counter({(None, "TV"): 12})
 
 
+def _guessed_categories(spark, catalog: list[tuple]) -> list[str]:
+    columns = "product_id long, product_name string, category string, brand string, price int"
+    products = spark.createDataFrame([(n, *row) for n, row in enumerate(catalog)], columns)
+    filled = categories.fill_categories(products).orderBy("product_id")
+    return [row.predicted_category for row in filled.collect()]
+
+
+def test_a_small_category_wins_on_clues_that_it_shares_with_others(spark):
+    words = ["SMART SLIM", "BLACK STEEL", "PRO MAX"]
+    catalog = [(f"{words[n % 3]} {n}", ("TV", "OVEN")[n % 2], "ACME", 50) for n in range(200)]
+    catalog += [(f"LUXURY{n}", f"KIND {n % 12}", None, 5000) for n in range(60)]
+    catalog += [(f"GRAND{n}", "PIANO", None, 5000) for n in range(6)]
+    catalog += [(f"{' '.join(words)} W{n}", "WATCH", "ACME", 50) for n in range(5)]
+    catalog += [(" ".join(words), None, "ACME", 50), ("UNHEARD", None, None, 5000)]
+    assert _guessed_categories(spark, catalog)[-7:] == ["WATCH"] * 6 + ["PIANO"]
+
+
+def test_the_predicted_category_has_the_best_score_of_all(spark):
+    generator, catalog, clues = Random(1), [], []
+    kinds = [None, "", *(f"KIND {n}" for n in range(40))]
+    for kind in generator.choices(kinds, range(len(kinds), 0, -1), k=300):
+        words = [f"W{generator.randrange(25)}" for _ in range(generator.randrange(4))]
+        brand, price = generator.choice([None, "A", "B"]), generator.choice([None, 0, 3, 40, 900])
+        catalog.append((" ".join(words) or None, kind, brand, price))
+        clues.append({*words, brand, floor(log2(price)) if price else None} - {None})
+
+    def best(product: int) -> str:
+        others = [(row[1], clues[n]) for n, row in enumerate(catalog) if row[1] and n != product]
+        seen = Counter((kind, clue) for kind, known in others for clue in known)
+        scores = {}
+        for kind, size in Counter(kind for kind, _ in others).items():
+            weight = len(others) / size / categories.PRIOR_PRODUCTS
+            evidence = sum(log1p(seen[kind, clue] * weight) for clue in clues[product])
+            scores[kind] = round(log(size) + evidence, 9)
+        return max(sorted(scores), key=scores.get)
+
+    assert _guessed_categories(spark, catalog) == [best(n) for n in range(len(catalog))]
+
+
 def _baskets(given: str) -> tuple[list[list[int]], list[list[int]]]:
     """The product ids of the earlier baskets and of the later ones."""
     query = f"""

@@ -3,11 +3,12 @@
 The model consists of counts, so a product's own contribution can be subtracted exactly. Each
 product is thus judged by all the others, and a wrong category cannot confirm itself.
 
-A product is weighed, on all its clues, for the categories that are typical of one of them and for
-the two largest ones. So its cost does not grow with the number of categories.
+The prediction is the best of all categories. A product is weighed for every category in which one
+of its words or its brand occurs. The others score by size and price band alone, alike for all
+products of a band, so the best of them are found once for each band.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import keep_first
@@ -20,45 +21,66 @@ MIN_LABELED = 20
 # A clue's counts are blended with this many products spread like the whole catalog.
 PRIOR_PRODUCTS = 4
 
-# A category is typical of a clue if it has at least this share of the other products with it.
-TYPICAL_SHARE = 0.1
 
+def _counts(rows: DataFrame, *clue: str) -> DataFrame:
+    """How often each value of the clue is `seen` in each `candidate` category."""
+    labeled = rows.dropna(subset=["label", *clue]).withColumnRenamed("label", "candidate")
+    return labeled.groupBy("candidate", *clue).agg(F.count("*").alias("seen"))
 
-def _clues() -> Column:
-    """Names are in upper case, so a price band in lower case cannot be mistaken for a word."""
-    price_band = F.concat(F.lit("price "), F.floor(F.log2("price")).cast("string"))
-    others = F.array("brand", price_band)
-    return F.array_compact(F.array_union(F.split("product_name", r"\s+"), others))
+
+def _evidence(own: Column | int) -> Column:
+    share = F.zeroifnull(F.col("seen") - own) / (F.col("size") - own)
+    return F.log1p(share * F.col("others") / PRIOR_PRODUCTS)
+
+
+def _score(own: Column | int, from_words: Column | int) -> Column:
+    """For rows with the price band's count. Rounding keeps summation order from deciding a tie."""
+    return F.round(F.log(F.col("size") - own) + _evidence(own) + from_words, 9)
+
+
+def _fallbacks(products: DataFrame, sizes: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each product with every `candidate` that can win without sharing a word or the brand.
+
+    These are the largest categories and the best in its price band. Two of each, because without
+    the product itself its own category may lose the lead.
+    """
+    largest = [row.candidate for row in sizes.orderBy(F.desc("size"), "candidate").take(2)]
+    alike = ["band", "others"]
+    by_price = Window.partitionBy(*alike).orderBy(_score(own=0, from_words=0).desc(), "candidate")
+    leaders = (
+        join_null_safe(bands, sizes, ["candidate"])
+        .join(products.select(*alike).distinct(), "band")
+        .withColumn("place", F.row_number().over(by_price))
+        .where("place <= 2")
+        .select(*alike, "candidate")
+    )
+    # There is one band for each doubling of the price, so the leaders are few in any catalog.
+    in_band = products.join(F.broadcast(leaders), alike)
+    return in_band.unionByName(products.withColumn("candidate", F.explode(F.lit(largest))))
 
 
 def _predictions(products: DataFrame, labeled_count: int) -> DataFrame:
-    clues = products.select("serial", "label", F.explode(_clues()).alias("clue"))
-    candidate = F.col("label").alias("candidate")
-    sizes = products.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size"))
-    counts = materialize(clues.dropna().groupBy("clue", candidate).agg(F.count("*").alias("seen")))
+    others = labeled_count - F.col("label").isNotNull().cast("int")
+    products = products.withColumns({"band": F.floor(F.log2("price")), "others": others})
+    product = ["serial", "label", "band", "others"]
+    words = F.coalesce(F.split("product_name", r"\s+"), F.array())
+    clue = F.explode(F.array_compact(F.array_union(words, F.array("brand"))))
+    clues = products.select(*product, clue.alias("clue"))
+    sizes = materialize(_counts(products).withColumnRenamed("seen", "size"))
+    bands = _counts(products, "band")
+
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
-    counted = F.col("label").isNotNull().cast("int")
-
-    totals = counts.groupBy("clue").agg(F.sum("seen").alias("total"))
-    typical = counts.join(totals, "clue").where(f"seen >= {TYPICAL_SHARE} * (total - 1)")
-    needed = F.greatest(TYPICAL_SHARE * (F.col("total") - counted), F.lit(1))
-    proposed = join_null_safe(clues, typical, ["clue"]).where(F.col("seen") - own >= needed)
-    # Two, because without the product itself its own category may be only the second largest.
-    leaders = [one.candidate for one in sizes.orderBy(F.desc("size"), "candidate").take(2)]
-    fallbacks = products.select("serial", F.explode(F.lit(leaders)).alias("candidate"))
-    weighed = proposed.select(fallbacks.columns).union(fallbacks).distinct().join(clues, "serial")
-
-    others = labeled_count - counted
-    evidence = F.log1p(F.zeroifnull(F.col("seen") - own) / F.col("size") * others / PRIOR_PRODUCTS)
-    with_counts = join_null_safe(weighed, counts, ["clue", "candidate"], "left")
-    scores = (
-        join_null_safe(with_counts, sizes, ["candidate"])
-        .withColumn("size", F.col("size") - own)
-        .where("size > 0")
-        .groupBy("serial", "candidate", "size")
-        # Rounding keeps the order of summation from deciding a tie.
-        .agg(F.round(F.log("size") + F.sum(evidence), 9).alias("score"))
+    proposed = join_null_safe(clues, materialize(_counts(clues, "clue")), ["clue"])
+    fallbacks = _fallbacks(products.select(*product), sizes, bands)
+    candidates = proposed.unionByName(fallbacks, allowMissingColumns=True)
+    by_words = (
+        join_null_safe(candidates, sizes, ["candidate"])
+        .where(F.col("size") > own)
+        .groupBy(*product, "candidate", "size")
+        .agg(F.sum(_evidence(own)).alias("from_words"))
     )
+    priced = join_null_safe(by_words, bands, ["band", "candidate"], "left")
+    scores = priced.withColumn("score", _score(own, F.col("from_words")))
     best = keep_first(scores, ["serial"], [F.desc("score"), "candidate"])
     return best.selectExpr("serial", "candidate AS predicted_category")
 
