@@ -36,6 +36,17 @@ def test_held_out_accuracy_with_exhaustive_and_random_codes(spark, languages):
     assert accuracy(spark, model, invented_corpus(2, languages, 20)) == 1
 
 
+@pytest.mark.parametrize("layout", ["{text} {figures}", "{figures} {text}"])
+def test_a_language_is_learned_from_either_end_of_a_long_text(spark, layout):
+    figures = " ".join(map(str, range(10_000)))
+    rows = [
+        (doc_id, layout.format(text=text, figures=figures), lang)
+        for doc_id, text, lang in invented_corpus(1, 4, 5)
+    ]
+    model = train_languages(table(spark, rows, LABELED))
+    assert accuracy(spark, model, invented_corpus(2, 4, 10)) == 1
+
+
 def test_the_code_corrects_a_broken_classifier(spark, four_languages):
     for bit in range(len(four_languages.weights)):
         weights = four_languages.weights.copy()

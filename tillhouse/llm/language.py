@@ -8,7 +8,7 @@ reliable for that language: the loss-weighted decoding of Escalera, Pujol and Ra
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import Columns, map_batches, map_groups, text_bytes, text_slices
+from tillhouse.llm.batches import Columns, map_batches, text_bytes, text_slices
 from tillhouse.llm.rows import draw
 from tillhouse.storage.scratch import temporary_tables
 
@@ -34,6 +34,9 @@ MAX_CODE_BITS = 63
 EPOCHS = 2
 LEARNING_RATE = 2.0
 
+# The classifiers of one task share its copy of the texts, and the counting of their n-grams.
+BITS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -83,29 +86,40 @@ class LanguageModel:
 
 
 def train_languages(
-    docs: DataFrame, max_examples: int = 12_000, excerpt_chars: int = 600, max_languages: int = 1000
+    docs: DataFrame,
+    max_examples: int = 12_000,
+    excerpt_chars: int | None = None,
+    max_languages: int = 1000,
 ) -> LanguageModel:
-    """Learn from a sample of (text, lang), with each bit's classifier trained in its own task.
+    """Learn from a sample of (text, lang), streamed through tasks that each train a few bits.
 
     The sample has at most `max_examples` distinct texts, shared evenly among the languages. Each
-    gives an excerpt from anywhere in it. Rows without a language or a letter are skipped.
+    counts in full, unless `excerpt_chars` asks for an excerpt from anywhere in it. Rows without a
+    language or a letter are skipped.
     """
     with temporary_tables(docs.sparkSession) as store:
-        sample = store(_excerpts(docs, max_examples, excerpt_chars, max_languages))
+        sample = store(_sample(docs, max_examples, excerpt_chars, max_languages))
         languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())
         codewords = _codewords(len(languages))
         weights = np.zeros((codewords.shape[1], 2**FEATURE_BITS), np.float32)
         accuracy = np.ones(codewords.shape)
-        bits = F.explode(F.lit(list(range(len(weights)))).cast("array<int>"))
-        learn = partial(_learn_bit, languages, codewords)
+        first_bits = F.lit(list(range(0, len(weights), BITS_PER_TASK))).cast("array<int>")
+        # Spark's sort can spill, so the texts of a task need not fit in memory together.
+        lessons = (
+            sample.withColumn("first_bit", F.explode(first_bits))
+            .repartition("first_bit")
+            .withColumn("epoch", F.explode(F.lit(list(range(EPOCHS)))))
+            .sortWithinPartitions("first_bit", "epoch", draw("turn", "epoch"))
+        )
+        learn = partial(_learn_bits, languages, codewords)
         schema = "bit int, weights binary, accuracy binary"
-        for row in map_groups(sample.withColumn("bit", bits), ["bit"], learn, schema).collect():
+        for row in map_batches(lessons, learn, schema).collect():
             weights[row.bit] = np.frombuffer(row.weights, np.float32)
             accuracy[:, row.bit] = np.frombuffer(row.accuracy)
     return LanguageModel(languages, codewords, accuracy / accuracy.sum(axis=1)[:, None], weights)
 
 
-def _excerpts(docs: DataFrame, max_examples: int, chars: int, max_languages: int) -> DataFrame:
+def _sample(docs: DataFrame, max_examples: int, chars: int | None, max_languages: int) -> DataFrame:
     """About twice the wanted texts are drawn before the shuffle, so no language crowds a task."""
     labeled = docs.select("lang", "text").where("lang IS NOT NULL")
     counts = dict(labeled.groupBy("lang").count().take(max_languages + 1))
@@ -113,12 +127,15 @@ def _excerpts(docs: DataFrame, max_examples: int, chars: int, max_languages: int
         raise ValueError(f"there are more than {max_languages} languages to learn")
     each = max(max_examples // max(len(counts), 1), 1)
     rates = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * each / n for n in counts.values()]))
-    start = 1 + F.pmod(F.hash("turn"), F.greatest(F.length("text") - chars + 1, F.lit(1)))
+    text = F.col("text")
+    if chars is not None:
+        start = 1 + F.pmod(F.hash("turn"), F.greatest(F.length(text) - chars + 1, F.lit(1)))
+        text = F.substring(text, start, chars)
     return (
         labeled.withColumn("turn", draw("text", "lang"))
         .where(F.col("turn") < rates.cast("map<string, double>")[F.col("lang")])
         .where(_has_letter())
-        .withColumn("text", F.make_valid_utf8(F.substring("text", start, chars)))
+        .withColumn("text", F.make_valid_utf8(text))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn")))
         .where(F.col("place") <= each)
@@ -157,38 +174,41 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features.ravel(), bounds * len(GRAM_BYTES)
 
 
-def _learn_bit(names: list[str], codewords: np.ndarray, sample: Columns) -> Columns:
-    """Logistic regression on n-gram frequencies by AdaGrad.
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """For each text, the rest of its row, the n-grams that are present in it, and their shares."""
+    for rows in text_slices(batches, SLICE_BYTES):
+        features, bounds = _features(rows["text"])
+        for row, (start, stop) in zip(rows.drop_columns("text").to_pylist(), pairwise(bounds)):
+            present, counts = np.unique(features[start:stop].astype(np.int32), return_counts=True)
+            yield row, present, (counts / (stop - start)).astype(np.float32)
+
+
+def _learn_bits(
+    names: list[str], codewords: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Logistic regression on n-gram frequencies by AdaGrad, for the bits from each `first_bit` on.
 
     In the first epoch each example is predicted before it is learned, which measures the accuracy.
     """
-    order = np.argsort(sample["turn"])
-    languages = np.searchsorted(np.array(names, object), sample["lang"][order])
-    signs = codewords[languages, sample["bit"][0]]
-    examples = []
-    for rows in text_slices([pa.record_batch({"text": sample["text"][order]})]):
-        features, bounds = _features(rows["text"])
-        for start, stop in pairwise(bounds):
-            present, counts = np.unique(features[start:stop].astype(np.int32), return_counts=True)
-            examples.append((present, (counts / (stop - start)).astype(np.float32)))
-
-    weights, squares = np.zeros((2, 2**FEATURE_BITS), np.float32)
-    right, generator = np.zeros(len(examples)), np.random.default_rng(0)
-    for epoch in range(EPOCHS):
-        for number in generator.permutation(len(examples)):
-            (present, shares), sign = examples[number], int(signs[number])
-            margin = sign * (weights[present] @ shares)
-            right[number] += epoch == 0 and margin > 0
-            gradient = sign * (0.5 - 0.5 * np.tanh(margin / 2)) * shares
-            squares[present] = summed = squares[present] + gradient**2
-            weights[present] += LEARNING_RATE * gradient / np.sqrt(summed + 1e-7)
-    seen = np.bincount(languages, minlength=len(codewords))
-    accuracy = (np.bincount(languages, right, len(codewords)) + 1) / (seen + 2)
-    return {
-        "bit": sample["bit"][:1],
-        "weights": np.array([weights.tobytes()], object),
-        "accuracy": np.array([accuracy.tobytes()], object),
-    }
+    numbers = {name: number for number, name in enumerate(names)}
+    for first_bit, examples in groupby(_examples(batches), lambda one: one[0]["first_bit"]):
+        signs = codewords[:, first_bit : first_bit + BITS_PER_TASK].astype(np.float32)
+        weights, squares = np.zeros((2, 2**FEATURE_BITS, signs.shape[1]), np.float32)
+        right, seen = np.zeros((2, *signs.shape))
+        for row, present, shares in examples:
+            language, known = numbers[row["lang"]], weights.take(present, axis=0)
+            margins = signs[language] * (shares @ known)
+            if row["epoch"] == 0:
+                right[language] += margins > 0
+                seen[language] += 1
+            gradient = np.outer(shares, signs[language] * (0.5 - 0.5 * np.tanh(margins / 2)))
+            squares[present] = summed = squares.take(present, axis=0) + gradient**2
+            weights[present] = known + LEARNING_RATE * gradient / np.sqrt(summed + 1e-7)
+        yield {
+            "bit": first_bit + np.arange(signs.shape[1]),
+            "weights": [column.tobytes() for column in weights.T],
+            "accuracy": [column.tobytes() for column in ((right + 1) / (seen + 2)).T],
+        }
 
 
 def _scores(codewords: np.ndarray, reliability: np.ndarray, margins: np.ndarray) -> np.ndarray:
