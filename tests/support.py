@@ -114,6 +114,23 @@ def final_plan(result: DataFrame) -> str:
     return plan.rpartition("+- == Initial Plan ==")[0] or plan
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    known = filter(tracker.getStageInfo, numbers)
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, known))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings under `spark.sql.` for the length of a block."""

@@ -3,10 +3,15 @@ from itertools import product
 
 import pytest
 
-from tests.support import employee, run_sql, till_line, write_input
+from tests.support import employee, run_sql, stages_run, till_line, write_input
 from tillhouse.functions.plain_sql import MONTH_INDEX, REAL_MONTH
 from tillhouse.plans.plain_sql import CLEAN_LINES
-from tillhouse.reports.root_causes import DIMENSIONS, attach_drop_causes, attach_drop_root_causes
+from tillhouse.reports.root_causes import (
+    DIMENSIONS,
+    attach_drop_causes,
+    attach_drop_root_causes,
+    next_quarter_attach_drops,
+)
 
 
 def test_planted_causes_are_found_and_explain_the_whole_drop(spark, tmp_path):
@@ -111,3 +116,24 @@ def test_exactly_the_months_with_a_drop_are_explained(spark, messy_input):
     assert {(row.year, row.month_num): row.drop_points for row in found} == pytest.approx(
         {(row["year"], row["month_num"]): row["points"] for row in expected}
     )
+
+
+def _one_sale_each(month: int, sellers: int, plans: int) -> list[dict]:
+    booked = {"month_num": month, "sale_date": f"2025-{month:02}-01"}
+    return [
+        till_line(seller, employee_id=seller, protection_plan_sold=int(seller < plans), **booked)
+        for seller in range(sellers)
+    ]
+
+
+def test_only_the_months_of_an_export_are_searched(spark, tmp_path):
+    history = [*_one_sale_each(4, 2000, 1000), *_one_sale_each(5, 2000, 990)]
+    given = write_input(
+        tmp_path,
+        raw_pos_transactions=[*history, *_one_sale_each(6, 10, 5)],
+        raw_pos_next_quarter=_one_sale_each(7, 10, 4),
+    )
+    with stages_run(spark) as stages:
+        (july,) = next_quarter_attach_drops(spark, given).collect()
+    assert (july.month_num, july.prev_attach_rate, july.attach_rate) == (7, 50, 40)
+    assert len(history) < sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(history)

@@ -11,6 +11,7 @@ are taken out and the search repeats until it finds nothing, so causes never ove
 of the drop is reported as the month's remainder.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from math import log
 
@@ -25,6 +26,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.dataset import RetailData
+from tillhouse.session import small_splits
 from tillhouse.sources.inputs import InputFolder
 from tillhouse.sources.layouts import NEXT_QUARTER
 from tillhouse.storage.scratch import LatestTable, materialize
@@ -39,9 +41,23 @@ _LABELS = ("store", "department", "category", "brand")
 DIMENSIONS = (*_LABELS, "employee_id")
 SLICINGS = [one for size in range(len(DIMENSIONS)) for one in combinations(DIMENSIONS, size + 1)]
 
+# A task sums up all the slices of so many cells in memory.
+CELLS_PER_TASK = 100_000
+
+# Stored cells take a few bytes each, so a task that groups them reads only this much.
+CELL_BYTES_PER_TASK = 4 * 1024**2
+
+# Up to so many slices of one slicing are sent to the cells; more meet them in a shuffle.
+MAX_BROADCAST_SLICES = 100_000
+
+# A seller has one department. Naming both gives the seller's own slice again, which wins the tie.
+_DISTINCT_SLICINGS = [
+    number for number, fixed in enumerate(SLICINGS) if not {"department", "employee_id"} <= {*fixed}
+]
+
 _COUNTS = ("lines", "plans", "lines_before", "plans_before")
-_SUMS = (*_COUNTS, "fall", "expected_variance", "observed_variance")
-_SLICE = ["month", "slice"]
+_CHAIN = ("all_lines", "all_before", "rate", "norm")
+_SLICE = ("month", "slicing", *DIMENSIONS)
 
 
 def attach_drop_causes(
@@ -49,24 +65,28 @@ def attach_drop_causes(
     employees: DataFrame,
     catalog: DataFrame,
     false_alarm_rate: float = FALSE_ALARM_RATE,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """For each month whose rate fell, rows whose `explained_points` add up to its `drop_points`.
 
     The causes come first, the largest leading. The last row is the remainder, whose `finding` is
     "widespread" if all other lines together fell by more than chance, and otherwise "chance".
+    Each month is explained on its own, so `months` may name the wanted ones by year and month_num.
     """
-    bar, store = -log(false_alarm_rate), LatestTable()
-    cells = store(_with_falls(store(_cells(lines, employees, catalog))))
+    spark, bar, store = lines.sparkSession, -log(false_alarm_rate), LatestTable()
+    with small_splits(spark):
+        chances = store(_chances(lines, catalog))
     findings = []
-    while not findings or not cells.isEmpty():
-        months = materialize(_summed(cells, "month"))
-        causes = materialize(_strongest(cells, materialize(_suspects(cells, months, bar))))
-        remainders = _remainders(months.join(causes, "month", "left_anti"), bar)
-        named = causes.select("*", "slice.*", F.lit("cause").alias("finding"))
-        findings.append(named.unionByName(remainders, allowMissingColumns=True))
-        explained = _in_slices(cells).join(causes, _SLICE, "left_semi")
-        searched = cells.join(causes, "month", "left_semi")
-        cells = store(searched.join(explained, ["month", *DIMENSIONS], "left_anti"))
+    with small_splits(spark, CELL_BYTES_PER_TASK):
+        drops = materialize(_drops(chances, months))
+        cells = store(_cells(chances, employees, drops))
+        while not findings or not cells.isEmpty():
+            wholes = materialize(_with_falls(_summed(cells, "month").join(drops, "month")))
+            causes = materialize(_strongest(cells, materialize(_suspects(cells, wholes, bar))))
+            remainders = _remainders(wholes.join(causes, "month", "left_anti"), bar)
+            named = causes.withColumn("finding", F.lit("cause"))
+            findings.append(named.unionByName(remainders, allowMissingColumns=True))
+            cells = store(_unexplained(cells, causes))
 
     month = Window.partitionBy("month")
     largest_first = month.orderBy(F.col("finding") != "cause", F.desc("fall"), *DIMENSIONS)
@@ -85,52 +105,68 @@ def attach_drop_causes(
     )
 
 
-def _cells(lines: DataFrame, employees: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each combination of all dimensions, its lines and plans in a month and the one before."""
-    departments = keep_first(employees, ["employee_id"], EMPLOYEES.key)
-    chances = lines.where(f"{IS_PLAN_CHANCE} AND {IS_REAL_MONTH}")
-    chances = join_null_safe(
-        chances, catalog.select("product_id", "category", "brand"), ["product_id"], "left"
+def _chances(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The lines on which a plan could be sold, with their month and their product's labels."""
+    chances = lines.where(f"{IS_PLAN_CHANCE} AND {IS_REAL_MONTH}").select(
+        month_index().alias("month"),
+        text.store_name(F.col("store")).alias("store"),
+        *("employee_id", "product_id"),
+        F.col("protection_plan_sold").alias("plan"),
     )
-    plan = F.col("protection_plan_sold")
-    cells = (
-        chances.withColumn("later", F.explode(F.lit([0, 1])))
-        .groupBy(
-            (month_index() + F.col("later")).alias("month"),
-            text.store_name(F.col("store")).alias("store"),
-            *("category", "brand", "employee_id"),
-        )
-        .agg(
-            F.sum(1 - F.col("later")).alias("lines"),
-            F.sum((1 - F.col("later")) * plan).alias("plans"),
-            F.sum("later").alias("lines_before"),
-            F.sum(F.col("later") * plan).alias("plans_before"),
+    labels = catalog.select("product_id", "category", "brand")
+    return join_null_safe(chances, labels, ["product_id"], "left").drop("product_id")
+
+
+def _with_month_before(chances: DataFrame) -> DataFrame:
+    """Each line counted in its own month, and as a line of the month before in the next."""
+    return chances.withColumn("later", F.explode(F.lit([0, 1]))).selectExpr(
+        "month + later AS month",
+        *("store", "category", "brand", "employee_id"),
+        "1 - later AS lines",
+        "(1 - later) * plan AS plans",
+        "later AS lines_before",
+        "later * plan AS plans_before",
+    )
+
+
+def _drops(chances: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The months with a drop: the chain's lines and rate in them and in the month before."""
+    drops = (
+        _summed(_with_month_before(chances), "month")
+        .selectExpr(
+            "month",
+            "lines AS all_lines",
+            "lines_before AS all_before",
+            "try_divide(plans, lines) AS rate",
+            "try_divide(plans_before, lines_before) AS norm",
         )
+        .where("rate < norm")
     )
+    if wanted is None:
+        return drops
+    indexes = wanted.where(IS_REAL_MONTH).select(month_index().alias("month")).distinct()
+    return drops.join(indexes, "month", "left_semi")
+
+
+def _cells(chances: DataFrame, employees: DataFrame, drops: DataFrame) -> DataFrame:
+    """For each combination of all dimensions, its lines and plans in a month and the one before."""
+    departments = keep_first(employees, ["employee_id"], EMPLOYEES.key)
+    counted = _with_month_before(chances).join(drops, "month", "left_semi")
+    cells = _summed(counted, "month", "store", "category", "brand", "employee_id")
     cells = join_null_safe(
         cells, departments.select("employee_id", "department"), ["employee_id"], "left"
     )
     return cells.fillna(UNKNOWN, _LABELS)
 
 
-def _with_falls(cells: DataFrame) -> DataFrame:
-    """The cells of the months with a drop, each with its part of it and the variance of that part.
+def _with_falls(parts: DataFrame) -> DataFrame:
+    """Add to counts and the chain's figures their part of the drop, and the variance of that part.
 
-    The variance is taken both from the chain's rate and from the cell's own lines. Either alone
+    The variance is taken both from the chain's rate and from the part's own lines. Either alone
     would understate it for some small slices.
     """
-    drops = (
-        cells.groupBy("month")
-        .agg(
-            F.sum("lines").alias("all_lines"),
-            F.sum("lines_before").alias("all_before"),
-            F.try_divide(F.sum("plans"), F.sum("lines")).alias("rate"),
-            F.try_divide(F.sum("plans_before"), F.sum("lines_before")).alias("norm"),
-        )
-        .where("rate < norm")
-    )
-    return join_null_safe(cells, drops, ["month"]).selectExpr(
-        *cells.columns,
+    return parts.selectExpr(
+        "*",
         """(plans_before - norm * lines_before) / all_before - (plans - norm * lines) / all_lines
             AS fall""",
         """(rate + norm) / 2 * (1 - (rate + norm) / 2)
@@ -143,18 +179,47 @@ def _with_falls(cells: DataFrame) -> DataFrame:
 
 
 def _summed(cells: DataFrame, *key: str) -> DataFrame:
-    return cells.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return cells.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _across(cells: DataFrame, *free: str) -> DataFrame:
+    """Coarser cells, in which the `free` dimensions are null."""
+    coarse = _summed(cells, "month", *(name for name in DIMENSIONS if name not in free))
+    nulls = {name: F.lit(None).cast(cells.schema[name].dataType) for name in free}
+    return coarse.withColumns(nulls)
+
+
+def _by_slice(cells: DataFrame, slicings: Sequence[int]) -> DataFrame:
+    """The sums of the slices, for cells that each name one of the slicings as their `slicing`."""
 
+    def value(name: str) -> Column:
+        fixing = [number for number in slicings if name in SLICINGS[number]]
+        if len(fixing) == len(slicings):
+            return F.col(name)
+        return F.when(F.col("slicing").isin(fixing), F.col(name)).alias(name)
 
-def _in_slices(cells: DataFrame) -> DataFrame:
-    """Each cell once for every slice that holds it. Simpler slicings have smaller numbers."""
+    return _summed(cells.select("month", "slicing", *map(value, DIMENSIONS), *_COUNTS), *_SLICE)
 
-    def named(number: int, fixed: tuple[str, ...]) -> str:
-        values = (f"{name if name in fixed else 'NULL'} AS {name}" for name in DIMENSIONS)
-        return f"struct({number} AS slicing, {', '.join(values)})"
 
-    slices = ", ".join(named(number, fixed) for number, fixed in enumerate(SLICINGS))
-    return cells.selectExpr("*", f"explode(array({slices})) AS slice")
+def _slices(cells: DataFrame) -> DataFrame:
+    """The sums of all slices.
+
+    Nearly all slices lie within one seller or one store. Those cells are brought together first,
+    so that their slices, which far outnumber them, are summed where they are and never shuffled.
+    """
+
+    def summed(parts: DataFrame, slicings: list[int]) -> DataFrame:
+        return _by_slice(parts.withColumn("slicing", F.explode(F.lit(slicings))), slicings)
+
+    tasks = cells.count() // CELLS_PER_TASK + 1
+    of_seller = [number for number in _DISTINCT_SLICINGS if "employee_id" in SLICINGS[number]]
+    of_labels = [number for number in _DISTINCT_SLICINGS if number not in of_seller]
+    of_store = [number for number in of_labels if "store" in SLICINGS[number]]
+    of_chain = [number for number in of_labels if number not in of_store]
+    sellers = cells.repartition(tasks, "month", "employee_id")
+    stores = _across(cells, "employee_id").repartition(tasks, "month", "store")
+    chain = _across(cells, "employee_id", "store")
+    return union_all(map(summed, (sellers, stores, chain), (of_seller, of_store, of_chain)))
 
 
 def _surprise(tries: Column) -> Column:
@@ -164,27 +229,69 @@ def _surprise(tries: Column) -> Column:
     return F.round(one_try - F.log(tries), 6)
 
 
-def _suspects(cells: DataFrame, months: DataFrame, bar: float) -> DataFrame:
-    slices = _summed(_in_slices(cells), *_SLICE).withColumn("slicing", F.col("slice.slicing"))
-    alike = slices.groupBy("month", "slicing").agg(F.count("*").alias("alike"))
-    wholes = months.select("month", F.struct(*_SUMS).alias("whole"))
+def _scored(slices: DataFrame, wholes: DataFrame) -> DataFrame:
+    """Add the `z_score` of each slice that fell and is less than all that is left of its month."""
+    whole = F.struct("lines", "lines_before", "fall", "expected_variance").alias("whole")
     share = F.expr("expected_variance / whole.expected_variance")
     spread = F.sqrt(F.greatest("expected_variance", "observed_variance") * (1 - share))
+    fell = F.expr("fall > 0 AND lines + lines_before < whole.lines + whole.lines_before")
+    z_score = F.try_divide(F.col("fall") - share * F.col("whole.fall"), spread)
+    compared = slices.join(F.broadcast(wholes.select("month", *_CHAIN, whole)), "month")
+    return _with_falls(compared).withColumn("z_score", F.when(fell, z_score))
+
+
+def _suspects(cells: DataFrame, wholes: DataFrame, bar: float) -> DataFrame:
+    """The slices that fell by more than chance gives among all the slices like them.
+
+    A slice that would miss the bar even as the only one of its slicing is counted but not stored.
+    """
+    may_pass = _surprise(F.lit(len(SLICINGS))) > bar
+    candidate = F.when(may_pass, F.struct(*DIMENSIONS, *_COUNTS)).alias("candidate")
+    tally = materialize(
+        _scored(_slices(cells), wholes).groupBy("month", "slicing", candidate).count()
+    )
+    alike = tally.groupBy("month", "slicing").agg(F.sum("count").alias("alike"))
+    candidates = tally.where("candidate IS NOT NULL").select("month", "slicing", "candidate.*")
     return (
-        join_null_safe(slices, alike.join(wholes, "month"), ["month", "slicing"])
-        .where("fall > 0 AND lines + lines_before < whole.lines + whole.lines_before")
-        .withColumn("z_score", F.try_divide(F.col("fall") - share * F.col("whole.fall"), spread))
+        join_null_safe(_scored(candidates, wholes), alike, ["month", "slicing"])
         .withColumn("surprise", _surprise(F.col("alike") * len(SLICINGS)))
         .where(F.col("surprise") > bar)
-        .select(*_SLICE, *_SUMS, "z_score", "surprise")
+        .select(*_SLICE, *_COUNTS, "fall", "z_score", "surprise")
     )
 
 
+def _per_slicing(slices: DataFrame, *columns: str) -> Iterator[tuple[int, list[str], DataFrame]]:
+    """Each slicing among stored slices: its number, its key, and its slices to join on that key."""
+    for number, size in sorted(slices.groupBy("slicing").count().collect()):
+        key = ["month", *SLICINGS[number]]
+        own = slices.where(F.col("slicing") == number).select(*key, *columns)
+        yield number, key, F.broadcast(own) if size <= MAX_BROADCAST_SLICES else own
+
+
 def _strongest(cells: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspects that are the strongest for every one of their cells."""
-    rivals = _in_slices(cells).join(suspects.select(*_SLICE, "surprise"), _SLICE)
-    won = keep_first(rivals, ["month", *DIMENSIONS], [F.desc("surprise"), "slice"])
-    return suspects.join(_summed(won, *_SLICE), [*_SLICE, *_COUNTS], "left_semi")
+    """The suspects that are the strongest for every one of their cells; the simpler wins a tie."""
+    rivals = {}
+    for number, key, own in _per_slicing(suspects, "surprise"):
+        rivals[number] = f"surprise_{number}"
+        own = own.withColumnRenamed("surprise", rivals[number])
+        cells = join_null_safe(cells, own, key, "left")
+    if not rivals:
+        return suspects
+    winner = F.coalesce(*(F.when(F.col(rivals[one]) == F.col("most"), one) for one in rivals))
+    won = (
+        cells.withColumn("most", F.array_max(F.array(*rivals.values())))
+        .where("most IS NOT NULL")
+        .withColumn("slicing", winner)
+    )
+    return join_null_safe(suspects, _by_slice(won, [*rivals]), [*_SLICE, *_COUNTS], "left_semi")
+
+
+def _unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:
+    """The cells outside the causes, in the months that have any."""
+    left = cells.join(causes, "month", "left_semi")
+    for _, key, own in _per_slicing(causes):
+        left = join_null_safe(left, own, key, "left_anti")
+    return left
 
 
 def _remainders(months: DataFrame, bar: float) -> DataFrame:
@@ -202,6 +309,7 @@ def attach_drop_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
 def next_quarter_attach_drops(spark: SparkSession, input_dir: str) -> DataFrame:
     """The causes of each drop in a further till export, before it is loaded into the warehouse."""
     data = RetailData(spark, input_dir)
-    export = materialize(LINES.clean(InputFolder(spark, input_dir).raw(NEXT_QUARTER)))
-    causes = attach_drop_causes(data.lines().union(export), data.employees(), data.catalog())
-    return causes.join(export.select("year", "month_num").distinct(), ["year", "month_num"])
+    with small_splits(spark):
+        export = materialize(LINES.clean(InputFolder(spark, input_dir).raw(NEXT_QUARTER)))
+    lines = data.lines().union(export)
+    return attach_drop_causes(lines, data.employees(), data.catalog(), months=export)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the warehouse. The jobs work on any session."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,6 +27,10 @@ INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 200_000
 SHUFFLE_BYTES_PER_TASK = "256m"
 
+# So much Parquet holds about a million till lines, which one task can sort without spilling.
+SORTABLE_FILE_BYTES = 16 * 1024**2
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session; `settings` add to the usual ones or override them."""
@@ -52,6 +57,24 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+@contextmanager
+def small_splits(spark: SparkSession, max_bytes: int = SORTABLE_FILE_BYTES) -> Iterator[None]:
+    """Deal files out to more tasks for the length of a block, for actions that sort their input."""
+    digits, unit = re.match(r"\s*(\d+)(\w?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    if int(digits) * 1024 ** "bkmgtp".index(unit) <= max_bytes:
+        yield
+        return
+    chosen = spark.conf.get(SPLIT_SETTING, None)
+    spark.conf.set(SPLIT_SETTING, str(max_bytes))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(SPLIT_SETTING)
+        else:
+            spark.conf.set(SPLIT_SETTING, chosen)
+
+
 def fit_shuffles_to_input(spark: SparkSession, input_dir: str) -> None:
     """Start with enough shuffle partitions for the input; Spark merges those that stay small."""
     wanted = SharedPath(spark, input_dir).size() // INPUT_BYTES_PER_SHUFFLE_PARTITION
