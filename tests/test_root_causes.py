@@ -137,3 +137,12 @@ def test_only_the_months_of_an_export_are_searched(spark, tmp_path):
         (july,) = next_quarter_attach_drops(spark, given).collect()
     assert (july.month_num, july.prev_attach_rate, july.attach_rate) == (7, 50, 40)
     assert len(history) < sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(history)
+
+
+def test_the_slices_of_a_cell_are_not_shuffled(spark, tmp_path):
+    lines = [*_one_sale_each(4, 2000, 1000), *_one_sale_each(5, 2000, 990)]
+    given = write_input(tmp_path, raw_pos_transactions=lines)
+    with stages_run(spark) as stages:
+        (may,) = attach_drop_root_causes(spark, given).collect()
+    assert (may.finding, may.drop_points) == ("chance", pytest.approx(0.5))
+    assert max(stage.shuffleWriteRecords() for stage in stages) == len(lines)
