@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
+from tillhouse.functions.calendar import period_of_day
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.filters import where_computed
+from tillhouse.operators.placement import TASK, deal_in_order, has_crowded_key, overfills_task
 from tillhouse.sources import layouts
 from tillhouse.sources.layouts import MESSAGE_COLUMNS, Layout
 from tillhouse.storage.tables import BY_BOOKED_MONTH, BY_SALE_DAY, Partitioning, Table
@@ -35,6 +37,15 @@ MARGIN = Reading("decimal(5,2)", lambda raw: text.decimal(text.without_carriage_
 DASHED_DATE = Reading("date", lambda raw: text.date(raw, "-"))
 SLASHED_DATE = Reading("date", lambda raw: text.date(raw, "/"))
 
+# A seller's lines of a month are stored together, so that a scan can sum them up before it
+# shuffles. The calendar and this number bound the groups.
+SELLER_GROUPS = 128
+BY_SELLERS_MONTH = Partitioning(
+    "sellers_month",
+    ("sale_date", "employee_id"),
+    lambda day, seller: period_of_day(day) * SELLER_GROUPS + F.pmod(F.hash(seller), SELLER_GROUPS),
+)
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -53,6 +64,7 @@ class Entity:
     required_id: str | None = None
     partitioning: Partitioning | None = None
     sorted_by: tuple[str, ...] = ()
+    placement: Partitioning | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -105,10 +117,28 @@ class Entity:
     def clean(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The clean table, or some of its columns."""
         columns = columns or list(self.readings)
-        winners = self.winners(raw, columns)
-        if self.required_id:
-            winners = winners.where(F.isnotnull(self.required_id))
-        return winners.select(*columns)
+        return self._identified(self.winners(raw, columns)).select(*columns)
+
+    def clean_for_storing(self, raw: DataFrame) -> DataFrame:
+        """The clean table, in tasks that can write it as they are.
+
+        The `placement` is computed from the key and mostly agrees with the partitions, so a single
+        shuffle brings together both a key's copies and a file's rows. Only if the copies of one key
+        would overfill a task are they thinned out by a shuffle of their own.
+        """
+        if not self.placement:
+            return self.clean(raw)
+        group = self.placement.rule(*map(self.read, self.placement.source))
+        sizes = dict(raw.groupBy(group).count().collect())
+        rows = self.valid(raw, list(self.readings))
+        any_large = any(map(overfills_task, sizes.values()))
+        if any_large and has_crowded_key(raw, self.key, sum(sizes.values())):
+            rows = keep_first(rows, self.key)
+        dealt = deal_in_order(rows, self.key, self.placement.value(), sizes)
+        return self._identified(keep_first(dealt, [*self.key, TASK])).drop(TASK)
+
+    def _identified(self, winners: DataFrame) -> DataFrame:
+        return winners.where(F.isnotnull(self.required_id)) if self.required_id else winners
 
 
 EMPLOYEES = Entity(
@@ -171,5 +201,6 @@ LINES = Entity(
     is_valid="employee_id IS NOT NULL AND sale_amount <> 0",
     partitioning=BY_BOOKED_MONTH,
     sorted_by=("sale_date",),
+    placement=BY_SELLERS_MONTH,
 )
 ENTITIES = (EMPLOYEES, PRODUCTS, LINES)

@@ -47,7 +47,7 @@ def offer(
 
         def prepare(entity: Entity) -> tuple[DataFrame, _Counts]:
             delivered = raw(entity.layout)
-            clean = store(entity.clean(delivered))
+            clean = store(entity.clean_for_storing(delivered))
             before = warehouse.read(entity.table).count() if warehouse.holds(entity.table) else 0
             return clean, _Counts(delivered.count(), clean.count(), before)
 

@@ -52,7 +52,7 @@ def _build(warehouse: Warehouse, load: Callable[[Layout], None]) -> None:
     def clean(entity: Entity) -> None:
         if not _reuse(warehouse, entity.table):
             raw = warehouse.read(bronze.raw_table(entity.layout))
-            silver.replace(warehouse, entity, entity.clean(raw))
+            silver.replace(warehouse, entity, entity.clean_for_storing(raw))
 
     warehouse.catalog.require_free(*TABLES, *VIEWS)
     log.info("run %s: loading the bronze layer", warehouse.run_id)

@@ -29,12 +29,15 @@ def reloading(warehouse: Warehouse, *entities: Entity) -> AbstractContextManager
 
 
 def replace(warehouse: Warehouse, entity: Entity, clean: DataFrame) -> None:
-    """Make these rows the clean table, and forget what was recorded about the rows before them."""
+    """Make these rows the clean table, and forget what was recorded about the rows before them.
+
+    They are written by the tasks that hold them, so they should come from `clean_for_storing`.
+    """
     warehouse.catalog.require_free(entity.table)
     warehouse.invalidate(entity.table)
     warehouse.discard(entity.voids)
     warehouse.discard(entity.recovered)
-    warehouse.replace(entity.table, without_message(clean))
+    warehouse.replace(entity.table, without_message(clean), gather=False)
 
 
 def ensure_stored(
@@ -52,13 +55,13 @@ def ensure_stored(
             warehouse.register(entity.table)
         else:
             raw = read_raw(warehouse.spark, input_dir, entity.layout)
-            replace(warehouse, entity, entity.clean(raw))
+            replace(warehouse, entity, entity.clean_for_storing(raw))
 
     map_concurrently(warehouse.spark, ensure, entities)
 
 
 def _rebuild_and_read(warehouse: Warehouse, input_dir: str, entity: Entity) -> DataFrame:
-    clean = entity.clean(read_raw(warehouse.spark, input_dir, entity.layout))
+    clean = entity.clean_for_storing(read_raw(warehouse.spark, input_dir, entity.layout))
     with reloading(warehouse, entity):
         replace(warehouse, entity, clean)
     return warehouse.read(entity.table).select(*entity.columns)
@@ -115,7 +118,7 @@ def silver_layer_rebuild(
     raw = {entity.name: read_raw(spark, input_dir, entity.layout) for entity in ENTITIES}
 
     def rebuild_and_account(entity: Entity) -> DataFrame:
-        replace(warehouse, entity, entity.clean(raw[entity.name]))
+        replace(warehouse, entity, entity.clean_for_storing(raw[entity.name]))
         return _row_account(warehouse, entity, raw[entity.name])
 
     log.info("silver layer: cleaning from %s", input_dir)

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillhouse.session import small_splits
 from tillhouse.sources.layouts import ddl
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.files import OwnFolder, SharedPath
@@ -124,11 +125,14 @@ class Warehouse:
             self.read(table, partitions=[]).write.parquet(self.folder(table), mode="overwrite")
             self.register(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table. After a stop, the table counts as missing."""
+    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
+        """Make these rows the whole table. After a stop, the table counts as missing.
+
+        There is no need to `gather` rows that are already together by partition.
+        """
         self.catalog.withdraw(table)
         self.invalidate(table)
-        self._overwrite_table(table, table.arrange(rows))
+        self._overwrite_table(table, table.arrange(rows, gather))
 
     def append(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
         """Add rows that fall into the given partitions, or to a table without any."""
@@ -148,7 +152,7 @@ class Warehouse:
         """
         staging = OwnFolder(self.spark, f"{self.location}/pending", table.full_name)
         arranged = table.arrange(rows, gather=False)
-        self._writer(table, arranged).parquet(staging.location, mode="append")
+        self._save(table, self._writer(table, arranged), staging.location, mode="append")
         self._pending(table).write_json([staging.location, partitions])
         self.finish_rewrite(table)
         staging.remove()
@@ -173,7 +177,7 @@ class Warehouse:
 
     def _overwrite_table(self, table: Table, arranged: DataFrame) -> None:
         writer = self._writer(table, arranged).option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder(table), mode="overwrite")
+        self._save(table, writer, self.folder(table), mode="overwrite")
         self.register(table)
         self.note(table, "versions").write_json({WHOLE_TABLE: uuid4().hex})
         self.note(table, "loaded_by").write_json(self.run_id)
@@ -195,7 +199,7 @@ class Warehouse:
         writer = self._writer(table, arranged).option("partitionOverwriteMode", "dynamic")
         # Hadoop commits all finished tasks under an attempt id, also those that a killed job left.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
-        writer.parquet(self.folder(table), mode=mode)
+        self._save(table, writer, self.folder(table), mode)
         if not self.unfinished_update(table):
             self.catalog.enter_changes(table, self.folder(table), partitions)
         log.info("%s: %s %s", table.full_name, mode, partitions or "")
@@ -204,6 +208,11 @@ class Warehouse:
     def _writer(table: Table, arranged: DataFrame) -> DataFrameWriter:
         return arranged.write.partitionBy(table.partition_columns)
 
+    def _save(self, table: Table, writer: DataFrameWriter, folder: str, mode: str) -> None:
+        """A task sorts all its rows by partition before it writes any, so it must not read many."""
+        with small_splits(self.spark) if table.partitioning else nullcontext():
+            writer.parquet(folder, mode=mode, compression="zstd")
+
     def _pending(self, table: Table, step: str = "rewrite") -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/pending/{table.full_name}.{step}.json")
 
