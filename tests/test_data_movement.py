@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.support import employee, message, rows_of, settings, stages_run, till_line, write_input
 from tillhouse.jobs import find_jobs
+from tillhouse.maintenance.feeds import TILL_FEED
+from tillhouse.maintenance.merge import merge_feeds
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.refresh import refresh_from_raw_tables
+from tillhouse.plans.silver import silver_pos_transactions
 from tillhouse.session import defaults
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
 from tillhouse.storage.warehouse import Warehouse
@@ -15,6 +18,7 @@ from tillhouse.storage.warehouse import Warehouse
 LINE_COUNT = 1200
 
 JOBS_THAT_CLEAN_ALL_LINES = [
+    "pos_merge_feed",
 ]
 
 
@@ -82,3 +86,20 @@ def test_a_partitioned_write_takes_small_splits_and_restores_the_setting(spark,
             warehouse.replace(notes, spark.read.parquet(folder), gather=False)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert len(warehouse.read(notes).inputFiles()) > 1
+
+
+def test_many_new_lines_do_not_make_a_correction_shuffle_its_month(spark, tmp_path, warehouse_dir):
+    stored = [till_line(number) for number in range(30_000)]
+    new = [till_line(number, month_num=8, sale_date="2025-08-01") for number in range(10_000)]
+    correction = till_line(0, sale_date="2025-07-31", sale_amount="5.00")
+    given = write_input(
+        tmp_path / "input",
+        raw_pos_transactions=[*stored, till_line(0, sale_date="2025-07-31")],
+        pos_feed=[message(*numbered) for numbered in enumerate([*new, correction])],
+    )
+    silver_pos_transactions(spark, given, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with settings(spark, {"autoBroadcastJoinThreshold": "8k"}), stages_run(spark) as stages:
+        merge_feeds(warehouse, given, [TILL_FEED])
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(stored)
+    assert rows_of(warehouse.read(LINES.table), "sale_amount") == {(20,): 40_000, (5,): 1}

@@ -62,7 +62,8 @@ def apply_messages(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> Non
         new_rows = feed.without_voids(changes).select(*table.columns)
         if losing:
             scope = losing if table.partitioning else None
-            kept = feed.untouched(warehouse.read(table, scope), changes)
+            replacing = changes.where("stored_in IS NOT NULL")
+            kept = feed.untouched(warehouse.read(table, scope), store(replacing.select(*feed.key)))
             added = new_rows.where(_partition(feed).isin(losing))
             warehouse.rewrite(table, kept.unionByName(added), scope)
         if gaining:
