@@ -20,6 +20,7 @@ LINE_COUNT = 1200
 JOBS_THAT_CLEAN_ALL_LINES = [
     "pos_merge_feed",
     "employee_monthly_incremental",
+    "warehouse_incremental_update",
 ]
 
 
