@@ -21,6 +21,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "pos_merge_feed",
     "employee_monthly_incremental",
     "warehouse_incremental_update",
+    "warehouses_side_by_side",
 ]
 
 
