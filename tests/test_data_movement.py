@@ -22,6 +22,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "employee_monthly_incremental",
     "warehouse_incremental_update",
     "warehouses_side_by_side",
+    "warehouse_gated_publish",
 ]
 
 
