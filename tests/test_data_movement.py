@@ -24,6 +24,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "warehouses_side_by_side",
     "warehouse_gated_publish",
     "silver_pos_transactions",
+    "gold_layer_publish",
 ]
 
 
