@@ -27,6 +27,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "gold_layer_publish",
     "gold_product_performance",
     "gold_employee_trend",
+    "pos_backfill_months",
 ]
 
 
