@@ -31,6 +31,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "gold_employee_monthly",
     "gold_department_summary",
     "gold_store_monthly",
+    "pos_quarantine_replay",
 ]
 
 
