@@ -33,6 +33,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "gold_store_monthly",
     "pos_quarantine_replay",
     "gold_coaching_targets",
+    "silver_layer_rebuild",
 ]
 
 
