@@ -35,6 +35,7 @@ JOBS_THAT_CLEAN_ALL_LINES = [
     "gold_coaching_targets",
     "silver_layer_rebuild",
     "gold_employee_scorecard",
+    "pos_duplicate_conflicts",
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import MONTH
 from tillhouse.functions.kpis import totals
 from tillhouse.functions.ratios import AMOUNT
+from tillhouse.operators.placement import has_crowded_key, tasks_for
 from tillhouse.plans.bronze import read_raw
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.dataset import RetailData
@@ -101,7 +102,12 @@ def pos_rejected_rows(
 
 def pos_duplicate_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Till lines delivered more than once, and the money that removing the copies takes out."""
-    return repeated_lines(LINES.valid(RetailData(spark, input_dir).raw(LINES)))
+    raw = RetailData(spark, input_dir).raw(LINES)
+    valid, row_count = LINES.valid(raw), raw.count()
+    # One shuffle by key serves both groupings, unless a key's copies need thinning out before it.
+    if not has_crowded_key(raw, LINES.key, row_count):
+        valid = valid.repartition(tasks_for(spark, row_count), *LINES.key)
+    return repeated_lines(valid)
 
 
 def pos_rule_violations(spark: SparkSession, input_dir: str) -> DataFrame:
