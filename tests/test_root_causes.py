@@ -146,3 +146,31 @@ def test_the_slices_of_a_cell_are_not_shuffled(spark, tmp_path):
         (may,) = attach_drop_root_causes(spark, given).collect()
     assert (may.finding, may.drop_points) == ("chance", pytest.approx(0.5))
     assert max(stage.shuffleWriteRecords() for stage in stages) == len(lines)
+
+
+def test_further_passes_neither_shuffle_nor_write_the_cells(spark):
+    """Each of 4,000 sellers in 20 stores has one sale a month, and half of them sell a plan."""
+    person = (f"'any' AS {name}" for name in ("department", "first_name", "last_name", "hire_date"))
+    staff = spark.range(1).selectExpr("id AS employee_id", *person)
+    catalog = spark.range(1).selectExpr("id AS product_id", "'TV' AS category", "'ACME' AS brand")
+
+    def search(slump: str) -> tuple[list[dict], int]:
+        lines = spark.range(8000).selectExpr(
+            "2025 AS year",
+            "int(id div 4000) + 1 AS month_num",
+            "id % 4000 AS employee_id",
+            "concat('S', employee_id div 200) AS store",
+            "0L AS product_id",
+            f"int(id % 2 = 0 AND NOT (month_num = 2 AND {slump})) AS protection_plan_sold",
+            "'YES' AS protection_eligible",
+            "0 AS is_return",
+        )
+        with stages_run(spark) as stages:
+            found = attach_drop_causes(lines, staff, catalog).orderBy("place").collect()
+        moves = sum(one.shuffleWriteRecords() + one.outputRecords() > 3000 for one in stages)
+        return list(map(_named, found)), moves
+
+    without_cause, moves_of_one_pass = search("employee_id = 0")
+    with_cause, moves_of_two_passes = search("store = 'S3'")
+    assert (without_cause, with_cause) == ([{}], [{"store": "S3"}, {}])
+    assert moves_of_two_passes == moves_of_one_pass

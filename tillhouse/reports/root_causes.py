@@ -9,11 +9,15 @@ around it, by more than chance gives among so many slices. It becomes a cause un
 with a stronger suspect, which favors neither the widest slice nor the narrowest. The causes' lines
 are taken out and the search repeats until it finds nothing, so causes never overlap. What is left
 of the drop is reported as the month's remainder.
+
+More lines reveal more causes and so take more passes. A pass therefore neither shuffles nor writes
+the cells: it changes only their sums per mix of department, category and brand, and the list of
+cells that causes within a store or a seller have taken.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
-from math import log
+from math import log, pi
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from tillhouse.functions.kpis import IS_PLAN_CHANCE
 from tillhouse.functions.ratios import percent
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import join_null_safe, union_all
+from tillhouse.operators.subtotals import Grouping, Subtotals
 from tillhouse.plans.cleaning import EMPLOYEES, LINES
 from tillhouse.plans.dataset import RetailData
 from tillhouse.session import small_splits
@@ -41,23 +46,28 @@ _LABELS = ("store", "department", "category", "brand")
 DIMENSIONS = (*_LABELS, "employee_id")
 SLICINGS = [one for size in range(len(DIMENSIONS)) for one in combinations(DIMENSIONS, size + 1)]
 
-# A task sums up all the slices of so many cells in memory.
-CELLS_PER_TASK = 100_000
-
 # Stored cells take a few bytes each, so a task that groups them reads only this much.
 CELL_BYTES_PER_TASK = 4 * 1024**2
 
-# Up to so many slices of one slicing are sent to the cells; more meet them in a shuffle.
+# Up to so many slices or mixes are sent to the cells; more meet them in a shuffle.
 MAX_BROADCAST_SLICES = 100_000
+MAX_BROADCAST_MIXES = 500_000
 
 # A seller has one department. Naming both gives the seller's own slice again, which wins the tie.
 _DISTINCT_SLICINGS = [
     number for number, fixed in enumerate(SLICINGS) if not {"department", "employee_id"} <= {*fixed}
 ]
+_OF_SELLER = [number for number in _DISTINCT_SLICINGS if "employee_id" in SLICINGS[number]]
+_OF_LABELS = [number for number in _DISTINCT_SLICINGS if number not in _OF_SELLER]
+_OF_STORE = [number for number in _OF_LABELS if "store" in SLICINGS[number]]
+_OF_CHAIN = [number for number in _OF_LABELS if number not in _OF_STORE]
+_OWNED_BY = {"employee_id": _OF_SELLER, "store": _OF_STORE}
 
 _COUNTS = ("lines", "plans", "lines_before", "plans_before")
 _CHAIN = ("all_lines", "all_before", "rate", "norm")
 _SLICE = ("month", "slicing", *DIMENSIONS)
+_MIX = ("month", "department", "category", "brand")
+_CELL = ("mix", *_OWNED_BY)
 
 
 def attach_drop_causes(
@@ -76,17 +86,11 @@ def attach_drop_causes(
     spark, bar, store = lines.sparkSession, -log(false_alarm_rate), LatestTable()
     with small_splits(spark):
         chances = store(_chances(lines, catalog))
-    findings = []
     with small_splits(spark, CELL_BYTES_PER_TASK):
         drops = materialize(_drops(chances, months))
         cells = store(_cells(chances, employees, drops))
-        while not findings or not cells.isEmpty():
-            wholes = materialize(_with_falls(_summed(cells, "month").join(drops, "month")))
-            causes = materialize(_strongest(cells, materialize(_suspects(cells, wholes, bar))))
-            remainders = _remainders(wholes.join(causes, "month", "left_anti"), bar)
-            named = causes.withColumn("finding", F.lit("cause"))
-            findings.append(named.unionByName(remainders, allowMissingColumns=True))
-            cells = store(_unexplained(cells, causes))
+    with small_splits(spark):
+        findings = _search(cells, drops, bar)
 
     month = Window.partitionBy("month")
     largest_first = month.orderBy(F.col("finding") != "cause", F.desc("fall"), *DIMENSIONS)
@@ -105,6 +109,41 @@ def attach_drop_causes(
     )
 
 
+def _search(cells: DataFrame, drops: DataFrame, bar: float) -> list[DataFrame]:
+    """The causes that each pass finds, with the remainders of the months in which it finds none."""
+    with small_splits(cells.sparkSession, CELL_BYTES_PER_TASK):
+        numbered = _summed(cells, *_MIX).withColumn("mix", F.monotonically_increasing_id())
+        mixes = materialize(numbered)
+        sent = F.broadcast if mixes.count() <= MAX_BROADCAST_MIXES else lambda rows: rows
+        owned = _by_owner(cells, sent(mixes.select(*_MIX, "mix")))
+    any_owner = {name: F.lit(None).cast(cells.schema[name].dataType) for name in _OWNED_BY}
+    store_mixes, store_taken, store_members = LatestTable(), LatestTable(), LatestTable()
+    findings, taken, sizes = [], None, {}
+    while not findings or sizes:
+        wholes = materialize(_with_falls(_summed(mixes, "month").join(drops, "month")))
+        tags = mixes.groupBy("month").agg(F.collect_list("mix").alias("tags"))
+        slices = _slices(mixes, owned, sent(tags.join(_min_sizes(wholes, bar), "month")), taken)
+        causes = suspects = materialize(_suspects(slices, wholes, bar))
+        if sizes := dict(suspects.groupBy("slicing").count().collect()):
+            members = _members(suspects, sizes, mixes.withColumns(any_owner), _OF_CHAIN)
+            if any_owned := sizes.keys() - _OF_CHAIN:
+                near = _near(cells, suspects, sizes).join(sent(mixes.drop(*_COUNTS)), list(_MIX))
+                if taken is not None:
+                    near = join_null_safe(near, taken.select(*_CELL), _CELL, "left_anti")
+                members = members.unionByName(_members(suspects, sizes, near, _DISTINCT_SLICINGS))
+            members = store_members(members)
+            causes = materialize(_strongest(suspects, members))
+            claimed = _claimed(members, causes)
+            if any_owned:
+                more = claimed.where("store IS NOT NULL")
+                taken = store_taken(more if taken is None else taken.unionByName(more))
+            mixes = store_mixes(_unexplained(mixes, claimed, causes))
+        remainders = _remainders(wholes.join(causes, "month", "left_anti"), bar)
+        named = causes.withColumn("finding", F.lit("cause"))
+        findings.append(named.unionByName(remainders, allowMissingColumns=True))
+    return findings
+
+
 def _chances(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lines on which a plan could be sold, with their month and their product's labels."""
     chances = lines.where(f"{IS_PLAN_CHANCE} AND {IS_REAL_MONTH}").select(
@@ -182,44 +221,48 @@ def _summed(cells: DataFrame, *key: str) -> DataFrame:
     return cells.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _across(cells: DataFrame, *free: str) -> DataFrame:
-    """Coarser cells, in which the `free` dimensions are null."""
-    coarse = _summed(cells, "month", *(name for name in DIMENSIONS if name not in free))
-    nulls = {name: F.lit(None).cast(cells.schema[name].dataType) for name in free}
-    return coarse.withColumns(nulls)
+def _negated(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({name: -F.col(name) for name in _COUNTS})
 
 
-def _by_slice(cells: DataFrame, slicings: Sequence[int]) -> DataFrame:
-    """The sums of the slices, for cells that each name one of the slicings as their `slicing`."""
+def _by_owner(cells: DataFrame, mixes: DataFrame) -> list[Subtotals]:
+    """The cells, stored once by seller and once by store, within which nearly all slices lie.
 
-    def value(name: str) -> Column:
-        fixing = [number for number in slicings if name in SLICINGS[number]]
-        if len(fixing) == len(slicings):
-            return F.col(name)
-        return F.when(F.col("slicing").isin(fixing), F.col(name)).alias(name)
+    A store's cells are first summed over its sellers, so it has no more of them than of mixes.
+    """
+    sizes = materialize(cells.groupBy("month").count())
+    rows = {"employee_id": cells, "store": _summed(cells, *_MIX, "store")}
 
-    return _summed(cells.select("month", "slicing", *map(value, DIMENSIONS), *_COUNTS), *_SLICE)
+    def stored(owner: str) -> Subtotals:
+        slicings = {number: SLICINGS[number] for number in _OWNED_BY[owner]}
+        grouping = Grouping("month", owner, "mix", slicings, _COUNTS, ("lines", "lines_before"))
+        return Subtotals(rows[owner].join(mixes, list(_MIX)), grouping, sizes)
 
+    return list(map(stored, _OWNED_BY))
 
-def _slices(cells: DataFrame) -> DataFrame:
-    """The sums of all slices.
 
-    Nearly all slices lie within one seller or one store. Those cells are brought together first,
-    so that their slices, which far outnumber them, are summed where they are and never shuffled.
-    """
+def _slices(
+    mixes: DataFrame, owned: list[Subtotals], wanted: DataFrame, taken: DataFrame | None
+) -> DataFrame:
+    """The sums of all slices, except that those too small to matter are only counted."""
+    slices = _summed(_in_slices(mixes, _OF_CHAIN), *_SLICE).withColumn("groups", F.lit(1))
+    for cells in owned:
+        sums = cells.sums(wanted, None if taken is None else _negated(taken))
+        slices = slices.unionByName(sums, allowMissingColumns=True)
+    return slices
 
-    def summed(parts: DataFrame, slicings: list[int]) -> DataFrame:
-        return _by_slice(parts.withColumn("slicing", F.explode(F.lit(slicings))), slicings)
 
-    tasks = cells.count() // CELLS_PER_TASK + 1
-    of_seller = [number for number in _DISTINCT_SLICINGS if "employee_id" in SLICINGS[number]]
-    of_labels = [number for number in _DISTINCT_SLICINGS if number not in of_seller]
-    of_store = [number for number in of_labels if "store" in SLICINGS[number]]
-    of_chain = [number for number in of_labels if number not in of_store]
-    sellers = cells.repartition(tasks, "month", "employee_id")
-    stores = _across(cells, "employee_id").repartition(tasks, "month", "store")
-    chain = _across(cells, "employee_id", "store")
-    return union_all(map(summed, (sellers, stores, chain), (of_seller, of_store, of_chain)))
+def _in_slices(cells: DataFrame, slicings: Sequence[int]) -> DataFrame:
+    """Each `cell` once per slicing, beside the key of the slice that it lies in."""
+
+    def value(name: str) -> Column:
+        fixing = ", ".join(str(number) for number in slicings if name in SLICINGS[number])
+        return F.expr(f"if(slicing IN ({fixing}), {name}, NULL)" if fixing else "NULL").alias(name)
+
+    numbers = F.expr(f"explode(cast(array({', '.join(map(str, slicings))}) AS array<int>))")
+    cell = F.struct(*cells.columns).alias("cell")
+    sliced = cells.withColumn("slicing", numbers)
+    return sliced.select("month", "slicing", *map(value, DIMENSIONS), *_COUNTS, cell)
 
 
 def _surprise(tries: Column) -> Column:
@@ -240,58 +283,91 @@ def _scored(slices: DataFrame, wholes: DataFrame) -> DataFrame:
     return _with_falls(compared).withColumn("z_score", F.when(fell, z_score))
 
 
-def _suspects(cells: DataFrame, wholes: DataFrame, bar: float) -> DataFrame:
-    """The slices that fell by more than chance gives among all the slices like them.
+def _min_sizes(wholes: DataFrame, bar: float) -> DataFrame:
+    """For each month, a number of lines below which no slice can pass the bar.
+
+    The fall of n lines is at most sqrt(n) times their observed spread, and their share of the
+    month's variance at most n * u, where u is the largest share of one line. If the month as a
+    whole rose by r spreads, that bounds z * z by n * (1 + r * sqrt(u)) ** 2 / (1 - n * u).
+    """
+    needed = bar + log(len(SLICINGS))
+    z_squared = 2 * needed - log(4 * pi * needed) if needed > 2 else 0
+    line_share = F.expr(
+        """pow(least(all_lines, all_before), -2)
+            / (lines / pow(all_lines, 2) + lines_before / pow(all_before, 2))"""
+    )
+    rise = F.expr("greatest(-fall, 0) / sqrt(expected_variance)")
+    size = z_squared / ((1 + rise * F.sqrt(line_share)) ** 2 + z_squared * line_share)
+    return wholes.select("month", F.floor(size).alias("min_size"))
+
+
+def _suspects(slices: DataFrame, wholes: DataFrame, bar: float) -> DataFrame:
+    """The slices that fell by more than chance gives among all the slices like them, numbered.
 
     A slice that would miss the bar even as the only one of its slicing is counted but not stored.
     """
     may_pass = _surprise(F.lit(len(SLICINGS))) > bar
     candidate = F.when(may_pass, F.struct(*DIMENSIONS, *_COUNTS)).alias("candidate")
-    tally = materialize(
-        _scored(_slices(cells), wholes).groupBy("month", "slicing", candidate).count()
-    )
-    alike = tally.groupBy("month", "slicing").agg(F.sum("count").alias("alike"))
+    grouped = _scored(slices, wholes).groupBy("month", "slicing", candidate)
+    tally = materialize(grouped.agg(F.sum("groups").alias("groups")))
+    alike = tally.groupBy("month", "slicing").agg(F.sum("groups").alias("alike"))
     candidates = tally.where("candidate IS NOT NULL").select("month", "slicing", "candidate.*")
     return (
-        join_null_safe(_scored(candidates, wholes), alike, ["month", "slicing"])
+        join_null_safe(_scored(candidates, wholes), F.broadcast(alike), ["month", "slicing"])
         .withColumn("surprise", _surprise(F.col("alike") * len(SLICINGS)))
         .where(F.col("surprise") > bar)
         .select(*_SLICE, *_COUNTS, "fall", "z_score", "surprise")
+        .withColumn("suspect", F.monotonically_increasing_id())
     )
 
 
-def _per_slicing(slices: DataFrame, *columns: str) -> Iterator[tuple[int, list[str], DataFrame]]:
-    """Each slicing among stored slices: its number, its key, and its slices to join on that key."""
-    for number, size in sorted(slices.groupBy("slicing").count().collect()):
-        key = ["month", *SLICINGS[number]]
-        own = slices.where(F.col("slicing") == number).select(*key, *columns)
-        yield number, key, F.broadcast(own) if size <= MAX_BROADCAST_SLICES else own
+def _sent(suspects: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The suspects, broadcast if they are few; `sizes` says how many each slicing has."""
+    return F.broadcast(suspects) if sum(sizes.values()) <= MAX_BROADCAST_SLICES else suspects
+
+
+def _near(cells: DataFrame, suspects: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The cells of the sellers and stores within which a suspect lies."""
+    flags = []
+    for owner, slicings in _OWNED_BY.items():
+        if sizes.keys() & slicings:
+            flags.append(f"suspect_{owner}")
+            owners = suspects.where(F.col("slicing").isin(slicings)).select("month", owner)
+            owners = owners.distinct().withColumn(flags[-1], F.lit(True))
+            cells = join_null_safe(cells, _sent(owners, sizes), ["month", owner], "left")
+    return cells.where(" OR ".join(flags)).drop(*flags)
+
+
+def _members(
+    suspects: DataFrame, sizes: dict[int, int], cells: DataFrame, slicings: Sequence[int]
+) -> DataFrame:
+    """Each cell or mix once for every suspect of the slicings that it lies in.
+
+    Two suspects that share lines meet in a mix if both span the chain, and otherwise in a cell.
+    """
+    keys = _sent(suspects.select(*_SLICE, "suspect", "surprise"), sizes)
+    found = join_null_safe(_in_slices(cells, sorted(sizes.keys() & slicings)), keys, _SLICE)
+    return found.select("suspect", "surprise", "slicing", "cell.*")
 
 
-def _strongest(cells: DataFrame, suspects: DataFrame) -> DataFrame:
+def _strongest(suspects: DataFrame, members: DataFrame) -> DataFrame:
     """The suspects that are the strongest for every one of their cells; the simpler wins a tie."""
-    rivals = {}
-    for number, key, own in _per_slicing(suspects, "surprise"):
-        rivals[number] = f"surprise_{number}"
-        own = own.withColumnRenamed("surprise", rivals[number])
-        cells = join_null_safe(cells, own, key, "left")
-    if not rivals:
-        return suspects
-    winner = F.coalesce(*(F.when(F.col(rivals[one]) == F.col("most"), one) for one in rivals))
-    won = (
-        cells.withColumn("most", F.array_max(F.array(*rivals.values())))
-        .where("most IS NOT NULL")
-        .withColumn("slicing", winner)
-    )
-    return join_null_safe(suspects, _by_slice(won, [*rivals]), [*_SLICE, *_COUNTS], "left_semi")
+    rivals = Window.partitionBy(*_CELL).orderBy(F.desc("surprise"), "slicing")
+    beaten = members.select("suspect", F.row_number().over(rivals).alias("rank")).where("rank > 1")
+    return suspects.join(beaten.select("suspect").distinct(), "suspect", "left_anti")
+
+
+def _claimed(members: DataFrame, causes: DataFrame) -> DataFrame:
+    """The causes' lines, each once: as mixes if the cause spans the chain, otherwise as cells."""
+    own = members.where(F.col("slicing").isin(_OF_CHAIN) == F.isnull("store"))
+    return own.join(causes, "suspect", "left_semi").select(*_MIX, *_CELL, *_COUNTS)
 
 
-def _unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:
-    """The cells outside the causes, in the months that have any."""
-    left = cells.join(causes, "month", "left_semi")
-    for _, key, own in _per_slicing(causes):
-        left = join_null_safe(left, own, key, "left_anti")
-    return left
+def _unexplained(mixes: DataFrame, claimed: DataFrame, causes: DataFrame) -> DataFrame:
+    """What is left of the mixes outside the causes, in the months that have any."""
+    left = _summed(mixes.union(_negated(claimed).select(*mixes.columns)), *_MIX, "mix")
+    months = F.broadcast(causes.select("month").distinct())
+    return left.where("lines + lines_before > 0").join(months, "month", "left_semi")
 
 
 def _remainders(months: DataFrame, bar: float) -> DataFrame:
