@@ -75,6 +75,23 @@ def test_a_timeline_runs_through_all_persons_who_share_an_id(spark):
     assert rows_of(views.EMPLOYEE_SCORECARD.over(monthly=monthly), *sales) == Counter([(10, 9)])
 
 
+def test_the_scorecard_takes_its_revenue_from_the_latest_row_despite_nulls_and_repeats(spark):
+    months = [(1, None, 12, "Z", 1), (1, 2024, None, "Z", 2), (1, 2024, 1, None, 3)]
+    months += [(2, 2025, 1, None, 6), (2, 2025, 1, "", 5), *[(2, 2025, 1, "A", 4)] * 2]
+    months += [(3, 2025, 1, "A", 7), (3, 2025, 2, "A", None), (None, None, None, None, 8)]
+    monthly = spark.createDataFrame(
+        months, "employee_id long, year int, month_num int, name string, amount int"
+    ).selectExpr(
+        "* EXCEPT (name, amount)",
+        *(f"name AS {name}" for name in views.PROFILE),
+        *(f"amount AS {name}" for name in ("hours_worked", *views.METRICS)),
+    )
+    scorecard = views.EMPLOYEE_SCORECARD.over(monthly=monthly)
+    latest = Counter([(1, 3), (2, 4), (3, None), (None, 8)])
+    for figure in ("total_sales", "sales_per_hour"):
+        assert rows_of(scorecard, "employee_id", figure) == latest
+
+
 def test_views_follow_later_changes_to_the_clean_tables(spark, messy_input, warehouse_dir):
     gold.gold_layer_publish(spark, messy_input, warehouse_dir)
     by_name = "SELECT * FROM gold.vw_employee_monthly"

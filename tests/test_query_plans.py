@@ -76,6 +76,16 @@ def test_the_coaching_view_builds_its_standings_once(spark):
     assert plan.count(" Expand [") == 1
 
 
+@pytest.mark.usefixtures("published")
+def test_the_revenue_of_the_scorecard_needs_no_scan_or_window_of_its_own(spark):
+    revenues = """
+        SELECT count(*), sum(total_sales) FROM gold.vw_employee_monthly
+        UNION ALL SELECT count(*), sum(total_sales) FROM gold.vw_employee_scorecard"""
+    plan = final_plan(spark.sql(revenues))
+    assert plan.count("FileScan parquet spark_catalog.silver.pos_transactions") == 1
+    assert "Window" not in plan
+
+
 def test_an_id_that_many_persons_share_does_not_fill_one_task(spark):
     monthly = spark.range(30_000).selectExpr(
         "2025 AS year",

@@ -239,12 +239,15 @@ EMPLOYEE_TREND = View(
 )
 
 # One aggregation finds both the latest row and the all-time figures, so there is nothing to join.
+# Spark prunes no field of the latest row. Its revenue is therefore picked separately, in the same
+# order, and a query for that alone needs neither the other metrics nor the timelines' windows.
 EMPLOYEE_SCORECARD = View(
     "vw_employee_scorecard",
     "total_sales",
     f"""
     WITH careers AS (
         SELECT employee_id, max_by(struct(*), struct(year, month_num, place_in_month)) AS latest,
+            max_by(total_sales, struct(year, month_num, {_listed(PROFILE)})) AS total_sales,
             struct({_named(all_time_figures())}) AS all_time
         FROM {_timelines()}
         GROUP BY employee_id
@@ -255,7 +258,10 @@ EMPLOYEE_SCORECARD = View(
         all_time.*,
         CASE WHEN {_majority(">")} THEN 'Improving' WHEN {_majority("<")} THEN 'Declining'
             ELSE 'Stable / Mixed' END AS overall_trend
-    FROM (SELECT employee_id, latest.* EXCEPT (employee_id), all_time FROM careers)""",
+    FROM (
+        SELECT employee_id, total_sales, latest.* EXCEPT (employee_id, total_sales), all_time
+        FROM careers
+    )""",
 )
 
 DEPARTMENT_SUMMARY = _staff_summary(
