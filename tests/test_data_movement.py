@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import employee, message, rows_of, settings, stages_run, till_line, write_input
+from tests.support import (
+    Stopped,
+    deliver,
+    employee,
+    message,
+    rows_of,
+    settings,
+    stages_run,
+    till_line,
+    write_input,
+)
 from tillhouse.jobs import find_jobs
 from tillhouse.maintenance.feeds import TILL_FEED
 from tillhouse.maintenance.merge import merge_feeds
@@ -11,7 +21,8 @@ from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.dataset import RetailData
 from tillhouse.plans.refresh import refresh_from_raw_tables
 from tillhouse.plans.silver import silver_pos_transactions
-from tillhouse.session import defaults
+from tillhouse.reports.products import product_pair_affinity
+from tillhouse.session import defaults, small_tasks
 from tillhouse.storage.tables import BY_BOOKED_MONTH, Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -105,6 +116,33 @@ def test_a_partitioned_write_takes_small_splits_and_restores_the_setting(spark,
     assert len(warehouse.read(notes).inputFiles()) > 1
 
 
+def test_baskets_are_paired_in_small_tasks_and_counted_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.placement.MAX_ROWS_PER_TASK", 500)
+    monkeypatch.setattr("tillhouse.session.SMALL_TASK_BYTES", 8 * 1024)
+    receipts, products = 1000, 10
+    for product in range(products):
+        lines = [till_line(number, product_id=product) for number in range(receipts)]
+        deliver(tmp_path, "raw_pos_transactions", lines)
+    with settings(spark, {"adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        with stages_run(spark) as stages:
+            pairs = rows_of(product_pair_affinity(spark, str(tmp_path)), "pair_baskets", "lift")
+    assert pairs == {(receipts, 1.0): 45}
+    bulk = [stage for stage in stages if stage.shuffleReadRecords() >= receipts * products]
+    assert min(stage.numCompleteTasks() for stage in bulk) >= 8
+    # They clean the lines, size the baskets, leave out the rare products and pair the others.
+    assert len(bulk) <= 4
+
+
+def test_small_tasks_need_no_known_size_and_restore_the_settings(spark):
+    before = spark.conf.getAll
+    unsized = spark.sparkContext.parallelize([(1,)]).toDF("id int")
+    with pytest.raises(Stopped), small_tasks(unsized):
+        partitions = "spark.sql.shuffle.partitions"
+        assert spark.conf.get(partitions) == before[partitions]
+        raise Stopped
+    assert spark.conf.getAll == before
+
+
 def test_many_new_lines_do_not_make_a_correction_shuffle_its_month(spark, tmp_path, warehouse_dir):
     stored = [till_line(number) for number in range(30_000)]
     new = [till_line(number, month_num=8, sale_date="2025-08-01") for number in range(10_000)]

@@ -179,3 +179,12 @@ ONE_WINTER = {
 @pytest.mark.parametrize("name", ONE_WINTER)
 def test_coaching_across_the_turn_of_the_year(spark, one_winter, name):
     _assert_gives(JOBS[name](spark, one_winter), ONE_WINTER[name])
+
+
+def test_lift_counts_baskets_of_every_size_but_no_copies_or_lines_without_a_key(spark, tmp_path):
+    baskets = {1: [1, 2, 2], 2: [1, 2, None], 3: range(1, 200), 4: [1], 5: [999], None: [1, 2]}
+    lines = [till_line(number, product_id=one) for number, sold in baskets.items() for one in sold]
+    for odd in ({"sale_date": None}, {"employee_id": None}, {"is_return": 1}, {"is_return": None}):
+        lines += [till_line(6, product_id=one, **odd) for one in (1, 2)]
+    pairs = JOBS["product_pair_affinity"](spark, write_input(tmp_path, raw_pos_transactions=lines))
+    assert pairs.collect() == [(1, 2, 3, 4, 3, 3 * 5 / (4 * 3))]

Hold fewer rows in each task when pairing products

Symptom: product_pair_affinity spilled to disk on large inputs, because its tasks grew with the data.
Evidence: The spill came from sorting whole file splits of till lines, and from grouping all sold items by basket three times in few tasks, once with a sort before the shuffle that combined almost nothing.
Fix: Run the report in small tasks whose number follows the input, size and count the baskets in one pass, and collect a basket's items only after the shuffle. add_on_recommendations shares the pairing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1141 s, shuffle 6.75 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.31 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 872 -> 168 MB; at 6 GB of input CPU 6034 -> 5348 s, shuffle 41.78 -> 42.95 GB, spill 5.14 -> 0.00 GB, read 19.99 -> 15.00 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 973 -> 147 MB; with hot keys, at 1 GB of input CPU 1195 -> 1101 s, shuffle 6.72 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.30 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 872 -> 151 MB.

@@ -12,25 +12,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe, join_salted, union_all
+from tillhouse.operators.placement import tasks_for
 from tillhouse.storage.scratch import materialize
 
 BLOCK_SIZE = 128
 PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def basket_sizes(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A small stored table with the `count` of baskets of each `size`. A huge `basket` is named."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    if_huge = F.when(F.col("size") > block_size, F.col("basket"))
+    return materialize(sizes.groupBy(if_huge.alias("basket"), "size").count())
+
+
+def frequent_pairs(
+    members: DataFrame,
+    min_baskets: int,
+    block_size: int = BLOCK_SIZE,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """(item_a, item_b, baskets) with item_a < item_b, from distinct non-null (basket, item) rows.
 
     `members` is read several times, so it should be a stored table. An item in too few baskets
-    cannot share enough of them, and is left out before anything is paired.
+    cannot share enough of them, and is left out before anything is paired. A caller that already
+    has the members' `basket_sizes` for this block size can pass them in.
     """
+    if sizes is None:
+        sizes = basket_sizes(members, block_size)
+    member_count, largest = sizes.selectExpr("sum(size * count)", "max(size)").fillna(0).first()
+    huge = sizes.where(F.col("size") > block_size).drop("count")
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    members = materialize(join_salted(members, frequent, ["item"], "basket", "left_semi"))
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    huge = materialize(sizes.where(F.col("size") > block_size))
+    members = join_salted(members, frequent, ["item"], "basket", "left_semi")
+    if any_huge := largest > block_size:
+        members = materialize(members)
     ordinary = join_null_safe(members, huge, ["basket"], "left_anti")
-    pairs = _pairs_within(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
-    if huge.isEmpty():
+    # The rows come by item, so collecting them before the shuffle would sort all and combine few.
+    together = ordinary.repartition(tasks_for(members.sparkSession, member_count), "basket")
+    pairs = _pairs_within(together.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    if not any_huge:
         return _counted(pairs).where(F.col("baskets") >= min_baskets)
 
     in_huge = materialize(join_salted(members, huge, ["basket"], "item"))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import IS_REAL_MONTH, MONTH, month_columns, month_index
 from tillhouse.functions.kpis import IS_SALE, IS_SALE_OR_RETURN, totals
 from tillhouse.functions.ratios import AMOUNT, amount_or_zero, percent, ratio
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.cooccurrence import basket_sizes, frequent_pairs
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.ordered import ROW_NUMBER, OrderedGroups, RunningTotal
 from tillhouse.plans.cleaning import LINES
 from tillhouse.plans.dataset import RetailData
+from tillhouse.session import small_tasks
 from tillhouse.storage.scratch import materialize
 
 TOP_PRODUCTS = 5
@@ -149,21 +150,24 @@ def basket_members(lines: DataFrame) -> DataFrame:
 
 def pair_affinities(lines: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> DataFrame:
     """The product pairs that share enough baskets, and how far that exceeds chance (lift)."""
-    members = materialize(basket_members(lines))
-    all_baskets = members.select(F.count_distinct("basket")).scalar()
-    baskets_per_item = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets)
-    for side in ("a", "b"):
-        counts = baskets_per_item.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = join_null_safe(pairs, counts, [f"item_{side}"])
-    return pairs.withColumn("all_baskets", all_baskets).selectExpr(
-        "item_a AS product_id_a",
-        "item_b AS product_id_b",
-        "baskets AS pair_baskets",
-        "baskets_a",
-        "baskets_b",
-        "double(baskets) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
-    )
+    with small_tasks(lines):
+        members = materialize(basket_members(lines))
+        sizes = basket_sizes(members)
+        all_baskets = sizes.select(F.sum("count")).scalar()
+        baskets_per_item = members.groupBy("item").count()
+        pairs = frequent_pairs(members, min_baskets, sizes=sizes)
+        for side in ("a", "b"):
+            counts = baskets_per_item.toDF(f"item_{side}", f"baskets_{side}")
+            pairs = join_null_safe(pairs, counts, [f"item_{side}"])
+        affinities = pairs.withColumn("all_baskets", all_baskets).selectExpr(
+            "item_a AS product_id_a",
+            "item_b AS product_id_b",
+            "baskets AS pair_baskets",
+            "baskets_a",
+            "baskets_b",
+            "double(baskets) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+        )
+        return materialize(affinities)
 
 
 def top_products_per_category(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.files import SharedPath
 
@@ -31,6 +31,10 @@ SHUFFLE_BYTES_PER_TASK = "256m"
 SORTABLE_FILE_BYTES = 16 * 1024**2
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+# A task that joins or groups may hold its rows twice.
+SMALL_TASK_BYTES = SORTABLE_FILE_BYTES // 2
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session; `settings` add to the usual ones or override them."""
@@ -75,6 +79,41 @@ def small_splits(spark: SparkSession, max_bytes: int = SORTABLE_FILE_BYTES) -> I
             spark.conf.set(SPLIT_SETTING, chosen)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """For a block that sorts or groups these rows, let more data mean more tasks, not larger ones.
+
+    Beside `small_splits`, shuffles get as many partitions as the rows' files call for, and Spark
+    merges those only as long as they stay small.
+    """
+    spark = rows.sparkSession
+    wanted = min(_source_bytes(rows) // SMALL_TASK_BYTES, MAX_SHUFFLE_PARTITIONS)
+    sizes = {
+        PARTITIONS_SETTING: max(wanted, int(spark.conf.get(PARTITIONS_SETTING))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+    }
+    chosen = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, str(size))
+        with small_splits(spark, SMALL_TASK_BYTES):
+            yield
+    finally:
+        for name, value in chosen.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of what the rows are computed from, as far as Spark knows it without reading."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(size for size in sizes if size != unknown)
+
+
 def fit_shuffles_to_input(spark: SparkSession, input_dir: str) -> None:
     """Start with enough shuffle partitions for the input; Spark merges those that stay small."""
     wanted = SharedPath(spark, input_dir).size() // INPUT_BYTES_PER_SHUFFLE_PARTITION
