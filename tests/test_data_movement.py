@@ -158,3 +158,19 @@ def test_many_new_lines_do_not_make_a_correction_shuffle_its_month(spark, tmp_pa
         merge_feeds(warehouse, given, [TILL_FEED])
     assert max(stage.shuffleWriteRecords() for stage in stages) < len(stored)
     assert rows_of(warehouse.read(LINES.table), "sale_amount") == {(20,): 40_000, (5,): 1}
+
+
+def test_a_merge_does_not_read_all_messages_again_for_each_list_that_it_needs(spark, tmp_path):
+    new = [till_line(number, month_num=8, sale_date="2025-08-01") for number in range(LINE_COUNT)]
+    rows = [*new, till_line(1, sale_amount="5.00"), till_line(2, sale_amount="0")]
+    given = write_input(
+        tmp_path,
+        raw_pos_transactions=[till_line(1), till_line(2)],
+        pos_feed=[message(*numbered) for numbered in enumerate(rows)],
+    )
+    silver_pos_transactions(spark, given, given)
+    warehouse = Warehouse(spark, given)
+    with stages_run(spark) as stages:
+        merge_feeds(warehouse, given, [TILL_FEED])
+    assert sum(stage.inputRecords() for stage in stages) // LINE_COUNT <= 9
+    assert rows_of(warehouse.read(LINES.table), "sale_amount") == {(20,): LINE_COUNT, (5,): 1}

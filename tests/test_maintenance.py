@@ -135,6 +135,18 @@ def test_a_reload_forgets_the_voids_that_it_undoes(spark, tmp_path, warehouse_di
     assert [row.sale_amount for row in merged.collect()] == amounts
 
 
+@pytest.mark.parametrize("amount", [77, 0])
+def test_repeated_messages_find_lines_with_odd_dates_and_no_id(spark, tmp_path, amount):
+    days = [None, "0001-01-01", "1969-12-31", "1970-01-01", "2024-02-29", "2024-12-31"]
+    days += ["2099-12-31", "2100-01-01", "9999-12-31"]
+    stored = [till_line(None, sale_date=day) for day in (*days, "1900-05-05", "2024-06-01")]
+    changed = [till_line(None, sale_date=day, sale_amount=amount) for day in days]
+    feed = [message(*numbered) for numbered in enumerate(changed)] * 2
+    given = write_input(tmp_path, raw_pos_transactions=stored, pos_feed=feed)
+    expected = Counter({(20,): 2, (77,): len(days) if amount else 0})
+    assert rows_of(pos_merge_feed(spark, given), "sale_amount") == expected
+
+
 def test_a_report_refuses_a_half_merged_table(spark, three_months, warehouse_dir):
     with stopping(Warehouse, "append"):
         pos_merge_feed(spark, three_months, warehouse_dir)

@@ -1,5 +1,7 @@
 """Booked months, storage periods, and UTC days that ignore the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ def period_of_day_number(number: int) -> int:
     return number // 100
 
 
+def date_of_day_number(number: int) -> date | None:
+    """The date that was numbered by its own period; None if it was missing or far off."""
+    month, day = divmod(number, 100)
+    return None if month == OTHER_PERIOD else date(month // 100, month % 100, day)
+
+
 def days_of_period(month: int) -> range:
     """All day numbers that can lie in a storage period."""
     return range(month * 100, month * 100 + 32)

@@ -16,7 +16,7 @@ class Feed:
     """A stream of messages, each of them a whole row.
 
     The latest usable message replaces all rows with its key, or removes them if it is a void. `day`
-    is a date in the key by which the stored rows are sorted, if there is one.
+    is a date in the key that sorts the stored rows and partitions the voids, if there is one.
     """
 
     entity: Entity

@@ -5,12 +5,13 @@ feed can therefore be applied in any batches, in any order and any number of tim
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.functions.calendar import FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR
+from tillhouse.functions.calendar import FIRST_PERIOD_YEAR, LAST_PERIOD_YEAR, date_of_day_number
 from tillhouse.maintenance.feeds import CATALOG_FEED, STAFF_FEED, TILL_FEED, Feed
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.silver import ensure_stored
@@ -50,12 +51,13 @@ def apply_messages(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> Non
     warehouse.finish_rewrite(table)
     with temporary_tables(warehouse.spark) as store:
         latest = store(feed.latest(messages))
-        unapplied = _not_yet_applied(warehouse, feed, latest)
+        days = feed.entity.voids.partitioning.values_in(latest) if feed.day or feed.is_void else []
+        unapplied = _not_yet_applied(warehouse, feed, latest, days)
         if feed.is_void:
-            days = feed.entity.voids.partitioning.values_in(latest)
             voids = warehouse.read(feed.entity.voids, days)
             changes = store(_not_voided(feed, unapplied, voids))
-            _remember_voids(warehouse, feed, changes, voids)
+            new_voids = changes.where(feed.is_void).join(voids, "message_id", "left_anti")
+            _remember_voids(warehouse, feed, store(new_voids.select(*voids.columns)))
         else:
             changes = store(unapplied)
         losing, gaining = _changed_partitions(feed, changes)
@@ -77,34 +79,39 @@ def _partition(feed: Feed) -> Column:
     return partitioning.value() if partitioning else F.lit(0)
 
 
-def _within_reach(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> DataFrame:
+def _within_reach(
+    warehouse: Warehouse, feed: Feed, messages: DataFrame, days: Sequence[int]
+) -> DataFrame:
     """As few stored rows as can be told cheaply, with all that have the key of a message."""
     table = feed.entity.table
     if table.partitioning and set(table.partitioning.source) <= set(feed.key):
         return warehouse.read(table, table.partitioning.values_in(messages))
     stored = warehouse.read(table)
-    return stored.where(_days_covered(messages, feed.day)) if feed.day else stored
+    return stored.where(_days_covered(days, feed.day)) if feed.day else stored
 
 
-def _days_covered(messages: DataFrame, day: str) -> str:
-    """SQL for date ranges that cover the messages, by which a scan of sorted files skips the rest.
+def _days_covered(days: Sequence[int], day: str) -> str:
+    """SQL for date ranges that cover numbered days, by which a scan of sorted files skips the rest.
 
     There is one range per year, so that a single mistyped date does not stretch it over all time.
+    Far-off dates share their numbers, so they are covered together.
     """
-    year = F.expr(f"greatest(least(year({day}), {LAST_PERIOD_YEAR}), {FIRST_PERIOD_YEAR})")
-    spans = (
-        messages.where(F.isnotnull(day))
-        .groupBy(year)
-        .agg(F.min(day).cast("string"), F.max(day).cast("string"))
-        .collect()
-    )
-    ranges = (f"{day} BETWEEN DATE '{first}' AND DATE '{last}'" for _, first, last in spans)
-    return " OR ".join([f"{day} IS NULL", *ranges])
-
-
-def _not_yet_applied(warehouse: Warehouse, feed: Feed, latest: DataFrame) -> DataFrame:
+    dates = [date_of_day_number(number) for number in days if number]
+    ranges = [f"{day} IS NULL"]
+    for _, same_year in groupby(sorted(filter(None, dates)), lambda one: one.year):
+        span = list(same_year)
+        ranges.append(f"{day} BETWEEN DATE '{span[0]}' AND DATE '{span[-1]}'")
+    if None in dates:
+        ranges.append(f"{day} < DATE '{FIRST_PERIOD_YEAR}-01-01'")
+        ranges.append(f"{day} > DATE '{LAST_PERIOD_YEAR}-12-31'")
+    return " OR ".join(ranges)
+
+
+def _not_yet_applied(
+    warehouse: Warehouse, feed: Feed, latest: DataFrame, days: Sequence[int]
+) -> DataFrame:
     """The messages that nothing stored supersedes, with the partitions that now hold their key."""
-    stored = _within_reach(warehouse, feed, latest)
+    stored = _within_reach(warehouse, feed, latest, days)
     known = (
         join_null_safe(stored, latest.select(*feed.key), feed.key, "left_semi")
         .groupBy(*feed.key)
@@ -125,17 +132,15 @@ def _not_voided(feed: Feed, changes: DataFrame, voids: DataFrame) -> DataFrame:
     return join_null_safe(changes, versions, feed.key, "left_anti", also=voided_since)
 
 
-def _remember_voids(warehouse: Warehouse, feed: Feed, changes: DataFrame, voids: DataFrame) -> None:
-    new_voids = changes.where(feed.is_void).join(voids, "message_id", "left_anti")
+def _remember_voids(warehouse: Warehouse, feed: Feed, new_voids: DataFrame) -> None:
     if days := feed.entity.voids.partitioning.values_in(new_voids):
         warehouse.append(feed.entity.voids, new_voids, days)
 
 
 def _changed_partitions(feed: Feed, changes: DataFrame) -> tuple[list[int], list[int]]:
     """The partitions that lose rows, and the others that gain some."""
-    left = changes.select(F.explode("stored_in").alias("left"))
-    entered = feed.without_voids(changes).select(_partition(feed).alias("entered"))
-    both = left.unionByName(entered, allowMissingColumns=True)
+    entered = F.when(~F.expr(feed.is_void or "false"), _partition(feed))
+    both = changes.select(F.explode_outer("stored_in").alias("left"), entered.alias("entered"))
     losing, gaining = both.agg(F.collect_set("left"), F.collect_set("entered")).first()
     return sorted(losing), sorted(set(gaining) - set(losing))
 
